@@ -1 +1,69 @@
 """Fitting models to the traces."""
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthlog.config import DEFAULT_CONFIG, StudyConfig
+from hearthlog.models import cooking, day_patterns, outliers, stove_types, traces
+from hearthlog.models.training import is_held_out
+from hearthlog.operators import labels
+from hearthlog.plans.study import Study
+from hearthlog.sources.outputs import Outputs
+from hearthlog.sources.scratch import stage
+
+
+def learn_cooking_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Learn from the tagged events to recognize cooking from temperatures, and score every reading.
+
+    The model is stored and loaded again for scoring. Its held-out accuracy is reported beside the guide line's.
+    """
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    marked = stage(labels.mark_cooking(cooking.with_features(study.readings, config.guide_c), study.covered_ranges).drop("n_events"))
+    cells = stage(cooking.count_cells(marked))
+    model = DecisionTreeClassificationModel.load(outputs.publish("cooking_model", cooking.fit(cells).save))
+    scores = stage(cooking.score_cells(cells, model))
+    outputs.report("cooking_model_accuracy", cooking.evaluate(cells, scores), ["method"])
+    return marked.join(scores, cooking.FEATURES).select(
+        "mission_id", "ts", "is_cooking", is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def learn_stove_type(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Learn to tell gas from traditional stoves by their trace, to type unlisted recordings and question doubtful forms.
+
+    The model is stored and loaded again for scoring. Its held-out recall is reported per type.
+    """
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    described = traces.describe(traces.five_minute_points(study.lines), config.guide_c)
+    types = stove_types.form_types(study.matched_pairs, config)
+    missions = stage(stove_types.examples(described.join(study.recordings, "mission_id"), types))
+    model = LogisticRegressionModel.load(outputs.publish("stove_type_model", stove_types.fit(missions).save))
+    predictions = stove_types.predict(missions, model)
+    outputs.report("stove_type_model_accuracy", stove_types.evaluate(predictions), ["form_type"])
+    return predictions
+
+
+def cluster_cooking_days(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sort the days with cooking into four typical patterns by their local hours of use, and store the four centres."""
+    study = Study(spark, data_dir, config)
+    clocks = study.with_utc_offset(study.missions).select("mission_id", "utc_offset_minutes")
+    assigned = day_patterns.assign_clusters(stage(day_patterns.day_profiles(study.events.join(clocks, "mission_id"))))
+    centres = Outputs(spark, out_dir).store("cooking_day_centres", day_patterns.centres(assigned))
+    return day_patterns.with_distance(assigned, centres)
+
+
+def score_unusual_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rank each site's recordings by how unlike the usual trace of their stove type they are, and say in what way.
+
+    Recordings to which the forms give no single stove type are compared with each other, as type `unknown`.
+    """
+    study = Study(spark, data_dir, config)
+    points = labels.mark_cooking(traces.five_minute_points(study.lines), study.covered_ranges)
+    missions = (
+        outliers.describe_with_tags(points, config.guide_c)
+        .join(study.recordings, "mission_id")
+        .join(stove_types.form_types(study.matched_pairs, config), "mission_id", "left")
+        .withColumn("stove_type", F.coalesce("form_type", F.lit("unknown")))
+    )
+    return outliers.rank_unusual(missions)
