@@ -70,5 +70,5 @@ def export_stamp(path: Column, config: StudyConfig = DEFAULT_CONFIG) -> Column:
 
 def _export_name_part(path: Column, group: int, config: StudyConfig) -> Column:
     # The naming convention of form exports: a site, anything, then an underscore and a date stamp.
-    pattern = f"(?d).*({'|'.join(map(re.escape, config.sites))}).*?_([-_0-9]+)[.]csv"
-    return F.nullif(F.regexp_extract(F.lower(path), pattern, group), F.lit(""))
+    pattern = f"(?dm)^.*({'|'.join(map(re.escape, config.sites))}).*?_([-_0-9]+)[.]csv"
+    return F.get(F.regexp_extract_all(F.lower(path), F.lit(pattern), group), 0)

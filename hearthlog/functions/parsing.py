@@ -7,8 +7,8 @@ therefore checks the shape of the text first and leaves only the calendar and ra
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = rf"^ *+{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?+(?:Z|[+-]\d\d:\d\d)?+ *+\z"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_INSTANT = rf"^ *{_DATE}[T ]\d\d:\d\d:\d\d(?:Z\z|(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)? *\z)"
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _ZONED_INSTANT = r"^.{19}[.\d]*+[Z+-]"
 _ID = r"^\d{1,18}\z"
@@ -28,8 +28,10 @@ def written_date(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with an optional exponent."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # Between a leading 1 to 9 and a final digit the cast accepts nothing but decimals, so most values skip the pattern.
+    plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < float("inf")) & (plain | text.rlike(_DECIMAL)), number)
 
 
 def parse_date(text: Column) -> Column:

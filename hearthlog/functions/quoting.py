@@ -1,5 +1,7 @@
 """Quoting for expressions that are built from a form's column names, which may hold any character."""
 
+from collections.abc import Iterable
+
 
 def identifier(name: str) -> str:
     """A column name as Spark SQL reads it literally."""
@@ -10,3 +12,8 @@ def literal(value: str | int | None, sql_type: str = "string") -> str:
     """A Python value as a Spark SQL constant of `sql_type`."""
     text = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
     return f"CAST({text} AS {sql_type})"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """Texts as a Spark SQL array constant."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"

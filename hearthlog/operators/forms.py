@@ -10,7 +10,7 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.names import export_site, export_stamp
 from hearthlog.functions.parsing import parse_date, parse_date_stamp
-from hearthlog.functions.quoting import identifier, literal
+from hearthlog.functions.quoting import identifier, literal, text_array
 from hearthlog.operators.form_layout import DEVICE_FIELDS, STEP_FIELDS, STEPS, date_column, device_columns
 from hearthlog.operators.joins import without_partner
 from hearthlog.operators.ordering import running_totals
@@ -25,9 +25,8 @@ PROVENANCE = ("irc", *VERSION_ORDER)
 def with_export_name(rows: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the `irc`, `file_stamp` and `file_date` that `file_path` spells out."""
     path = F.col("file_path")
-    return rows.withColumns({"irc": export_site(path, config), "file_stamp": export_stamp(path, config)}).withColumn(
-        "file_date", parse_date_stamp(F.col("file_stamp"))
-    )
+    parts = F.struct(export_site(path, config).alias("irc"), export_stamp(path, config).alias("file_stamp"))
+    return rows.select("*", F.inline(F.array(parts))).withColumn("file_date", parse_date_stamp(F.col("file_stamp")))
 
 
 def current_versions(records: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def cell_changes(records: DataFrame) -> DataFrame:
             )
         )
         .where("old_cell != new_cell")
-        .withColumn("column_name", _names(columns))
+        .withColumn("column_name", F.expr(text_array(columns)))
     )
     return (
         pairs.selectExpr(*RECORD_KEY, "version_no", "file_path", "inline(arrays_zip(column_name, old_cell, new_cell))")
@@ -175,7 +174,7 @@ def field_profile(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> D
         records.select("irc", F.posexplode(_cells(columns)).alias("position", "cell"))
         .groupBy("irc", "position", "cell")
         .agg(F.count("*").alias("n"))
-        .withColumns({"column_name": _names(columns)[F.col("position")], "date": parse_date(F.col("cell"))})
+        .withColumns({"column_name": F.expr(text_array(columns))[F.col("position")], "date": parse_date(F.col("cell"))})
     )
     return values.groupBy("irc", "column_name").agg(
         *measures(
@@ -196,7 +195,3 @@ def filled_cells(columns: Sequence[str]) -> Column:
 def _cells(columns: Sequence[str]) -> Column:
     cells = ", ".join(f"string({identifier(name)})" for name in columns)
     return F.expr(f"CAST(array({cells}) AS array<string>)")
-
-
-def _names(columns: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)")

@@ -37,14 +37,12 @@ def plot_points(labelled: DataFrame, utc_offset_minutes: Column | int, config: S
     )
 
 
-def arrange_for_fetching(points: DataFrame) -> DataFrame:
-    """Cluster points by panel, in time order, so that fetching one panel skips the row groups of all others.
+def arrange_for_fetching(labelled: DataFrame) -> DataFrame:
+    """Cluster labelled readings by panel, in time order, so that fetching one panel skips the row groups of all others.
 
     Rebalancing lets adaptive execution split a very large panel over several tasks.
     """
-    return points.hint("rebalance", *PANEL_KEY).sortWithinPartitions(
-        *PANEL_FOLDERS, "hhid", F.asc_nulls_last("local_ts"), "mission_id", "line_no"
-    )
+    return labelled.hint("rebalance", *PANEL_KEY).sortWithinPartitions(*PANEL_FOLDERS, "hhid", F.asc_nulls_last("ts"))
 
 
 def fetch_panel(points: DataFrame, irc: str, hhid: str, stove_type: str) -> DataFrame:

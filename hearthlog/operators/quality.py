@@ -8,34 +8,32 @@ from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import HOUR, MINUTE, elapsed, period
 from hearthlog.operators import series
 from hearthlog.operators.ordering import running_totals
-from hearthlog.operators.readings import BLOCK_KEY, line_block
+from hearthlog.operators.readings import BLOCK_KEY, line_block, readable
 from hearthlog.operators.signals import MAX_GAP, SCALE_MAX_C
 from hearthlog.sources.scratch import stage
 
 
-def gaps(readings: DataFrame, longer_than: int = MAX_GAP) -> DataFrame:
-    """The pairs of successive readings that are more than `longer_than` seconds apart."""
-    inside = readings.withColumn("slice", period("ts", series.SLICE_SECONDS)).select(
-        "mission_id",
-        "slice",
-        "ts",
-        "temp_c",
-        elapsed(F.lag("ts").over(series.in_slice()), "ts").alias("since"),
-        elapsed("ts", F.lead("ts").over(series.in_slice())).alias("until"),
+def gaps(lines: DataFrame, longer_than: int = MAX_GAP) -> DataFrame:
+    """The pairs of successive readings that are more than `longer_than` seconds apart.
+
+    No such gap fits inside a period of that length, so only the first and last reading of each period get shuffled.
+    What one task then orders is bounded by a mission's duration, not by its number of lines.
+    """
+    periods = (
+        readable(lines)
+        .groupBy("mission_id", period("ts", longer_than).alias("period"))
+        .agg(*measures(opens="min(struct(ts, ~line_no, temp_c))", closes="max(struct(ts, line_no, temp_c))"))
     )
-    # Keep the readings that may border a gap, a bounded number per slice. Each gap's two ends are then neighbours.
-    borders = inside.where(f"(since <= {longer_than} AND until <= {longer_than}) IS NOT TRUE")
-    in_mission = Window.partitionBy("mission_id").orderBy("ts")
     return (
-        borders.withColumns({"gap_end": F.lead("ts").over(in_mission), "temp_after": F.lead("temp_c").over(in_mission)})
-        .where(F.coalesce("until", elapsed("ts", "gap_end")) > longer_than)
+        periods.withColumn("before", F.lag("closes").over(Window.partitionBy("mission_id").orderBy("period")))
+        .where(elapsed("before.ts", "opens.ts") > longer_than)
         .select(
             "mission_id",
-            F.col("ts").alias("gap_start"),
-            "gap_end",
-            elapsed("ts", "gap_end", MINUTE).alias("gap_minutes"),
-            F.col("temp_c").alias("temp_before"),
-            "temp_after",
+            F.col("before.ts").alias("gap_start"),
+            F.col("opens.ts").alias("gap_end"),
+            elapsed("before.ts", "opens.ts", MINUTE).alias("gap_minutes"),
+            F.col("before.temp_c").alias("temp_before"),
+            F.col("opens.temp_c").alias("temp_after"),
         )
     )
 

@@ -11,6 +11,7 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import forms, merges, readings
 from hearthlog.operators.forms import PROVENANCE, RECORD_KEY
 from hearthlog.plans.study import Study
+from hearthlog.session import concurrently
 from hearthlog.sources import form_exports, logger_exports
 from hearthlog.sources.inputs import HAND_KEPT, INPUT_COLUMNS
 from hearthlog.sources.outputs import Outputs
@@ -30,8 +31,11 @@ def ingest_logger_export(spark: SparkSession, data_dir: str, out_dir: str | None
     columns = [*_RECORD_PLACE, "irc", "dot_id", "ts", "temp_c", "dot_date"]
     lines = logger_exports.read_lines(delivery, files).select(*columns, "surplus_cells")
     stored = outputs.store("ingest_logger_export", lines)
-    outputs.report("missing_logger_files", files.join(delivery.paths(), "file_path", "anti"), ["file_path"])
-    outputs.report("ragged_logger_records", stored.where("surplus_cells != 0"), _RECORD_PLACE)
+    concurrently(
+        spark,
+        lambda: outputs.report("missing_logger_files", files.join(delivery.paths(), "file_path", "anti"), ["file_path"]),
+        lambda: outputs.report("ragged_logger_records", stored.where("surplus_cells != 0"), _RECORD_PLACE),
+    )
     return stored.select(*columns)
 
 
@@ -50,9 +54,13 @@ def ingest_form_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     delivery, outputs = Study(spark, data_dir, config).delivery("form_files"), Outputs(spark, out_dir)
     records = stage(form_exports.read_records(delivery, config))
-    outputs.store("ingest_form_exports", forms.with_export_name(form_exports.stack_by_name(records, config), config))
+    wide = forms.with_export_name(form_exports.stack_by_name(records, config), config)
     ragged = records.where("surplus_cells != 0").select("file_path", "row_no", "surplus_cells")
-    outputs.report("ragged_form_records", ragged, ["file_path", "row_no"])
+    concurrently(
+        spark,
+        lambda: outputs.store("ingest_form_exports", wide),
+        lambda: outputs.report("ragged_form_records", ragged, ["file_path", "row_no"]),
+    )
     return form_exports.filled_cells(forms.with_export_name(records, config))
 
 

@@ -1,6 +1,7 @@
 """The run that produces all of a study's standing outputs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +9,28 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import deployments, forms, panels, reconcile, usage
 from hearthlog.operators.form_layout import required_columns
 from hearthlog.plans.study import Study
+from hearthlog.session import concurrently
 from hearthlog.sources.inputs import fingerprint, require_columns
 from hearthlog.sources.outputs import Outputs
 
 INPUTS = ("missions", "raw_readings", "device_events", "form_records", "id_corrections")
 
+# Each output holds the rows of the job of the same name. Those with a `csv_order` are reports for people to read.
+OUTPUTS = {
+    "load_readings": {},
+    "tidy_forms": {},
+    "followup_schedule": {"csv_order": ["next_check", "hhid"]},
+    "build_deployments": {},
+    "site_source_counts": {"csv_order": ["irc"]},
+    "unlisted_device_report": {"csv_order": ["irc", "dot_id"]},
+    "reconciliation_crosstab": {"csv_order": ["status_rank"]},
+    "download_coverage_counts": {"csv_order": ["irc", "has_downloads", "mission_missing"]},
+    "household_usage": {},
+    "usage_report": {"csv_order": ["metric_no"]},
+    "label_readings": {},
+    "panel_series": {"partition_by": panels.PANEL_FOLDERS},
+}
+
 
 def quality_control_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Store the twelve standing outputs of a study, from typed readings to the dashboard's panels, and count their rows.
@@ -24,35 +42,49 @@ def quality_control_run(spark: SparkSession, data_dir: str, out_dir: str | None
     for name in INPUTS:
         study.table(name)
     require_columns(study.table("form_records"), required_columns(config), "form_records")
-    tag = f"{fingerprint(spark, data_dir, INPUTS)}-{config.digest()}"
-    stored = []
-
-    def keep(name: str, build: Callable[[], DataFrame], **layout: Sequence[str]) -> DataFrame:
-        table = outputs.table(name)
-        stored.append(name)
-        return table.read() if table.is_at(tag) else table.write(build(), tag=tag, **layout)
-
-    keep("load_readings", lambda: study.study_lines)
-    study.steps = keep("tidy_forms", lambda: forms.step_log(study.step_records, config))
-    keep("followup_schedule", lambda: deployments.followup_schedule(study.steps, config), csv_order=["next_check", "hhid"])
-    study.deployments = keep("build_deployments", lambda: deployments.summarize_deployments(study.numbered_steps))
-
-    keep("site_source_counts", lambda: reconcile.source_counts(study.deployments, study.recordings), csv_order=["irc"])
-    keep(
-        "unlisted_device_report",
-        lambda: reconcile.unlisted_devices(study.deployments, study.recordings, config),
-        csv_order=["irc", "dot_id"],
-    )
-    keep("reconciliation_crosstab", lambda: reconcile.status_crosstab(study.reconciled(), config), csv_order=["status_rank"])
-    keep(
-        "download_coverage_counts",
-        lambda: reconcile.download_coverage(study.reconciled(strict=True)),
-        csv_order=["irc", "has_downloads", "mission_missing"],
-    )
-
-    households = keep("household_usage", lambda: study.household_usage)
-    keep("usage_report", lambda: usage.report(usage.by_site(households), config), csv_order=["metric_no"])
-
-    labelled = keep("label_readings", lambda: study.labelled_readings)
-    keep("panel_series", lambda: panels.arrange_for_fetching(study.panel_points(labelled)), partition_by=panels.PANEL_FOLDERS)
-    return outputs.row_counts(stored)
+    run = _Run(study, outputs, f"{fingerprint(spark, data_dir, INPUTS)}-{config.digest()}")
+    if not run.is_finished():
+        concurrently(spark, run.store_forms, lambda: study.prepare("index", "covered_ranges"))
+        concurrently(spark, run.store_readings, run.store_labels, run.store_reconciliation, run.store_usage)
+    return outputs.row_counts(OUTPUTS)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The parts of a run. Later parts read what earlier ones stored."""
+
+    study: Study
+    outputs: Outputs
+    tag: str
+
+    def is_finished(self) -> bool:
+        return all(self.outputs.table(name).is_at(self.tag) for name in OUTPUTS)
+
+    def store_forms(self) -> None:
+        study = self.study
+        study.steps = self._keep("tidy_forms", lambda: forms.step_log(study.step_records, study.config))
+        study.deployments = self._keep("build_deployments", lambda: deployments.summarize_deployments(study.numbered_steps))
+
+    def store_readings(self) -> None:
+        self._keep("load_readings", lambda: self.study.study_lines)
+
+    def store_labels(self) -> None:
+        labelled = self._keep("label_readings", lambda: self.study.labelled_readings)
+        self._keep("panel_series", lambda: self.study.panel_points(labelled, arranged=True))
+
+    def store_reconciliation(self) -> None:
+        study, config = self.study, self.study.config
+        self._keep("site_source_counts", lambda: reconcile.source_counts(study.deployments, study.recordings))
+        self._keep("unlisted_device_report", lambda: reconcile.unlisted_devices(study.deployments, study.recordings, config))
+        self._keep("reconciliation_crosstab", lambda: reconcile.status_crosstab(study.reconciled(), config))
+        self._keep("download_coverage_counts", lambda: reconcile.download_coverage(study.reconciled(strict=True)))
+
+    def store_usage(self) -> None:
+        study, config = self.study, self.study.config
+        self._keep("followup_schedule", lambda: deployments.followup_schedule(study.steps, config))
+        households = self._keep("household_usage", lambda: study.household_usage)
+        self._keep("usage_report", lambda: usage.report(usage.by_site(households), config))
+
+    def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = self.outputs.table(name)
+        return table.read() if table.is_at(self.tag) else table.write(build(), tag=self.tag, **OUTPUTS[name])

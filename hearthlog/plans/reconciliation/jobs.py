@@ -26,13 +26,13 @@ def study_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DEF
 
 def site_source_counts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compare, per site, the downloads that the forms record with the recordings that arrived."""
-    study = Study(spark, data_dir, config)
+    study = Study(spark, data_dir, config).prepare("index", "deployments")
     return reconcile.source_counts(study.deployments, study.recordings)
 
 
 def unlisted_device_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report the devices that delivered recordings but appear on no form."""
-    study = Study(spark, data_dir, config)
+    study = Study(spark, data_dir, config).prepare("index", "deployments")
     unlisted = reconcile.unlisted_devices(study.deployments, study.recordings, config)
     return Outputs(spark, out_dir).report("unlisted_device_report", unlisted, ["irc", "dot_id"])
 
@@ -60,7 +60,7 @@ def download_coverage_counts(spark: SparkSession, data_dir: str, config: StudyCo
 
 def attach_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Give each deployment its recordings and their sizes, going by the device id exactly as typed."""
-    study = Study(spark, data_dir, config)
+    study = Study(spark, data_dir, config).prepare("index", "deployments")
     sizes = study.index.groupBy("mission_id").agg(F.sum("n_lines").alias("n_readings"))
     return reconcile.attach_missions(study.deployments, study.recordings.join(sizes, "mission_id")).select(
         *DEPLOYMENT_KEY, "mission_id", "downloads", "start_date", "last_date", "n_readings"
@@ -69,7 +69,7 @@ def attach_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DE
 
 def deployment_coverage(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measure on how many of each deployment's days its recordings have a usable reading."""
-    study = Study(spark, data_dir, config)
+    study = Study(spark, data_dir, config).prepare("index", "deployments")
     return reconcile.day_coverage(study.deployments, study.matched_pairs, readings.reading_days(study.lines))
 
 

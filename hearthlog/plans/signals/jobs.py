@@ -14,7 +14,7 @@ def mission_quality_profile(spark: SparkSession, data_dir: str, config: StudyCon
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of more than half an hour in which a running logger gave no usable reading."""
-    return quality.gaps(Study(spark, data_dir).readings)
+    return quality.gaps(Study(spark, data_dir).lines)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """How the tables of a study derive from one another."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.names import stove_type
 from hearthlog.operators import deployments, events, forms, labels, missions, observed, panels, readings, reconcile, usage
 from hearthlog.operators.form_layout import required_columns
-from hearthlog.session import tune
+from hearthlog.session import concurrently, tune
 from hearthlog.sources.delivery import Delivery, open_delivery
 from hearthlog.sources.inputs import read_input, require_columns
 from hearthlog.sources.scratch import stage
@@ -41,6 +41,13 @@ class Study:
         """The export files that have not been loaded yet: `logger_files` or `form_files`."""
         return open_delivery(self.spark, self.data_dir, name)
 
+    def prepare(self, *names: str) -> "Study":
+        """Build the named properties side by side. None of them may depend on another."""
+        missing = [name for name in names if name not in vars(self)]
+        if missing:
+            concurrently(self.spark, *(partial(getattr, self, name) for name in missing))
+        return self
+
     # The logger side
 
     @cached_property
@@ -113,17 +120,20 @@ class Study:
     @cached_property
     def recordings(self) -> DataFrame:
         """The missions that started on or after their site's first install."""
+        self.prepare("index", "deployments")
         started = self.index.where("next_block IS NULL").selectExpr("mission_id", "irc", "dot_id", "dot_date AS start_date")
         return missions.since_first_install(started, deployments.site_totals(self.deployments))
 
     def reconciled(self, strict: bool = False) -> DataFrame:
         """Deployments set against recordings."""
-        return reconcile.reconcile(self.deployments, self.recordings, strict, self.config)
+        recordings = self.recordings
+        return reconcile.reconcile(self.deployments, recordings, strict, self.config)
 
     @cached_property
     def matched_pairs(self) -> DataFrame:
         """The deployments of known households with each of their recordings."""
-        return reconcile.matched_pairs(self.deployments, self.recordings, self.config)
+        recordings = self.recordings
+        return reconcile.matched_pairs(self.deployments, recordings, self.config)
 
     @cached_property
     def serving_missions(self) -> DataFrame:
@@ -139,18 +149,21 @@ class Study:
     @cached_property
     def daily_cooking(self) -> DataFrame:
         """Cooking hours per household, stove type and observed local day."""
-        serving = stage(self.with_utc_offset(self.serving_missions))
-        return observed.daily_cooking(serving, readings.reading_days(self.lines), self.events)
+        days = readings.reading_days(self.lines)
+        serving, days = concurrently(self.spark, lambda: stage(self.with_utc_offset(self.serving_missions)), partial(stage, days))
+        return observed.daily_cooking(serving, days, self.events)
 
     @cached_property
     def tagged_index(self) -> DataFrame:
         """The block index, repeated for each deployment that a mission serves."""
+        self.prepare("index", "deployments")
         tagged = labels.tag(self.index.drop("mission_name", "creator_username"), self.deployments)
         return tagged.withColumn("stove_type", stove_type(F.col("stove"), self.config))
 
     @cached_property
     def lines_in_runs(self) -> DataFrame:
         """Every line once, with its label and `run_id`."""
+        self.prepare("index", "covered_ranges")
         earlier = readings.parse_lines(labels.lines_before_last_block(self.table("raw_readings"), self.index))
         carried = labels.carried_runs(labels.mark_cooking(earlier, self.covered_ranges))
         numbered = labels.number_runs(labels.mark_cooking(self.lines, self.covered_ranges), carried)
@@ -159,24 +172,29 @@ class Study:
     @cached_property
     def labelled_readings(self) -> DataFrame:
         """The study's lines with household, stove type, label and run."""
-        tags = stage(self.tagged_index.select(*readings.BLOCK_KEY, *_TAG_COLUMNS))
+        tags = stage(self.tags(*_TAG_COLUMNS))
         return self.repeated(readings.attach_to_lines(self.lines_in_runs, tags)).select(
             "irc", "hhid", "mission_id", "line_no", "dot_id", "stove_type", "ts", "temp_c", "event", "run_id"
         )
 
+    def tags(self, *columns: str) -> DataFrame:
+        """Some columns of the tagged index, for lines that are about to be labelled."""
+        self.prepare("index", "deployments", "covered_ranges")
+        return self.tagged_index.select(*readings.BLOCK_KEY, *columns)
+
     def labelled_lines(self, tags: DataFrame) -> DataFrame:
         """The labelled lines of each block in `tags`, with its columns. Leaving out runs spares sorting the lines."""
         wanted = readings.attach_to_lines(self.table("raw_readings"), stage(tags))
         return labels.present(labels.mark_cooking(readings.parse_lines(wanted), self.covered_ranges), self.config)
 
-    def panel_points(self, labelled: DataFrame | None = None) -> DataFrame:
-        """The points of the dashboard, from stored `labelled_readings` if they are at hand."""
+    def panel_points(self, labelled: DataFrame | None = None, arranged: bool = False) -> DataFrame:
+        """The points of the dashboard, from stored `labelled` readings if at hand, and `arranged` by panel on request."""
         if labelled is None:
-            tags = self.tagged_index.where("hhid IS NOT NULL").select(*readings.BLOCK_KEY, *_TAG_COLUMNS)
-            labelled = self.repeated(self.labelled_lines(tags))
+            labelled = self.repeated(self.labelled_lines(self.tags(*_TAG_COLUMNS).where("hhid IS NOT NULL")))
+        offset = self.config.default_utc_offset_minutes
         if self.config.panels_use_site_clocks:
-            return panels.plot_points(self.with_utc_offset(labelled), F.col("utc_offset_minutes"), self.config)
-        return panels.plot_points(labelled, self.config.default_utc_offset_minutes, self.config)
+            labelled, offset = self.with_utc_offset(labelled), F.col("utc_offset_minutes")
+        return panels.plot_points(panels.arrange_for_fetching(labelled) if arranged else labelled, offset, self.config)
 
     def repeated(self, labelled: DataFrame) -> DataFrame:
         """Labelled lines once per covering event, if that is the study's convention."""

@@ -1,8 +1,11 @@
 """Spark session settings. No result depends on them, the time zone and ANSI mode included."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
@@ -35,15 +38,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a `with` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps side by side, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. A failure is raised only after all the steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -7,12 +7,13 @@ many cells a record had. Field exports need all three, so files are split with S
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.operators.ordering import spread
+from hearthlog.operators.ordering import running_totals, spread
+from hearthlog.sources.scratch import stage
 
 # A cell is an optional quoted part, then anything up to the next comma or line end. No quantifier gives back what it
 # took, so matching needs linear time and no stack. A quote that is never closed counts as an ordinary character.
 _CELL = r'(?: *+"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _NULL_TEXTS = ("", "NA")
 _RECORDS_PER_CHUNK = 5_000
 
@@ -44,6 +45,22 @@ def records(files: DataFrame) -> DataFrame:
     )
 
 
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Like `records`, for files read as lines in which every line is a whole record.
+
+    `lines` has `file_path`, `record`, and a `place` that sorts a file's lines. No task sees a whole file.
+    """
+    numbered = running_totals(lines.where("record != ''"), ["file_path"], ["place"], {"line": F.lit(1)})
+    numbered = stage(numbered.selectExpr("file_path", "line - 1 AS row_no", "record"))
+    tops = numbered.where("row_no <= 1").groupBy("file_path").pivot("row_no", [0, 1]).agg(F.first("record"))
+    tops = tops.select("file_path", header_names(F.col("0")).alias("header"), split_cells(F.col("1")).alias("first_cells"))
+    return (
+        numbered.where("row_no > 0")
+        .join(stage(tops), "file_path")
+        .select(*tops.columns, "row_no", split_cells(F.col("record")).alias("cells"))
+    )
+
+
 def split_cells(record: Column) -> Column:
     """The raw cells of a record."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))

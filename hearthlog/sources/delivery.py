@@ -2,17 +2,20 @@
 
 from abc import ABC, abstractmethod
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.sources import csv_text
 from hearthlog.sources.files import Location, escape_glob
 from hearthlog.sources.inputs import read_input
+from hearthlog.sources.scratch import stage
 
 # Up to this many wanted files are opened by name. Beyond it, one scan of the whole folder is the cheaper way.
 MAX_NAMED_FILES = 10_000
+# Larger files are read by many tasks, provided that none of their cells holds a line break.
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 class Delivery(ABC):
@@ -60,6 +63,8 @@ class FolderDelivery(Delivery):
     """UTF-8 files at any depth below a folder. Names that begin with a dot or an underscore are hidden, as usual."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if not Location(spark, root).is_folder():
+            raise FileNotFoundError(f"there is no folder of export files at {root}")
         self._spark = spark
         self._root = Location(spark, root).absolute()
 
@@ -70,21 +75,37 @@ class FolderDelivery(Delivery):
         return csv_text.headers(self._texts(self._whole_folder()))
 
     def records(self, file_name: str | None = None) -> DataFrame:
-        return csv_text.records(self._texts(self._whole_folder(file_name)))
+        return self._records(self._whole_folder(file_name))
 
     def records_of(self, wanted: DataFrame) -> DataFrame:
         present = wanted.join(self._listing, "file_path", "semi").select("file_path").take(MAX_NAMED_FILES + 1)
         if len(present) > MAX_NAMED_FILES:
             files = self._whole_folder()
         else:
-            files = self._reader().load([escape_glob(f"{self._root}/{row.file_path}") for row in present])
-        return csv_text.records(self._texts(files).join(wanted, "file_path"))
+            files = self._reader().load(self._patterns(present))
+        return self._records(files, wanted)
+
+    def _records(self, files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        def chosen(rows: DataFrame, how: str = "inner") -> DataFrame:
+            return rows if wanted is None else rows.join(wanted, "file_path", how)
+
+        is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
+        whole = files.where(~is_large)
+        large = chosen(files.where(is_large).select(self._relative("path")), "semi").collect()
+        if not large:
+            return csv_text.records(chosen(self._texts(whole)))
+
+        lines = stage(self._lines(large))
+        wrapped = stage(lines.where("regexp_count(record, '\"') % 2 = 1").select("file_path").distinct())
+        whole = whole.union(self._reader().load(self._patterns(wrapped.collect())))
+        by_line = csv_text.records_of_lines(lines.join(wrapped, "file_path", "anti"))
+        return csv_text.records(chosen(self._texts(whole))).unionByName(chosen(by_line))
 
     @cached_property
     def _listing(self) -> DataFrame:
         # A scan skips empty files, but the listing that Spark keeps for it has them.
-        root_uri = Location(self._spark, self._root).uri()
-        paths = [(unquote(uri)[len(unquote(root_uri)) + 1 :],) for uri in self._whole_folder().inputFiles()]
+        prefix = f"{Location(self._spark, self._root).without_scheme()}/"
+        paths = [(unquote(urlsplit(uri).path).removeprefix(prefix),) for uri in self._whole_folder().inputFiles()]
         return self._spark.createDataFrame(paths, "file_path string")
 
     def _reader(self) -> DataFrameReader:
@@ -94,9 +115,20 @@ class FolderDelivery(Delivery):
         pattern = escape_glob(file_name) if file_name else "*"
         return self._reader().option("pathGlobFilter", pattern).load(escape_glob(self._root))
 
+    def _patterns(self, files: list[Row]) -> list[str]:
+        return [escape_glob(f"{self._root}/{file.file_path}") for file in files]
+
+    def _relative(self, path: str) -> Column:
+        return F.expr(f"substring({path}, {len(self._root) + 2}) AS file_path")
+
     def _texts(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr(
-            f"substring(path, {len(self._root) + 2}) AS file_path", "make_valid_utf8(string(content)) AS file_text"
+        return files.select(self._relative("path"), F.expr("make_valid_utf8(string(content)) AS file_text"))
+
+    def _lines(self, files: list[Row]) -> DataFrame:
+        return self._spark.read.text(self._patterns(files), lineSep="\n", recursiveFileLookup=True).select(
+            self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("record"),
         )
 
 

@@ -1,13 +1,13 @@
 """File operations on whatever file system a path names: local, HDFS or an object store."""
 
 import re
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.session import setting
-
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -17,6 +17,11 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+# For each session with writes under way: how many there are, and the encoding to restore after the last.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
+
 
 class Location:
     """A path on one of the session's Hadoop file systems."""
@@ -36,9 +41,9 @@ class Location:
         """The path with its scheme, spelt as Spark's file sources report it."""
         return self._fs.makeQualified(self._path).toString()
 
-    def uri(self) -> str:
-        """The path as a URI, spelt as `DataFrame.inputFiles` reports it."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+    def without_scheme(self) -> str:
+        """The absolute path within its file system."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -73,10 +78,28 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     Instants are stored as 64-bit microseconds. Unlike Spark's default encoding, that one has min/max statistics, so
     time filters skip row groups.
     """
-    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+    with _microsecond_timestamps(rows.sparkSession):
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
 
 
+@contextmanager
+def _microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    # Spark takes this from the session only, and the session's other users should keep the encoding they chose.
+    with _writing_lock:
+        writers, own_choice = _writing.get(spark) or (0, spark.conf.get(_TIMESTAMP_ENCODING))
+        _writing[spark] = (writers + 1, own_choice)
+        spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            writers, own_choice = _writing.pop(spark)
+            if writers > 1:
+                _writing[spark] = (writers - 1, own_choice)
+            else:
+                spark.conf.set(_TIMESTAMP_ENCODING, own_choice)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one CSV file with a header per partition, keeping the order of the rows. Instants are in UTC."""
     rows.write.options(**_CSV_OPTIONS).csv(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
-from hearthlog.functions.quoting import identifier, literal
+from hearthlog.functions.quoting import identifier, literal, text_array
 from hearthlog.operators.form_layout import required_columns
 from hearthlog.operators.forms import PROVENANCE
 from hearthlog.sources.csv_text import clean_cell, surplus_cells
@@ -40,23 +40,24 @@ def stack_by_name(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, keep
     names = list(dict.fromkeys([*required_columns(config), *sorted(row[0] for row in seen)]))
     taken = {*names, *_RESERVED_NAMES}
 
-    def column(name: str) -> str:
+    def column(place: int, name: str) -> str:
         alias = name
         while name in _RESERVED_NAMES and alias in taken:
             alias += "_"
-        return f"get(source.cells, int(array_position(source.header, {literal(name)})) - 1) AS {identifier(alias)}"
+        return f"source.cells[{place}] AS {identifier(alias)}"
 
     if not keep_blank:
         records = records.where("exists(arrays_zip(header, cells), x -> x.header IS NOT NULL AND x.cells IS NOT NULL)")
-    return records.alias("source").selectExpr("file_path", "row_no", *map(column, names))
+    aligned = f"transform({text_array(names)}, name -> get(cells, int(array_position(header, name)) - 1))"
+    return (
+        records.withColumn("cells", F.expr(aligned))
+        .alias("source")
+        .selectExpr("file_path", "row_no", *(column(place, name) for place, name in enumerate(names)))
+    )
 
 
 def header_drift(delivery: Delivery, known: list[str], config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """For each file, how its column names differ from the `known` ones, and whether it has those that are required."""
-
-    def names(columns: list[str]) -> str:
-        return f"array({', '.join(map(literal, columns))})"
-
     return (
         delivery.paths()
         .join(_with_final_names(delivery.headers(), config), "file_path", "left")
@@ -64,9 +65,9 @@ def header_drift(delivery: Delivery, known: list[str], config: StudyConfig = DEF
         .selectExpr(
             "file_path",
             "size(names) AS n_columns",
-            f"sort_array(array_except({names(known)}, names)) AS missing_columns",
-            f"sort_array(array_except(names, {names(known)})) AS extra_columns",
-            f"size(array_except({names(required_columns(config))}, names)) = 0 AS usable",
+            f"sort_array(array_except({text_array(known)}, names)) AS missing_columns",
+            f"sort_array(array_except(names, {text_array(known)})) AS extra_columns",
+            f"size(array_except({text_array(required_columns(config))}, names)) = 0 AS usable",
         )
     )
 
