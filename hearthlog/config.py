@@ -31,6 +31,9 @@ class StudyConfig:
     header_aliases: tuple[tuple[str, str], ...] = ()
     followup_days: int = 15
 
+    # What to call the outcomes of reconciliation, in the order of their rank.
+    status_labels: tuple[str, ...] = ("matched", "awaiting_download", "missing_sensor_data", "unlisted_mission")
+
     # Usage figures.
     cooking_kind: str = "cooking"
     gas_marker: str = "gas"

@@ -9,7 +9,6 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.functions.aggregates import measures
 from hearthlog.models.training import is_held_out, training_set, with_probability
 from hearthlog.operators import series
 from hearthlog.operators.signals import MAX_GAP
@@ -18,7 +17,7 @@ FEATURES = ["heat_band", "fall_band", "rise_band"]
 
 
 def with_features(readings: DataFrame, guide_c: float) -> DataFrame:
-    """Add `FEATURES`. Heat goes in steps of ten degrees and is positive above the guide line; fall and rise double per band."""
+    """Add `FEATURES`: heat in steps of ten degrees from the guide line, and fall and rise in doubling steps."""
     recent = series.trailing(readings.select("mission_id", "ts", "temp_c"), MAX_GAP, {"high": F.max, "low": F.min})
     return recent.selectExpr(
         "mission_id",
@@ -42,7 +41,9 @@ def fit(cells: DataFrame) -> DecisionTreeClassificationModel:
     """
     training = cells.where("NOT held_out")
     attainable = training.selectExpr(f"greatest({_f1('heat_band > 0')}, {_f1('true')})").first()[0] or 1.0
-    examples = training.selectExpr("*", "is_cooking AS label", f"n * if(is_cooking, {2 / attainable - 1}D, 1) AS weight")
+    examples = training.selectExpr(
+        "*", "is_cooking AS label", f"n * if(is_cooking, {2 / attainable - 1}D, 1) AS weight"
+    )
     tree = DecisionTreeClassifier(weightCol="weight", maxDepth=8, minWeightFractionPerNode=1e-4, seed=0)
     return tree.fit(training_set(examples, FEATURES))
 
@@ -62,7 +63,9 @@ def evaluate(cells: DataFrame, scores: DataFrame) -> DataFrame:
                    {_f1(says)} AS f1)"""
         for method, says in (("model", "predicted"), ("guide_line", "heat_band > 0"))
     )
-    return cells.where("held_out").join(scores, FEATURES).selectExpr(f"array({methods}) AS rows").select(F.inline("rows"))
+    return cells.where("held_out").join(scores, FEATURES).selectExpr(
+        f"array({methods}) AS rows"
+    ).select(F.inline("rows"))
 
 
 def _count(condition: str) -> str:

@@ -17,12 +17,15 @@ _SEEDS = range(10)
 
 
 def day_profiles(events: DataFrame) -> DataFrame:
-    """For events with a `utc_offset_minutes`, the share of each local hour spent cooking, per mission and local date."""
+    """For events with a `utc_offset_minutes`, the share of each local hour spent cooking, per mission and date."""
     hour_micros = HOUR * MICROS_PER_SECOND
     local = well_formed(events).select(
         "mission_id", *(shift(name, F.col("utc_offset_minutes")).alias(name) for name in ("start_time", "stop_time"))
     )
-    covered = f"least(unix_micros(stop_time), (hour + 1) * {hour_micros}) - greatest(unix_micros(start_time), hour * {hour_micros})"
+    covered = (
+        f"least(unix_micros(stop_time), (hour + 1) * {hour_micros})"
+        f" - greatest(unix_micros(start_time), hour * {hour_micros})"
+    )
     shares = ", ".join(f"sum(if(pmod(hour, 24) = {hour}, covered, 0)) / {hour_micros}" for hour in _HOURS)
     return (
         intervals.merge_within_days(local.distinct(), ["mission_id"])
@@ -35,7 +38,7 @@ def day_profiles(events: DataFrame) -> DataFrame:
 
 
 def assign_clusters(days: DataFrame, k: int = 4) -> DataFrame:
-    """Add `cluster_no`, from 1, for `k` clusters that are all in use, or for one per profile if there are no more than that."""
+    """Add `cluster_no`, from 1, for `k` clusters that are all in use, or one per profile if there are fewer."""
     distinct = days.groupBy("profile").agg(F.count("*").alias("weight"))
     n_profiles = distinct.count()
     if n_profiles <= k:

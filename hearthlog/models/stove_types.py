@@ -30,7 +30,9 @@ def examples(traces: DataFrame, types: DataFrame) -> DataFrame:
         F.expr(f"round(ln(least(greatest(coalesce({name} / {middling}D, 1), 0.1D), 10)), 6) AS {name}")
         for name, middling in _MIDDLING.items()
     )
-    return traces.join(types, "mission_id", "left").select("mission_id", "form_type", is_held_out().alias("held_out"), *features)
+    return traces.join(types, "mission_id", "left").select(
+        "mission_id", "form_type", is_held_out().alias("held_out"), *features
+    )
 
 
 def fit(missions: DataFrame) -> LogisticRegressionModel:

@@ -13,7 +13,7 @@ _ROOM_C = 20
 
 
 def five_minute_points(lines: DataFrame) -> DataFrame:
-    """Average each mission's lines per five minutes and add the `slope` per minute. Off-scale points have no `temp_c`."""
+    """Average lines per mission and five minutes, with the `slope` per minute. Off-scale points have no `temp_c`."""
     points = (
         readable(lines)
         .groupBy("mission_id", floor_time("ts", 5 * MINUTE).alias("ts"))
@@ -24,7 +24,7 @@ def five_minute_points(lines: DataFrame) -> DataFrame:
 
 
 def describe(points: DataFrame, guide_c: float, **further: str) -> DataFrame:
-    """One row per mission, with any `further` SQL aggregates. Measures of heat are null for a stove that stayed cold."""
+    """One row per mission, with any `further` SQL aggregates. Measures of heat are null if the stove stayed cold."""
     hot = f"temp_c > {guide_c}D"
     cooling = f"FILTER (WHERE slope < 0 AND temp_c > {COLD_C}D)"
     return points.groupBy("mission_id").agg(

@@ -24,7 +24,9 @@ def training_set(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A faint prior of one example per class keeps the fit defined for a young study that has seen one class or none.
     """
-    prior = examples.sparkSession.range(2).selectExpr(*(f"0 AS {name}" for name in features), "id = 1 AS label", "1e-3 AS weight")
+    prior = examples.sparkSession.range(2).selectExpr(
+        *(f"0 AS {name}" for name in features), "id = 1 AS label", "1e-3 AS weight"
+    )
     rows = examples.select(*prior.columns).union(prior).withColumn("label", F.col("label").cast("double"))
     return _with_vector(in_fixed_order(rows, prior.columns), features)
 

@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-`joins`, `ordering`, `intervals`, `series` and `graphs` are general tools that stay balanced when one key holds a large
-share of the rows. The other modules each hold the rules for one part of a study.
+`joins`, `ordering`, `pruning`, `intervals`, `series` and `graphs` are general tools that stay balanced when one key
+holds a large share of the rows. The other modules each hold the rules for one part of a study.
 """

@@ -7,6 +7,7 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import if_complete, measures
 from hearthlog.operators.form_layout import STEPS
 from hearthlog.operators.joins import join_on
+from hearthlog.operators.missions import harmonize_ids
 from hearthlog.operators.ordering import running_totals
 
 HOUSEHOLD_KEY = ["irc", "hhid"]
@@ -27,7 +28,7 @@ def correct_ids(steps: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def correction_usage(steps: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Each rule with the steps and households it fits, and its `state`: `applied`, `shadowed` by a lower rule, or `unused`."""
+    """Each rule with the steps and households it fits, and whether it is `applied`, `shadowed` or `unused`."""
     hits = (
         steps.join(corrections, _RULE_KEY, "semi")
         .groupBy(*_RULE_KEY)
@@ -50,7 +51,7 @@ def correction_usage(steps: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def number_sets(steps: DataFrame) -> DataFrame:
-    """Add `set_no`, the number of installs so far when a household's steps are taken device by device, in date order."""
+    """Add `set_no`, the installs so far when a household's steps are taken device by device, in date order."""
     order = [
         F.asc_nulls_last("dot_id"),
         F.asc_nulls_last("crf_date"),
@@ -123,6 +124,35 @@ def followup_schedule(steps: DataFrame, config: StudyConfig = DEFAULT_CONFIG) ->
     )
 
 
+def overdue_devices(
+    numbered_steps: DataFrame, export_dates: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The devices that no form has stopped or mentioned again by their due date, as of their site's last export.
+
+    A device that has since turned up in another household of the site was evidently collected, and is not overdue.
+    """
+    latest = "max(struct(crf_date AS last_seen, set_no, step = 'stop' AS stopped))"
+    stays = (
+        harmonize_ids(numbered_steps.dropna(subset=[*HOUSEHOLD_KEY, "crf_date"]), config)
+        .where("dot_id IS NOT NULL")
+        .groupBy(*HOUSEHOLD_KEY, "dot_id")
+        .agg(*measures(latest=latest))
+        .select(*HOUSEHOLD_KEY, "dot_id", "latest.*")
+    )
+    last_sightings = stays.groupBy("irc", "dot_id").agg(F.max("last_seen").alias("last_seen"))
+    return (
+        join_on(stays.where("NOT stopped"), last_sightings, last_sightings.columns, "semi")
+        .join(export_dates.groupBy("irc").agg(F.max("file_date").alias("as_of")), "irc")
+        .selectExpr(
+            *HOUSEHOLD_KEY,
+            "dot_id",
+            "last_seen",
+            f"datediff(as_of, last_seen) - {config.followup_days} AS days_overdue",
+        )
+        .where("days_overdue > 0")
+    )
+
+
 def audit_sequences(numbered_steps: DataFrame) -> DataFrame:
     """Per set: its steps by kind, those out of order or inconsistent, and whether it is `in_order` overall."""
     first_stops = numbered_steps.where("step = 'stop'").groupBy(*SET_KEY).agg(F.min("crf_date").alias("first_stop"))

@@ -11,6 +11,7 @@ from hearthlog.operators.graphs import connected_components, greedy_matching
 from hearthlog.operators.joins import join_on
 from hearthlog.operators.missions import harmonize_ids
 from hearthlog.operators.ordering import explode_range
+from hearthlog.operators.reconcile import AWAITING_DOWNLOAD, MISSING_SENSOR_DATA
 from hearthlog.sources.scratch import stage
 
 
@@ -25,7 +26,9 @@ def double_bookings(placed: DataFrame) -> DataFrame:
     Two stays overlap exactly if one begins during the other. Each stay therefore meets only the stays that begin in
     one of its own weeks, and a device with a long history is not compared with all of it.
     """
-    stays = placed.where("start_date < last_date").select(*HOUSEHOLD_KEY, "dot_id", "start_date", "last_date").distinct()
+    stays = placed.where("start_date < last_date").select(
+        *HOUSEHOLD_KEY, "dot_id", "start_date", "last_date"
+    ).distinct()
     arrivals = stays.withColumn("week", week("start_date")).withColumnsRenamed(
         {"hhid": "other_hhid", "start_date": "overlap_start", "last_date": "other_last_date"}
     )
@@ -74,7 +77,7 @@ def suggest_matches(reconciled: DataFrame, max_days: int = 3) -> DataFrame:
     in. The search is thus an equi-join on those patterns and on the day, and yields no false candidates to speak of.
     """
     unmatched = stage(
-        reconciled.where("set_no IS NULL OR status IN ('awaiting_download', 'missing_sensor_data')")
+        reconciled.where(f"set_no IS NULL OR status_rank IN ({AWAITING_DOWNLOAD}, {MISSING_SENSOR_DATA})")
         .dropna(subset=["irc", "dot_id", "start_date"])
         .select("irc", "dot_id", "start_date", "mission_id", "hhid", "set_no")
     )

@@ -83,7 +83,9 @@ def usage_intervals(households: DataFrame, level: float = 0.95, replicates: int
     )
     ratios = (
         spread(pools, "pool", "batch")
-        .selectExpr("*", f"explode(sequence(batch, least(batch + {_REPLICATES_PER_TASK - 1}, {replicates}))) AS replicate")
+        .selectExpr(
+            "*", f"explode(sequence(batch, least(batch + {_REPLICATES_PER_TASK - 1}, {replicates}))) AS replicate"
+        )
         .selectExpr("*", "explode(sequence(1, size(days))) AS draw")
         .selectExpr("*", "int(pmod(xxhash64(pool, replicate, draw), size(days))) AS pick")
         .groupBy(*group, "replicate")

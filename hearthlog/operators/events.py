@@ -105,6 +105,19 @@ def merge_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def untagged(heat_events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The heat events, from `event_start` to `event_end`, that share no minute with the covered `ranges`."""
+    spans = heat_events.selectExpr("mission_id", "event_start AS start_time", "event_end AS stop_time")
+    tagged_minutes = ranges.selectExpr("mission_id", "hour", "first_minute AS tagged_from", "last_minute AS tagged_to")
+    tagged = (
+        minute_ranges(spans)
+        .join(tagged_minutes, ["mission_id", "hour"])
+        .where("first_minute <= tagged_to AND tagged_from <= last_minute")
+        .selectExpr("mission_id", "start_time AS event_start")
+    )
+    return heat_events.join(tagged, tagged.columns, "anti")
+
+
 def audit(events: DataFrame, catalog: DataFrame, recording_spans: DataFrame) -> DataFrame:
     """One row per distinct event, with its `copies` and a flag for each way in which it could distort usage."""
     distinct = events.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))

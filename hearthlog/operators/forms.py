@@ -49,7 +49,9 @@ def step_columns(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Da
     """Only the columns that `step_log` reads, so that notes and other forms stay out of the shuffle before it."""
     fields = device_columns(records.columns, config)
     dates = [name for name in records.columns if name.startswith(date_column(1, config))]
-    return records.selectExpr(*RECORD_KEY, *VERSION_ORDER, *map(identifier, [*dates, *(item.column for item in fields)]))
+    return records.selectExpr(
+        *RECORD_KEY, *VERSION_ORDER, *map(identifier, [*dates, *(item.column for item in fields)])
+    )
 
 
 def step_log(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -120,7 +122,9 @@ def slots_across_exports(records: DataFrame, config: StudyConfig = DEFAULT_CONFI
     )
     return fields.groupBy(*slot_key).agg(
         *measures(
-            **{name: f"max(agreed) FILTER (WHERE field = '{name}')" for name in ("visit", *DEVICE_FIELDS, *STEP_FIELDS)},
+            **{
+                name: f"max(agreed) FILTER (WHERE field = '{name}')" for name in ("visit", *DEVICE_FIELDS, *STEP_FIELDS)
+            },
             repeated_fields="int(count_if(n_cells > 1))",
             conflicts="sort_array(collect_list(field) FILTER (WHERE agreed IS NULL))",
         )

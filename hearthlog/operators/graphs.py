@@ -65,7 +65,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its other roots, to the least of its roots."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    return join_on(links, least, ["node"]).selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    return join_on(links, least, ["node"]).selectExpr(
+        "if(root = least, node, root) AS node", "least AS root"
+    ).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -80,8 +82,8 @@ def greedy_matching(
 
     `order` must identify an edge, and no column may be null. An edge that is the first at both its ends is accepted
     whatever else happens, so each pass accepts all such edges at once (Blelloch et al., 2012). Long chains of
-    preferences would need many passes for very few edges; after `parallel_passes`, one task settles what is left as soon
-    as that fits in `MAX_TASK_EDGES`.
+    preferences would need many passes for very few edges; after `parallel_passes`, one task settles what is left as
+    soon as that fits in `MAX_TASK_EDGES`.
     """
     rank = F.struct(*order)
     accepted, remaining = edges.limit(0), stage(edges)

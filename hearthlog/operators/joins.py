@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equally named `keys`, which appear once in the result."""
+    """An inner, left, semi or anti join on equally named `keys`, which appear once in the result.
+
+    Spark shuffles both sides of a null-safe join afresh, even one that was just grouped by `keys`. That is the only
+    shape in which adaptive execution splits a hot key, so this also suits joining rows to their own group's totals.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -9,6 +9,7 @@ from hearthlog.functions.clock import DAY, MINUTE, period, shift
 from hearthlog.operators.events import join_minute_ranges
 from hearthlog.operators.joins import join_on
 from hearthlog.operators.readings import BLOCK_KEY, line_block
+from hearthlog.sources.scratch import stage
 
 COOKING = "cooking"
 NORMAL = "normal"
@@ -48,16 +49,19 @@ def repeat_per_event(marked: DataFrame) -> DataFrame:
 
 
 def lines_before_last_block(raw: DataFrame, index: DataFrame) -> DataFrame:
-    """The lines of blocks that have a `next_block`, with that number. Missions of a single block have none."""
-    followed = index.where("next_block IS NOT NULL").select(*BLOCK_KEY, "next_block").distinct()
-    return raw.select("*", line_block()).join(followed, BLOCK_KEY)
+    """The lines that precede their mission's `last_block`.
+
+    Only the few long missions have any, so this list stays small enough to broadcast long after the index has not.
+    """
+    long_missions = stage(index.where("block < last_block").select("mission_id", "last_block").distinct())
+    return raw.select("*", line_block()).join(long_missions, "mission_id").where("block < last_block")
 
 
 def carried_runs(marked: DataFrame) -> DataFrame:
     """From the marked `lines_before_last_block`, the `carried_run` that is under way as each later block begins."""
     blocks = (
         marked.withColumn("changed", F.col("is_cooking") != F.lag("is_cooking").over(_in_block()))
-        .groupBy(*BLOCK_KEY, "next_block")
+        .groupBy(*BLOCK_KEY, "last_block")
         .agg(
             *measures(
                 inner_changes="count_if(changed)",
@@ -69,7 +73,9 @@ def carried_runs(marked: DataFrame) -> DataFrame:
     in_mission = Window.partitionBy("mission_id").orderBy("block")
     changed_at_start = F.col("starts_cooking") != F.lag("ends_cooking", 1, False).over(in_mission)
     return blocks.withColumn("changes", F.col("inner_changes") + changed_at_start.cast("int")).select(
-        "mission_id", F.sum("changes").over(in_mission).alias("carried_run"), F.col("next_block").alias("block")
+        "mission_id",
+        F.sum("changes").over(in_mission).alias("carried_run"),
+        F.coalesce(F.lead("block").over(in_mission), "last_block").alias("block"),
     )
 
 
@@ -95,17 +101,14 @@ def _in_block() -> WindowSpec:
 
 def summarize_runs(labelled: DataFrame) -> DataFrame:
     """One row per run of equal labels, with its lines, its times and its peak."""
-    return (
-        labelled.groupBy("mission_id", "run_id", "event")
-        .agg(
-            *measures(
-                first_line="min(line_no)",
-                last_line="max(line_no)",
-                n_readings="count(*)",
-                run_start="min(ts)",
-                run_end="max(ts)",
-                peak_temp="max(temp_c)",
-            )
+    return labelled.groupBy("mission_id", "run_id", "event").agg(
+        *measures(
+            first_line="min(line_no)",
+            last_line="max(line_no)",
+            n_readings="count(*)",
+            run_start="min(ts)",
+            run_end="max(ts)",
+            peak_temp="max(temp_c)",
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.functions.aggregates import measures
 from hearthlog.operators.forms import RECORD_KEY, VERSION_ORDER, current_versions
 from hearthlog.operators.joins import join_on, with_partner
+from hearthlog.operators.pruning import on_same_days
 from hearthlog.operators.readings import readable
 from hearthlog.sources.scratch import stage
 
@@ -21,7 +22,11 @@ def reading_changes(stored: DataFrame, delivered_lines: DataFrame) -> DataFrame:
     delivered = stage(
         readable(delivered_lines).groupBy(*READING_KEY).agg(*measures(temp_c="max_by(temp_c, struct(folder, row_no))"))
     )
-    before = stored.join(delivered, READING_KEY, "semi").selectExpr(*READING_KEY, "temp_c AS stored_c", "outcome")
+    before = (
+        on_same_days(stored, delivered)
+        .join(delivered, READING_KEY, "semi")
+        .selectExpr(*READING_KEY, "temp_c AS stored_c", "outcome")
+    )
     return (
         delivered.join(before, READING_KEY, "left")
         .where("NOT temp_c <=> stored_c")
@@ -42,6 +47,6 @@ def record_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def from_last_folder(delivered: DataFrame, key: str = "mission_id") -> DataFrame:
-    """For each non-null `key`, its rows from the last `folder` that has any: a later export supersedes an earlier one."""
+    """For each non-null `key`, its rows from the last `folder` that has any, since later exports supersede."""
     last = delivered.dropna(subset=[key]).groupBy(key).agg(F.max("folder").alias("folder"))
     return with_partner(delivered, last, [key, "folder"])

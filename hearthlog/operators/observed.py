@@ -73,7 +73,11 @@ def stacking(daily: DataFrame) -> DataFrame:
     """Per household, how it combined its stoves on the days when both types were observed."""
     paired = (
         daily.groupBy(*HOUSEHOLD_KEY, "local_date")
-        .agg(*measures(**{kind: f"max(cooking_hours) FILTER (WHERE stove_type = '{kind}')" for kind in (LPG, TRADITIONAL)}))
+        .agg(
+            *measures(
+                **{kind: f"max(cooking_hours) FILTER (WHERE stove_type = '{kind}')" for kind in (LPG, TRADITIONAL)}
+            )
+        )
         .dropna()
         .withColumn("lpg_only", F.expr("lpg > 0 AND traditional = 0"))
     )

@@ -12,6 +12,8 @@ from hearthlog.sources.scratch import freeze, stage
 MAX_GROUP_ROWS = 500_000
 
 _LONGEST_ARRAY = 4_096
+# Spark pads the partition number in a file name to five digits, so more files than this would not sort by name.
+_MAX_SORTED_PARTITIONS = 100_000
 
 
 def running_totals(
@@ -55,9 +57,11 @@ def sort_and_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
 
     The result's partitions, and the rows within them, follow that number. Only one count per partition is collected.
     """
-    placed = freeze(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_PARTITIONS:
+        ordered = rows.repartitionByRange(_MAX_SORTED_PARTITIONS, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
+    placed = freeze(ordered.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
     shifts, next_number = [0] * (parts[-1][0] + 1 if parts else 1), 1
     for part, first_place, size in parts:

@@ -11,8 +11,10 @@ PANEL_KEY = ["irc", "hhid", "stove_type"]
 PANEL_FOLDERS = ["irc", "stove_type"]
 
 
-def plot_points(labelled: DataFrame, utc_offset_minutes: Column | int, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The readings of known households with all that a plot needs: local times, line names, log scale and guide line."""
+def plot_points(
+    labelled: DataFrame, utc_offset_minutes: Column | int, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The readings of known households with what a plot needs: local times, line names, log scale and guide line."""
     step = config.overlay_minutes * MINUTE
     overlay_day = F.unix_date(F.lit(config.overlay_date).cast("date")).cast("long")
     time_of_day = F.expr(f"pmod(unix_seconds(local_ts), {DAY}) div {step} * {step}")
@@ -38,11 +40,11 @@ def plot_points(labelled: DataFrame, utc_offset_minutes: Column | int, config: S
 
 
 def arrange_for_fetching(labelled: DataFrame) -> DataFrame:
-    """Cluster labelled readings by panel, in time order, so that fetching one panel skips the row groups of all others.
+    """Sort labelled readings by panel and time, so that fetching one panel skips the row groups of all others.
 
-    Rebalancing lets adaptive execution split a very large panel over several tasks.
+    Partitions are ranges of even size, so a very large panel continues from one file to the next.
     """
-    return labelled.hint("rebalance", *PANEL_KEY).sortWithinPartitions(*PANEL_FOLDERS, "hhid", F.asc_nulls_last("ts"))
+    return labelled.orderBy(*PANEL_FOLDERS, "hhid", F.asc_nulls_last("ts"), "line_no")
 
 
 def fetch_panel(points: DataFrame, irc: str, hhid: str, stove_type: str) -> DataFrame:
@@ -51,6 +53,15 @@ def fetch_panel(points: DataFrame, irc: str, hhid: str, stove_type: str) -> Data
     return points.where(chosen).orderBy(F.asc_nulls_last("local_ts"), "mission_id", "line_no")
 
 
+def nest_traces(points: DataFrame) -> DataFrame:
+    """Pack the points of each line that a panel draws, one per device and local day, into a list in time order."""
+    return (
+        points.where("local_ts IS NOT NULL")
+        .groupBy(*PANEL_KEY, "dot_id", "local_date")
+        .agg(*measures(points="sort_array(collect_list(struct(local_ts, mission_id, line_no, temp_c, event)))"))
+    )
+
+
 def index(points: DataFrame) -> DataFrame:
     """One row per panel, with the figures by which the dashboard filters and sorts."""
     traces = points.groupBy(*PANEL_KEY, "mission_id", "dot_id", "local_date").agg(

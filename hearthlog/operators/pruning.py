@@ -1,0 +1,35 @@
+"""Filters that let the scan of a large stored table skip whatever a small batch cannot touch.
+
+They only ever keep too much. The exact match is left to the join that follows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthlog.functions.clock import DAY, period
+
+_MAX_TIME_RANGES = 32
+
+
+def of_same_missions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow `stored` to the batch's range of mission ids."""
+    low, high = batch.agg(F.min("mission_id"), F.max("mission_id")).first()
+    return stored.where(F.col("mission_id").between(low, high))
+
+
+def on_same_days(stored: DataFrame, batch: DataFrame, ts: str = "ts", margin_days: int = 0) -> DataFrame:
+    """Narrow `stored` to the UTC days on which the batch has a `ts`, give or take `margin_days`.
+
+    A single range would not do, since one logger whose clock was reset stretches it over decades. Only the distinct
+    days are collected, and they are split into ranges at their widest gaps.
+    """
+    days = sorted(batch.agg(F.collect_set(period(ts, DAY))).first()[0])
+    gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 2 * margin_days + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
+    ends = [*days[:1], *(day for gap in widest for day in gap), *days[-1:]]
+    ranges = (
+        f"{ts} >= timestamp_seconds({(first - margin_days) * DAY})"
+        f" AND {ts} < timestamp_seconds({(last + margin_days + 1) * DAY})"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return stored.where(" OR ".join(ranges) or "false")

@@ -61,7 +61,11 @@ def spikes(readings: DataFrame, jump_c: float = 100.0, max_gap: int = MAX_GAP) -
     return (
         series.with_neighbours(readings, before=max_gap, after=max_gap)
         .selectExpr(
-            "mission_id", "ts", "temp_c", f"{direction} AS direction", "(previous_temp + next_temp) / 2 AS replacement_c"
+            "mission_id",
+            "ts",
+            "temp_c",
+            f"{direction} AS direction",
+            "(previous_temp + next_temp) / 2 AS replacement_c",
         )
         .where("direction IS NOT NULL")
     )

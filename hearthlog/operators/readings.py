@@ -59,7 +59,7 @@ def latest_per_instant(lines: DataFrame) -> DataFrame:
 
 
 def index_blocks(raw: DataFrame) -> DataFrame:
-    """One row per block of lines, with its `n_lines`, the mission's `next_block` and the mission's `dot_date`.
+    """One row per block of lines, with its `n_lines` and the mission's `last_block` and `dot_date`.
 
     `dot_date` is the date written on the mission's first line. Whatever is known about a mission is joined to this
     small index first, and reaches the lines in a single join through `attach_to_lines`.
@@ -67,16 +67,16 @@ def index_blocks(raw: DataFrame) -> DataFrame:
     blocks = raw.groupBy("mission_id", line_block()).agg(
         F.count("*").alias("n_lines"), F.min_by(written_date(F.col("ts_text")), "line_no").alias("dot_date")
     )
-    in_order = Window.partitionBy("mission_id").orderBy("block")
+    mission = Window.partitionBy("mission_id")
     return blocks.withColumns(
-        {"dot_date": F.first("dot_date").over(in_order), "next_block": F.lead("block").over(in_order)}
+        {"dot_date": F.min_by("dot_date", "block").over(mission), "last_block": F.max("block").over(mission)}
     )
 
 
 def attach_to_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Give each line the columns of every `index` row for its block. Lines without such a row are left out."""
     blocked = lines if "block" in lines.columns else lines.select("*", line_block())
-    return blocked.join(index, BLOCK_KEY).drop("block", "next_block", "n_lines")
+    return blocked.join(index, BLOCK_KEY).drop("block", "last_block", "n_lines")
 
 
 def reading_days(lines: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from hearthlog.operators.ordering import explode_range
 from hearthlog.operators.readings import BLOCK_KEY, line_block
 from hearthlog.sources.scratch import stage
 
-# In the order of their `status_rank`.
-STATUSES = ("matched", "awaiting_download", "missing_sensor_data", "unlisted_mission")
+# The values of `status_rank`.
+MATCHED, AWAITING_DOWNLOAD, MISSING_SENSOR_DATA, UNLISTED_MISSION = 1, 2, 3, 4
 
 _PLACEMENT_KEY = ["irc", "side", "dot_id", "start_date"]
 _DEPLOYMENT_COLUMNS = ["hhid", "set_no", "stove", "downloads", "last_date"]
@@ -31,13 +31,18 @@ def reconcile(
     placed = harmonize_ids(deployments, config).drop("token_no")
     keys = [*_PLACEMENT_KEY, "old_id"] if strict else _PLACEMENT_KEY
     recorded = harmonize_ids(recordings, config).select(*keys, "mission_id")
-    rank = F.expr("CASE WHEN hhid IS NULL THEN 4 WHEN mission_id IS NOT NULL THEN 1 WHEN downloads = 0 THEN 2 ELSE 3 END")
+    rank = F.expr(
+        f"""CASE WHEN hhid IS NULL THEN {UNLISTED_MISSION}
+                 WHEN mission_id IS NOT NULL THEN {MATCHED}
+                 WHEN downloads = 0 THEN {AWAITING_DOWNLOAD}
+                 ELSE {MISSING_SENSOR_DATA} END"""
+    )
     return full_join_on(placed, recorded, keys).select(
         *_PLACEMENT_KEY,
         "old_id",
         *_DEPLOYMENT_COLUMNS,
         "mission_id",
-        F.element_at(F.lit(list(STATUSES)), rank).alias("status"),
+        F.element_at(F.lit(list(config.status_labels)), rank).alias("status"),
         rank.alias("status_rank"),
     )
 
@@ -114,7 +119,9 @@ def day_coverage(deployments: DataFrame, pairs: DataFrame, reading_days: DataFra
     )
 
 
-def place_lines(lines: DataFrame, missions: DataFrame, deployments: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def place_lines(
+    lines: DataFrame, missions: DataFrame, deployments: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Give each line of `missions` the deployment in which the forms place its device on the line's UTC date."""
     key = [*BLOCK_KEY, "reading_date"]
     dated = lines.select("*", line_block(), utc_date("ts").alias("reading_date"))
@@ -135,7 +142,9 @@ def _place_device_days(days: DataFrame, deployments: DataFrame, config: StudyCon
         *device_day, "dot_id", week("reading_date").alias("week")
     )
     placed = harmonize_ids(deployments.dropna(subset=["hhid", "start_date"]), config)
-    placed_weeks = explode_range(placed.withColumnRenamed("old_id", "typed_id"), week("start_date"), week("last_date"), "week")
+    placed_weeks = explode_range(
+        placed.withColumnRenamed("old_id", "typed_id"), week("start_date"), week("last_date"), "week"
+    )
     preference = "struct(-unix_date(start_date), -unix_date(last_date), hhid, set_no, stove IS NULL, stove)"
     return (
         wanted.join(placed_weeks, ["irc", "dot_id", "week"])

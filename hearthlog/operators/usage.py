@@ -1,5 +1,8 @@
 """The study's published usage figures: tagged cooking hours over the days that the forms say were monitored."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import if_complete, measures
 from hearthlog.functions.names import STOVE_TYPES, stove_type
 from hearthlog.functions.quoting import identifier, literal
+from hearthlog.operators.joins import join_on
 
 # The rows of the published table, in order: the column of `by_site` and its printed label.
 REPORT_METRICS = {
@@ -23,7 +27,7 @@ def by_household(reconciled: DataFrame, mission_totals: DataFrame, config: Study
     start = if_complete(F.min("start_date"), "start_date")
     end = if_complete(F.max("last_date"), "last_date")
     return (
-        counted.join(mission_totals, "mission_id", "left")
+        join_on(counted, mission_totals.where("mission_id IS NOT NULL"), ["mission_id"], "left")
         .groupBy("irc", "hhid", stove_type(F.col("stove"), config).alias("stove_type"))
         .agg(
             start.alias("monitoring_start"),
@@ -51,6 +55,42 @@ def by_site(households: DataFrame) -> DataFrame:
     )
 
 
+def sensitivity(
+    strict: DataFrame,
+    harmonized: DataFrame,
+    tagged_totals: DataFrame,
+    merged_totals: DataFrame,
+    config: StudyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The headline figure as published, and again after each of its conventions is dropped in turn.
+
+    `strict` and `harmonized` are the two reconciliations; the totals are per mission, before and after merging events.
+    """
+    listed = harmonized.where("hhid IS NOT NULL")
+    once = listed.select("irc", "hhid", "stove", "start_date", "last_date", "mission_id").distinct()
+    variants = {
+        "as_published": (strict, tagged_totals),
+        "harmonized_ids": (harmonized, tagged_totals),
+        "listed_households_only": (listed, tagged_totals),
+        "paired_devices_once": (once, tagged_totals),
+        "overlaps_merged": (once, merged_totals),
+    }
+    counting_all = replace(config, count_unlisted=True)
+    figures = (
+        by_site(by_household(reconciled, totals, counting_all)).selectExpr(
+            "irc",
+            "stove_type",
+            f"{number} AS variant_no",
+            f"'{name}' AS variant",
+            "monitoring_days",
+            "cooking_hours",
+            "cooking_hours_per_day",
+        )
+        for number, (name, (reconciled, totals)) in enumerate(variants.items(), start=1)
+    )
+    return reduce(DataFrame.union, figures)
+
+
 def report(sites: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Turn `by_site` on its side: a row per metric and a column per site and stove type, to one decimal."""
 

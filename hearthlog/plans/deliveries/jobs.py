@@ -4,6 +4,8 @@ A delivery is the subfolder `logger_files` or `form_files` of the data folder, o
 row per file.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,16 @@ _RECORD_PLACE = ["folder", "mission_id", "row_no"]
 _EVENT_COLUMNS = ["mission_id", "event_kind", "start_time", "stop_time"]
 
 
-def ingest_logger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store the typed readings of the study's missions in a logger delivery, and report missing files and ragged records.
+def ingest_mission_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the missions that each folder of a logger delivery lists, whichever study they belong to."""
+    catalogs = logger_exports.read_catalogs(Study(spark, data_dir).delivery("logger_files"))
+    return Outputs(spark, out_dir).store("ingest_mission_catalog", catalogs.drop("file_path"))
+
+
+def ingest_logger_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the study's typed readings from a logger delivery, and report missing files and ragged records.
 
     Each folder's catalog is read first, and then only the files of the missions that it assigns to the study.
     """
@@ -33,7 +43,9 @@ def ingest_logger_export(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = outputs.store("ingest_logger_export", lines)
     concurrently(
         spark,
-        lambda: outputs.report("missing_logger_files", files.join(delivery.paths(), "file_path", "anti"), ["file_path"]),
+        lambda: outputs.report(
+            "missing_logger_files", files.join(delivery.paths(), "file_path", "anti"), ["file_path"]
+        ),
         lambda: outputs.report("ragged_logger_records", stored.where("surplus_cells != 0"), _RECORD_PLACE),
     )
     return stored.select(*columns)
@@ -47,7 +59,9 @@ def ingest_event_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
-def ingest_form_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def ingest_form_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Stack delivered form files by column name into one stored table of text, and report their ragged records.
 
     The result lists the filled-in cells with the site and export date of their file.
@@ -64,7 +78,9 @@ def ingest_form_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     return form_exports.filled_cells(forms.with_export_name(records, config))
 
 
-def export_manifest_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def export_manifest_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Report the missing, empty and stray files of each logger export folder, going by its catalog."""
     delivery = Study(spark, data_dir, config).delivery("logger_files")
     audit = logger_exports.audit_manifest(delivery, logger_exports.read_catalogs(delivery), config)
@@ -78,7 +94,9 @@ def form_header_drift(spark: SparkSession, data_dir: str, config: StudyConfig =
     return form_exports.header_drift(study.delivery("form_files"), known, config)
 
 
-def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def upsert_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Merge a logger delivery into the readings store, adding new instants and correcting changed values.
 
     The first run fills the store from the loaded readings; `outcome` compares each row with that starting point.
@@ -91,13 +109,19 @@ def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     delivery = study.delivery("logger_files")
     files = stage(logger_exports.study_files(logger_exports.read_catalogs(delivery), config))
     lines = logger_exports.read_lines(delivery, files)
-    lines = stage(readings.keep_text_of_unreadable(lines).select(*_RECORD_PLACE, "ts_text", "value_text", "ts", "temp_c", "problem"))
+    lines = stage(
+        readings.keep_text_of_unreadable(lines).select(
+            *_RECORD_PLACE, "ts_text", "value_text", "ts", "temp_c", "problem"
+        )
+    )
     outputs.store("unreadable_delivered_lines", readings.unreadable(lines))
     store.upsert(merges.reading_changes(store.read(), lines), merges.READING_KEY)
     return store.read()
 
 
-def upsert_form_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def upsert_form_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Merge delivered form files into the store of current records. The newest export wins and new columns are let in.
 
     The first run fills the store from the loaded records; `outcome` compares each row with that starting point.
@@ -127,11 +151,15 @@ def replace_mission_events(spark: SparkSession, data_dir: str, out_dir: str | No
 
     delivered = stage(logger_exports.read_events(study.delivery("logger_files")))
     outputs.store("events_without_mission", delivered.where("mission_id IS NULL"))
-    store.upsert(merges.from_last_folder(delivered).selectExpr(*_EVENT_COLUMNS, "'delivered' AS origin"), ["mission_id"])
+    store.upsert(
+        merges.from_last_folder(delivered).selectExpr(*_EVENT_COLUMNS, "'delivered' AS origin"), ["mission_id"]
+    )
     return store.read()
 
 
-def import_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def import_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Build a study's input tables from nothing but its CSV exports, and count their rows.
 
     Afterwards `out_dir` serves as the data folder of the other jobs. A mission exported twice is taken from the last
@@ -149,8 +177,7 @@ def import_exports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
     tables = {name: rows.select(*INPUT_COLUMNS[name]) for name, rows in derived.items()}
     tables |= {"form_records": _delivered_form_records(study), **{name: study.table(name) for name in HAND_KEPT}}
-    for name, rows in tables.items():
-        outputs.store(name, rows)
+    concurrently(spark, *(partial(outputs.store, name, rows) for name, rows in tables.items()))
     return outputs.row_counts(tables)
 
 

@@ -1,20 +1,9 @@
 -- The missions that each delivered folder lists, and whether they belong to the study.
-WITH entries AS (
-    SELECT folder, row_no,
-           cells[list_position(header, 'id')] AS id,
-           cells[list_position(header, 'campaign')] AS campaign,
-           cells[list_position(header, 'dot_name')] AS dot_name,
-           cells[list_position(header, 'creator_username')] AS creator,
-           replace(lower(campaign), 'trial-', '') AS site
-    FROM logger_records
-    WHERE file_name = 'missions.csv' AND row_no > 0
-)
-SELECT folder, try_cast(id AS BIGINT) AS mission_id, mission_id || '.csv' AS file_name,
+SELECT folder, id AS mission_id, id || '.csv' AS file_name,
        coalesce(regexp_matches(campaign, 'Guatemala|India|Peru|Rwanda'), false) AS selected,
-       CASE WHEN site = 'guatemala' AND regexp_matches(creator, 'india|peru|rwanda')
-            THEN regexp_replace(creator, '.+(india|peru|rwanda).+', '\1', 'g')
-            ELSE site END AS irc,
+       replace(lower(campaign), 'trial-', '') AS filed_under,
+       CASE WHEN filed_under = 'guatemala' AND regexp_matches(creator_username, 'india|peru|rwanda')
+            THEN regexp_replace(creator_username, '.+(india|peru|rwanda).+', '\1', 'g')
+            ELSE filed_under END AS irc,
        regexp_replace(lower(dot_name), 'dot[^0-9]', '', 'g') AS dot_id
-FROM entries
-WHERE regexp_full_match(id, '[0-9]{1,18}')
-QUALIFY row_no = min(row_no) OVER (PARTITION BY folder, mission_id)
+FROM ingest_mission_catalog

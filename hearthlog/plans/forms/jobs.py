@@ -16,14 +16,18 @@ def export_file_metadata(spark: SparkSession, data_dir: str, config: StudyConfig
     return forms.with_export_name(paths.distinct(), config)
 
 
-def current_form_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def current_form_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the newest version of each form record and report the versions it supersedes.
 
     Exports are cumulative, so most records arrive many times. The result says where each winner came from.
     """
     versions, outputs = Study(spark, data_dir, config).form_versions, Outputs(spark, out_dir)
     current = outputs.store("current_form_records", forms.current_versions(versions))
-    outputs.report("superseded_form_records", forms.superseded_versions(versions, current), [*RECORD_KEY, *VERSION_ORDER])
+    outputs.report(
+        "superseded_form_records", forms.superseded_versions(versions, current), [*RECORD_KEY, *VERSION_ORDER]
+    )
     return current.select(*RECORD_KEY, "file_path", "row_no", "file_date", "versions")
 
 
@@ -47,28 +51,40 @@ def form_field_profile(spark: SparkSession, data_dir: str, config: StudyConfig =
     return forms.field_profile(forms.current_versions(Study(spark, data_dir, config).form_versions), config)
 
 
-def tidy_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store the log of installs, downloads and stops on the current forms, and report records that came more than once."""
+def tidy_forms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the log of installs, downloads and stops on the current forms, and report repeated records."""
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
     repeated = study.step_records.where("versions > 1").select(*RECORD_KEY, "versions")
     outputs.report("repeated_form_records", repeated, RECORD_KEY)
     return outputs.store("tidy_forms", forms.step_log(study.step_records, config))
 
 
-def followup_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def followup_schedule(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Report when each household is next due for a download, and which devices the team will find there."""
     schedule = deployments.followup_schedule(Study(spark, data_dir, config).steps, config)
     return Outputs(spark, out_dir).report("followup_schedule", schedule, ["next_check", "hhid"])
 
 
+def overdue_devices(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """List the loggers that the forms leave in a household past their follow-up date, for teams to recover."""
+    study = Study(spark, data_dir, config)
+    return deployments.overdue_devices(study.numbered_steps, study.form_versions, config)
+
+
 def label_steps(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Correct the device ids in the step log, number its sets from each install, and flag those that should have data."""
+    """Correct the step log's device ids, number its sets from each install, and flag those that should have data."""
     return deployments.flag_expected_data(Study(spark, data_dir, config).numbered_steps).select(
         *RECORD_KEY, "crf_copy", "slot", "step", "crf_date", "dot_id", "stove", "step_date", "set_no", "expect_data"
     )
 
 
-def build_deployments(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_deployments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the deployments: the windows in which one device watched one stove of a household."""
     summarized = deployments.summarize_deployments(Study(spark, data_dir, config).numbered_steps)
     return Outputs(spark, out_dir).store("build_deployments", summarized)

@@ -13,13 +13,19 @@ from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 
 
-def learn_cooking_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def learn_cooking_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Learn from the tagged events to recognize cooking from temperatures, and score every reading.
 
     The model is stored and loaded again for scoring. Its held-out accuracy is reported beside the guide line's.
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
-    marked = stage(labels.mark_cooking(cooking.with_features(study.readings, config.guide_c), study.covered_ranges).drop("n_events"))
+    marked = stage(
+        labels.mark_cooking(
+            cooking.with_features(study.readings, config.guide_c), study.covered_ranges
+        ).drop("n_events")
+    )
     cells = stage(cooking.count_cells(marked))
     model = DecisionTreeClassificationModel.load(outputs.publish("cooking_model", cooking.fit(cells).save))
     scores = stage(cooking.score_cells(cells, model))
@@ -29,8 +35,10 @@ def learn_cooking_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def learn_stove_type(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Learn to tell gas from traditional stoves by their trace, to type unlisted recordings and question doubtful forms.
+def learn_stove_type(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Learn to tell gas from traditional stoves by their trace, to type unlisted recordings and question forms.
 
     The model is stored and loaded again for scoring. Its held-out recall is reported per type.
     """
@@ -44,7 +52,9 @@ def learn_stove_type(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return predictions
 
 
-def cluster_cooking_days(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def cluster_cooking_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Sort the days with cooking into four typical patterns by their local hours of use, and store the four centres."""
     study = Study(spark, data_dir, config)
     clocks = study.with_utc_offset(study.missions).select("mission_id", "utc_offset_minutes")

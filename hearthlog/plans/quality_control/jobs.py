@@ -32,8 +32,10 @@ OUTPUTS = {
 }
 
 
-def quality_control_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store the twelve standing outputs of a study, from typed readings to the dashboard's panels, and count their rows.
+def quality_control_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the twelve standing outputs of a study, from typed readings to dashboard panels, and count their rows.
 
     Every output is tagged with a fingerprint of the input files and the configuration. One that already carries the
     tag is read instead of rebuilt, so a stopped run resumes where it was, and changed inputs rebuild everything.
@@ -63,7 +65,9 @@ class _Run:
     def store_forms(self) -> None:
         study = self.study
         study.steps = self._keep("tidy_forms", lambda: forms.step_log(study.step_records, study.config))
-        study.deployments = self._keep("build_deployments", lambda: deployments.summarize_deployments(study.numbered_steps))
+        study.deployments = self._keep(
+            "build_deployments", lambda: deployments.summarize_deployments(study.numbered_steps)
+        )
 
     def store_readings(self) -> None:
         self._keep("load_readings", lambda: self.study.study_lines)
@@ -75,7 +79,9 @@ class _Run:
     def store_reconciliation(self) -> None:
         study, config = self.study, self.study.config
         self._keep("site_source_counts", lambda: reconcile.source_counts(study.deployments, study.recordings))
-        self._keep("unlisted_device_report", lambda: reconcile.unlisted_devices(study.deployments, study.recordings, config))
+        self._keep(
+            "unlisted_device_report", lambda: reconcile.unlisted_devices(study.deployments, study.recordings, config)
+        )
         self._keep("reconciliation_crosstab", lambda: reconcile.status_crosstab(study.reconciled(), config))
         self._keep("download_coverage_counts", lambda: reconcile.download_coverage(study.reconciled(strict=True)))
 

@@ -1,11 +1,13 @@
 """A daily temperature summary that follows downloads as they arrive, late and corrected lines included."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import utc_date
 from hearthlog.operators import readings
+from hearthlog.operators.pruning import on_same_days
+from hearthlog.session import concurrently
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 
@@ -45,15 +47,11 @@ class DailySummary:
         """Add a batch of raw lines. Applying lines a second time changes nothing, since each instant counts once."""
         typed = readings.readable(readings.parse_lines(batch)).select("mission_id", "line_no", "ts", "temp_c")
         arrived = self.lines.append(typed, tag=name)
-
-        span = Observation()
-        days = arrived.select("mission_id", utc_date("ts").alias("reading_date")).distinct()
-        touched = stage(days.observe(span, *measures(low="min(mission_id)", high="max(mission_id)")))
-        # The range lets the scan of the log skip whole files; the join then keeps exactly the touched days.
-        affected = (
-            self.lines.read()
-            .where(F.col("mission_id").between(span.get["low"], span.get["high"]))
-            .withColumn("reading_date", utc_date("ts"))
-            .join(touched, _DAY_KEY, "semi")
+        date = utc_date("ts").alias("reading_date")
+        touched, nearby = concurrently(
+            batch.sparkSession,
+            lambda: stage(arrived.select("mission_id", date).distinct()),
+            lambda: on_same_days(self.lines.read(), arrived),
         )
+        affected = nearby.select("*", date).join(touched, _DAY_KEY, "semi")
         self.days.upsert(readings.daily_summary(readings.latest_per_instant(affected)), _DAY_KEY, tag=name)

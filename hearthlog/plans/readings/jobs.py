@@ -20,7 +20,9 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).lines.select("mission_id", "line_no", "ts", "temp_c", "problem")
 
 
-def load_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def load_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the typed lines of the study's missions with their site, device and the date on which the mission began."""
     return Outputs(spark, out_dir).store("load_readings", Study(spark, data_dir, config).study_lines)
 
@@ -33,8 +35,10 @@ def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.store("distinct_readings", study.readings)
 
 
-def nest_mission_series(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store each mission's readings as one ordered list per day, and unpack the stored lists to see that none is lost."""
+def nest_mission_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store each mission's readings as one ordered list per day, and unpack them again to see that none is lost."""
     study = Study(spark, data_dir, config)
     nested = readings.nest_by_day(study.lines).join(study.missions, "mission_id")
     stored = Outputs(spark, out_dir).store(

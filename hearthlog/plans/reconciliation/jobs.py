@@ -30,7 +30,9 @@ def site_source_counts(spark: SparkSession, data_dir: str, config: StudyConfig =
     return reconcile.source_counts(study.deployments, study.recordings)
 
 
-def unlisted_device_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def unlisted_device_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Report the devices that delivered recordings but appear on no form."""
     study = Study(spark, data_dir, config).prepare("index", "deployments")
     unlisted = reconcile.unlisted_devices(study.deployments, study.recordings, config)
@@ -47,7 +49,9 @@ def reconcile_strict(spark: SparkSession, data_dir: str, config: StudyConfig = D
     return Study(spark, data_dir, config).reconciled(strict=True)
 
 
-def reconciliation_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def reconciliation_crosstab(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Report how many rows are matched, awaiting a download, missing or unlisted at each site."""
     crosstab = reconcile.status_crosstab(Study(spark, data_dir, config).reconciled(), config)
     return Outputs(spark, out_dir).report("reconciliation_crosstab", crosstab, ["status_rank"]).orderBy("status_rank")
@@ -91,7 +95,7 @@ def device_sharing_groups(spark: SparkSession, data_dir: str, config: StudyConfi
 
 
 def suggest_mission_matches(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Suggest deployments for unlisted recordings whose device id has one typo or whose start is up to three days off."""
+    """Suggest deployments for unlisted recordings whose id has one typo or whose start is up to three days off."""
     return devices.suggest_matches(Study(spark, data_dir, config).reconciled())
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import events, quality, readings, signals
 from hearthlog.plans.study import Study
+from hearthlog.sources.scratch import stage
 
 
 def mission_quality_profile(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Give each recording a quality card: unreadable lines, repeats, clock jumps, off-scale values and sampling step."""
+    """Give each recording a quality card: bad lines, repeats, clock jumps, off-scale values and sampling step."""
     return quality.profile(Study(spark, data_dir, config).lines, config)
 
 
@@ -33,7 +34,7 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quality_audit(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Flag the cooking events that would distort usage: repeated, open, reversed, overlapping or outside their recording."""
+    """Flag cooking events that distort usage: repeated, open, reversed, overlapping or outside their recording."""
     study = Study(spark, data_dir, config)
     return events.audit(study.events, study.table("missions"), readings.recording_spans(readings.readable(study.lines)))
 
@@ -59,6 +60,12 @@ def detect_heat_events(spark: SparkSession, data_dir: str, config: StudyConfig =
     return signals.heat_events(Study(spark, data_dir, config).readings, config.guide_c)
 
 
+def untagged_heat_events(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """List the heat events that no cooking tag touches: meals that the usage figures miss, or sun and faults."""
+    study = Study(spark, data_dir, config)
+    return events.untagged(stage(signals.heat_events(study.readings, config.guide_c)), study.covered_ranges)
+
+
 def mission_heat_thresholds(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adapt the guide line to each recording by separating its idle and its hot temperatures."""
     return signals.heat_thresholds(Study(spark, data_dir, config).readings, config.guide_c)

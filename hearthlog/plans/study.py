@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.names import stove_type
-from hearthlog.operators import deployments, events, forms, labels, missions, observed, panels, readings, reconcile, usage
+from hearthlog.operators import (
+    deployments,
+    events,
+    forms,
+    labels,
+    missions,
+    observed,
+    panels,
+    readings,
+    reconcile,
+    usage,
+)
 from hearthlog.operators.form_layout import required_columns
 from hearthlog.session import concurrently, tune
 from hearthlog.sources.delivery import Delivery, open_delivery
@@ -121,7 +132,9 @@ class Study:
     def recordings(self) -> DataFrame:
         """The missions that started on or after their site's first install."""
         self.prepare("index", "deployments")
-        started = self.index.where("next_block IS NULL").selectExpr("mission_id", "irc", "dot_id", "dot_date AS start_date")
+        started = self.index.where("block = last_block").selectExpr(
+            "mission_id", "irc", "dot_id", "dot_date AS start_date"
+        )
         return missions.since_first_install(started, deployments.site_totals(self.deployments))
 
     def reconciled(self, strict: bool = False) -> DataFrame:
@@ -150,7 +163,9 @@ class Study:
     def daily_cooking(self) -> DataFrame:
         """Cooking hours per household, stove type and observed local day."""
         days = readings.reading_days(self.lines)
-        serving, days = concurrently(self.spark, lambda: stage(self.with_utc_offset(self.serving_missions)), partial(stage, days))
+        serving, days = concurrently(
+            self.spark, lambda: stage(self.with_utc_offset(self.serving_missions)), partial(stage, days)
+        )
         return observed.daily_cooking(serving, days, self.events)
 
     @cached_property
@@ -172,8 +187,8 @@ class Study:
     @cached_property
     def labelled_readings(self) -> DataFrame:
         """The study's lines with household, stove type, label and run."""
-        tags = stage(self.tags(*_TAG_COLUMNS))
-        return self.repeated(readings.attach_to_lines(self.lines_in_runs, tags)).select(
+        tags, lines = concurrently(self.spark, partial(stage, self.tags(*_TAG_COLUMNS)), lambda: self.lines_in_runs)
+        return self.repeated(readings.attach_to_lines(lines, tags)).select(
             "irc", "hhid", "mission_id", "line_no", "dot_id", "stove_type", "ts", "temp_c", "event", "run_id"
         )
 
@@ -188,7 +203,7 @@ class Study:
         return labels.present(labels.mark_cooking(readings.parse_lines(wanted), self.covered_ranges), self.config)
 
     def panel_points(self, labelled: DataFrame | None = None, arranged: bool = False) -> DataFrame:
-        """The points of the dashboard, from stored `labelled` readings if at hand, and `arranged` by panel on request."""
+        """The dashboard's points, from stored `labelled` readings if at hand, and `arranged` by panel on request."""
         if labelled is None:
             labelled = self.repeated(self.labelled_lines(self.tags(*_TAG_COLUMNS).where("hhid IS NOT NULL")))
         offset = self.config.default_utc_offset_minutes

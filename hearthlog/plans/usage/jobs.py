@@ -1,11 +1,15 @@
 """Measuring how much households cook, and on what."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import estimates, events, observed, usage
 from hearthlog.plans.study import Study
+from hearthlog.session import concurrently
 from hearthlog.sources.outputs import Outputs
+from hearthlog.sources.scratch import stage
 
 
 def mission_event_totals(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -13,7 +17,9 @@ def mission_event_totals(spark: SparkSession, data_dir: str, config: StudyConfig
     return events.mission_totals(Study(spark, data_dir, config).events)
 
 
-def household_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def household_usage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the monitored days, cooking events and cooking hours of each household and stove type."""
     return Outputs(spark, out_dir).store("household_usage", Study(spark, data_dir, config).household_usage)
 
@@ -23,12 +29,24 @@ def site_usage(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
     return usage.by_site(Study(spark, data_dir, config).household_usage)
 
 
-def usage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def usage_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Report the four published usage metrics side by side for every site and stove type."""
     report = usage.report(site_usage(spark, data_dir, config), config)
     return Outputs(spark, out_dir).report("usage_report", report, ["metric_no"])
 
 
+def usage_sensitivity(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Show how much of the headline figure is due to its conventions, by dropping them one after another."""
+    study = Study(spark, data_dir, config)
+    sessions = events.merge_sessions(study.events).withColumnsRenamed(
+        {"session_start": "start_time", "session_end": "stop_time"}
+    )
+    inputs = (study.reconciled(strict=True), study.reconciled(), *map(events.mission_totals, (study.events, sessions)))
+    return usage.sensitivity(*concurrently(spark, *(partial(stage, rows) for rows in inputs)), config)
+
+
 def usage_confidence_interval(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Put a 95 percent interval around the cooking hours per monitored day by resampling households."""
     return estimates.usage_intervals(Study(spark, data_dir, config).household_usage)
@@ -39,7 +57,9 @@ def merge_cooking_events(spark: SparkSession, data_dir: str, config: StudyConfig
     return events.merge_sessions(Study(spark, data_dir, config).events)
 
 
-def daily_household_cooking(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_household_cooking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the cooking hours of each household and stove type on each local day with readings, idle days included."""
     return Outputs(spark, out_dir).store("daily_household_cooking", Study(spark, data_dir, config).daily_cooking)
 
@@ -70,8 +90,12 @@ def top_traditional_users(spark: SparkSession, data_dir: str, config: StudyConfi
     return observed.top_traditional_users(Study(spark, data_dir, config).daily_cooking)
 
 
-def approx_monitored_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def approx_monitored_hours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Estimate distinct devices and device-hours per site and month, and totals from the stored monthly sketches."""
     study = Study(spark, data_dir, config)
-    sketches = Outputs(spark, out_dir).store("monitoring_sketches", estimates.effort_sketches(study.lines, study.missions))
+    sketches = Outputs(spark, out_dir).store(
+        "monitoring_sketches", estimates.effort_sketches(study.lines, study.missions)
+    )
     return estimates.effort_totals(sketches)

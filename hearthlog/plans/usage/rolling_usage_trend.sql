@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT irc, stove_type, unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE AS local_date
+    SELECT irc, stove_type,
+           unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE AS local_date
     FROM daily_household_cooking
     GROUP BY irc, stove_type
 )

@@ -53,7 +53,9 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     numbered = running_totals(lines.where("record != ''"), ["file_path"], ["place"], {"line": F.lit(1)})
     numbered = stage(numbered.selectExpr("file_path", "line - 1 AS row_no", "record"))
     tops = numbered.where("row_no <= 1").groupBy("file_path").pivot("row_no", [0, 1]).agg(F.first("record"))
-    tops = tops.select("file_path", header_names(F.col("0")).alias("header"), split_cells(F.col("1")).alias("first_cells"))
+    tops = tops.select(
+        "file_path", header_names(F.col("0")).alias("header"), split_cells(F.col("1")).alias("first_cells")
+    )
     return (
         numbered.where("row_no > 0")
         .join(stage(tops), "file_path")

@@ -74,6 +74,8 @@ def header_drift(delivery: Delivery, known: list[str], config: StudyConfig = DEF
 
 def _with_final_names(rows: DataFrame, config: StudyConfig) -> DataFrame:
     for header, name in config.header_aliases:
-        rows = rows.withColumn("header", F.expr(f"transform(header, x -> if(x = {literal(header)}, {literal(name)}, x))"))
+        rows = rows.withColumn(
+            "header", F.expr(f"transform(header, x -> if(x = {literal(header)}, {literal(name)}, x))")
+        )
     firsts_only = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL))"
     return rows.withColumn("header", F.expr(f"if(size(array_distinct(header)) = size(header), header, {firsts_only})"))

@@ -89,7 +89,9 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str
     candidates = (posixpath.join(data_dir, name + end) for name in names for end in (".parquet", ".csv", ""))
     paths = [escape_glob(path) for path in candidates if Location(spark, path).exists()]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    return files.selectExpr(
+        "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    ).first()[0]
 
 
 def _schema(columns: dict[str, str]) -> str:

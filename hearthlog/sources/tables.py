@@ -89,7 +89,9 @@ class Table:
             layer = [self._store(rows, partition_by)]
             csv = f"csv-{uuid.uuid4().hex}" if csv_order else None
             if csv:
-                write_csv(self._scan(layer, rows.schema).orderBy(*map(F.asc_nulls_last, csv_order)), f"{self.path}/{csv}")
+                write_csv(
+                    self._scan(layer, rows.schema).orderBy(*map(F.asc_nulls_last, csv_order)), f"{self.path}/{csv}"
+                )
             self._record(_Commit(rows.schema.jsonValue(), [layer], csv=csv, tag=tag))
         return self.read()
 
@@ -124,7 +126,9 @@ class Table:
             return
         folder = self._store(rows)
         keys = folder if touched is None else self._store(touched.select(*key))
-        self._record(_Commit(rows.schema.jsonValue(), [*commit.layers, [folder]], [*commit.replaced, keys], key, tag=tag))
+        self._record(
+            _Commit(rows.schema.jsonValue(), [*commit.layers, [folder]], [*commit.replaced, keys], key, tag=tag)
+        )
 
     def _rows(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)

@@ -18,7 +18,13 @@ from hearthlog.streaming import updates
 from hearthlog.streaming.runner import CATCH_UP, BatchUpdate, Pace, run
 
 
-def stream_load_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_load_readings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Type arriving lines, add their site and device, and store each reading once however often it is sent.
 
     Unreadable lines and lines of missions that the catalog lacks are quarantined with their raw text.
@@ -32,7 +38,13 @@ def stream_load_readings(spark: SparkSession, data_dir: str, out_dir: str | None
     return _maintain("stream_load_readings", lines, apply, out_dir, pace)
 
 
-def stream_temperature_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_temperature_windows(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Maintain hourly temperature statistics per recording. A late line counts in its own hour."""
     lines = _timed_lines(spark, data_dir, pace).drop("line_no")
     apply = partial(updates.merge_hourly_windows, hot_above=config.guide_c)
@@ -40,20 +52,36 @@ def stream_temperature_windows(spark: SparkSession, data_dir: str, out_dir: str
     return windows.withColumn("mean_temp", F.try_divide("sum_temp", "n_valid")).drop("sum_temp")
 
 
-def stream_heat_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_heat_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Group arriving lines above the guide line into sessions of stove use. A late line may extend one or join two."""
     hot = _timed_lines(spark, data_dir, pace).where(F.col("temp_c") > config.guide_c)
     return _maintain("stream_heat_sessions", hot, updates.merge_heat_sessions, out_dir, pace)
 
 
-def stream_cooking_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
-    """Pair arriving lines with the arriving cooking events that cover them, whichever comes first and by however long."""
+def stream_cooking_readings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Pair arriving lines with the arriving cooking events that cover them, whichever comes first."""
     tagged = events.cooking_events(pace.follow(spark, data_dir, "device_events"), config)
-    arrivals = pace.follow(spark, data_dir, "raw_readings").drop("loaded_at").unionByName(tagged, allowMissingColumns=True)
+    arrivals = pace.follow(spark, data_dir, "raw_readings").drop("loaded_at").unionByName(
+        tagged, allowMissingColumns=True
+    )
     return _maintain("stream_cooking_readings", arrivals, updates.append_cooking_pairs, out_dir, pace)
 
 
-def stream_mission_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_mission_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a status row per recording: its newest usable reading, its last upload and its worst delay.
 
     The state is one small row per mission, so this one does use Spark's streaming aggregation.
@@ -77,13 +105,27 @@ def stream_mission_status(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _maintain("stream_mission_status", status, updates.upsert_mission_status, out_dir, pace, "update")
 
 
-def stream_followup_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_followup_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Keep the follow-up schedule current as form exports arrive and revise or withdraw earlier entries."""
     versions = forms.step_columns(forms.with_export_name(pace.follow(spark, data_dir, "form_records"), config), config)
-    return _maintain("stream_followup_schedule", versions, partial(updates.update_schedule, config=config), out_dir, pace)
+    return _maintain(
+        "stream_followup_schedule", versions, partial(updates.update_schedule, config=config), out_dir, pace
+    )
 
 
-def stream_site_cooking(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_site_cooking(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Maintain each site's cooking totals over sliding weeks, counting an event once however often it is sent."""
     tagged = events.well_formed(events.cooking_events(pace.follow(spark, data_dir, "device_events"), config))
 
@@ -98,7 +140,9 @@ def _timed_lines(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return updates.timed_lines(pace.follow(spark, data_dir, "raw_readings"))
 
 
-def _maintain(name: str, stream: DataFrame, apply: BatchUpdate, out_dir: str | None, pace: Pace, output_mode: str = "append") -> DataFrame:
+def _maintain(
+    name: str, stream: DataFrame, apply: BatchUpdate, out_dir: str | None, pace: Pace, output_mode: str = "append"
+) -> DataFrame:
     outputs = Outputs(stream.sparkSession, out_dir)
     run(stream, name, outputs, apply, pace, output_mode)
     return updates.result_table(outputs, name).read()

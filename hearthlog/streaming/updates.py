@@ -11,6 +11,7 @@ from hearthlog.functions.clock import HOUR, MINUTE, floor_time, period, shift, t
 from hearthlog.operators import deployments, events, forms, intervals, readings
 from hearthlog.operators.events import EVENT_KEY
 from hearthlog.operators.joins import with_partner
+from hearthlog.operators.pruning import of_same_missions, on_same_days
 from hearthlog.operators.signals import MAX_GAP
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
@@ -58,7 +59,7 @@ def append_new_readings(lines: DataFrame, outputs: Outputs, tag: str, catalog: D
     rejected = lines.where("problem IS NOT NULL").select("mission_id", "line_no", "ts_text", "value_text", "problem")
     outputs.table("quarantined_lines").append(rejected, tag)
     accepted = lines.where("problem IS NULL AND irc IS NOT NULL").select(*key, "irc", "dot_id")
-    _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, tag)
+    _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, "ts", tag)
 
 
 def merge_hourly_windows(lines: DataFrame, outputs: Outputs, tag: str, hot_above: float) -> None:
@@ -78,7 +79,7 @@ def merge_hourly_windows(lines: DataFrame, outputs: Outputs, tag: str, hot_above
     if table.exists():
         arrived = stage(windows)
         windows = (
-            arrived.unionByName(_stored_for(table, arrived, key))
+            arrived.unionByName(with_partner(on_same_days(table.read(), arrived, "window_start"), arrived, key))
             .groupBy(*key)
             .agg(
                 *measures(**{name: f"sum({name})" for name in ("n_lines", "n_valid", "n_hot")}),
@@ -99,9 +100,11 @@ def merge_heat_sessions(hot_lines: DataFrame, outputs: Outputs, tag: str) -> Non
     )
     if table.exists():
         arrived = stage(sessions)
-        sessions = arrived.unionByName(_stored_for(table, arrived, ["mission_id"]))
+        sessions = arrived.unionByName(with_partner(of_same_missions(table.read(), arrived), arrived, ["mission_id"]))
     gap_minutes = MAX_GAP // MINUTE
-    reaches = sessions.withColumns({"start_time": F.col("session_start"), "stop_time": shift("session_end", gap_minutes)})
+    reaches = sessions.withColumns(
+        {"start_time": F.col("session_start"), "stop_time": shift("session_end", gap_minutes)}
+    )
     merged = intervals.merge_intervals(reaches, ["mission_id"], {"n_lines": F.sum, "peak_temp": F.max}).select(
         "mission_id",
         F.col("start_time").alias("session_start"),
@@ -119,16 +122,16 @@ def append_cooking_pairs(arrivals: DataFrame, outputs: Outputs, tag: str) -> Non
     """
     pairs = result_table(outputs, "stream_cooking_readings")
     seen_lines, seen_events = outputs.table("paired_lines"), outputs.table("paired_events")
-
-    def covered(lines: DataFrame, tagged: DataFrame) -> DataFrame:
-        return events.join_minute_ranges(lines, stage(events.minute_ranges(tagged)))
-
-    new_events = seen_events.append(arrivals.where("line_no IS NULL").select(*EVENT_KEY), tag)
     earlier_lines = seen_lines.read_before(tag)
     new_lines = seen_lines.append(timed_lines(arrivals.where("line_no IS NOT NULL")), tag)
-    found = covered(new_lines, _of_same_missions(seen_events.read(), new_lines))
+    new_events = seen_events.append(arrivals.where("line_no IS NULL").select(*EVENT_KEY), tag)
+
+    all_ranges = stage(events.minute_ranges(of_same_missions(seen_events.read(), new_lines)))
+    found = events.join_minute_ranges(new_lines, all_ranges)
     if earlier_lines is not None:
-        found = found.union(covered(_of_same_missions(earlier_lines, new_events), new_events))
+        new_ranges = stage(events.minute_ranges(new_events))
+        nearby = on_same_days(earlier_lines, new_ranges.selectExpr(f"timestamp_seconds(hour * {HOUR}) AS ts"))
+        found = found.union(events.join_minute_ranges(nearby, new_ranges))
     pairs.append(found, tag)
 
 
@@ -158,7 +161,8 @@ def update_weekly_totals(tagged: DataFrame, outputs: Outputs, tag: str) -> None:
     """Store the events that are new, and recount the seven-day windows of their sites that hold them."""
     key = ["irc", "window_start"]
     counted = outputs.table("counted_events")
-    arrived = _append_unseen(counted, stage(tagged), EVENT_KEY, tag)
+    arrived = _append_unseen(counted, stage(tagged), EVENT_KEY, "start_time", tag)
+    nearby = on_same_days(counted.read(), arrived, "start_time", margin_days=_WINDOW_DAYS - 1)
 
     def in_windows(rows: DataFrame) -> DataFrame:
         days = rows.groupBy("irc", "mission_id", utc_date("start_time").alias("date")).agg(
@@ -169,27 +173,16 @@ def update_weekly_totals(tagged: DataFrame, outputs: Outputs, tag: str) -> None:
         )
 
     totals = (
-        with_partner(in_windows(counted.read()), in_windows(arrived), key)
+        with_partner(in_windows(nearby), in_windows(arrived), key)
         .groupBy(*key)
         .agg(*measures(cooking_events="sum(n)", n_missions="count(DISTINCT mission_id)", cooking_hours="sum(hours)"))
     )
     result_table(outputs, "stream_site_cooking").upsert(totals, key, tag=tag)
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], tag: str) -> DataFrame:
-    """Append the distinct `rows` whose key is not in the table yet, and return them."""
+def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], ts: str, tag: str) -> DataFrame:
+    """Append the distinct `rows` whose key, which includes the time `ts`, is not in the table yet, and return them."""
     unseen = rows.distinct()
     if table.exists():
-        unseen = unseen.join(_stored_for(table, rows, key), list(key), "anti")
+        unseen = unseen.join(with_partner(on_same_days(table.read(), rows, ts), rows, key), list(key), "anti")
     return table.append(unseen, tag)
-
-
-def _stored_for(table: Table, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share their key with a row of the batch."""
-    return with_partner(_of_same_missions(table.read(), arrived), arrived, key)
-
-
-def _of_same_missions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow `stored` to the batch's range of mission ids. Ids rise with time, so the scan skips most older files."""
-    low, high = arrived.agg(F.min("mission_id"), F.max("mission_id")).first()
-    return stored.where(F.col("mission_id").between(low, high))

@@ -15,8 +15,36 @@ MISSION_IDS = range(1, 61)
 
 _DATES = [*(f"{START + timedelta(days=day):%Y-%m-%d}" for day in (0, 0, 0, 1, 1, 2, 4, 12)), "2019-09-29"]
 _BAD_DATES = [None, "2018-02-30", "2018-9-29", " 2018-09-29", ""]
-_FORM_IDS = ["0001", "0001", "0002", "0002", "0003", "1", "0012", "R-1/L-2", "1 & 1", "LBC", "12,", "10001", "１２", "", None]
-_DEVICE_NAMES = ["DOT-0001", "DOT-0001", "DOT-0002", "dot_0002", "DOT 3", "Dot0003", "R-1/L-2", "LBC", "0013", "7 & 7", None]
+_FORM_IDS = [
+    "0001",
+    "0001",
+    "0002",
+    "0002",
+    "0003",
+    "1",
+    "0012",
+    "R-1/L-2",
+    "1 & 1",
+    "LBC",
+    "12,",
+    "10001",
+    "１２",
+    "",
+    None,
+]
+_DEVICE_NAMES = [
+    "DOT-0001",
+    "DOT-0001",
+    "DOT-0002",
+    "dot_0002",
+    "DOT 3",
+    "Dot0003",
+    "R-1/L-2",
+    "LBC",
+    "0013",
+    "7 & 7",
+    None,
+]
 _CAMPAIGNS = [*["TRIAL-Peru", "TRIAL-India"] * 4, "TRIAL-Guatemala", "Peru Dry Run", "trial-peru", None]
 _CREATORS = ["crew.peru.a", "india.desk", "crew.Peru.b", None]
 _TEMPERATURES = ["20", "20", "20.25", "0.5", "-0", "39.75", "40", "45", "50", "50.25", "80", "120", "120.25", "2047.75"]
@@ -25,7 +53,11 @@ _BAD_TIMES = [None, "NA", "2018-09-29T05:", "2018-02-30T00:00:00Z", "2018-09-29T
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 1, 5, 5, 5, 10, 10, 15, 30, 30)]
 _JUMPS = [timedelta(minutes=30, microseconds=1), timedelta(hours=7), timedelta(days=1), timedelta(hours=-2)]
 _FORM_PATHS = [
-    *(f"forms/{site}_H40_{stamp}.csv" for site in ("PERU", "India") for stamp in ("20190101", "2019-02-01", "20190230")),
+    *(
+        f"forms/{site}_H40_{stamp}.csv"
+        for site in ("PERU", "India")
+        for stamp in ("20190101", "2019-02-01", "20190230")
+    ),
     "forms/b/PERU_H40_20190101.CSV",
     "forms/no site.csv",
 ]
@@ -57,7 +89,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 
 def _raw_readings(random: Random) -> list[tuple]:
-    traces = {mission: _trace(random, 1500 if mission == 2 else random.choice((1, 30, 70))) for mission in MISSION_IDS[1:]}
+    traces = {
+        mission: _trace(random, 1500 if mission == 2 else random.choice((1, 30, 70))) for mission in MISSION_IDS[1:]
+    }
     traces |= {4: traces[2][:60], 5: traces[2][:60], 6: traces[2][40:80], 7: traces[2][100:119], 8: [(None, "20")] * 3}
     rows = []
     for mission, trace in traces.items():
@@ -115,8 +149,15 @@ def _record(random: Random) -> tuple:
 def _form_files(random: Random) -> list[tuple]:
     header = ["HHID", "study_event", *FORM_FIELDS, "New.Field `x`", "irc", "", "H40_DOT1"]
     paths = [*_FORM_PATHS[:3], "inbox/RWANDA_H40_20190301.csv", "inbox/[1] India {a}+100%_2019_03_01.csv", "loose.csv"]
-    files = [(path, _csv(random, header, [(*_record(random), "7", "x", "y", "z") for _ in range(14)])) for path in paths]
-    return [*files, ("inbox/empty.csv", ""), ("inbox/bare.csv", "\N{BYTE ORDER MARK}hhid\r\n"), ("inbox/blank.csv", "hhid,a\n,NA\n")]
+    files = [
+        (path, _csv(random, header, [(*_record(random), "7", "x", "y", "z") for _ in range(14)])) for path in paths
+    ]
+    return [
+        *files,
+        ("inbox/empty.csv", ""),
+        ("inbox/bare.csv", "\N{BYTE ORDER MARK}hhid\r\n"),
+        ("inbox/blank.csv", "hhid,a\n,NA\n"),
+    ]
 
 
 def _logger_files(random: Random, missions: list[tuple], raw_readings: list[tuple]) -> list[tuple]:
@@ -124,12 +165,16 @@ def _logger_files(random: Random, missions: list[tuple], raw_readings: list[tupl
     for folder in ("", "drop 1/", "drop 1/inner/", "site=2/"):
         listed = random.sample(missions[1:14], 7)
         entries = [*listed, (listed[0][0], *missions[20][1:]), ("12a", *missions[0][1:]), (None, *missions[0][1:])]
-        files.append((f"{folder}missions.csv", _csv(random, ["id", "campaign", "dot_name", "name", "creator_username"], entries)))
+        files.append(
+            (f"{folder}missions.csv", _csv(random, ["id", "campaign", "dot_name", "name", "creator_username"], entries))
+        )
         events = [
             (mission, kind, *(end and random.choice((*[_spell(random, end)] * 5, "soon")) for end in ends))
             for mission, kind, *ends in (_event(random) for _ in range(25))
         ]
-        files.append((f"{folder}events.csv", _csv(random, ["mission", "event_kind", "start_time", "stop_time"], events)))
+        files.append(
+            (f"{folder}events.csv", _csv(random, ["mission", "event_kind", "start_time", "stop_time"], events))
+        )
         files += [(f"{folder}{listed[1][0]}.csv", "timestamp,value\n"), (f"{folder}{listed[2][0]}.csv", "")]
         for mission, *_ in [*listed[3:], (777,)]:
             stored = [row[2:4] for row in raw_readings if row[0] == mission][:20]

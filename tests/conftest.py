@@ -15,7 +15,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         # Thousands of tiny Spark jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -58,7 +58,9 @@ def exports(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["ingest_logger_export", "ingest_event_export", "ingest_form_exports", "export_manifest_audit"])
+@pytest.mark.parametrize(
+    "name", ["ingest_logger_export", "ingest_event_export", "ingest_form_exports", "export_manifest_audit"]
+)
 def test_folders_give_the_same_as_tables(spark, exports, awkward_dir, name):
     assert_same(JOBS[name](spark, str(exports)), defined(name, awkward_dir))
 
@@ -102,4 +104,8 @@ def test_ingest_reports_missing_files_and_ragged_records(spark, tmp_path):
     assert stored("ragged_logger_records", "row_no", "surplus_cells") == [(2, -1), (3, 1)]
     assert stored("unreadable_events", "row_no") == [(1,)]
     assert stored("ragged_form_records", "file_path", "row_no") == [("a.csv", 2)]
-    assert stored("ingest_form_exports", "hhid", "size", "irc_") == [("A", "007", None), ("B", None, None), ("C", None, "here")]
+    assert stored("ingest_form_exports", "hhid", "size", "irc_") == [
+        ("A", "007", None),
+        ("B", None, None),
+        ("C", None, "here"),
+    ]

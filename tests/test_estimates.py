@@ -29,7 +29,9 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
 
 def test_distinct_counts_are_within_five_percent(shuffling_spark, data_dir):
     seen = defaultdict(list)
-    for irc, device, ts, _ in rows_of(defined("load_readings", data_dir).select(["irc", "dot_id", "ts", "temp_c"]).drop_null()):
+    for irc, device, ts, _ in rows_of(
+        defined("load_readings", data_dir).select(["irc", "dot_id", "ts", "temp_c"]).drop_null()
+    ):
         for group in ((irc, ts.date().replace(day=1)), (irc, None), (None, None)):
             seen[group].append((device, ts.date(), ts.hour))
     found = rows_of(JOBS["approx_monitored_hours"](shuffling_spark, data_dir))
@@ -55,7 +57,9 @@ def assert_bootstrap_intervals(intervals: list[tuple], households: list[tuple])
 
 
 def test_usage_intervals_match_a_plain_bootstrap(spark, data_dir):
-    households = defined("household_usage", data_dir).select(["irc", "hhid", "stove_type", "monitoring_days", "cooking_hours"])
+    households = defined("household_usage", data_dir).select(
+        ["irc", "hhid", "stove_type", "monitoring_days", "cooking_hours"]
+    )
     assert_bootstrap_intervals(rows_of(JOBS["usage_confidence_interval"](spark, data_dir)), rows_of(households))
 
 
@@ -66,7 +70,9 @@ def test_usage_intervals_hold_for_tiny_and_pooled_groups_and_repeat(spark):
         for size in (1, 2, 5, 1500)
         for number in range(size)
     ]
-    households = spark.createDataFrame(rows, "irc string, hhid string, stove_type string, monitoring_days long, cooking_hours double")
+    households = spark.createDataFrame(
+        rows, "irc string, hhid string, stove_type string, monitoring_days long, cooking_hours double"
+    )
     intervals = sorted(rows_of(estimates.usage_intervals(households)))
     assert_bootstrap_intervals(intervals, rows)
     again = sorted(rows_of(estimates.usage_intervals(households.repartition(3))))

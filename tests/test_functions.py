@@ -37,7 +37,23 @@ NOT_INSTANTS = [
     "２０１８-09-28T05:58:10Z",
 ]
 DECIMALS = {"23.75": 23.75, " -4 ": -4.0, "+.5": 0.5, "7.": 7.0, "2.5E1": 25.0, "007": 7.0, "1e-999": 0.0}
-NOT_DECIMALS = ["NaN", "Inf", "-Infinity", "23,5", "1e999", "1e", ".", "12d", "1f", "0x1p3", "1_0", "1 2", "\t5", "5\n", "1２3"]
+NOT_DECIMALS = [
+    "NaN",
+    "Inf",
+    "-Infinity",
+    "23,5",
+    "1e999",
+    "1e",
+    ".",
+    "12d",
+    "1f",
+    "0x1p3",
+    "1_0",
+    "1 2",
+    "\t5",
+    "5\n",
+    "1２3",
+]
 
 
 @pytest.mark.parametrize(
@@ -46,7 +62,11 @@ NOT_DECIMALS = ["NaN", "Inf", "-Infinity", "23,5", "1e999", "1e", ".", "12d", "1
         (parsing.parse_instant, INSTANTS, NOT_INSTANTS),
         (parsing.parse_decimal, DECIMALS, NOT_DECIMALS),
         (parsing.written_date, {" 2018-09-28T01:00:00+05:30": date(2018, 9, 28)}, ["2018-09-28T25:00:00Z"]),
-        (parsing.parse_date, {"2020-02-29": date(2020, 2, 29)}, ["2019-02-29", "2019-2-9", " 2019-02-09", "2019-02-09T"]),
+        (
+            parsing.parse_date,
+            {"2020-02-29": date(2020, 2, 29)},
+            ["2019-02-29", "2019-2-9", " 2019-02-09", "2019-02-09T"],
+        ),
         (parsing.parse_date_stamp, {"2019_01-30": date(2019, 1, 30)}, ["2019-01-30_1015", "20190230", "190130"]),
         (parsing.parse_id, {"007": 7, "9" * 18: 10**18 - 1}, ["9" * 19, "-1", "1.0", "1 "]),
     ],

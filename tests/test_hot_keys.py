@@ -1,6 +1,6 @@
 """The tools that split large groups, against brute force, with their limits lowered so that the splitting happens."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 from random import Random
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlog.catalog import JOBS
-from hearthlog.operators import graphs, intervals, ordering, quality
+from hearthlog.operators import graphs, intervals, ordering, pruning, quality
 from hearthlog.sources.scratch import stage
 from tests.support import assert_same, defined, rows_of
 
@@ -30,7 +30,13 @@ def test_running_totals_carry_across_ranges(shuffling_spark, every_group_is_hot)
 
 
 @pytest.mark.parametrize(
-    "name", ["label_steps", "form_record_changes", "mission_quality_profile", "mission_heat_thresholds", "duplicate_recordings"]
+    "name", [
+        "label_steps",
+        "form_record_changes",
+        "mission_quality_profile",
+        "mission_heat_thresholds",
+        "duplicate_recordings",
+    ]
 )
 def test_jobs_give_the_same_when_their_groups_are_split(shuffling_spark, awkward_dir, every_group_is_hot, name):
     assert_same(JOBS[name](shuffling_spark, awkward_dir), defined(name, awkward_dir))
@@ -50,12 +56,24 @@ def test_long_ranges_are_generated_whole(spark):
     assert_same(generated, [(n,) for n in (*range(-5, 10_001), 7)])
 
 
+@pytest.mark.parametrize(("days", "margin"), [([], 0), ([-3, 5, 6, 400], 0), ([5, 8, 400], 2), (range(0, 400, 4), 0)])
+def test_pruning_by_day_never_drops_a_wanted_row(spark, days, margin):
+    stored = spark.range(-20, 1000).selectExpr("floor(id / 2) AS day", "timestamp_seconds(id * 43200) AS ts")
+    kept = pruning.on_same_days(stored, stored.where(F.col("day").isin(*days)), margin_days=margin)
+    kept_days = Counter(day for day, _ in rows_of(kept))
+    wanted = Counter({day + shift: 2 for day in days for shift in range(-margin, margin + 1)})
+    assert kept_days >= wanted if len(days) > 32 else kept_days == wanted
+
+
 def test_intervals_merge_across_days(shuffling_spark):
     def at(hour, zone=None):
         return datetime(1969, 12, 25, tzinfo=zone) + timedelta(hours=hour)
 
     random = Random(2)
-    spans = [(random.randrange(4), start, start + random.choice((2, 4, 6, 60))) for start in random.choices(range(0, 500, 2), k=90)]
+    spans = [
+        (random.randrange(4), start, start + random.choice((2, 4, 6, 60)))
+        for start in random.choices(range(0, 500, 2), k=90)
+    ]
     merged = []
     for key, start, stop in sorted(spans):
         if merged and merged[-1][0] == key and start <= merged[-1][2]:
@@ -67,7 +85,9 @@ def test_intervals_merge_across_days(shuffling_spark):
         "key int, start_time timestamp, stop_time timestamp, n long",
     )
     assert_same(
-        intervals.merge_intervals(rows, ["key"], {"n": F.sum}), [(key, at(start), at(stop), n) for key, start, stop, n in merged]
+        intervals.merge_intervals(rows, ["key"], {"n": F.sum}), [
+            (key, at(start), at(stop), n) for key, start, stop, n in merged
+        ]
     )
 
 
@@ -76,9 +96,16 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
     random = Random(4)
     nodes = [f"{number:04}" for number in random.sample(range(1000), 300)]
     chain, other_chain, (hub, *spokes) = nodes[:150], nodes[150:200], nodes[200:]
-    edges = [*zip(chain, chain[1:]), *zip(other_chain, other_chain[1:]), *((hub, spoke) for spoke in spokes), ("x", "x")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *zip(other_chain, other_chain[1:]),
+        *((hub, spoke) for spoke in spokes),
+        ("x", "x"),
+    ]
     random.shuffle(edges)
-    expected = [(node, min(group)) for group in (chain, other_chain, nodes[200:]) for node in group if node != min(group)]
+    expected = [
+        (node, min(group)) for group in (chain, other_chain, nodes[200:]) for node in group if node != min(group)
+    ]
     assert_same(graphs.connected_components(spark.createDataFrame(edges, "node string, root string")), expected)
 
 
@@ -87,7 +114,9 @@ def test_matching_equals_the_sequential_one(spark, monkeypatch, task_edges):
     monkeypatch.setattr(graphs, "MAX_TASK_EDGES", task_edges)
     random = Random(5)
     staircase = [(rank, 100 + (rank + 1) // 2, 100 + rank // 2) for rank in range(9)]
-    edges = sorted({*staircase, *((random.randrange(3), random.randrange(25), random.randrange(25)) for _ in range(120))})
+    edges = sorted(
+        {*staircase, *((random.randrange(3), random.randrange(25), random.randrange(25)) for _ in range(120))}
+    )
     accepted = []
     for edge in edges:
         if all(edge[1] != taken[1] and edge[2] != taken[2] for taken in accepted):
@@ -107,7 +136,9 @@ def test_duplicates_equal_all_pairs_compared(spark):
         for shared, smaller in [(len(held[a] & held[b]), min(len(held[a]), len(held[b])))]
         if shared >= 20 and 2 * shared >= smaller
     ]
-    rows = spark.createDataFrame([(mission, item) for mission in held for item in held[mission]], "mission_id long, item long")
+    rows = spark.createDataFrame(
+        [(mission, item) for mission in held for item in held[mission]], "mission_id long, item long"
+    )
     readings = stage(rows.selectExpr("mission_id", "timestamp_seconds(item) AS ts", "20D AS temp_c"))
     assert 100 < len(expected) < 1000
     assert_same(quality.duplicate_recordings(readings), expected)

@@ -39,7 +39,10 @@ def test_events_of_held_out_missions_do_not_affect_scores(spark, shuffling_spark
     tables["device_events"] = [event for event in tables["device_events"] if (event[0] or 0) % 5 != 1]
     tables["raw_readings"].reverse()
     learn = JOBS["learn_cooking_labels"]
-    assert_same(learn(shuffling_spark, write_study(tmp_path, tables)).drop("is_cooking"), learn(spark, awkward_dir).drop("is_cooking"))
+    assert_same(
+        learn(shuffling_spark, write_study(tmp_path, tables)).drop("is_cooking"),
+        learn(spark, awkward_dir).drop("is_cooking"),
+    )
 
 
 def simulated_study(stove_on_form) -> dict[str, list[tuple]]:
@@ -57,8 +60,15 @@ def simulated_study(stove_on_form) -> dict[str, list[tuple]]:
             tables["raw_readings"].append((mission, line, ts.isoformat(), f"{temp + random.gauss(0, 0.4):.2f}", start))
             if line % 48 == 6:
                 tables["device_events"].append((mission, "cooking", ts, ts + timedelta(minutes=50)))
-        cells = {"h40_date": f"{start:%F}", "h40_ins_time1": "08:00", "h40_dot1": str(mission), "h40_stove1": stove_on_form(mission)}
-        tables["form_records"].append(("peru_20190101.csv", mission, f"H{mission}", "baseline", *map(cells.get, FORM_FIELDS)))
+        cells = {
+            "h40_date": f"{start:%F}",
+            "h40_ins_time1": "08:00",
+            "h40_dot1": str(mission),
+            "h40_stove1": stove_on_form(mission),
+        }
+        tables["form_records"].append(
+            ("peru_20190101.csv", mission, f"H{mission}", "baseline", *map(cells.get, FORM_FIELDS))
+        )
         tables["missions"].append((mission, "TRIAL-Peru", f"DOT-{mission}", None, None))
     return tables
 

@@ -87,7 +87,9 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, awkward_dir, tmp_p
 
 
 def test_the_daily_summary_resumes_with_the_first_unfinished_batch(spark, awkward_dir, tmp_path):
-    raw, expected = spark.read.parquet(f"{awkward_dir}/raw_readings.parquet"), defined("refresh_daily_summary", awkward_dir)
+    raw, expected = spark.read.parquet(f"{awkward_dir}/raw_readings.parquet"), defined(
+        "refresh_daily_summary", awkward_dir
+    )
     with stopped_at("refresh_daily_summary", skip=1):
         DailySummary(Outputs(spark, str(tmp_path))).refresh(raw)
     summary = DailySummary(Outputs(spark, str(tmp_path)))
@@ -123,7 +125,11 @@ def test_a_stream_survives_any_order_of_arrival_and_stops(spark, awkward_dir, tm
 
 def test_a_household_whose_steps_are_withdrawn_leaves_the_schedule(spark, tmp_path):
     filled = awkward_study.tables()["form_records"][0][4:]
-    for stamp, cells, households in (("20190102", filled, 1), ("20190103", [None] * len(filled), 0), ("20190101", filled, 0)):
+    for stamp, cells, households in (
+        ("20190102", filled, 1),
+        ("20190103", [None] * len(filled), 0),
+        ("20190101", filled, 0),
+    ):
         record = (f"peru_{stamp}.csv", 1, "A", "baseline", *cells)
         write_table(tmp_path / "form_records.parquet" / f"{stamp}.parquet", "form_records", [record])
         assert JOBS["stream_followup_schedule"](spark, str(tmp_path), str(tmp_path / "out")).count() == households

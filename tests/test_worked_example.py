@@ -119,7 +119,8 @@ def report_rows(outputs: Outputs, name: str) -> list[dict]:
 
 
 def test_crosstab_is_written_in_status_order(outputs):
-    assert [(row["status"], row["guatemala"], row["peru"]) for row in report_rows(outputs, "reconciliation_crosstab")] == [
+    report = report_rows(outputs, "reconciliation_crosstab")
+    assert [(row["status"], row["guatemala"], row["peru"]) for row in report] == [
         ("matched", "3", "1"),
         ("awaiting_download", "1", "0"),
         ("missing_sensor_data", "0", "1"),
@@ -189,7 +190,9 @@ def test_panels_can_follow_the_site_clock(spark, folder):
 def test_the_command_line_stores_and_prints_a_job_that_stores_nothing_itself(spark, folder, tmp_path, capsys):
     assert main(["mission_event_totals", str(folder / "tables"), "--out-dir", str(tmp_path)]) == 0
     assert "cooking_hours" in capsys.readouterr().out
-    assert_same(Outputs(spark, str(tmp_path)).table("mission_event_totals").read(), [(1, 2, 3.0), (2, 1, 1.0), (3, 2, 2.0)])
+    assert_same(
+        Outputs(spark, str(tmp_path)).table("mission_event_totals").read(), [(1, 2, 3.0), (2, 1, 1.0), (3, 2, 2.0)]
+    )
 
 
 def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):
