@@ -14,7 +14,7 @@ LEAST_SPREAD = {
     "hot_share": 0.03,
     "hot_mean": 15.0,
     "idle_mean": 1.5,
-    "heating_rate": 1.0,
+    "heating_rate": 0.5,
     "cooling_rate": 0.005,
     "flat_share": 0.05,
     "off_scale_share": 0.01,

@@ -10,8 +10,8 @@ from hearthlog.functions.names import LPG, TRADITIONAL, stove_type
 from hearthlog.models.training import is_held_out, training_set, with_probability
 
 # Each measure with a value between the two types' usual ones, which also stands in when a stove was never lit.
-_MIDDLING = {"hot_mean": 130.0, "hot_spread": 45.0, "heating_rate": 4.0, "cooling_rate": 0.04}
-FEATURES = list(_MIDDLING)
+_MIDDLING = {"hot_mean": 120.0, "hot_spread": 45.0, "heating_rate": 2.0, "cooling_rate": 0.025}
+FEATURES = [*_MIDDLING, "never_lit"]
 
 
 def form_types(pairs: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -30,8 +30,9 @@ def examples(traces: DataFrame, types: DataFrame) -> DataFrame:
         F.expr(f"round(ln(least(greatest(coalesce({name} / {middling}D, 1), 0.1D), 10)), 6) AS {name}")
         for name, middling in _MIDDLING.items()
     )
+    never_lit = F.expr("int(hot_mean IS NULL) AS never_lit")
     return traces.join(types, "mission_id", "left").select(
-        "mission_id", "form_type", is_held_out().alias("held_out"), *features
+        "mission_id", "form_type", is_held_out().alias("held_out"), *features, never_lit
     )
 
 

@@ -10,6 +10,8 @@ from hearthlog.operators.readings import readable
 from hearthlog.operators.signals import COLD_C, MAX_GAP, SCALE_MAX_C, SCALE_MIN_C
 
 _ROOM_C = 20
+# Fewer hot points than this are a spike or two, not a stove in use.
+_LEAST_HOT_POINTS = 5
 
 
 def five_minute_points(lines: DataFrame) -> DataFrame:
@@ -24,17 +26,22 @@ def five_minute_points(lines: DataFrame) -> DataFrame:
 
 
 def describe(points: DataFrame, guide_c: float, **further: str) -> DataFrame:
-    """One row per mission, with any `further` SQL aggregates. Measures of heat are null if the stove stayed cold."""
-    hot = f"temp_c > {guide_c}D"
-    cooling = f"FILTER (WHERE slope < 0 AND temp_c > {COLD_C}D)"
+    """One row per mission, with any `further` SQL aggregates.
+
+    Measures of heat are null if the stove stayed cold. Their means are geometric, so that a single spike counts little.
+    """
+    hot, warm = f"temp_c > {guide_c}D", f"temp_c > {COLD_C}D"
+    of_heat = {
+        "hot_mean": f"exp(avg(ln(temp_c)) FILTER (WHERE {hot}))",
+        "hot_spread": f"stddev_pop(temp_c) FILTER (WHERE {hot})",
+        "heating_rate": f"exp(avg(ln(slope)) FILTER (WHERE slope > 0.01 AND {hot}))",
+        "cooling_rate": f"exp(avg(ln(try_divide(-slope, temp_c - {_ROOM_C}))) FILTER (WHERE slope < -0.01 AND {warm}))",
+    }
     return points.groupBy("mission_id").agg(
         *measures(
+            **{name: f"if(count_if({hot}) >= {_LEAST_HOT_POINTS}, {sql}, NULL)" for name, sql in of_heat.items()},
             hot_share=f"avg(int({hot}))",
-            hot_mean=f"avg(temp_c) FILTER (WHERE {hot})",
-            hot_spread=f"stddev_pop(temp_c) FILTER (WHERE {hot})",
             idle_mean=f"avg(temp_c) FILTER (WHERE NOT {hot})",
-            heating_rate=f"avg(slope) FILTER (WHERE slope > 0 AND {hot})",
-            cooling_rate=f"avg(try_divide(-slope, temp_c - {_ROOM_C})) {cooling}",
             flat_share="avg(int(abs(slope) < 1e-9))",
             off_scale_share="avg(int(temp_c IS NULL))",
             **further,

@@ -1,6 +1,7 @@
 """Iterative graph algorithms. Every pass is staged in shared storage, so a lost executor costs one pass at most."""
 
 from collections.abc import Iterator, Sequence
+from itertools import cycle
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -75,30 +76,34 @@ def _is_star_forest(links: DataFrame) -> bool:
     return claims.groupBy("node").agg(F.expr("min(root) != max(root) AS torn")).where("torn").isEmpty()
 
 
-def greedy_matching(
-    edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str], parallel_passes: int = 2
-) -> DataFrame:
+def greedy_matching(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The edges one accepts by going through them in `order` and skipping those with an end already taken.
 
-    `order` must identify an edge, and no column may be null. An edge that is the first at both its ends is accepted
-    whatever else happens, so each pass accepts all such edges at once (Blelloch et al., 2012). Long chains of
-    preferences would need many passes for very few edges; after `parallel_passes`, one task settles what is left as
-    soon as that fits in `MAX_TASK_EDGES`.
+    `order` must identify an edge, and no column may be null. Two exact steps take turns until no edge is left. One
+    accepts, all at once, every edge that comes first at both its ends (Blelloch et al., 2012), which settles most of a
+    sparse graph. The other walks through the leading `MAX_TASK_EDGES` in one task, which gets through long chains of
+    preferences and dense clusters, where the first would advance by a single edge.
     """
-    rank = F.struct(*order)
     accepted, remaining = edges.limit(0), stage(edges)
-    while n_remaining := remaining.count():
-        if parallel_passes <= 0 and n_remaining <= MAX_TASK_EDGES:
-            return accepted.union(_match_in_one_task(remaining, left, right, order))
-        firsts = [remaining.groupBy(*end).agg(F.min_by(F.struct("*"), rank).alias("edge")) for end in (left, right)]
-        winners = stage(firsts[0].select("edge.*").intersect(firsts[1].select("edge.*")))
+    for settle in cycle((_first_at_both_ends, _walk_leading_edges)):
+        n_remaining = remaining.count()
+        if n_remaining == 0:
+            break
+        winners = stage(settle(remaining, left, right, order))
         accepted = accepted.union(winners)
+        if settle is _walk_leading_edges and n_remaining <= MAX_TASK_EDGES:
+            break
         remaining = stage(without_partner(without_partner(remaining, winners, left), winners, right))
-        parallel_passes -= 1
     return accepted
 
 
-def _match_in_one_task(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _first_at_both_ends(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
+    first = F.min_by(F.struct("*"), F.struct(*order)).alias("edge")
+    at_left, at_right = (edges.groupBy(*end).agg(first).select("edge.*") for end in (left, right))
+    return at_left.intersect(at_right)
+
+
+def _walk_leading_edges(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken_left, taken_right = set(), set()
         for batch in batches:
@@ -110,4 +115,5 @@ def _match_in_one_task(edges: DataFrame, left: Sequence[str], right: Sequence[st
                     taken_right.add(other)
             yield batch.loc[keep]
 
-    return edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(match, edges.schema)
+    leading = edges.orderBy(*order).limit(MAX_TASK_EDGES)
+    return leading.coalesce(1).sortWithinPartitions(*order).mapInPandas(match, edges.schema)

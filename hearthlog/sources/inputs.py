@@ -59,9 +59,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, or else the stored table `<name>`, and check its columns."""
     path = f"{data_dir}/{name}"
     if Location(spark, f"{path}.parquet").exists():
-        rows = spark.read.parquet(f"{path}.parquet")
+        rows = spark.read.parquet(escape_glob(f"{path}.parquet"))
     elif name in HAND_KEPT and Location(spark, f"{path}.csv").exists():
-        text = require_columns(spark.read.csv(f"{path}.csv", header=True, escape='"'), INPUT_COLUMNS[name], name)
+        text = spark.read.csv(escape_glob(f"{path}.csv"), header=True, escape='"')
+        require_columns(text, INPUT_COLUMNS[name], name)
         rows = text.select(*(F.col(column).cast(kind) for column, kind in INPUT_COLUMNS[name].items()))
     else:
         rows = Table(spark, path, _schema(INPUT_COLUMNS[name]) if name in HAND_KEPT else None).read()

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.sources.files import Location, write_parquet
+from hearthlog.sources.files import Location, escape_glob, write_parquet
 
 _folder_name = ContextVar("scratch_folder", default=f"hearthlog-{uuid.uuid4().hex}")
 
@@ -26,7 +26,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession)
     write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def freeze(rows: DataFrame) -> DataFrame:

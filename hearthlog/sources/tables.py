@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlog.sources.files import Location, write_csv, write_parquet
+from hearthlog.sources.files import Location, escape_glob, write_csv, write_parquet
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         if self._declared_schema is not None and not self.exists():
-            return self.spark.createDataFrame([], self._declared_schema).limit(0)
+            return self._empty(self._declared_schema)
         return self._rows(self._required())
 
     def read_before(self, tag: str) -> DataFrame | None:
@@ -118,10 +118,9 @@ class Table:
         if commit is None:
             self.write(rows, tag=tag)
             return
-        stored = self.read()
-        rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        rows = self._empty(StructType.fromJson(commit.schema)).unionByName(rows, allowMissingColumns=True)
         if len(commit.layers) >= self._max_layers or commit.key not in ([], key):
-            kept = _still_current([stored], [rows if touched is None else touched], key)
+            kept = _still_current([self.read()], [rows if touched is None else touched], key)
             self.write(kept.unionByName(rows, allowMissingColumns=True), tag=tag)
             return
         folder = self._store(rows)
@@ -130,6 +129,9 @@ class Table:
             _Commit(rows.schema.jsonValue(), [*commit.layers, [folder]], [*commit.replaced, keys], key, tag=tag)
         )
 
+    def _empty(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def _rows(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         *older, newest = (self._scan(layer, schema) for layer in commit.layers)
@@ -145,7 +147,7 @@ class Table:
         return name
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        rows = self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.path}/{name}") for name in names))
         # Spark lists partition columns last.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 

@@ -109,7 +109,7 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
     assert_same(graphs.connected_components(spark.createDataFrame(edges, "node string, root string")), expected)
 
 
-@pytest.mark.parametrize("task_edges", [0, 1000])
+@pytest.mark.parametrize("task_edges", [1, 5, 1000])
 def test_matching_equals_the_sequential_one(spark, monkeypatch, task_edges):
     monkeypatch.setattr(graphs, "MAX_TASK_EDGES", task_edges)
     random = Random(5)

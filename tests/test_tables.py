@@ -30,6 +30,10 @@ def test_a_rewrite_replaces_the_table_and_leaves_other_files_alone(spark, tmp_pa
     assert len(Table(spark, str(tmp_path)).folders()) == 1
 
 
+def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path, rows):
+    assert_same(Table(spark, str(tmp_path / "run [1] {a}*")).write(rows(("a", 1)), csv_order=["key"]), [("a", 1)])
+
+
 def test_a_write_that_fails_halfway_is_never_seen(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     failing = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "if(id = 3, raise_error('lost'), 2) AS value")
