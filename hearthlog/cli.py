@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from pathlib import Path
@@ -20,6 +21,8 @@ from hearthlog.streaming.runner import Pace
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hearthlog").setLevel(logging.INFO)
     try:
         _run(get_spark(options.master), options)
     except (FileNotFoundError, MissingColumnsError) as error:

@@ -53,6 +53,14 @@ class StudyConfig:
     overlay_minutes: int = 5
     overlay_date: str = "2018-01-01"
 
+    def __post_init__(self) -> None:
+        if isinstance(self.sites, str) or not self.sites or any(site != site.lower() for site in self.sites):
+            raise ValueError("sites must be a list of lower-case names")
+        if len(set(self.status_labels)) != 4:
+            raise ValueError("status_labels must be four different labels")
+        if min(self.followup_days, self.overlay_minutes, self.temp_floor_c) <= 0:
+            raise ValueError("followup_days, overlay_minutes and temp_floor_c must be positive")
+
     @classmethod
     def from_json(cls, text: str) -> StudyConfig:
         """Build a configuration from a JSON object that names the settings to change."""

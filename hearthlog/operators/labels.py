@@ -51,10 +51,17 @@ def repeat_per_event(marked: DataFrame) -> DataFrame:
 def lines_before_last_block(raw: DataFrame, index: DataFrame) -> DataFrame:
     """The lines that precede their mission's `last_block`.
 
-    Only the few long missions have any, so this list stays small enough to broadcast long after the index has not.
+    Only the few long missions have any. They are listed once per 64 blocks, which leaves no hot key and yet stays small
+    enough to broadcast long after the index has outgrown that.
     """
-    long_missions = stage(index.where("block < last_block").select("mission_id", "last_block").distinct())
-    return raw.select("*", line_block()).join(long_missions, "mission_id").where("block < last_block")
+    block_group = F.shiftright("block", 6).alias("block_group")
+    long_missions = stage(index.where("block < last_block").select("mission_id", block_group, "last_block").distinct())
+    return (
+        raw.select("*", line_block())
+        .select("*", block_group)
+        .join(long_missions, ["mission_id", "block_group"])
+        .where("block < last_block")
+    )
 
 
 def carried_runs(marked: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import deployments, forms
 from hearthlog.operators.forms import RECORD_KEY, VERSION_ORDER
-from hearthlog.plans.study import Study
+from hearthlog.plans.study import DEPLOYMENTS_INPUTS, Study
 from hearthlog.sources.outputs import Outputs
 
 
@@ -85,9 +85,14 @@ def label_steps(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAUL
 def build_deployments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Store the deployments: the windows in which one device watched one stove of a household."""
-    summarized = deployments.summarize_deployments(Study(spark, data_dir, config).numbered_steps)
-    return Outputs(spark, out_dir).store("build_deployments", summarized)
+    """Store the deployments: the windows in which one device watched one stove of a household.
+
+    With the data folder as `out_dir`, the other jobs start from this table instead of the forms.
+    """
+    study = Study(spark, data_dir, config)
+    tag = study.version(DEPLOYMENTS_INPUTS)
+    summarized = deployments.summarize_deployments(study.numbered_steps)
+    return Outputs(spark, out_dir).table("build_deployments").write(summarized, tag=tag)
 
 
 def step_sequence_audit(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,6 +1,6 @@
 """The run that produces all of a study's standing outputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,27 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import deployments, forms, panels, reconcile, usage
 from hearthlog.operators.form_layout import required_columns
-from hearthlog.plans.study import Study
+from hearthlog.plans.study import DEPLOYMENTS_INPUTS, Study
 from hearthlog.session import concurrently
-from hearthlog.sources.inputs import fingerprint, require_columns
+from hearthlog.sources.inputs import require_columns
 from hearthlog.sources.outputs import Outputs
 
-INPUTS = ("missions", "raw_readings", "device_events", "form_records", "id_corrections")
+_LOGGER_INPUTS = ("missions", "raw_readings")
+_BOTH_SIDES = (*_LOGGER_INPUTS, *DEPLOYMENTS_INPUTS)
+INPUTS = (*_BOTH_SIDES, "device_events")
 
-# Each output holds the rows of the job of the same name. Those with a `csv_order` are reports for people to read.
+
+@dataclass(frozen=True)
+class Output:
+    """The inputs that an output depends on, and how it is laid out. One with a `csv_order` is a report for people."""
+
+    inputs: Sequence[str]
+    csv_order: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+
+# Each output holds the rows of the job of the same name.
 OUTPUTS = {
-    "load_readings": {},
-    "tidy_forms": {},
-    "followup_schedule": {"csv_order": ["next_check", "hhid"]},
-    "build_deployments": {},
-    "site_source_counts": {"csv_order": ["irc"]},
-    "unlisted_device_report": {"csv_order": ["irc", "dot_id"]},
-    "reconciliation_crosstab": {"csv_order": ["status_rank"]},
-    "download_coverage_counts": {"csv_order": ["irc", "has_downloads", "mission_missing"]},
-    "household_usage": {},
-    "usage_report": {"csv_order": ["metric_no"]},
-    "label_readings": {},
-    "panel_series": {"partition_by": panels.PANEL_FOLDERS},
+    "load_readings": Output(_LOGGER_INPUTS),
+    "tidy_forms": Output(["form_records"]),
+    "followup_schedule": Output(["form_records"], csv_order=["next_check", "hhid"]),
+    "build_deployments": Output(DEPLOYMENTS_INPUTS),
+    "site_source_counts": Output(_BOTH_SIDES, csv_order=["irc"]),
+    "unlisted_device_report": Output(_BOTH_SIDES, csv_order=["irc", "dot_id"]),
+    "reconciliation_crosstab": Output(_BOTH_SIDES, csv_order=["status_rank"]),
+    "download_coverage_counts": Output(_BOTH_SIDES, csv_order=["irc", "has_downloads", "mission_missing"]),
+    "household_usage": Output(INPUTS),
+    "usage_report": Output(INPUTS, csv_order=["metric_no"]),
+    "label_readings": Output(INPUTS),
+    "panel_series": Output(INPUTS, partition_by=panels.PANEL_FOLDERS),
 }
 
 
@@ -37,14 +49,16 @@ def quality_control_run(
 ) -> DataFrame:
     """Store the twelve standing outputs of a study, from typed readings to dashboard panels, and count their rows.
 
-    Every output is tagged with a fingerprint of the input files and the configuration. One that already carries the
-    tag is read instead of rebuilt, so a stopped run resumes where it was, and changed inputs rebuild everything.
+    Every output is tagged with a fingerprint of its input files and the configuration. One that already carries its
+    tag is read instead of rebuilt, so a stopped run resumes where it was, and new forms do not reload the readings.
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    # Fingerprints are taken before any input is listed, so a file that arrives during the run is noticed by the next.
+    study.version(INPUTS)
     for name in INPUTS:
         study.table(name)
     require_columns(study.table("form_records"), required_columns(config), "form_records")
-    run = _Run(study, outputs, f"{fingerprint(spark, data_dir, INPUTS)}-{config.digest()}")
+    run = _Run(study, outputs)
     if not run.is_finished():
         concurrently(spark, run.store_forms, lambda: study.prepare("index", "covered_ranges"))
         concurrently(spark, run.store_readings, run.store_labels, run.store_reconciliation, run.store_usage)
@@ -57,10 +71,9 @@ class _Run:
 
     study: Study
     outputs: Outputs
-    tag: str
 
     def is_finished(self) -> bool:
-        return all(self.outputs.table(name).is_at(self.tag) for name in OUTPUTS)
+        return all(self.outputs.table(name).is_at(self._tag(name)) for name in OUTPUTS)
 
     def store_forms(self) -> None:
         study = self.study
@@ -91,6 +104,9 @@ class _Run:
         households = self._keep("household_usage", lambda: study.household_usage)
         self._keep("usage_report", lambda: usage.report(usage.by_site(households), config))
 
+    def _tag(self, name: str) -> str:
+        return self.study.version(OUTPUTS[name].inputs)
+
     def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = self.outputs.table(name)
-        return table.read() if table.is_at(self.tag) else table.write(build(), tag=self.tag, **OUTPUTS[name])
+        table, output, tag = self.outputs.table(name), OUTPUTS[name], self._tag(name)
+        return table.read() if table.is_at(tag) else table.write(build(), output.partition_by, output.csv_order, tag)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import readings
 from hearthlog.plans.readings.daily_summary import DailySummary
-from hearthlog.plans.study import Study
+from hearthlog.plans.study import READINGS_INPUTS, Study
 from hearthlog.sources.outputs import Outputs
 
 
@@ -28,11 +28,15 @@ def load_readings(
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one temperature per mission and instant, and quarantine the unreadable lines with their raw text."""
+    """Store one temperature per mission and instant, and quarantine the unreadable lines with their raw text.
+
+    With the data folder as `out_dir`, the jobs on temperature traces start from this table instead of the raw lines.
+    """
     study, outputs = Study(spark, data_dir), Outputs(spark, out_dir)
+    tag = study.version(READINGS_INPUTS)
     rejected = readings.unreadable(study.lines).select("mission_id", "line_no", "ts_text", "value_text", "problem")
-    outputs.store("unreadable_lines", rejected)
-    return outputs.store("distinct_readings", study.readings)
+    outputs.table("unreadable_lines").write(rejected, tag=tag)
+    return outputs.table("distinct_readings").write(study.readings, tag=tag)
 
 
 def nest_mission_series(

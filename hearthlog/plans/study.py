@@ -1,5 +1,6 @@
 """How the tables of a study derive from one another."""
 
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,13 @@ from hearthlog.operators import (
 from hearthlog.operators.form_layout import required_columns
 from hearthlog.session import concurrently, tune
 from hearthlog.sources.delivery import Delivery, open_delivery
-from hearthlog.sources.inputs import read_input, require_columns
+from hearthlog.sources.inputs import fingerprint, read_input, require_columns
 from hearthlog.sources.scratch import stage
+from hearthlog.sources.tables import Table
+
+# The inputs behind the two tables that other jobs take over when they find them stored.
+READINGS_INPUTS = ("raw_readings",)
+DEPLOYMENTS_INPUTS = ("form_records", "id_corrections")
 
 _MISSION_COLUMNS = ["irc", "dot_id", "mission_name", "creator_username"]
 _TAG_COLUMNS = ["irc", "hhid", "dot_id", "stove_type"]
@@ -34,6 +40,9 @@ class Study:
 
     Tables at the grain of single readings stay lazy. The far smaller ones that several branches share, or that get
     joined to the readings, are staged. Assigning to a property substitutes a table that was stored earlier.
+
+    If the data folder also holds the output of `distinct_readings` or `build_deployments`, and their inputs have not
+    changed since, that is read instead of being worked out again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG):
@@ -41,6 +50,7 @@ class Study:
         self.data_dir = data_dir
         self.config = config
         self._inputs: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table, with its required columns checked."""
@@ -52,11 +62,22 @@ class Study:
         """The export files that have not been loaded yet: `logger_files` or `form_files`."""
         return open_delivery(self.spark, self.data_dir, name)
 
+    def version(self, inputs: Sequence[str]) -> str:
+        """A tag that changes whenever one of these inputs or the configuration does."""
+        new = [name for name in inputs if name not in self._fingerprints]
+        digests = concurrently(self.spark, *(partial(fingerprint, self.spark, self.data_dir, name) for name in new))
+        self._fingerprints.update(zip(new, digests))
+        # No setting bears on what is made of the raw readings alone.
+        settings = [] if tuple(inputs) == READINGS_INPUTS else [self.config.digest()]
+        return "-".join([*settings, *(self._fingerprints[name] for name in inputs)])
+
+    def _stored_or(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        stored = Table(self.spark, f"{self.data_dir}/{name}")
+        return stored.read() if stored.exists() and stored.is_at(self.version(inputs)) else build()
+
     def prepare(self, *names: str) -> "Study":
         """Build the named properties side by side. None of them may depend on another."""
-        missing = [name for name in names if name not in vars(self)]
-        if missing:
-            concurrently(self.spark, *(partial(getattr, self, name) for name in missing))
+        concurrently(self.spark, *(partial(getattr, self, name) for name in names if name not in vars(self)))
         return self
 
     # The logger side
@@ -74,7 +95,7 @@ class Study:
     @cached_property
     def readings(self) -> DataFrame:
         """One temperature per mission and instant."""
-        return readings.latest_per_instant(self.lines)
+        return self._stored_or("distinct_readings", READINGS_INPUTS, lambda: readings.latest_per_instant(self.lines))
 
     @cached_property
     def index(self) -> DataFrame:
@@ -124,7 +145,11 @@ class Study:
     @cached_property
     def deployments(self) -> DataFrame:
         """The windows in which one device watched one stove."""
-        return stage(deployments.summarize_deployments(self.numbered_steps))
+        return self._stored_or(
+            "build_deployments",
+            DEPLOYMENTS_INPUTS,
+            lambda: stage(deployments.summarize_deployments(self.numbered_steps)),
+        )
 
     # Both sides together
 
@@ -139,14 +164,14 @@ class Study:
 
     def reconciled(self, strict: bool = False) -> DataFrame:
         """Deployments set against recordings."""
-        recordings = self.recordings
-        return reconcile.reconcile(self.deployments, recordings, strict, self.config)
+        self.prepare("index", "deployments")
+        return reconcile.reconcile(self.deployments, self.recordings, strict, self.config)
 
     @cached_property
     def matched_pairs(self) -> DataFrame:
         """The deployments of known households with each of their recordings."""
-        recordings = self.recordings
-        return reconcile.matched_pairs(self.deployments, recordings, self.config)
+        self.prepare("index", "deployments")
+        return reconcile.matched_pairs(self.deployments, self.recordings, self.config)
 
     @cached_property
     def serving_missions(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """The input tables of a study, their required columns, and where they are found in a data folder."""
 
-import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +58,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, or else the stored table `<name>`, and check its columns."""
     path = f"{data_dir}/{name}"
     if Location(spark, f"{path}.parquet").exists():
-        rows = spark.read.parquet(escape_glob(f"{path}.parquet"))
+        # Forms gain columns over time, so their files need not all have the same ones.
+        rows = spark.read.parquet(escape_glob(f"{path}.parquet"), mergeSchema=name == "form_records")
     elif name in HAND_KEPT and Location(spark, f"{path}.csv").exists():
         text = spark.read.csv(escape_glob(f"{path}.csv"), header=True, escape='"')
         require_columns(text, INPUT_COLUMNS[name], name)
@@ -85,14 +85,12 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path if Location(spark, path).is_folder() else f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A digest of the names, sizes and modification times of the inputs' files. No file is opened."""
-    candidates = (posixpath.join(data_dir, name + end) for name in names for end in (".parquet", ".csv", ""))
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and modification times of an input's files. No file is opened."""
+    candidates = (f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", ""))
     paths = [escape_glob(path) for path in candidates if Location(spark, path).exists()]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.selectExpr(
-        "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
-    ).first()[0]
+    return files.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
 
 def _schema(columns: dict[str, str]) -> str:

@@ -8,6 +8,7 @@ nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from hearthlog.sources.files import Location, escape_glob, write_csv, write_parquet
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -89,9 +92,8 @@ class Table:
             layer = [self._store(rows, partition_by)]
             csv = f"csv-{uuid.uuid4().hex}" if csv_order else None
             if csv:
-                write_csv(
-                    self._scan(layer, rows.schema).orderBy(*map(F.asc_nulls_last, csv_order)), f"{self.path}/{csv}"
-                )
+                in_order = self._scan(layer, rows.schema).orderBy(*map(F.asc_nulls_last, csv_order))
+                write_csv(in_order, f"{self.path}/{csv}")
             self._record(_Commit(rows.schema.jsonValue(), [layer], csv=csv, tag=tag))
         return self.read()
 
@@ -179,6 +181,7 @@ class Table:
             self._current()
         self._commit_file(self._version + 1).create_text(json.dumps(asdict(commit)))
         self._version, self._commit = self._version + 1, commit
+        _log.info("stored version %d of %s", self._version, self.path)
 
 
 def _still_current(layers: Sequence[DataFrame], replaced: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -73,9 +73,8 @@ def stream_cooking_readings(
 ) -> DataFrame:
     """Pair arriving lines with the arriving cooking events that cover them, whichever comes first."""
     tagged = events.cooking_events(pace.follow(spark, data_dir, "device_events"), config)
-    arrivals = pace.follow(spark, data_dir, "raw_readings").drop("loaded_at").unionByName(
-        tagged, allowMissingColumns=True
-    )
+    lines = pace.follow(spark, data_dir, "raw_readings").drop("loaded_at")
+    arrivals = lines.unionByName(tagged, allowMissingColumns=True)
     return _maintain("stream_cooking_readings", arrivals, updates.append_cooking_pairs, out_dir, pace)
 
 

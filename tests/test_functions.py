@@ -122,6 +122,12 @@ def test_catalog_cleaning(spark):
     assert_same(missions.clean_catalog(catalog, one_site).select("irc").distinct(), [("guatemala",)])
 
 
+@pytest.mark.parametrize("text", ['{"sites": "peru"}', '{"status_labels": ["ok"]}', '{"followup_days": 0}'])
+def test_senseless_settings_are_refused(text):
+    with pytest.raises(ValueError):
+        StudyConfig.from_json(text)
+
+
 def test_form_columns_are_read_from_their_names():
     names = ["hhid", "h40_date_v2", "h40_dot_problem1", "h40_visit", "h40_dot_countinue12_v2", "h40_dot1_2"]
     assert [(item.field_name, item.field, item.slot, item.crf_copy) for item in device_columns(names)] == [

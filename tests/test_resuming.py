@@ -11,6 +11,7 @@ import pytest
 from hearthlog.catalog import JOBS
 from hearthlog.plans.quality_control.jobs import OUTPUTS
 from hearthlog.plans.readings.daily_summary import DailySummary
+from hearthlog.plans.study import Study
 from hearthlog.sources.inputs import MissingColumnsError
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.tables import Table
@@ -66,6 +67,19 @@ def test_the_quality_control_run_notices_changed_inputs(spark, tmp_path):
     assert_same(Table(spark, str(tmp_path / "tidy_forms")).read(), defined("tidy_forms", str(data_dir)))
 
 
+@pytest.mark.parametrize(
+    ("stored", "table", "derived"),
+    [("distinct_readings", "raw_readings", "readings"), ("build_deployments", "form_records", "deployments")],
+)
+def test_a_table_stored_beside_the_inputs_is_used_until_they_change(spark, tmp_path, stored, table, derived):
+    tables = awkward_study.tables()
+    data_dir = write_study(tmp_path, tables)
+    JOBS[stored](spark, data_dir, data_dir)
+    assert {Path(file).parts[-3] for file in getattr(Study(spark, data_dir), derived).inputFiles()} == {stored}
+    write_table(tmp_path / f"{table}.parquet", table, tables[table][:20])
+    assert_same(getattr(Study(spark, data_dir), derived), defined(stored, data_dir))
+
+
 @pytest.mark.parametrize(("table", "column"), [("device_events", "stop_time"), ("form_records", "h40_date_v2")])
 def test_missing_columns_stop_the_run_before_any_write(spark, tmp_path, table, column):
     data_dir = write_study(tmp_path / "data", {})
