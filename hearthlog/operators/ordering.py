@@ -88,4 +88,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give a few compact rows to a single task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)

@@ -152,7 +152,7 @@ def duplicate_recordings(readings: DataFrame, min_shared: int = 20, min_containm
         .where("bundle.n_holders > 1")
     )
     items = stage(
-        readings.join(holders.hint("shuffle_hash"), ["ts", "temp_c"])
+        readings.join(stage(holders), ["ts", "temp_c"])
         .groupBy("mission_id", "bundle")
         .agg(F.count("*").alias("weight"))
     )

@@ -108,15 +108,16 @@ def trailing(readings: DataFrame, seconds: int, aggregates: Mapping[str, Callabl
         .selectExpr("*", f"_at - pmod(_at, {length}L) AS _tile")
     )
     tile = Window.partitionBy("mission_id", "_tile")
-    head = tile.orderBy("_at", "_is_echo").rowsBetween(Window.unboundedPreceding, 0)
     tail = tile.orderBy(F.desc("_at"), F.desc("_is_echo")).rowsBetween(Window.unboundedPreceding, 0)
-    own, echo = F.expr("if(_is_echo, NULL, temp_c)"), F.expr("if(_is_echo, temp_c, NULL)")
+    head = tile.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    echo = F.expr("if(_is_echo, temp_c, NULL)")
     combiners = {F.min: F.least, F.max: F.greatest, F.sum: _add, F.count: _add}
-    results = {
-        name: combiners[aggregate](aggregate(own).over(head), aggregate(echo).over(tail))
+    of_tail = {name: aggregate(echo).over(tail) for name, aggregate in aggregates.items()}
+    of_both = {
+        name: combiners[aggregate](aggregate(F.col("temp_c")).over(head), F.col(name))
         for name, aggregate in aggregates.items()
     }
-    return echoed.withColumns(results).where("NOT _is_echo").drop("_is_echo", "_at", "_tile")
+    return echoed.withColumns(of_tail).where("NOT _is_echo").withColumns(of_both).drop("_is_echo", "_at", "_tile")
 
 
 def _add(head: Column, tail: Column) -> Column:

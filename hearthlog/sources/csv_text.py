@@ -24,11 +24,12 @@ def headers(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header_names(first_record)).drop("file_text")
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, deal_out: bool = True) -> DataFrame:
     """Replace `file_text` by one row per record below the header.
 
     The new columns are `header`, `first_cells` (the cells of the file's first record), `row_no` (from 1) and `cells`,
-    still raw. A long file is dealt out in chunks as soon as it has been cut into records.
+    still raw. With `deal_out`, files are shuffled in chunks as soon as they have been cut into records, so that a long
+    one keeps many tasks busy. Files that are known to be short can do without.
     """
     others = [name for name in files.columns if name != "file_text"]
     split = files.select(*others, F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records")).select(
@@ -38,10 +39,10 @@ def records(files: DataFrame) -> DataFrame:
     chunks = split.selectExpr(
         "*", f"explode(sequence(1, greatest(size(records) - 1, 1), {_RECORDS_PER_CHUNK})) AS first_row"
     ).selectExpr(*per_file, "first_row", f"slice(records, first_row + 1, {_RECORDS_PER_CHUNK}) AS chunk")
-    return (
-        spread(chunks, "file_path", "first_row")
-        .selectExpr(*per_file, "first_row", "posexplode(chunk) AS (place, record)")
-        .select(*per_file, F.expr("bigint(first_row + place) AS row_no"), split_cells(F.col("record")).alias("cells"))
+    if deal_out:
+        chunks = spread(chunks, "file_path", "first_row")
+    return chunks.selectExpr(*per_file, "first_row", "posexplode(chunk) AS (place, record)").select(
+        *per_file, F.expr("bigint(first_row + place) AS row_no"), split_cells(F.col("record")).alias("cells")
     )
 
 

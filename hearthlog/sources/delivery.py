@@ -89,17 +89,18 @@ class FolderDelivery(Delivery):
         def chosen(rows: DataFrame, how: str = "inner") -> DataFrame:
             return rows if wanted is None else rows.join(wanted, "file_path", how)
 
+        # Only paths are collected here, and only those of large files, all of which Spark's own listing holds already.
         is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
-        whole = files.where(~is_large)
+        of_small = csv_text.records(chosen(self._texts(files.where(~is_large))), deal_out=False)
         large = chosen(files.where(is_large).select(self._relative("path")), "semi").collect()
         if not large:
-            return csv_text.records(chosen(self._texts(whole)))
+            return of_small
 
         lines = stage(self._lines(large))
         wrapped = stage(lines.where("regexp_count(record, '\"') % 2 = 1").select("file_path").distinct())
-        whole = whole.union(self._reader().load(self._patterns(wrapped.collect())))
-        by_line = csv_text.records_of_lines(lines.join(wrapped, "file_path", "anti"))
-        return csv_text.records(chosen(self._texts(whole))).unionByName(chosen(by_line))
+        read_whole = csv_text.records(self._texts(self._reader().load(self._patterns(wrapped.collect()))))
+        read_by_line = csv_text.records_of_lines(lines.join(wrapped, "file_path", "anti"))
+        return of_small.unionByName(chosen(read_whole.unionByName(read_by_line)))
 
     @cached_property
     def _listing(self) -> DataFrame:

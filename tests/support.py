@@ -1,8 +1,10 @@
 """Writing small studies to disk, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -69,15 +71,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | S
     if not isinstance(expected, Sequence):
         assert actual.schema.names == expected.schema.names
         expected = rows_of(expected)
-    found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), expected))
-    for found_row, wanted_row in zip(found, wanted):
-        assert found_row == wanted_row or _close(found_row, wanted_row), f"{found_row} != {wanted_row}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    found, wanted = Counter(rows_of(actual)), Counter(expected)
+    surplus, missing = (sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found))
+    for found_row, wanted_row in zip_longest(surplus, missing):
+        assert _close(found_row, wanted_row), f"{found_row} != {wanted_row} ({found.total()} of {wanted.total()} rows)"
 
 
 def _plain_column(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
-        return column.cast(pa.timestamp("us")).to_pylist()
+        return column.cast(pa.timestamp("us")).to_numpy().tolist()
     return [_plain(value) for value in column.to_pylist()] if pa.types.is_nested(column.type) else column.to_pylist()
 
 

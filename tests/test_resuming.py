@@ -1,6 +1,8 @@
 """Jobs that keep tables: stopping them, starting them again and repeating them must leave the same rows."""
 
 import csv
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from random import Random
@@ -137,6 +139,24 @@ def test_a_stream_survives_any_order_of_arrival_and_stops(spark, awkward_dir, tm
     assert_same(catch_up(), defined(name, awkward_dir))
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
+    name, line = "stream_mission_status", (1, "2019-01-01T00:00:00Z", "20", awkward_study.START)
+    (tmp_path / "raw_readings.parquet").mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(JOBS[name], spark, str(tmp_path), str(tmp_path / "out"), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for mission in (1, 2):
+                write_table(tmp_path / "upload", "raw_readings", [(mission, *line)])
+                (tmp_path / "upload").rename(tmp_path / "raw_readings.parquet" / f"{mission}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(job.result().select("mission_id", "n_lines"), [(1, 1), (2, 1)])
+
+
 def test_a_household_whose_steps_are_withdrawn_leaves_the_schedule(spark, tmp_path):
     filled = awkward_study.tables()["form_records"][0][4:]
     for stamp, cells, households in (
