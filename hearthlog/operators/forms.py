@@ -26,7 +26,11 @@ def with_export_name(rows: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> D
     """Add the `irc`, `file_stamp` and `file_date` that `file_path` spells out."""
     path = F.col("file_path")
     parts = F.struct(export_site(path, config).alias("irc"), export_stamp(path, config).alias("file_stamp"))
-    return rows.select("*", F.inline(F.array(parts))).withColumn("file_date", parse_date_stamp(F.col("file_stamp")))
+    return (
+        rows.drop("irc", "file_stamp", "file_date")
+        .select("*", F.inline(F.array(parts)))
+        .withColumn("file_date", parse_date_stamp(F.col("file_stamp")))
+    )
 
 
 def current_versions(records: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 A fast logger left running can hold a large share of all readings, so no window here spans a whole mission. Readings
 are ordered within slices of time. Whatever crosses the edge of a slice is either copied to the neighbouring slice, if
 it reaches a bounded time, or stitched together afterwards from one or two summary rows per slice.
+
+Since instants are distinct, the size of a slice is bounded by the logger's rate and not by the size of the data: about
+22 million rows for one that reads every millisecond.
 """
 
 from collections.abc import Callable, Mapping

@@ -71,7 +71,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in the folder `<name>.parquet`. A single file of that name works too."""
-    columns = INPUT_COLUMNS[name]
+    path, columns = f"{data_dir}/{name}.parquet", INPUT_COLUMNS[name]
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is nothing to follow at {path}")
     if name == "form_records":
         # The fields of a form are open-ended, and all of them are text.
         columns = {**dict.fromkeys(read_input(spark, data_dir, name).columns, "string"), **columns}
@@ -80,7 +82,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    path = f"{data_dir}/{name}.parquet"
     # The file source refuses a plain file, but accepts a pattern that matches it.
     return reader.parquet(path if Location(spark, path).is_folder() else f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

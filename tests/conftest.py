@@ -14,6 +14,8 @@ from tests.support import write_study
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Thousands of tiny Spark jobs end before the optimizing compiler would pay off.

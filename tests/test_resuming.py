@@ -157,6 +157,11 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path)
     assert_same(job.result().select("mission_id", "n_lines"), [(1, 1), (2, 1)])
 
 
+def test_a_stream_refuses_a_folder_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_readings"):
+        JOBS["stream_heat_sessions"](spark, str(tmp_path))
+
+
 def test_a_household_whose_steps_are_withdrawn_leaves_the_schedule(spark, tmp_path):
     filled = awkward_study.tables()["form_records"][0][4:]
     for stamp, cells, households in (
