@@ -41,11 +41,10 @@ def ingest_logger_export(
     columns = [*_RECORD_PLACE, "irc", "dot_id", "ts", "temp_c", "dot_date"]
     lines = logger_exports.read_lines(delivery, files).select(*columns, "surplus_cells")
     stored = outputs.store("ingest_logger_export", lines)
+    missing = files.join(delivery.paths(), "file_path", "anti")
     concurrently(
         spark,
-        lambda: outputs.report(
-            "missing_logger_files", files.join(delivery.paths(), "file_path", "anti"), ["file_path"]
-        ),
+        lambda: outputs.report("missing_logger_files", missing, ["file_path"]),
         lambda: outputs.report("ragged_logger_records", stored.where("surplus_cells != 0"), _RECORD_PLACE),
     )
     return stored.select(*columns)
@@ -103,17 +102,12 @@ def upsert_readings(
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
     store = outputs.table("upsert_readings")
-    if not store.exists():
-        store.write(study.readings.selectExpr(*merges.READING_KEY, "temp_c", "'unchanged' AS outcome"))
 
-    delivery = study.delivery("logger_files")
-    files = stage(logger_exports.study_files(logger_exports.read_catalogs(delivery), config))
-    lines = logger_exports.read_lines(delivery, files)
-    lines = stage(
-        readings.keep_text_of_unreadable(lines).select(
-            *_RECORD_PLACE, "ts_text", "value_text", "ts", "temp_c", "problem"
-        )
-    )
+    def fill_store() -> None:
+        if not store.exists():
+            store.write(study.readings.selectExpr(*merges.READING_KEY, "temp_c", "'unchanged' AS outcome"))
+
+    lines, _ = concurrently(spark, partial(_delivered_lines, study), fill_store)
     outputs.store("unreadable_delivered_lines", readings.unreadable(lines))
     store.upsert(merges.reading_changes(store.read(), lines), merges.READING_KEY)
     return store.read()
@@ -181,6 +175,14 @@ def import_exports(
     return outputs.row_counts(tables)
 
 
+def _delivered_lines(study: Study) -> DataFrame:
+    """The typed lines of the study's missions in the logger delivery, with the raw text of the unreadable ones."""
+    delivery = study.delivery("logger_files")
+    files = stage(logger_exports.study_files(logger_exports.read_catalogs(delivery), study.config))
+    lines = readings.keep_text_of_unreadable(logger_exports.read_lines(delivery, files))
+    return stage(lines.select(*_RECORD_PLACE, "ts_text", "value_text", "ts", "temp_c", "problem"))
+
+
 def _delivered_form_records(study: Study) -> DataFrame:
     """The delivered form records that have anything filled in, stacked by column name."""
     records = stage(form_exports.read_records(study.delivery("form_files"), study.config))

@@ -105,7 +105,8 @@ class _Run:
         self._keep("usage_report", lambda: usage.report(usage.by_site(households), config))
 
     def _tag(self, name: str) -> str:
-        return self.study.version(OUTPUTS[name].inputs)
+        uses_clocks = name == "panel_series" and self.study.config.panels_use_site_clocks
+        return self.study.version([*OUTPUTS[name].inputs, *(["site_clocks"] if uses_clocks else [])])
 
     def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table, output, tag = self.outputs.table(name), OUTPUTS[name], self._tag(name)

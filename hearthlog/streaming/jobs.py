@@ -27,7 +27,7 @@ def stream_load_readings(
 ) -> DataFrame:
     """Type arriving lines, add their site and device, and store each reading once however often it is sent.
 
-    Unreadable lines and lines of missions that the catalog lacks are quarantined with their raw text.
+    Unreadable lines and lines of missions that are not the study's are quarantined with their raw text.
     """
     lines = readings.parse_lines(pace.follow(spark, data_dir, "raw_readings").drop("loaded_at"))
 

@@ -47,18 +47,17 @@ def timed_lines(raw: DataFrame) -> DataFrame:
 
 
 def append_new_readings(lines: DataFrame, outputs: Outputs, tag: str, catalog: DataFrame, missions: DataFrame) -> None:
-    """Append the unseen readings of `missions`, and quarantine lines that are unreadable or not in the `catalog`."""
+    """Append the unseen readings of `missions`, and quarantine unreadable lines and those of other missions."""
     key = ["mission_id", "ts", "temp_c"]
     known = catalog.selectExpr("id AS mission_id", "true AS catalogued").join(
         missions.select("mission_id", "irc", "dot_id"), "mission_id", "left"
     )
-    checked = lines.join(stage(known), "mission_id", "left").withColumn(
-        "problem", F.expr("if(catalogued, problem, 'unknown_mission')")
-    )
+    problem = "CASE WHEN catalogued IS NULL THEN 'unknown_mission' WHEN irc IS NULL THEN 'other_study' ELSE problem END"
+    checked = lines.join(stage(known), "mission_id", "left").withColumn("problem", F.expr(problem))
     lines = stage(readings.keep_text_of_unreadable(checked))
     rejected = lines.where("problem IS NOT NULL").select("mission_id", "line_no", "ts_text", "value_text", "problem")
     outputs.table("quarantined_lines").append(rejected, tag)
-    accepted = lines.where("problem IS NULL AND irc IS NOT NULL").select(*key, "irc", "dot_id")
+    accepted = lines.where("problem IS NULL").select(*key, "irc", "dot_id")
     _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, "ts", tag)
 
 

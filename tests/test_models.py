@@ -92,6 +92,21 @@ def test_stove_types_are_learnt_without_the_held_out_forms(spark, tmp_path):
     assert_same(misled.drop("form_type"), honest.drop("form_type"))
 
 
+def test_every_recording_with_readings_is_typed_and_labelled_only_if_its_forms_agree(spark, awkward_dir):
+    said = defaultdict(set)
+    for row in defined("reconcile_canonical", awkward_dir).to_pylist():
+        if row["status"] == "matched" and row["dot_id"] is not None and row["stove"] is not None:
+            said[row["mission_id"]].add("lpg" if "gas" in row["stove"] else "traditional")
+    assert {len(kinds) for kinds in said.values()} == {1, 2}
+    listed, read = (
+        set(defined(name, awkward_dir)["mission_id"].to_pylist()) for name in ("study_missions", "distinct_readings")
+    )
+    assert_same(
+        JOBS["learn_stove_type"](spark, awkward_dir).select("mission_id", "form_type"),
+        [(mission, min(said[mission]) if len(said[mission]) == 1 else None) for mission in listed & read],
+    )
+
+
 def test_faulty_probes_rank_first(spark, tmp_path):
     tables = simulated_study(true_stove)
     faults = {10: lambda line, value: "21.5", 11: lambda line, value: "2047.75" if line > 200 else value}

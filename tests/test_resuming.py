@@ -177,13 +177,18 @@ def test_a_household_whose_steps_are_withdrawn_leaves_the_schedule(spark, tmp_pa
 def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
     good = "2019-01-01T00:00:00Z"
     lines = [(1, 1, good, "20"), (1, 2, "noon", "20"), (1, 3, good, "ERR"), (1, 4, None, None), (9, 1, good, "20")]
-    tables = {"missions": [(1, "Peru", "1", "", "")], "raw_readings": [(*line, awkward_study.START) for line in lines]}
+    lines.append((2, 1, good, "20"))
+    missions = [(1, "Peru", "1", "", ""), (2, "Kiln", "2", "", "")]
+    tables = {"missions": missions, "raw_readings": [(*line, awkward_study.START) for line in lines]}
     data_dir, outputs = write_study(tmp_path / "data", tables), Outputs(spark, str(tmp_path / "out"))
     unreadable = [(*line, problem) for line, problem in zip(lines[1:], ("time", "value", "both"))]
     JOBS["distinct_readings"](spark, data_dir, outputs.folder)
     assert_same(outputs.table("unreadable_lines").read(), unreadable)
     JOBS["stream_load_readings"](spark, data_dir, outputs.folder)
-    assert_same(outputs.table("quarantined_lines").read(), [*unreadable, (*lines[4], "unknown_mission")])
+    assert_same(
+        outputs.table("quarantined_lines").read(),
+        [*unreadable, (*lines[4], "unknown_mission"), (*lines[5], "other_study")],
+    )
 
 
 def test_exported_files_follow_the_row_order(shuffling_spark, awkward_dir, tmp_path):
