@@ -21,11 +21,8 @@ def learn_cooking_labels(
     The model is stored and loaded again for scoring. Its held-out accuracy is reported beside the guide line's.
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
-    marked = stage(
-        labels.mark_cooking(
-            cooking.with_features(study.readings, config.guide_c), study.covered_ranges
-        ).drop("n_events")
-    )
+    described = cooking.with_features(study.readings, config.guide_c)
+    marked = stage(labels.mark_cooking(described, study.covered_ranges).drop("n_events"))
     cells = stage(cooking.count_cells(marked))
     model = DecisionTreeClassificationModel.load(outputs.publish("cooking_model", cooking.fit(cells).save))
     scores = stage(cooking.score_cells(cells, model))
