@@ -12,7 +12,7 @@ windows stays within the radius.
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.llm.columns import KeySet
 from hearthlog.llm.simhash import HammingIndex, WindowHasher
-from hearthlog.llm.tasks import measure_texts, text_or_empty
+from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
 from hearthlog.llm.words import LETTERS_AND_DIGITS, Ragged, hash_words, offsets_of, shingle
 from hearthlog.operators.ordering import running_totals
 from hearthlog.sources.scratch import stage
@@ -29,7 +29,7 @@ from hearthlog.sources.scratch import stage
 _LADDER_RATIO = 1.25
 _WINDOWS_AT_ONCE = 16_384
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "stop": pa.int64()})
-_MATCHES_COLUMN = "matches array<struct<item_id: bigint, similarity: double, start: bigint, stop: bigint>>"
+_MATCHES = "matches array<struct<item_id: bigint, similarity: double, start: bigint, stop: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 def _scan(texts: DataFrame, block: DataFrame, search: Search) -> DataFrame:
     items = texts.sparkSession.sparkContext.broadcast(tuple(map(tuple, block.select("item_id", "text").collect())))
-    matched = measure_texts(texts, lambda part: [_item_index(items.value, search).matches(part)], _MATCHES_COLUMN)
+    matched = measure_texts(texts, lambda part: [resident(ItemIndex, items.value, search).matches(part)], _MATCHES)
     leaks = stage(matched.select("doc_id", F.inline("matches")))
     items.destroy()
     return leaks
@@ -119,11 +119,6 @@ class ItemIndex:
         return spans
 
 
-@lru_cache(maxsize=1)
-def _item_index(items: tuple[tuple[int | None, str], ...], search: Search) -> ItemIndex:
-    return ItemIndex(items, search)
-
-
 def window_width(n_words: int, search: Search) -> int:
     """The width of an item's windows. Rungs are odd, so that no bit's vote is tied."""
     overhang = min(search.shingle_words, n_words) - 1

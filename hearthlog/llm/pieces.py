@@ -26,6 +26,14 @@ from hearthlog.llm.words import N_CODE_POINTS, code_points, offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The piece that closes every text. The byte never occurs in UTF-8.
 TEXT_END = b"\xff"
+# How many pieces a worker remembers its results for.
+MAX_REMEMBERED_PIECES = 300_000
+# Each distinct piece of a slice is looked up once, so larger slices pay here.
+PIECE_SLICE_BYTES = 1024 * 1024
+
+# The code point that spells each byte in a vocabulary: its own if it is printable, else U+0100 and up, in order.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 Symbol = IntEnum("Symbol", "STANDALONE LETTER DIGIT SIGN SPACE BLANK APOSTROPHE S_T_M_D R_V E L", start=0)
 State = IntEnum("State", "BETWEEN LETTERS DIGITS SIGNS SPACE BLANK APOSTROPHE WANTS_E WANTS_L", start=0)

@@ -1,7 +1,8 @@
 """Running NumPy code over texts inside Spark tasks."""
 
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -55,6 +56,12 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             yield batch.slice(start, stop - start)
 
 
+@lru_cache(maxsize=1)
+def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
+    """A model that a worker keeps from task to task. It keeps only one, so the stages of a pipeline do not add up."""
+    return build(*arguments)
+
+
 def _ship_package(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     # Spark owns this folder for the life of the context, and serves the added file to executors that join later.

@@ -5,24 +5,19 @@ cuts, and each of its transitions is annotated with the number of tokens that it
 """
 
 import json
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.pieces import TEXT_END, Splitter, read_definition
-from hearthlog.llm.tasks import measure_texts, text_or_empty
+from hearthlog.llm.pieces import BYTE_LETTERS, MAX_REMEMBERED_PIECES, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
+from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
 
-# Compiled transitions and remembered pieces per worker. Beyond these they are forgotten and worked out again.
+# Compiled transitions and tested pairs of tokens per worker. Beyond these they are forgotten and worked out again.
 MAX_TRANSITIONS = 400_000
-MAX_REMEMBERED_PIECES = 400_000
-# Each distinct piece of a slice is looked up once, so larger slices pay here.
-PIECE_SLICE_BYTES = 1024 * 1024
-
-# The bytes that stand for themselves in a byte-level vocabulary. The others are spelt U+0100 and up, in order.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_MAX_REMEMBERED_PAIRS = 150_000
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -33,9 +28,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, carry: tupl
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     texts = docs.select(*carry, text_or_empty()).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return measure_texts(
-        texts, lambda part: [_counter(definition.value).count(part)], "n_tokens bigint", PIECE_SLICE_BYTES
-    )
+
+    def count(part: list[str]) -> list[np.ndarray]:
+        return [resident(TokenCounter, definition.value).count(part)]
+
+    return measure_texts(texts, count, "n_tokens bigint", PIECE_SLICE_BYTES)
 
 
 class MergeTransducer:
@@ -48,9 +45,11 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]]):
-        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self._tokens = {bytes([byte]) for byte in range(256)} | {left + right for left, right in merges}
-        self._can_grow = {token[:length] for token in self._tokens for length in range(len(token))}
+        tokens = [*(bytes([byte]) for byte in range(256)), *(left + right for left, right in merges)]
+        # Both map a string to itself, so that all states share one copy of it.
+        self._tokens = {token: token for token in tokens}
+        self._beginnings = {start: start for token in tokens for start in (token[:n] for n in range(len(token)))}
+        self._fits = lru_cache(_MAX_REMEMBERED_PAIRS)(partial(_fits, {pair: rank for rank, pair in enumerate(merges)}))
         self._forget()
 
     def count(self, piece: bytes) -> int:
@@ -61,7 +60,7 @@ class MergeTransducer:
         return total
 
     def _forget(self) -> None:
-        self._states = [(b"", (b"",), (0,))]
+        self._states = [(b"", b"", 0)]
         self._numbers = {self._states[0]: 0}
         self._transitions: dict[int, tuple[int, int]] = {}
 
@@ -72,27 +71,31 @@ class MergeTransducer:
         return number
 
     def _compile(self, number: int, byte: int) -> tuple[int, int]:
-        tail, last_tokens, counts = state = self._states[number]
+        # After the tail, a state alternates between the last token and the count at each place.
+        tail, *places = state = self._states[number]
         if len(self._transitions) >= MAX_TRANSITIONS:
             self._forget()
             number = self._number(state)
         tail += bytes([byte])
-        start = next(place for place, last in enumerate(last_tokens) if self._fits(last, tail[place:]))
-        emitted = counts[start] + 1
-        kept = next(place for place in range(len(tail) + 1) if tail[place:] in self._can_grow)
-        following = (tail[kept:], (*last_tokens[kept:], tail[start:]), (*(n - emitted for n in counts[kept:]), 0))
+        start = kept = 0
+        while not ((token := self._tokens.get(tail[start:])) and self._fits(places[2 * start], token)):
+            start += 1
+        while tail[kept:] not in self._beginnings:
+            kept += 1
+        emitted = places[2 * start + 1] + 1
+        places[1::2] = [count - emitted for count in places[1::2]]
+        following = (self._beginnings[tail[kept:]], *[*places, token, 0][2 * kept :])
         transition = self._transitions[number << 8 | byte] = (self._number(following), emitted)
         return transition
 
-    def _fits(self, last: bytes, token: bytes) -> bool:
-        """Whether merging the bytes of both gives both back. `last` is empty at the start of a piece."""
-        if token not in self._tokens:
-            return False
-        parts = [bytes([byte]) for byte in last + token]
-        while ranked := [(self._ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in self._ranks]:
-            _, at = min(ranked)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([last, token] if last else [token])
+
+def _fits(ranks: dict[tuple[bytes, bytes], int], last: bytes, token: bytes) -> bool:
+    """Whether merging the bytes of both gives both back. `last` is empty at the start of a piece."""
+    parts = [bytes([byte]) for byte in last + token]
+    while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in ranks]:
+        _, at = min(ranked)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == ([last, token] if last else [token])
 
 
 class TokenCounter:
@@ -101,8 +104,7 @@ class TokenCounter:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         special_strings = [token["content"] for token in parts["added_tokens"]]
-        unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        spelling = dict(enumerate(unprintable, 0x100))
+        spelling = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parts["model"]["merges"])
         merges = MergeTransducer([tuple(side.translate(spelling).encode("latin-1") for side in pair) for pair in pairs])
         fixed = {TEXT_END: 0} | {string.encode(): 1 for string in special_strings}
@@ -115,8 +117,3 @@ class TokenCounter:
         pieces, offsets = self._splitter.split(texts)
         counts = np.fromiter(map(self._count_piece, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
         return np.add.reduceat(counts.take(pieces.indices.to_numpy()), offsets[:-1])
-
-
-@lru_cache(maxsize=1)
-def _counter(definition: str) -> TokenCounter:
-    return TokenCounter(definition)

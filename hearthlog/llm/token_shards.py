@@ -25,9 +25,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hearthlog.llm import storage
-from hearthlog.llm.pieces import TEXT_END, Splitter, read_definition
-from hearthlog.llm.tasks import map_batches, slices, text_or_empty
-from hearthlog.llm.token_counts import MAX_REMEMBERED_PIECES, PIECE_SLICE_BYTES
+from hearthlog.llm.pieces import BYTE_LETTERS, MAX_REMEMBERED_PIECES, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
+from hearthlog.llm.tasks import map_batches, resident, slices, text_or_empty
 from hearthlog.llm.wavelet import BitPlane, WaveletMatrix
 from hearthlog.llm.words import offsets_of
 from hearthlog.operators.ordering import running_totals, spread
@@ -53,10 +52,11 @@ def write_shards(
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = resident(Encoder, definition.value, end_id)
         encoded = (
             document
             for part in slices(batches, PIECE_SLICE_BYTES)
-            for document in zip(part["doc_id"].to_pylist(), _encoder(definition.value, end_id).encode(part["text"]))
+            for document in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]))
         )
         for number, shard in enumerate(_fill_shards(encoded, shard_tokens)):
             name = storage.part_name(number, ".wm")
@@ -190,13 +190,16 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         tokenizer = Tokenizer.from_str(definition)
+        special = {token.content: token_id for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+        fixed = {TEXT_END: [end_id]} | {string.encode(): [token_id] for string, token_id in special.items()}
+        merge = tokenizer.model.tokenize
 
         def packed_ids(piece: bytes) -> bytes:
-            ids = [end_id] if piece == TEXT_END else tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            ids = fixed.get(piece) or [token.id for token in merge(piece.decode("latin-1").translate(BYTE_LETTERS))]
             return struct.pack(f"<{len(ids)}I", *ids)
 
         self._packed_ids = lru_cache(MAX_REMEMBERED_PIECES)(packed_ids)
-        self._splitter = Splitter([token.content for token in tokenizer.get_added_tokens_decoder().values()])
+        self._splitter = Splitter(list(special))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         pieces, text_offsets = self._splitter.split(texts.to_pylist())
@@ -204,8 +207,3 @@ class Encoder:
         _, piece_offsets, data = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
         offsets = np.frombuffer(piece_offsets, np.int64, len(pieces) + 1)[text_offsets] // 4
         return np.split(np.frombuffer(data, "<u4", offsets[-1]), offsets[1:-1])
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int) -> Encoder:
-    return Encoder(definition, end_id)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.llm.columns import ascii_lower
 from hearthlog.llm.shift_and import GlobAutomaton, escape
-from hearthlog.llm.tasks import measure_texts, text_or_empty
+from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -89,7 +88,7 @@ def judge_urls(
     columns = [pa.array(column, pa.string()) for column in zip((None, ALLOW, None), *outcomes)]
 
     def decide(urls: list[str]) -> list[pa.Array]:
-        matches = _automaton(globs).first_matches(urls)
+        matches = resident(GlobAutomaton, globs).first_matches(urls)
         return [column.take(matches + 1) for column in columns]
 
     canonical = (
@@ -102,8 +101,3 @@ def judge_urls(
         .withColumn("text", F.concat(F.lit("."), "host", "path"))
     )
     return measure_texts(canonical, decide, "rule string, verdict string, glob string")
-
-
-@lru_cache(maxsize=1)
-def _automaton(globs: tuple[str, ...]) -> GlobAutomaton:
-    return GlobAutomaton(globs)
