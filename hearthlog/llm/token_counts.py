@@ -6,18 +6,25 @@ cuts, and each of its transitions is annotated with the number of tokens that it
 
 import json
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.pieces import BYTE_LETTERS, MAX_REMEMBERED_PIECES, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
+from hearthlog.llm.pieces import BYTE_LETTERS, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
 from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
 
 # Compiled transitions and tested pairs of tokens per worker. Beyond these they are forgotten and worked out again.
-MAX_TRANSITIONS = 400_000
-_MAX_REMEMBERED_PAIRS = 150_000
+MAX_TRANSITIONS = 700_000
+_MAX_REMEMBERED_PAIRS = 100_000
+# A prime number of slots, each with the transition that was last looked up there.
+_TABLE_SLOTS = 2_097_143
+# Pieces up to this length advance together, this many at a time. The rare longer ones are walked alone.
+_SHORT_PIECE_BYTES = 24
+_PIECES_AT_ONCE = 4_096
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -52,17 +59,56 @@ class MergeTransducer:
         self._fits = lru_cache(_MAX_REMEMBERED_PAIRS)(partial(_fits, {pair: rank for rank, pair in enumerate(merges)}))
         self._forget()
 
-    def count(self, piece: bytes) -> int:
+    def count(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
+        """The number of tokens in each piece."""
+        offsets = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
+        data, lengths = np.frombuffer(pieces.buffers()[2], np.uint8), np.diff(offsets)
+        counts, is_short = np.empty(len(pieces), np.int64), lengths <= _SHORT_PIECE_BYTES
+        counts[~is_short] = [self._walk_alone(piece) for piece in pieces.filter(~is_short).to_pylist()]
+        longest_first = np.flatnonzero(is_short)[np.argsort(-lengths[is_short])]
+        for first in range(0, len(longest_first), _PIECES_AT_ONCE):
+            group = longest_first[first : first + _PIECES_AT_ONCE]
+            counts[group] = self._walk_together(data, offsets[group], lengths[group])
+        return counts
+
+    def _walk_alone(self, piece: bytes) -> int:
         state = total = 0
-        for byte in piece:
-            state, emitted = self._transitions.get(state << 8 | byte) or self._compile(state, byte)
-            total += emitted
+        for stretch in batched(piece, _PIECES_AT_ONCE):
+            state = self._make_room(state)
+            for byte in stretch:
+                state, emitted = self._step(state << 8 | byte)
+                total += emitted
         return total
 
+    def _walk_together(self, data: np.ndarray, starts: np.ndarray, falling_lengths: np.ndarray) -> np.ndarray:
+        self._make_room(0)
+        states, totals = np.zeros((2, len(starts)), np.int32)
+        for place, n_unfinished in enumerate(np.searchsorted(-falling_lengths, -np.arange(falling_lengths[0]))):
+            keys = states[:n_unfinished] << 8 | data[starts[:n_unfinished] + place]
+            rows = self._table.take(keys % _TABLE_SLOTS, axis=0)
+            if len(missed := np.flatnonzero(rows[:, 0] != keys)):
+                rows[missed] = [(key, *self._step(key)) for key in keys[missed].tolist()]
+                self._table[keys[missed] % _TABLE_SLOTS] = rows[missed]
+            states = rows[:, 1]
+            totals[:n_unfinished] += rows[:, 2]
+        return totals
+
+    def _step(self, key: int) -> tuple[int, int]:
+        """For a state's number followed by a byte: the next state's number, and the tokens emitted."""
+        return self._transitions.get(key) or self._transitions.setdefault(key, self._compile(key >> 8, key & 0xFF))
+
+    def _make_room(self, number: int) -> int:
+        """Start afresh if too much has been compiled. Returns the number that the given state has afterwards."""
+        state = self._states[number]
+        if len(self._transitions) >= MAX_TRANSITIONS:
+            self._forget()
+        return self._number(state)
+
     def _forget(self) -> None:
         self._states = [(b"", b"", 0)]
         self._numbers = {self._states[0]: 0}
         self._transitions: dict[int, tuple[int, int]] = {}
+        self._table = np.full((_TABLE_SLOTS, 3), -1, np.int32)
 
     def _number(self, state: tuple) -> int:
         number = self._numbers.setdefault(state, len(self._states))
@@ -72,10 +118,7 @@ class MergeTransducer:
 
     def _compile(self, number: int, byte: int) -> tuple[int, int]:
         # After the tail, a state alternates between the last token and the count at each place.
-        tail, *places = state = self._states[number]
-        if len(self._transitions) >= MAX_TRANSITIONS:
-            self._forget()
-            number = self._number(state)
+        tail, *places = self._states[number]
         tail += bytes([byte])
         start = kept = 0
         while not ((token := self._tokens.get(tail[start:])) and self._fits(places[2 * start], token)):
@@ -85,8 +128,7 @@ class MergeTransducer:
         emitted = places[2 * start + 1] + 1
         places[1::2] = [count - emitted for count in places[1::2]]
         following = (self._beginnings[tail[kept:]], *[*places, token, 0][2 * kept :])
-        transition = self._transitions[number << 8 | byte] = (self._number(following), emitted)
-        return transition
+        return self._number(following), emitted
 
 
 def _fits(ranks: dict[tuple[bytes, bytes], int], last: bytes, token: bytes) -> bool:
@@ -106,14 +148,12 @@ class TokenCounter:
         special_strings = [token["content"] for token in parts["added_tokens"]]
         spelling = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parts["model"]["merges"])
-        merges = MergeTransducer([tuple(side.translate(spelling).encode("latin-1") for side in pair) for pair in pairs])
-        fixed = {TEXT_END: 0} | {string.encode(): 1 for string in special_strings}
-        self._splitter = Splitter(special_strings)
-        self._count_piece = lru_cache(MAX_REMEMBERED_PIECES)(
-            lambda piece: fixed[piece] if piece in fixed else merges.count(piece)
-        )
+        merges = [tuple(side.translate(spelling).encode("latin-1") for side in pair) for pair in pairs]
+        self._splitter, self._merger = Splitter(special_strings), MergeTransducer(merges)
+        self._standalone = pa.array([TEXT_END, *map(str.encode, special_strings)], pa.large_binary())
 
     def count(self, texts: list[str]) -> np.ndarray:
         pieces, offsets = self._splitter.split(texts)
-        counts = np.fromiter(map(self._count_piece, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        return np.add.reduceat(counts.take(pieces.indices.to_numpy()), offsets[:-1])
+        counts = np.where(pc.is_in(pieces.dictionary, self._standalone), 1, self._merger.count(pieces.dictionary))
+        # The piece that closes each text is no token of it.
+        return np.add.reduceat(counts.take(pieces.indices.to_numpy()), offsets[:-1]) - 1
