@@ -34,7 +34,7 @@ _MATCHES = "matches array<struct<item_id: bigint, similarity: double, start: big
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a leak. The benchmark is indexed `block_bytes` at a time, with one pass over the corpus for each."""
+    """What counts as a leak. The benchmark is indexed `block_bytes` at a time, with a corpus pass for each."""
 
     threshold: float = 0.8
     shingle_words: int = 5

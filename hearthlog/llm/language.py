@@ -92,7 +92,7 @@ def identify(evidence: DataFrame, model: TrigramModel, trust: Trust = Trust()) -
         groups = groups.join(stage(summed(hosts, "votes", level)).withColumnRenamed("votes", f"{level}_votes"), level)
     # A level leaves out the votes of the narrower one, so every other row counts once and the row itself never.
     nested = [F.lit(corpus), *(f"{level}_votes" for level in _LEVELS), "own"]
-    outside = [F.zip_with(*pair, lambda wide, narrow: F.greatest(wide - narrow, F.lit(0.0))) for pair in pairwise(nested)]
+    outside = [F.zip_with(*pair, lambda whole, part: F.greatest(whole - part, F.lit(0.0))) for pair in pairwise(nested)]
     prior = F.aggregate(
         F.array(*outside),
         F.lit([1 / len(classes) for _ in classes]),
@@ -121,7 +121,7 @@ def keep_identified(docs: DataFrame, model: TrigramModel, trust: Trust = Trust()
 
 
 def _own_beliefs(evidence: DataFrame, model: TrigramModel, trust: Trust) -> DataFrame:
-    """The probability of each language from a row's text, declaration and suffix, with the groups that the row is in."""
+    """The probability of each language from a row's text, declaration and suffix, with the row's groups."""
     shared = evidence.sparkSession.sparkContext.broadcast(model)
 
     def weigh(texts: list[str]) -> list[np.ndarray]:

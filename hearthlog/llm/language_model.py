@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.tasks import map_batches, slices, text_or_empty
+from hearthlog.llm.tasks import slices, text_or_empty
 from hearthlog.llm.words import LETTERS, folded_stretches
+from hearthlog.workers import map_batches
 
 # The ISO 639 code for an undetermined language. Here it stands for all that the model has not been taught.
 UNDETERMINED = "und"

@@ -58,7 +58,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10, k
         .select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
         .selectExpr(
             "doc_id",
-            r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\n') AS text",
+            r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\n') AS text",
             "bigint(size(lines)) AS n_lines",
             "bigint(size(dropped)) AS n_dropped",
         )

@@ -27,7 +27,7 @@ class Recipe:
 
     The exponent is the largest whose weights have `target_bits` of entropy, but never so small that a source is read
     more than `max_epochs` times. Without `target_bits`, the target lies `flattening` of the way from the natural
-    entropy to that of equal weights. The budget defaults to the size of the corpus, and is cut to `max_epochs` times it.
+    entropy to that of equal weights. The budget defaults to the corpus size, and is cut to `max_epochs` times it.
     """
 
     budget_tokens: int | None = None

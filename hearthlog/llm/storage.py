@@ -1,19 +1,15 @@
 """Binary files that tasks write and read themselves, on any store that Arrow can open: a mount, HDFS, S3 or GCS."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from hearthlog.sources.files import Location
-
-_ARROW_SCHEMES = {"s3a": "s3"}
+from hearthlog.workers import locate
 
 
 def unused_folder(spark: SparkSession, folder: str) -> str:
@@ -31,7 +27,7 @@ def part_name(number: int, extension: str) -> str:
 
 def publish(path: str, parts: Iterable[bytes]) -> int:
     """Write a file under a hidden name, then rename it, so that a lost task leaves no half file. Returns its size."""
-    system, target = _locate(path)
+    system, target = locate(path)
     folder = posixpath.dirname(target)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
@@ -43,12 +39,5 @@ def publish(path: str, parts: Iterable[bytes]) -> int:
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    system, target = _locate(path)
+    system, target = locate(path)
     return system.open_input_file(target)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, authority, rest = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", path, re.DOTALL).groups("")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority or '//'}{quote(rest)}")

@@ -1,19 +1,18 @@
 """Running NumPy code over texts inside Spark tasks."""
 
-import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlog.workers import map_batches
+
 # Texts are handled about this many bytes at a time, which keeps the working arrays in the processor's cache.
 SLICE_BYTES = 256 * 1024
 # What a row counts for beyond its text, so that a slice of empty texts is bounded too.
@@ -25,14 +24,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias("text")
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    """`mapInArrow` for functions that use this package, whether or not the executors have it installed."""
-    _ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
-
-
 def measure_texts(
     rows: DataFrame, measure: Callable[[list[str]], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -60,16 +51,3 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
 def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
     """A model that a worker keeps from task to task. It keeps only one, so the stages of a pipeline do not add up."""
     return build(*arguments)
-
-
-def _ship_package(context: SparkContext) -> None:
-    package = Path(__file__).resolve().parents[1]
-    # Spark owns this folder for the life of the context, and serves the added file to executors that join later.
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for module in package.rglob("*.py"):
-            bundle.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))

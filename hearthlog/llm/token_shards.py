@@ -25,13 +25,21 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hearthlog.llm import storage
-from hearthlog.llm.pieces import BYTE_LETTERS, MAX_REMEMBERED_PIECES, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
-from hearthlog.llm.tasks import map_batches, resident, slices, text_or_empty
+from hearthlog.llm.pieces import (
+    BYTE_LETTERS,
+    MAX_REMEMBERED_PIECES,
+    PIECE_SLICE_BYTES,
+    TEXT_END,
+    Splitter,
+    read_definition,
+)
+from hearthlog.llm.tasks import resident, slices, text_or_empty
 from hearthlog.llm.wavelet import BitPlane, WaveletMatrix
 from hearthlog.llm.words import offsets_of
 from hearthlog.operators.ordering import running_totals, spread
 from hearthlog.sources.files import Location, escape_glob, write_parquet
 from hearthlog.sources.scratch import stage
+from hearthlog.workers import map_batches
 
 _MAGIC = b"HLWM0001"
 _LENGTH = struct.Struct("<Q")

@@ -46,9 +46,9 @@ SITE_RULES = (
 )
 
 # Hosts that suggest gambling, adult content, pill shops, spam or advertising, and paths that hold no prose.
-_UNWANTED_HOSTS = ("*casino*", "*poker*", "*-bets.*", "*porn*", "*.adult-*", "*.xxx", "*-pills.*", "*.spam-*", "*.ads-*")
-_UNWANTED_PATHS = ("**/wp-admin/**", "**/login", "**/cart", "*/**.exe", "*/**.zip", "*/**.mp?")
-BLOCKED_GLOBS = (*(host + rest for host in _UNWANTED_HOSTS for rest in ("", "/**")), *_UNWANTED_PATHS)
+_BAD_HOSTS = ("*casino*", "*poker*", "*-bets.*", "*porn*", "*.adult-*", "*.xxx", "*-pills.*", "*.spam-*", "*.ads-*")
+_BAD_PATHS = ("**/wp-admin/**", "**/login", "**/cart", "*/**.exe", "*/**.zip", "*/**.mp?")
+BLOCKED_GLOBS = (*(host + rest for host in _BAD_HOSTS for rest in ("", "/**")), *_BAD_PATHS)
 
 # The result under those rules in DuckDB's dialect, over a table `pages`.
 URL_VERDICTS_SQL = r"""

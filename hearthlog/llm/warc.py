@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthlog.llm import storage
-from hearthlog.llm.tasks import map_batches, slices, text_or_empty
+from hearthlog.llm.tasks import slices, text_or_empty
 from hearthlog.llm.warc_format import Frame, dictionary_frame, format_record, read_frames
 from hearthlog.operators.ordering import spread
 from hearthlog.sources.files import Location, escape_glob
 from hearthlog.sources.scratch import stage
+from hearthlog.workers import map_batches
 
 EXTENSION = ".warc.zst"
 RECORD_COLUMNS = """

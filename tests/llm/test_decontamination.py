@@ -14,7 +14,7 @@ from hearthlog.llm.words import scramble
 from tests.llm.support import documents, frame, prose, words
 from tests.support import assert_same, rows_of
 
-ITEMS = [(1, prose(1, 54)), (2, prose(2, 400)), (3, "Quid est veritas?"), (3, "Quid est veritas?"), (4, None), (5, "?!")]
+ITEMS = [(1, prose(1, 54)), (2, prose(2, 400)), *[(3, "Quid est veritas?")] * 2, (4, None), (5, "?!")]
 LEAKING = [
     (10, prose(1, 54)),
     (10, prose(1, 54)),

@@ -66,7 +66,7 @@ def test_the_posterior_is_the_product_of_the_evidence(spark):
 def test_odd_documents_are_kept_or_dropped_by_their_text(spark, model):
     long = text_in("fr", 1, 60_000)
     good = [(1, text_in("de", 1), None, None)] * 2 + [(None, long, "fr", "a"), (3, text_in("fr", 2), "de", "")]
-    bad = [(1, None, "de", "a"), (5, "", "de", None), (6, "12 + 34", "de", "a"), (7, "совсем другой язык " * 9, "de", "a")]
+    bad = [(1, None, "de", "a"), (5, "", "de", None), (6, "12 + 34", "de", "a"), (7, "другой язык " * 9, "de", "a")]
     assert_same(keep_identified(frame(spark, good + bad, DOCUMENT), model), frame(spark, good, DOCUMENT))
 
 

@@ -17,7 +17,9 @@ GLOB_PARTS = {"a": "a", "b": "b", "é": "é", "/": "/", "?": "[^/]", "*": "[^/]*
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"), [(jobs.kept_lines, KEPT_LINES_SQL), (jobs.url_verdicts, URL_VERDICTS_SQL)], ids=["lines", "urls"]
+    ("job", "statement"),
+    [(jobs.kept_lines, KEPT_LINES_SQL), (jobs.url_verdicts, URL_VERDICTS_SQL)],
+    ids=["lines", "urls"],
 )
 def test_the_job_matches_its_sql(shuffling_spark, sample_dir, job, statement):
     assert_same(job(shuffling_spark, sample_dir), by_sql(statement, sample_dir))
@@ -46,7 +48,8 @@ def test_the_threshold_counts_documents_and_not_lines(spark):
 @pytest.mark.parametrize("n_patterns", [0, 3, 150])
 def test_the_automaton_agrees_with_regular_expressions(n_patterns):
     draw = random.Random(n_patterns)
-    patterns = ["".join(draw.choices(list(GLOB_PARTS), k=draw.randint(4, 9))) for _ in range(n_patterns)] + ["ab" * 70, ""]
+    patterns = ["".join(draw.choices(list(GLOB_PARTS), k=draw.randint(4, 9))) for _ in range(n_patterns)]
+    patterns += ["ab" * 70, ""]
     texts = ["".join(draw.choices("abé/*z", k=draw.randint(0, 10))) for _ in range(3_000)] + ["ab" * 70]
     plain = [re.compile(re.sub(r"\*+|\\.|.", lambda part: GLOB_PARTS[part[0][:2]], pattern)) for pattern in patterns]
     expected = [next((n for n, pattern in enumerate(plain) if pattern.fullmatch(text)), -1) for text in texts]

@@ -22,7 +22,7 @@ def test_the_sample_gets_the_defined_counts_and_verdicts_that_match_its_labels(s
 
 
 def test_odd_rows_are_counted_and_judged(spark):
-    rows = [(1, None), (2, ""), (3, "a b c x a b\tc b c"), (4, "#é😀 <\n \n \n#é😀 <\n#é😀 < "), (5, "a\xa0b"), (5, "a\xa0b")]
+    rows = [(1, None), (2, ""), (3, "a b c x a b\tc b c"), (4, "#é😀 <\n \n \n#é😀 <\n#é😀 < "), *[(5, "a\xa0b")] * 2]
     verdicts, _ = judge(documents(spark, [*rows, (None, "on " * 100_000)]))
     assert_same(
         verdicts.where("base_failed AND NOT kept").select(COUNTS),

@@ -33,8 +33,8 @@ def outcomes(archive: bytes, max_record_bytes: int = 10**6) -> list:
 
 def test_pages_come_back_with_each_payload_stored_once(shuffling_spark, tmp_path):
     many = [(100 + n, f"http://a.example/{n}", f"<p>{prose(n % 350, 300)}é</p>") for n in range(400)]
-    odd = [(1, None, None), (2, "", ""), (None, "a\r\nb: c", ""), (3, "u", "x\r\n\r\n" * 10**6), *[(4, "u", "twice")] * 2]
-    pages, folder = many + odd, tmp_path / "my [archives]"
+    odd = [(1, None, None), (2, "", ""), (None, "a\r\nb: c", ""), (3, "u", "x\r\n\r\n" * 10**6)]
+    pages, folder = many + odd + [(4, "u", "twice")] * 2, tmp_path / "my [archives]"
     write_archives(frame(shuffling_spark, pages, PAGE), str(folder), file_bytes=40_000)
     records = read_archives(shuffling_spark, str(folder)).collect()
 
@@ -73,7 +73,8 @@ def test_the_dictionary_is_loaded_from_the_leading_frame(pack):
     dictionary = zstandard.train_dictionary(2_000, [RECORD + prose(n, 20).encode() for n in range(200)])
     packed, record = pack(dictionary.as_bytes()), zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
     extension = struct.pack("<II", 0x184D2A50, 3) + b"any"
-    assert outcomes(struct.pack("<II", 0x184D2A5D, len(packed)) + packed + record + extension + record) == [b"hello"] * 2
+    leading = struct.pack("<II", 0x184D2A5D, len(packed)) + packed
+    assert outcomes(leading + record + extension + record) == [b"hello"] * 2
     assert "ictionary" in outcomes(record)[0]
 
 
