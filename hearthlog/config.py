@@ -17,6 +17,12 @@ class StudyConfig:
     # Missions of other sites get filed under this one by mistake; the creator's account name gives them away.
     catch_all_site: str = "guatemala"
 
+    # Further spellings of a logger's time that `recover_reading_times` accepts, as Java patterns with these six groups.
+    time_spellings: tuple[str, ...] = (
+        r"(?<year>\d{4})[-/.: T]?(?<month>\d\d)[-/.: T]?(?<day>\d\d)[-/.: T]?"
+        r"(?<hour>\d\d)[-/.: T]?(?<minute>\d\d)[-/.: T]?(?<second>\d\d)",
+    )
+
     # Hand-typed device ids: the prefix to strip, the texts that mean "no id", and the padded width.
     device_prefix_pattern: str = "dot[^0-9]"
     placeholder_ids: tuple[str, ...] = ("LBC",)

@@ -35,6 +35,15 @@ PHRASES = {
     "stamp_date": """
         CASE WHEN length(translate(@, '-_', '')) = 8 AND translate(@, '-_', '') > '0001'
              THEN try_strptime(translate(@, '-_', ''), '%Y%m%d')::DATE END""",
+    "sampling_steps": """
+        SELECT mission_id, list_sort(list(gap))[(count(*) + 1) // 2]::HUGEINT AS step
+        FROM (
+            SELECT mission_id,
+                   epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY mission_id, ts < '2001-01-01' ORDER BY ts)) AS gap
+            FROM @
+        )
+        WHERE gap > 0
+        GROUP BY mission_id""",
     "device_tokens": r"""
         SELECT * EXCLUDE (dot_id, tokens, token), t.dot_id AS old_id,
                CASE WHEN length(token) > 1 AND token[1] IN ('r', 'l') THEN token[1] END AS side,

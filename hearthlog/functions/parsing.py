@@ -4,6 +4,8 @@ Spark's casts accept more than a logger ever writes: a cut-off `2018-09-28T05:`
 therefore checks the shape of the text first and leaves only the calendar and range checks to the cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp_ltz"))
 
 
+def parse_respelt_instant(text: Column, spellings: Sequence[str]) -> Column:
+    """An instant in the first of the `spellings` that makes it readable. A fraction and a zone may follow as usual."""
+    standard = "${year}-${month}-${day}T${hour}:${minute}:${second}"
+    respelt = F.array(*(F.regexp_replace(text, f"^ *(?:{spelling})", standard) for spelling in spellings))
+    return F.get(F.array_compact(F.transform(respelt.cast("array<string>"), parse_instant)), 0)
+
+
 def written_date(text: Column) -> Column:
     """The date that a readable instant spells out, which is the logger's own date if the text has an offset."""
     return F.when(parse_instant(text).isNotNull(), F.substring(F.trim(text), 1, 10).try_cast("date"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions.aggregates import measures
 from hearthlog.models import traces
+from hearthlog.operators.clocks import FIRST_SOUND
 from hearthlog.operators.ordering import running_totals
 from hearthlog.sources.scratch import stage
 
@@ -20,20 +21,36 @@ LEAST_SPREAD = {
     "off_scale_share": 0.01,
     "untagged_heat_share": 0.03,
     "cold_tag_share": 0.03,
+    "gap_share": 0.05,
+    "unreadable_share": 0.01,
+    "reset_share": 0.01,
 }
 
 _PEER_KEY = ["irc", "stove_type"]
+# These are compared across the site. They do not depend on the stove, and a bad clock is why a stove type is unknown.
+_OF_LOGGER = ("gap_share", "unreadable_share", "reset_share")
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
 
 def describe_with_tags(marked_points: DataFrame, guide_c: float) -> DataFrame:
-    """Describe each trace, adding the shares of its time in which heat and cooking tags contradict each other."""
+    """Describe each trace, adding the shares of its time in gaps, and in which heat and tags contradict each other."""
+    sound = f"FILTER (WHERE ts >= {FIRST_SOUND})"
+    span = f"unix_seconds(max(ts) {sound}) - unix_seconds(min(ts) {sound})"
+    observed = f"zeroifnull(sum(unix_seconds(ts) - unix_seconds(previous_ts)) {sound})"
     return traces.describe(
         marked_points,
         guide_c,
         untagged_heat_share=f"avg(int(temp_c > {guide_c}D AND NOT is_cooking))",
         cold_tag_share=f"avg(int(temp_c <= {guide_c}D AND is_cooking))",
+        gap_share=f"1 - try_divide({observed}, {span})",
+    )
+
+
+def describe_lines(lines: DataFrame) -> DataFrame:
+    """What no trace shows: the shares of each mission's lines that are unreadable, or dated by a reset clock."""
+    return lines.groupBy("mission_id").agg(
+        *measures(unreadable_share="count(problem) / count(*)", reset_share=f"avg(int(ts < {FIRST_SOUND}))")
     )
 
 
@@ -48,18 +65,20 @@ def rank_unusual(missions: DataFrame) -> DataFrame:
         .dropna(subset=["value"])
         .withColumn("value", F.round("value", 6))
     )
-    usual = values.groupBy(*_PEER_KEY, "reason").agg(
+    peers = ["irc", "peer_type", "reason"]
+    values = values.withColumn("peer_type", F.expr(f"if(reason IN {_OF_LOGGER}, 'any', stove_type)"))
+    usual = values.groupBy(*peers).agg(
         *measures(n_peers="count(*)", quartiles="percentile_approx(value, array(0.25, 0.5, 0.75))")
     )
     floors = ", ".join(f"'{name}', {spread}D" for name, spread in LEAST_SPREAD.items())
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}D, map({floors})[reason])"
     scores = (
-        values.join(usual, [*_PEER_KEY, "reason"])
+        values.join(usual, peers)
         .selectExpr("*", "quartiles[1] AS usual_value", f"abs(value - quartiles[1]) / {spread} AS deviation")
         .groupBy("mission_id", *_PEER_KEY)
         .agg(
             *measures(
-                n_peers="max(n_peers)",
+                n_peers="max_by(n_peers, struct(deviation, reason))",
                 score="round(sqrt(sum(deviation * deviation)), 6)",
                 worst="max(struct(deviation, reason, value, usual_value))",
             )

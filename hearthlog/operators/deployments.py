@@ -127,11 +127,16 @@ def followup_schedule(steps: DataFrame, config: StudyConfig = DEFAULT_CONFIG) ->
 def overdue_devices(
     numbered_steps: DataFrame, export_dates: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The devices that no form has stopped or mentioned again by their due date, as of their site's last export.
+    """The devices that the forms leave in a household beyond its due date, as of their site's last export.
 
-    A device that has since turned up in another household of the site was evidently collected, and is not overdue.
+    A device's last step decides, going by the dates and times of the steps; a stop without a time ends its day. The
+    device stays or goes as `dot_continue` says there, and without that it stays unless the step is a stop. A device
+    that has since turned up in another household of the site was evidently collected, and is not overdue.
     """
-    latest = "max(struct(crf_date AS last_seen, set_no, step = 'stop' AS stopped))"
+    latest = """max(struct(
+        crf_date AS last_seen, coalesce(step_date, crf_date) AS day,
+        coalesce(lpad(step_time, 5, '0'), if(step = 'stop', '24:00', '')) AS time, set_no,
+        CASE dot_continue WHEN '0' THEN true WHEN '1' THEN false ELSE step = 'stop' END AS taken_away))"""
     stays = (
         harmonize_ids(numbered_steps.dropna(subset=[*HOUSEHOLD_KEY, "crf_date"]), config)
         .where("dot_id IS NOT NULL")
@@ -141,7 +146,7 @@ def overdue_devices(
     )
     last_sightings = stays.groupBy("irc", "dot_id").agg(F.max("last_seen").alias("last_seen"))
     return (
-        join_on(stays.where("NOT stopped"), last_sightings, last_sightings.columns, "semi")
+        join_on(stays.where("NOT taken_away"), last_sightings, last_sightings.columns, "semi")
         .join(export_dates.groupBy("irc").agg(F.max("file_date").alias("as_of")), "irc")
         .selectExpr(
             *HOUSEHOLD_KEY,

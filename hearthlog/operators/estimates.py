@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import HOUR, floor_time, utc_date
-from hearthlog.operators.joins import join_on
-from hearthlog.operators.ordering import spread
+from hearthlog.operators.ordering import explode_range, running_totals, spread
 from hearthlog.operators.readings import readable
 from hearthlog.sources.scratch import stage
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
-_HOUSEHOLDS_PER_POOL = 512
+_HOUSEHOLDS_PER_BLOCK = 512
 _REPLICATES_PER_TASK = 100
 
 
@@ -58,9 +57,9 @@ def effort_totals(sketches: DataFrame) -> DataFrame:
 def usage_intervals(households: DataFrame, level: float = 0.95, replicates: int = 2_000, seed: int = 0) -> DataFrame:
     """A percentile bootstrap interval for the cooking hours per monitored day of each site and stove type.
 
-    Households are dealt at random into pools of about 500, and each replicate draws from every pool as many as it
-    holds. For a single pool this is the plain bootstrap. For more it leaves out only the variance between random pools,
-    0.2 percent of the whole, and the draws never cross the network. Draws are hashes, so a rerun repeats them.
+    Every replicate draws from the whole group, uniformly and with replacement. It first counts how many of its draws
+    fall in each block of households, and then makes that many within the block, so single draws never cross the
+    network. Draws are hashes, so a rerun repeats them.
     """
     group = ["irc", "stove_type"]
     monitored = stage(households.where("irc IS NOT NULL AND hhid IS NOT NULL AND monitoring_days > 0"))
@@ -69,25 +68,28 @@ def usage_intervals(households: DataFrame, level: float = 0.95, replicates: int
     )
     # Whole microseconds add up to the same total in any order.
     member = "struct(hhid, rint(cooking_hours * 3.6e9) AS micros, monitoring_days AS days)"
-    pools = (
-        join_on(monitored, totals, group)
-        .groupBy(*group, F.expr(f"pmod(xxhash64({seed}, hhid), ceil(households / {_HOUSEHOLDS_PER_POOL})) AS pool"))
+    blocks = (
+        running_totals(monitored, group, ["hhid"], {"number": F.lit(1)})
+        .groupBy(*group, F.expr(f"(number - 1) div {_HOUSEHOLDS_PER_BLOCK} AS block"))
         .agg(*measures(members=f"sort_array(collect_list({member}))"))
-        .selectExpr(
-            *group,
-            f"xxhash64({seed}, irc, stove_type, pool) AS pool",
-            "members.micros",
-            "members.days",
-            f"explode(sequence(1, {replicates}, {_REPLICATES_PER_TASK})) AS batch",
-        )
+        .select(*group, "block", "members.micros", "members.days")
+    )
+    trials = totals.selectExpr(*group, "households", f"explode(sequence(1, {replicates})) AS replicate").selectExpr(
+        "*", f"xxhash64({seed}, irc, stove_type, replicate) AS stream"
+    )
+    drawn_block = F.expr(f"pmod(xxhash64(stream, draw), households) div {_HOUSEHOLDS_PER_BLOCK} AS block")
+    shares = (
+        explode_range(spread(trials, "stream"), F.lit(1), F.col("households"), "draw")
+        .groupBy(*group, "replicate", "stream", drawn_block)
+        .agg(F.count("*").alias("n_draws"))
+        .groupBy(*group, "block", F.expr(f"replicate div {_REPLICATES_PER_TASK} AS batch"))
+        .agg(*measures(shares="collect_list(struct(replicate, stream, n_draws))"))
     )
     ratios = (
-        spread(pools, "pool", "batch")
-        .selectExpr(
-            "*", f"explode(sequence(batch, least(batch + {_REPLICATES_PER_TASK - 1}, {replicates}))) AS replicate"
-        )
-        .selectExpr("*", "explode(sequence(1, size(days))) AS draw")
-        .selectExpr("*", "int(pmod(xxhash64(pool, replicate, draw), size(days))) AS pick")
+        spread(shares.join(blocks, [*group, "block"]), *group, "block", "batch")
+        .selectExpr(*blocks.columns, "inline(shares)")
+        .selectExpr("*", "explode(sequence(1, n_draws)) AS draw")
+        .selectExpr("*", "int(pmod(xxhash64(stream, block, draw), size(days))) AS pick")
         .groupBy(*group, "replicate")
         .agg(*measures(ratio="sum(micros[pick]) / 3.6e9 / sum(days[pick])"))
     )

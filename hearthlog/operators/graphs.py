@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.operators.joins import join_on, without_partner
+from hearthlog.operators.ordering import running_totals
 from hearthlog.sources.scratch import stage
 
 # The most edges that one task keeps in memory.
@@ -17,14 +18,19 @@ MAX_TASK_EDGES = 200_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`node`, `root`), link each node to the least node of its component.
 
-    The least nodes themselves get no row. Tasks first contract whatever they can see, and large-star and small-star
-    steps (Kiveris et al., 2014) then join up what lies in different tasks, in a number of passes that grows only
-    polylogarithmically with the length of the longest chain.
+    The least nodes themselves get no row. In every pass, tasks contract about `MAX_TASK_EDGES` links each, and
+    large-star and small-star steps (Kiveris et al., 2014) then join up what lay in different tasks. The number of
+    passes grows only polylogarithmically with the length of the longest chain. The result is staged.
     """
-    links = stage(_contract_in_tasks(edges.select("node", "root")))
-    while not _is_star_forest(links):
-        links = stage(_contract_in_tasks(_small_star(_large_star(links))))
-    return links.distinct()
+    links = stage(edges.select("node", "root"))
+    while True:
+        n_tasks = links.count() // MAX_TASK_EDGES + 1
+        links = stage(_contract_in_tasks(links.coalesce(n_tasks)))
+        if n_tasks == 1:
+            return links
+        if _is_star_forest(links):
+            return stage(links.distinct())
+        links = stage(_small_star(_large_star(links)))
 
 
 def _contract_in_tasks(edges: DataFrame) -> DataFrame:
@@ -79,20 +85,16 @@ def _is_star_forest(links: DataFrame) -> bool:
 def greedy_matching(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The edges one accepts by going through them in `order` and skipping those with an end already taken.
 
-    `order` must identify an edge, and no column may be null. Two exact steps take turns until no edge is left. One
-    accepts, all at once, every edge that comes first at both its ends (Blelloch et al., 2012), which settles most of a
-    sparse graph. The other walks through the leading `MAX_TASK_EDGES` in one task, which gets through long chains of
-    preferences and dense clusters, where the first would advance by a single edge.
+    `order` must identify an edge, and no column may be null. Connected components do not affect each other, so they are
+    walked side by side, which normally settles everything. Of a component with more than `MAX_TASK_EDGES`, only the
+    leading ones are walked. That then takes turns with a step that accepts, all at once, every edge that comes first at
+    both its ends (Blelloch et al., 2012), until no edge is left.
     """
     accepted, remaining = edges.limit(0), stage(edges)
-    for settle in cycle((_first_at_both_ends, _walk_leading_edges)):
-        n_remaining = remaining.count()
-        if n_remaining == 0:
-            break
-        winners = stage(settle(remaining, left, right, order))
+    steps = cycle((_walk_components, _first_at_both_ends))
+    while not remaining.isEmpty():
+        winners = stage(next(steps)(remaining, left, right, order))
         accepted = accepted.union(winners)
-        if settle is _walk_leading_edges and n_remaining <= MAX_TASK_EDGES:
-            break
         remaining = stage(without_partner(without_partner(remaining, winners, left), winners, right))
     return accepted
 
@@ -103,17 +105,27 @@ def _first_at_both_ends(edges: DataFrame, left: Sequence[str], right: Sequence[s
     return at_left.intersect(at_right)
 
 
-def _walk_leading_edges(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _walk_components(edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[str]) -> DataFrame:
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken_left, taken_right = set(), set()
+        current, taken_left, taken_right = None, set(), set()
         for batch in batches:
             keep = []
-            for one, other in zip(*(batch[list(end)].itertuples(index=False, name=None) for end in (left, right))):
+            ends = (batch[list(end)].itertuples(index=False, name=None) for end in (left, right))
+            for component, one, other in zip(batch.pop("_component"), *ends):
+                if component != current:
+                    current, taken_left, taken_right = component, set(), set()
                 keep.append(one not in taken_left and other not in taken_right)
                 if keep[-1]:
                     taken_left.add(one)
                     taken_right.add(other)
             yield batch.loc[keep]
 
-    leading = edges.orderBy(*order).limit(MAX_TASK_EDGES)
-    return leading.coalesce(1).sortWithinPartitions(*order).mapInPandas(match, edges.schema)
+    # Two ends with the same hash would merely have their components walked together.
+    left_end, right_end = F.xxhash64(F.lit(0), *left), F.xxhash64(F.lit(1), *right)
+    roots = connected_components(edges.select(left_end.alias("node"), right_end.alias("root"))).toDF("_node", "_root")
+    labelled = edges.join(roots, left_end == F.col("_node"), "left").select(
+        *edges.columns, F.coalesce("_root", left_end).alias("_component")
+    )
+    ranked = running_totals(stage(labelled), ["_component"], order, {"_rank": F.lit(1)})
+    leading = ranked.where(F.col("_rank") <= MAX_TASK_EDGES).drop("_rank")
+    return leading.repartition("_component").sortWithinPartitions("_component", *order).mapInPandas(match, edges.schema)

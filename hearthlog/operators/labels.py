@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
-from hearthlog.functions.clock import DAY, MINUTE, period, shift
+from hearthlog.functions.clock import DAY, HOUR, MINUTE, period, shift
 from hearthlog.operators.events import join_minute_ranges
 from hearthlog.operators.joins import join_on
-from hearthlog.operators.readings import BLOCK_KEY, line_block
-from hearthlog.sources.scratch import stage
+from hearthlog.operators.readings import BLOCK_KEY
 
 COOKING = "cooking"
 NORMAL = "normal"
@@ -32,6 +31,28 @@ def mark_cooking(lines: DataFrame, covered_ranges: DataFrame) -> DataFrame:
     )
 
 
+def mark_blocks(gathered: DataFrame, covered_ranges: DataFrame) -> DataFrame:
+    """Like `mark_cooking`, for lines from `gather_blocks`, which it does not shuffle again.
+
+    Each block is sent the ranges of just those hours in which it has lines, as a count for each minute.
+    """
+    hour, minute = period("ts", HOUR), F.pmod(period("ts", MINUTE), 60).cast("int")
+    per_minute = """transform(sequence(hour * 60, hour * 60 + 59), minute ->
+        aggregate(ranges, 0, (n, range) -> if(minute BETWEEN range.first AND range.last, range.n, n)))"""
+    by_block = (
+        gathered.select(*BLOCK_KEY, hour.alias("hour"))
+        .distinct()
+        .join(covered_ranges, ["mission_id", "hour"])
+        .groupBy(*BLOCK_KEY, "hour")
+        .agg(*measures(ranges="collect_list(struct(first_minute AS first, last_minute AS last, int(n_events) AS n))"))
+        .groupBy(*BLOCK_KEY)
+        .agg(*measures(by_hour=f"map_from_entries(collect_list(struct(hour, {per_minute})))"))
+    )
+    n_events = F.zeroifnull(F.get(F.try_element_at("by_hour", hour), minute))
+    marked = gathered.join(by_block, BLOCK_KEY, "left").select(*gathered.columns, n_events.alias("n_events"))
+    return marked.withColumn("is_cooking", F.col("n_events") > 0)
+
+
 def present(marked: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Spell out the label as `event`, and raise temperatures to the floor of the plots."""
     temp = F.col("temp_c")
@@ -48,24 +69,8 @@ def repeat_per_event(marked: DataFrame) -> DataFrame:
     return marked.withColumn("_copy", F.expr("explode(array_repeat(0, int(greatest(n_events, 1))))")).drop("_copy")
 
 
-def lines_before_last_block(raw: DataFrame, index: DataFrame) -> DataFrame:
-    """The lines that precede their mission's `last_block`.
-
-    Only the few long missions have any. They are listed once per 64 blocks, which leaves no hot key and yet stays small
-    enough to broadcast long after the index has outgrown that.
-    """
-    block_group = F.shiftright("block", 6).alias("block_group")
-    long_missions = stage(index.where("block < last_block").select("mission_id", block_group, "last_block").distinct())
-    return (
-        raw.select("*", line_block())
-        .select("*", block_group)
-        .join(long_missions, ["mission_id", "block_group"])
-        .where("block < last_block")
-    )
-
-
 def carried_runs(marked: DataFrame) -> DataFrame:
-    """From the marked `lines_before_last_block`, the `carried_run` that is under way as each later block begins."""
+    """From the marked lines before their mission's `last_block`, the `carried_run` as each later block begins."""
     blocks = (
         marked.withColumn("changed", F.col("is_cooking") != F.lag("is_cooking").over(_in_block()))
         .groupBy(*BLOCK_KEY, "last_block")
@@ -94,8 +99,7 @@ def number_runs(marked: DataFrame, carried: DataFrame) -> DataFrame:
     previous = F.coalesce(F.lag("is_cooking").over(_in_block()), F.expr("carried_run % 2 = 1"), F.lit(False))
     so_far = _in_block().rowsBetween(Window.unboundedPreceding, 0)
     return (
-        marked.select("*", line_block())
-        .join(carried, BLOCK_KEY, "left")
+        marked.join(carried, BLOCK_KEY, "left")
         .withColumn("_changed", F.col("is_cooking") != previous)
         .withColumn("run_id", F.zeroifnull("carried_run") + F.count_if("_changed").over(so_far))
         .drop("_changed", "carried_run")

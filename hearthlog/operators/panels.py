@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import DAY, HOUR, MINUTE, period, shift, utc_date
+from hearthlog.operators.ordering import running_totals
+from hearthlog.sources.scratch import stage
 
 PANEL_KEY = ["irc", "hhid", "stove_type"]
 PANEL_FOLDERS = ["irc", "stove_type"]
+MAX_LIST_POINTS = 10_000
 
 
 def plot_points(
@@ -54,11 +57,16 @@ def fetch_panel(points: DataFrame, irc: str, hhid: str, stove_type: str) -> Data
 
 
 def nest_traces(points: DataFrame) -> DataFrame:
-    """Pack the points of each line that a panel draws, one per device and local day, into a list in time order."""
+    """Pack the points of each line that a panel draws, one per device and local day, into lists in time order.
+
+    A line of more than `MAX_LIST_POINTS` continues under the next `part_no`.
+    """
+    trace, point = [*PANEL_KEY, "dot_id", "local_date"], ["local_ts", "mission_id", "line_no", "temp_c", "event"]
+    timed = stage(points.where("local_ts IS NOT NULL").select(*trace, *point))
     return (
-        points.where("local_ts IS NOT NULL")
-        .groupBy(*PANEL_KEY, "dot_id", "local_date")
-        .agg(*measures(points="sort_array(collect_list(struct(local_ts, mission_id, line_no, temp_c, event)))"))
+        running_totals(timed, trace, point, {"point_no": F.lit(1)})
+        .groupBy(*trace, F.ceil(F.col("point_no") / MAX_LIST_POINTS).alias("part_no"))
+        .agg(F.sort_array(F.collect_list(F.struct(*point))).alias("points"))
     )
 
 

@@ -1,11 +1,11 @@
 """Faults in recordings. `readings` has one `temp_c` per `mission_id` and `ts`; `lines` are all typed lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
-from hearthlog.functions.clock import DAY, HOUR, MINUTE, elapsed, period
+from hearthlog.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, elapsed, period
 from hearthlog.operators import series
 from hearthlog.operators.ordering import running_totals
 from hearthlog.operators.readings import BLOCK_KEY, line_block, readable
@@ -119,22 +119,31 @@ def _backward_steps(timed: DataFrame) -> DataFrame:
 
 
 def _median_steps(timed: DataFrame) -> DataFrame:
-    """The number and exact median of the steps between a mission's distinct times, from their histogram."""
+    median = F.avg("step") / MICROS_PER_SECOND
+    return middle_steps(timed).groupBy("mission_id", "n_steps").agg(median.alias("median_step_seconds"))
+
+
+def middle_steps(timed: DataFrame, *eras: Column) -> DataFrame:
+    """The one or two middle values of the `n_steps` between a mission's distinct times, in microseconds.
+
+    They are read off an exact histogram. `eras` are expressions on `opens`, the first time of a slice of the series;
+    steps from one era to another are left out.
+    """
     instants = timed.select("mission_id", "ts").distinct().withColumn("slice", period("ts", series.SLICE_SECONDS))
-    inside = instants.select("mission_id", elapsed(F.lag("ts").over(series.in_slice()), "ts").alias("step"))
-    previous_close = F.lag("closes").over(Window.partitionBy("mission_id").orderBy("slice"))
+    previous = F.lag("ts").over(series.in_slice())
+    inside = instants.select("mission_id", (F.unix_micros("ts") - F.unix_micros(previous)).alias("step"))
+    previous_close = F.lag("closes").over(Window.partitionBy("mission_id", *eras).orderBy("slice"))
     across = (
         instants.groupBy("mission_id", "slice")
         .agg(*measures(opens="min(ts)", closes="max(ts)"))
-        .select("mission_id", elapsed(previous_close, "opens").alias("step"))
+        .select("mission_id", (F.unix_micros("opens") - F.unix_micros(previous_close)).alias("step"))
     )
     histogram = stage(inside.union(across).dropna().groupBy("mission_id", "step").agg(F.count("*").alias("n")))
     return (
         running_totals(histogram, ["mission_id"], ["step"], {"n_to": F.col("n")})
         .join(histogram.groupBy("mission_id").agg(F.sum("n").alias("n_steps")), "mission_id")
         .where("2 * n_to >= n_steps AND 2 * (n_to - n) <= n_steps")
-        .groupBy("mission_id", "n_steps")
-        .agg(F.avg("step").alias("median_step_seconds"))
+        .select("mission_id", "n_steps", "step")
     )
 
 
@@ -143,9 +152,30 @@ def duplicate_recordings(readings: DataFrame, min_shared: int = 20, min_containm
 
     Two things keep this from pairing up everyone who ever agreed on a reading. Readings held by the very same missions
     are bundled and handled as one weighted item, so a recording uploaded many times costs one item, not one per line.
-    And a mission looks for partners only through its rarest items, just so many that the rest could not reach the
-    required overlap (prefix filtering; Chaudhuri et al., 2006). Candidates are then counted out in full.
+    And a mission looks for partners only through its rarest items, so many that the rest could give at most half the
+    required overlap (prefix filtering; Chaudhuri et al., 2006). Only a pair that finds the other half among them is
+    counted out in full, so missions that agree now and then by chance never are.
     """
+    items, candidates = duplicate_candidates(readings, min_shared, min_containment)
+    return (
+        candidates.join(items, "mission_id")
+        .join(items.selectExpr("mission_id AS other_id", "bundle"), ["other_id", "bundle"], "semi")
+        .groupBy(*candidates.columns)
+        .agg(F.sum("weight").alias("shared_readings"))
+        .where("shared_readings >= needed")
+        .selectExpr(
+            "least(mission_id, other_id) AS mission_a",
+            "greatest(mission_id, other_id) AS mission_b",
+            "shared_readings",
+            "if(mission_id < other_id, size, other_size) AS readings_a",
+            "if(mission_id < other_id, other_size, size) AS readings_b",
+            "shared_readings / size AS containment",
+        )
+    )
+
+
+def duplicate_candidates(readings: DataFrame, min_shared: int, min_containment: float) -> tuple[DataFrame, DataFrame]:
+    """Each mission's weighted bundles, and the pairs that `duplicate_recordings` has to count out."""
     readings = stage(readings.select("mission_id", "ts", "temp_c"))
     # The set of holders is named by its size, its extremes and a 128-bit digest, without ever being collected.
     holders = (
@@ -173,27 +203,14 @@ def duplicate_recordings(readings: DataFrame, min_shared: int = 20, min_containm
     sized = items.join(sizes, "mission_id")
     probes = running_totals(
         sized.where("n_common >= needed"), ["mission_id"], ["bundle"], {"weight_to": F.col("weight")}
-    ).where("n_common - weight_to + weight >= needed")
+    ).where("n_common - weight_to + weight > needed div 2")
     larger = sized.selectExpr("bundle", "mission_id AS other_id", "size AS other_size")
     pair = ["mission_id", "other_id", "size", "other_size", "needed"]
     candidates = (
         probes.join(larger, "bundle")
         .where("size < other_size OR size = other_size AND mission_id < other_id")
-        .select(*pair)
-        .distinct()
-    )
-    return (
-        candidates.join(items, "mission_id")
-        .join(items.selectExpr("mission_id AS other_id", "bundle"), ["other_id", "bundle"], "semi")
         .groupBy(*pair)
-        .agg(F.sum("weight").alias("shared_readings"))
-        .where("shared_readings >= needed")
-        .selectExpr(
-            "least(mission_id, other_id) AS mission_a",
-            "greatest(mission_id, other_id) AS mission_b",
-            "shared_readings",
-            "if(mission_id < other_id, size, other_size) AS readings_a",
-            "if(mission_id < other_id, other_size, size) AS readings_b",
-            "shared_readings / size AS containment",
-        )
+        .agg(F.sum("weight").alias("hits"))
+        .where("hits + needed div 2 >= needed")
     )
+    return items, candidates.select(*pair)

@@ -73,6 +73,17 @@ def index_blocks(raw: DataFrame) -> DataFrame:
     )
 
 
+def gather_blocks(lines: DataFrame) -> DataFrame:
+    """The typed lines, shuffled once so that all later joins and windows on mission and block leave them in place.
+
+    Spark shares a shuffle between branches only if it is the same in each. The lines therefore cross it packed and
+    already filtered, so that no branch can prune or narrow it for itself.
+    """
+    packed = lines.select("mission_id", line_block(), F.array(F.struct("line_no", "ts", "temp_c")).alias("line"))
+    keyed = packed.where("mission_id IS NOT NULL AND block IS NOT NULL")
+    return keyed.repartition(*BLOCK_KEY).select(*BLOCK_KEY, F.inline_outer("line"))
+
+
 def attach_to_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Give each line the columns of every `index` row for its block. Lines without such a row are left out."""
     blocked = lines if "block" in lines.columns else lines.select("*", line_block())

@@ -1,8 +1,6 @@
-WITH catalog AS (
-    SELECT * FROM logger_catalogs QUALIFY folder = max(folder) OVER (PARTITION BY mission_id)
-)
-SELECT 'missions' AS output_name, count(*) AS row_count FROM catalog
-UNION ALL SELECT 'raw_readings', count(*) FROM ingest_logger_export JOIN catalog USING (folder, mission_id)
+SELECT 'missions' AS output_name, count(DISTINCT mission_id) AS row_count FROM logger_catalogs
+UNION ALL SELECT 'raw_readings', count(*)
+          FROM (FROM ingest_logger_export QUALIFY folder = max(folder) OVER (PARTITION BY mission_id))
 UNION ALL SELECT 'device_events', count(*) FROM replace_mission_events WHERE origin = 'delivered'
 UNION ALL SELECT 'form_records', count(DISTINCT (file_path, row_no)) FROM ingest_form_exports
 UNION ALL SELECT 'id_corrections', count(*) FROM id_corrections

@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
+from hearthlog.functions.clock import utc_date
 from hearthlog.operators import forms, merges, readings
 from hearthlog.operators.forms import PROVENANCE, RECORD_KEY
+from hearthlog.operators.joins import join_on
+from hearthlog.operators.panels import PANEL_KEY
+from hearthlog.plans.deliveries.intake import MERGE_KEYS, Intake
+from hearthlog.plans.quality_control.jobs import quality_control_run
 from hearthlog.plans.study import Study
 from hearthlog.session import concurrently
 from hearthlog.sources import form_exports, logger_exports
-from hearthlog.sources.inputs import HAND_KEPT, INPUT_COLUMNS
+from hearthlog.sources.inputs import HAND_KEPT
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
+from hearthlog.sources.stacking import stack_by_name
 
 _RECORD_PLACE = ["folder", "mission_id", "row_no"]
 _EVENT_COLUMNS = ["mission_id", "event_kind", "start_time", "stop_time"]
@@ -50,10 +56,26 @@ def ingest_logger_export(
     return stored.select(*columns)
 
 
+def separate_probe_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Give each probe of a delivered recording its own series, so that two probes are not taken for a correction.
+
+    The table `delivered_logger_records` keeps every record of the study's files with all its columns, stacked by name.
+    """
+    delivery, outputs = Study(spark, data_dir, config).delivery("logger_files"), Outputs(spark, out_dir)
+    files = stage(logger_exports.study_files(logger_exports.read_catalogs(delivery), config))
+    records = stage(logger_exports.read_whole_records(delivery, files))
+    wide, left_out = stack_by_name(records, [*_RECORD_PLACE, "ts", "temp_c"], ["timestamp", "value"])
+    outputs.store("delivered_logger_records", wide)
+    outputs.report("unstacked_logger_files", left_out, ["file_path"])
+    return logger_exports.probe_series(records)
+
+
 def ingest_event_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the typed events of every folder in a logger delivery, and report the records with unreadable cells."""
     delivery, outputs = Study(spark, data_dir).delivery("logger_files"), Outputs(spark, out_dir)
-    stored = outputs.store("ingest_event_export", logger_exports.read_events(delivery))
+    stored = outputs.store("ingest_event_export", logger_exports.read_events(delivery).drop("file_path"))
     outputs.report("unreadable_events", stored.where("bad_cells > 0"), ["folder", "row_no"])
     return stored
 
@@ -63,15 +85,17 @@ def ingest_form_exports(
 ) -> DataFrame:
     """Stack delivered form files by column name into one stored table of text, and report their ragged records.
 
-    The result lists the filled-in cells with the site and export date of their file.
+    The result lists the filled-in cells with the site and export date of their file. It includes the files that
+    `unstacked_form_files` reports as having too many columns to join the wide table.
     """
     delivery, outputs = Study(spark, data_dir, config).delivery("form_files"), Outputs(spark, out_dir)
     records = stage(form_exports.read_records(delivery, config))
-    wide = forms.with_export_name(form_exports.stack_by_name(records, config), config)
+    wide, left_out = form_exports.stack(records, config)
     ragged = records.where("surplus_cells != 0").select("file_path", "row_no", "surplus_cells")
     concurrently(
         spark,
-        lambda: outputs.store("ingest_form_exports", wide),
+        lambda: outputs.store("ingest_form_exports", forms.with_export_name(wide, config)),
+        lambda: outputs.report("unstacked_form_files", left_out, ["file_path"]),
         lambda: outputs.report("ragged_form_records", ragged, ["file_path", "row_no"]),
     )
     return form_exports.filled_cells(forms.with_export_name(records, config))
@@ -101,7 +125,8 @@ def upsert_readings(
     The first run fills the store from the loaded readings; `outcome` compares each row with that starting point.
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
-    store = outputs.table("upsert_readings")
+    schema = "mission_id long, ts timestamp, temp_c double, outcome string"
+    store = outputs.dated_table("upsert_readings", schema, utc_date("ts"), merges.READING_KEY)
 
     def fill_store() -> None:
         if not store.exists():
@@ -109,7 +134,7 @@ def upsert_readings(
 
     lines, _ = concurrently(spark, partial(_delivered_lines, study), fill_store)
     outputs.store("unreadable_delivered_lines", readings.unreadable(lines))
-    store.upsert(merges.reading_changes(store.read(), lines), merges.READING_KEY)
+    store.upsert(merges.reading_changes(store.near(lines), lines), merges.READING_KEY)
     return store.read()
 
 
@@ -120,12 +145,15 @@ def upsert_form_records(
 
     The first run fills the store from the loaded records; `outcome` compares each row with that starting point.
     """
-    study = Study(spark, data_dir, config)
-    store = Outputs(spark, out_dir).table("upsert_form_records")
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    store = outputs.table("upsert_form_records")
     if not store.exists():
         store.write(forms.current_versions(study.form_versions).drop("versions").withColumn("outcome", F.lit("kept")))
 
-    delivered = forms.with_export_name(_delivered_form_records(study), config).drop("file_stamp")
+    records = stage(form_exports.read_records(study.delivery("form_files"), config))
+    wide, left_out = form_exports.stack(records, config, keep_blank=False)
+    outputs.report("unstacked_form_files", left_out, ["file_path"])
+    delivered = forms.with_export_name(wide, config).drop("file_stamp")
     store.upsert(merges.record_changes(store.read(), delivered), RECORD_KEY)
     merged = store.read()
     filled = forms.filled_cells([name for name in merged.columns if name not in (*PROVENANCE, "outcome")])
@@ -156,23 +184,43 @@ def import_exports(
 ) -> DataFrame:
     """Build a study's input tables from nothing but its CSV exports, and count their rows.
 
-    Afterwards `out_dir` serves as the data folder of the other jobs. A mission exported twice is taken from the last
-    folder that lists it. Id corrections and site clocks are carried along.
+    Afterwards `out_dir` serves as the data folder of the other jobs. Id corrections and site clocks are carried along.
+    Every file and record that was left out is listed in the report `delivery_problems`.
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
-    delivery = study.delivery("logger_files")
-    catalog = stage(merges.from_last_folder(stage(logger_exports.read_catalogs(delivery)), "id"))
-    lines = logger_exports.read_text_lines(delivery, logger_exports.study_files(catalog, config))
-    events = merges.from_last_folder(stage(logger_exports.read_events(delivery)))
-    derived = {
-        "missions": catalog,
-        "raw_readings": lines.withColumns({"line_no": F.col("row_no"), "loaded_at": F.current_timestamp()}),
-        "device_events": events.withColumnRenamed("mission_id", "mission"),
-    }
-    tables = {name: rows.select(*INPUT_COLUMNS[name]) for name, rows in derived.items()}
-    tables |= {"form_records": _delivered_form_records(study), **{name: study.table(name) for name in HAND_KEPT}}
-    concurrently(spark, *(partial(outputs.store, name, rows) for name, rows in tables.items()))
-    return outputs.row_counts(tables)
+    intake = Intake(study)
+    tables = intake.tables | {name: study.table(name) for name in HAND_KEPT}
+    writes = (partial(outputs.store, name, rows) for name, rows in tables.items())
+    concurrently(spark, partial(intake.report, outputs), *writes)
+    return outputs.row_counts(sorted(tables))
+
+
+def refresh_study_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Merge a new delivery into the stored study, bring all standing outputs up to date, and compare household usage.
+
+    The merged tables lie in the subfolder `study` of `out_dir`, which any job can take as its data folder. The first
+    run fills it from the tables in `data_dir`, and `previous_hours` compares with those. A stopped run can simply be
+    repeated. What was not taken is listed in the report `delivery_problems`.
+    """
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    merged = Outputs(spark, f"{outputs.folder}/study")
+    copied = [*HAND_KEPT, *(name for name in MERGE_KEYS if not merged.table(name).exists())]
+    intake, previous, *_ = concurrently(
+        spark,
+        partial(Intake, study),
+        lambda: stage(study.household_usage.selectExpr(*PANEL_KEY, "cooking_hours AS previous_hours")),
+        *(partial(merged.store, name, study.table(name)) for name in copied),
+    )
+    intake.drop_stale_forms(Study(spark, merged.folder, config).form_versions)
+    upserts = (partial(merged.table(name).upsert, intake.tables[name], key) for name, key in MERGE_KEYS.items())
+    concurrently(spark, partial(intake.report, outputs), *upserts)
+
+    quality_control_run(spark, merged.folder, outputs.folder, config)
+    labelled = outputs.table("label_readings").read().groupBy(*PANEL_KEY).agg(F.count("*").alias("labelled_readings"))
+    counted = join_on(outputs.table("household_usage").read(), labelled, PANEL_KEY, "left")
+    return join_on(counted.fillna({"labelled_readings": 0}), previous, PANEL_KEY, "left")
 
 
 def _delivered_lines(study: Study) -> DataFrame:
@@ -181,9 +229,3 @@ def _delivered_lines(study: Study) -> DataFrame:
     files = stage(logger_exports.study_files(logger_exports.read_catalogs(delivery), study.config))
     lines = readings.keep_text_of_unreadable(logger_exports.read_lines(delivery, files))
     return stage(lines.select(*_RECORD_PLACE, "ts_text", "value_text", "ts", "temp_c", "problem"))
-
-
-def _delivered_form_records(study: Study) -> DataFrame:
-    """The delivered form records that have anything filled in, stacked by column name."""
-    records = stage(form_exports.read_records(study.delivery("form_files"), study.config))
-    return form_exports.stack_by_name(records, study.config, keep_blank=False)

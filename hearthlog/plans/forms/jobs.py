@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
-from hearthlog.operators import deployments, forms
+from hearthlog.operators import deployments, forms, visits
 from hearthlog.operators.forms import RECORD_KEY, VERSION_ORDER
 from hearthlog.plans.study import DEPLOYMENTS_INPUTS, Study
 from hearthlog.sources.outputs import Outputs
+from hearthlog.sources.scratch import stage
 
 
 def export_file_metadata(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -61,6 +62,18 @@ def tidy_forms(
     return outputs.store("tidy_forms", forms.step_log(study.step_records, config))
 
 
+def household_visit_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """List each household's visits with all that was noted for each device slot, and how late each visit came.
+
+    The table `detailed_steps` has the step log with the visit's number and every slot field as a column.
+    """
+    records = stage(Study(spark, data_dir, config).step_records)
+    Outputs(spark, out_dir).store("detailed_steps", visits.detailed_steps(records, config))
+    return visits.visit_log(records, config)
+
+
 def followup_schedule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

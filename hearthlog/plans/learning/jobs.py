@@ -63,13 +63,15 @@ def cluster_cooking_days(
 def score_unusual_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rank each site's recordings by how unlike the usual trace of their stove type they are, and say in what way.
 
-    Recordings to which the forms give no single stove type are compared with each other, as type `unknown`.
+    Every mission of the study that has lines is ranked, readable or not. Those to which the forms give no single stove
+    type are compared with each other, as type `unknown`.
     """
     study = Study(spark, data_dir, config)
     points = labels.mark_cooking(traces.five_minute_points(study.lines), study.covered_ranges)
     missions = (
-        outliers.describe_with_tags(points, config.guide_c)
-        .join(study.recordings, "mission_id")
+        outliers.describe_lines(study.lines)
+        .join(outliers.describe_with_tags(points, config.guide_c), "mission_id", "left")
+        .join(study.missions, "mission_id")
         .join(stove_types.form_types(study.matched_pairs, config), "mission_id", "left")
         .withColumn("stove_type", F.coalesce("form_type", F.lit("unknown")))
     )

@@ -1,57 +1,84 @@
 """A daily temperature summary that follows downloads as they arrive, late and corrected lines included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import utc_date
 from hearthlog.operators import readings
-from hearthlog.operators.pruning import on_same_days
-from hearthlog.session import concurrently
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 
 _DAY_KEY = ["mission_id", "reading_date"]
+_DIGEST = "concat(count(*), '-', hex(bit_xor(xxhash64(ts_text, mission_id, line_no, value_text))))"
 
 
 class DailySummary:
-    """The stored summary, and the log of readable lines from which its days are recomputed.
+    """The stored summary, and the readable lines from which its days are recomputed. Both are laid out by date.
 
-    A minimum cannot be corrected from the summary alone, which is why the lines are kept.
+    A minimum cannot be corrected from the summary alone, which is why the lines are kept. A batch is one month of
+    `loaded_at`, and is named by that month and a digest of its lines.
     """
 
     def __init__(self, outputs: Outputs):
-        self.lines = outputs.table("summarized_lines", "mission_id long, line_no long, ts timestamp, temp_c double")
-        self.days = outputs.table(
+        self.lines = outputs.dated_table(
+            "summarized_lines",
+            "mission_id long, line_no long, ts timestamp, temp_c double, month string",
+            utc_date("ts"),
+            ["mission_id", "ts"],
+        )
+        self.days = outputs.dated_table(
             "refresh_daily_summary",
             "mission_id long, reading_date date, n_readings long, min_temp double, max_temp double, mean_temp double",
+            F.col("reading_date"),
+            ["mission_id"],
         )
 
     def refresh(self, raw: DataFrame) -> list[str]:
-        """Apply the unfinished months of `loaded_at`, oldest first, and return their batch names.
-
-        A batch is named by its month and its number of lines, so a month that has grown since is applied again.
-        """
-        months = raw.groupBy(F.trunc(utc_date("loaded_at"), "month").alias("month")).agg(
-            *measures(n_lines="count(*)", first="unix_micros(min(loaded_at))", last="unix_micros(max(loaded_at))")
-        )
-        finished, applied = self.days.tags(), []
-        for month, n_lines, first, last in sorted(months.collect()):
-            name = f"{month:%Y-%m}/{n_lines}"
-            if name not in finished:
-                self.apply(raw.where(f"loaded_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"), name)
+        """Finish any interrupted batch, then apply the months that are new, changed or gone. Returns their names."""
+        applied = [name for name in self.lines.tags()[-1:] if not self.days.is_at(name)]
+        for name in applied:
+            self._summarize(name)
+        finished = {_month_of(name): name for name in self.days.tags()}
+        digests = dict(raw.groupBy(F.substring(utc_date("loaded_at"), 1, 7)).agg(F.expr(_DIGEST)).collect())
+        for month in sorted({*finished, *digests}):
+            name = f"{month}/{digests.get(month, 'empty')}"
+            if finished.get(month) != name:
+                self.apply(raw.where(_loaded_in(month)), name)
                 applied.append(name)
         return applied
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        """Add a batch of raw lines. Applying lines a second time changes nothing, since each instant counts once."""
-        typed = readings.readable(readings.parse_lines(batch)).select("mission_id", "line_no", "ts", "temp_c")
-        arrived = self.lines.append(typed, tag=name)
-        date = utc_date("ts").alias("reading_date")
-        touched, nearby = concurrently(
-            batch.sparkSession,
-            lambda: stage(arrived.select("mission_id", date).distinct()),
-            lambda: on_same_days(self.lines.read(), arrived),
+        """Let `batch` be all the lines of the month that `name` begins with. Doing so again changes nothing."""
+        month = F.lit(_month_of(name))
+        typed = readings.readable(readings.parse_lines(batch)).select(
+            "mission_id", "line_no", "ts", "temp_c", month.alias("month")
         )
-        affected = nearby.select("*", date).join(touched, _DAY_KEY, "semi")
-        self.days.upsert(readings.daily_summary(readings.latest_per_instant(affected)), _DAY_KEY, tag=name)
+        if self._times_stored(name):
+            self.lines.upsert(typed, ["month"], self.lines.read().where(F.col("month") == month), name)
+        else:
+            self.lines.append(typed, name)
+        self._summarize(name)
+
+    def _times_stored(self, name: str) -> int:
+        return [*map(_month_of, self.lines.tags())].count(_month_of(name))
+
+    def _summarize(self, name: str) -> None:
+        """Recompute the days to which the last change of the lines added any, or from which it took any."""
+        if self._times_stored(name) == 1:
+            changed = self.lines.last_appended()
+        else:
+            changed = self.lines.read().union(self.lines.read_before(name)).where(F.col("month") == _month_of(name))
+        date = utc_date("ts").alias("reading_date")
+        touched = stage(changed.select("mission_id", date).distinct())
+        affected = self.lines.near(touched, F.col("reading_date")).select("*", date).join(touched, _DAY_KEY, "semi")
+        self.days.upsert(readings.daily_summary(readings.latest_per_instant(affected)), _DAY_KEY, touched, name)
+
+
+def _month_of(batch_name: str) -> str:
+    return batch_name.partition("/")[0]
+
+
+def _loaded_in(month: str) -> Column:
+    days = (F.add_months(F.lit(f"{month}-01").cast("date"), later) for later in (0, 1))
+    start, stop = (F.concat(day, F.lit("T00:00:00Z")).cast("timestamp") for day in days)
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < stop)

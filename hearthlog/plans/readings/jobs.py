@@ -8,6 +8,7 @@ from hearthlog.operators import readings
 from hearthlog.plans.readings.daily_summary import DailySummary
 from hearthlog.plans.study import READINGS_INPUTS, Study
 from hearthlog.sources.outputs import Outputs
+from hearthlog.sources.scratch import stage
 
 
 def clean_missions(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -44,12 +45,13 @@ def nest_mission_series(
 ) -> DataFrame:
     """Store each mission's readings as one ordered list per day, and unpack them again to see that none is lost."""
     study = Study(spark, data_dir, config)
-    nested = readings.nest_by_day(study.lines).join(study.missions, "mission_id")
+    missions = stage(study.missions.select("mission_id", "irc", "dot_id"))
+    packed = readings.parse_lines(study.table("raw_readings").join(missions, "mission_id", "semi"))
+    nested = readings.nest_by_day(packed).join(missions, "mission_id")
     stored = Outputs(spark, out_dir).store(
         "nest_mission_series", nested.select("mission_id", "reading_date", "irc", "dot_id", "n_readings", "readings")
     )
-    digest = (F.count("*"), F.bit_xor(F.xxhash64("mission_id", "line_no")))
-    packed = study.table("raw_readings").join(study.missions, "mission_id", "semi")
+    digest = (F.count("*"), F.bit_xor(F.xxhash64("ts", "mission_id", "line_no", "temp_c")))
     if readings.unnest(stored).agg(*digest).first() != packed.agg(*digest).first():
         raise RuntimeError("the stored series do not unpack to the lines that went in")
     return stored

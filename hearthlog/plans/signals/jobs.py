@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
-from hearthlog.operators import events, quality, readings, signals
+from hearthlog.operators import clocks, events, quality, readings, screening, signals
 from hearthlog.plans.study import Study
+from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 
 
@@ -33,6 +34,42 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_recordings(Study(spark, data_dir).readings)
 
 
+def repair_clock_resets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all lines with those of a clock that fell back to the year 2000 re-dated, keeping the original times."""
+    return Outputs(spark, out_dir).store("repair_clock_resets", clocks.repair_resets(Study(spark, data_dir).lines))
+
+
+def recover_reading_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the lines without a readable time, with the time won back from another spelling or their neighbours."""
+    recovered = clocks.recover_times(Study(spark, data_dir).lines, config.time_spellings)
+    return Outputs(spark, out_dir).store("recover_reading_times", recovered)
+
+
+def screen_study_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Re-date reset clocks, replace spikes, and set aside stuck, off-scale and twice-uploaded readings.
+
+    The usable readings are stored as `accepted_readings`, and the others with their verdict as `quarantined_readings`.
+    """
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    screened = stage(screening.screen(study.lines, study.missions))
+    outputs.store("accepted_readings", screened.where("clean_c IS NOT NULL"))
+    outputs.store("quarantined_readings", screened.where("clean_c IS NULL"))
+    return screened
+
+
+def device_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Report each physical logger's fault rates over all its recordings, in any study, to decide which to retire."""
+    study = Study(spark, data_dir, config)
+    rates = screening.device_health(study.lines, study.table("missions"), config)
+    return Outputs(spark, out_dir).report("device_health", rates, ["dot_id"])
+
+
 def event_quality_audit(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flag cooking events that distort usage: repeated, open, reversed, overlapping or outside their recording."""
     study = Study(spark, data_dir, config)

@@ -200,14 +200,18 @@ class Study:
         tagged = labels.tag(self.index.drop("mission_name", "creator_username"), self.deployments)
         return tagged.withColumn("stove_type", stove_type(F.col("stove"), self.config))
 
+    @cached_property
+    def marked_blocks(self) -> DataFrame:
+        """Every line once with the number of cooking events that cover it, partitioned by mission and block."""
+        return labels.mark_blocks(readings.gather_blocks(self.lines), self.covered_ranges)
+
     @cached_property
     def lines_in_runs(self) -> DataFrame:
         """Every line once, with its label and `run_id`."""
         self.prepare("index", "covered_ranges")
-        earlier = readings.parse_lines(labels.lines_before_last_block(self.table("raw_readings"), self.index))
-        carried = labels.carried_runs(labels.mark_cooking(earlier, self.covered_ranges))
-        numbered = labels.number_runs(labels.mark_cooking(self.lines, self.covered_ranges), carried)
-        return labels.present(numbered, self.config)
+        not_last = self.index.where("block < last_block").select(*readings.BLOCK_KEY, "last_block")
+        carried = labels.carried_runs(self.marked_blocks.join(not_last, readings.BLOCK_KEY))
+        return labels.present(labels.number_runs(self.marked_blocks, carried), self.config)
 
     @cached_property
     def labelled_readings(self) -> DataFrame:
@@ -222,15 +226,21 @@ class Study:
         self.prepare("index", "deployments", "covered_ranges")
         return self.tagged_index.select(*readings.BLOCK_KEY, *columns)
 
-    def labelled_lines(self, tags: DataFrame) -> DataFrame:
-        """The labelled lines of each block in `tags`, with its columns. Leaving out runs spares sorting the lines."""
+    def labelled_lines(self, tags: DataFrame, gathered: bool = False) -> DataFrame:
+        """The labelled lines of each block in `tags`, with its columns. Leaving out runs spares sorting the lines.
+
+        A global sort reads its input twice. With the lines `gathered` in a shuffle first, they are parsed only once.
+        """
+        if gathered:
+            return labels.present(readings.attach_to_lines(self.marked_blocks, stage(tags)), self.config)
         wanted = readings.attach_to_lines(self.table("raw_readings"), stage(tags))
         return labels.present(labels.mark_cooking(readings.parse_lines(wanted), self.covered_ranges), self.config)
 
     def panel_points(self, labelled: DataFrame | None = None, arranged: bool = False) -> DataFrame:
         """The dashboard's points, from stored `labelled` readings if at hand, and `arranged` by panel on request."""
         if labelled is None:
-            labelled = self.repeated(self.labelled_lines(self.tags(*_TAG_COLUMNS).where("hhid IS NOT NULL")))
+            tags = self.tags(*_TAG_COLUMNS).where("hhid IS NOT NULL")
+            labelled = self.repeated(self.labelled_lines(tags, gathered=arranged))
         offset = self.config.default_utc_offset_minutes
         if self.config.panels_use_site_clocks:
             labelled, offset = self.with_utc_offset(labelled), F.col("utc_offset_minutes")

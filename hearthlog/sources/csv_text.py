@@ -4,15 +4,16 @@ Spark's CSV source lines up the columns of many files by position, cannot number
 many cells a record had. Field exports need all three, so files are split with Spark's string functions instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlog.operators.ordering import running_totals, spread
+from hearthlog.operators.ordering import spread
 from hearthlog.sources.scratch import stage
 
 # A cell is an optional quoted part, then anything up to the next comma or line end. No quantifier gives back what it
 # took, so matching needs linear time and no stack. A quote that is never closed counts as an ordinary character.
-_CELL = r'(?: *+"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+QUOTED_PART = r' *+"(?:[^"]++|"")*+"'
+_CELL = rf'(?:{QUOTED_PART})?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _NULL_TEXTS = ("", "NA")
 _RECORDS_PER_CHUNK = 5_000
@@ -31,36 +32,43 @@ def records(files: DataFrame, deal_out: bool = True) -> DataFrame:
     still raw. With `deal_out`, files are shuffled in chunks as soon as they have been cut into records, so that a long
     one keeps many tasks busy. Files that are known to be short can do without.
     """
-    others = [name for name in files.columns if name != "file_text"]
-    split = files.select(*others, F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records")).select(
-        "*", header_names(F.get("records", 0)).alias("header"), split_cells(F.get("records", 1)).alias("first_cells")
-    )
-    per_file = [*others, "header", "first_cells"]
-    chunks = split.selectExpr(
-        "*", f"explode(sequence(1, greatest(size(records) - 1, 1), {_RECORDS_PER_CHUNK})) AS first_row"
-    ).selectExpr(*per_file, "first_row", f"slice(records, first_row + 1, {_RECORDS_PER_CHUNK}) AS chunk")
-    if deal_out:
-        chunks = spread(chunks, "file_path", "first_row")
-    return chunks.selectExpr(*per_file, "first_row", "posexplode(chunk) AS (place, record)").select(
-        *per_file, F.expr("bigint(first_row + place) AS row_no"), split_cells(F.col("record")).alias("cells")
+    return _numbered(_split(files).withColumns({"top": F.col("records"), "n_before": F.lit(0)}), deal_out)
+
+
+def records_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Like `records`, for files that come as pieces of whole records in the order of `start`."""
+    split = stage(_split(pieces))
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = (
+        split.selectExpr("file_path", "start", "size(records) AS n_records", "slice(records, 1, 2) AS top")
+        .withColumn("n_before", F.sum("n_records").over(in_file) - F.col("n_records"))
+        .withColumn("top", F.flatten(F.collect_list(F.expr("if(n_before < 2, top, NULL)")).over(whole_file)))
     )
+    return _numbered(split.join(stage(places), ["file_path", "start"]).drop("start", "n_records"), deal_out=False)
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Like `records`, for files read as lines in which every line is a whole record.
+def _split(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("records", F.regexp_extract_all("file_text", F.lit(_RECORD))).drop("file_text")
 
-    `lines` has `file_path`, `record`, and a `place` that sorts a file's lines. No task sees a whole file.
-    """
-    numbered = running_totals(lines.where("record != ''"), ["file_path"], ["place"], {"line": F.lit(1)})
-    numbered = stage(numbered.selectExpr("file_path", "line - 1 AS row_no", "record"))
-    tops = numbered.where("row_no <= 1").groupBy("file_path").pivot("row_no", [0, 1]).agg(F.first("record"))
-    tops = tops.select(
-        "file_path", header_names(F.col("0")).alias("header"), split_cells(F.col("1")).alias("first_cells")
+
+def _numbered(split: DataFrame, deal_out: bool) -> DataFrame:
+    """Unpack `records`, which follow `n_before` others in a file that begins with the records in `top`."""
+    others = split.drop("records", "top", "n_before").columns
+    per_file = [*others, "header", "first_cells"]
+    chunks = (
+        split.withColumns({"header": header_names(F.get("top", 0)), "first_cells": split_cells(F.get("top", 1))})
+        .selectExpr("*", f"explode(sequence(0, size(records), {_RECORDS_PER_CHUNK})) AS skipped")
+        .selectExpr(
+            *per_file, "n_before + skipped AS first_row", f"slice(records, skipped + 1, {_RECORDS_PER_CHUNK}) AS chunk"
+        )
     )
+    if deal_out:
+        chunks = spread(chunks, "file_path", "first_row")
     return (
-        numbered.where("row_no > 0")
-        .join(stage(tops), "file_path")
-        .select(*tops.columns, "row_no", split_cells(F.col("record")).alias("cells"))
+        chunks.selectExpr(*per_file, "first_row", "posexplode(chunk) AS (place, record)")
+        .select(*per_file, F.expr("bigint(first_row + place) AS row_no"), split_cells(F.col("record")).alias("cells"))
+        .where("row_no > 0")
     )
 
 

@@ -2,20 +2,16 @@
 
 from abc import ABC, abstractmethod
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.sources import csv_text
-from hearthlog.sources.files import Location, escape_glob
+from hearthlog.sources import csv_splits, csv_text, folders
+from hearthlog.sources.files import Location
 from hearthlog.sources.inputs import read_input
-from hearthlog.sources.scratch import stage
 
-# Up to this many wanted files are opened by name. Beyond it, one scan of the whole folder is the cheaper way.
-MAX_NAMED_FILES = 10_000
-# Larger files are read by many tasks, provided that none of their cells holds a line break.
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Longer files are read by several tasks. The records are the same whatever this is.
+SPLIT_BYTES = 16 * 1024 * 1024
 
 
 class Delivery(ABC):
@@ -35,7 +31,7 @@ class Delivery(ABC):
 
     @abstractmethod
     def records_of(self, wanted: DataFrame) -> DataFrame:
-        """The CSV records of the files whose `file_path` is in `wanted`, with the other columns of `wanted`."""
+        """The CSV records of the files that `wanted` names once each by `file_path`, with its other columns."""
 
 
 class TableDelivery(Delivery):
@@ -51,16 +47,14 @@ class TableDelivery(Delivery):
         return csv_text.headers(self._files)
 
     def records(self, file_name: str | None = None) -> DataFrame:
-        if file_name is None:
-            return csv_text.records(self._files)
-        return csv_text.records(self._files.where(F.substring_index("file_path", "/", -1) == file_name))
+        return csv_text.records(self._files.where(_is_called(file_name)))
 
     def records_of(self, wanted: DataFrame) -> DataFrame:
         return csv_text.records(self._files.join(wanted, "file_path"))
 
 
 class FolderDelivery(Delivery):
-    """UTF-8 files at any depth below a folder. Names that begin with a dot or an underscore are hidden, as usual."""
+    """UTF-8 files of any name at any depth below a folder. Tasks list them, and open only those that are asked for."""
 
     def __init__(self, spark: SparkSession, root: str):
         if not Location(spark, root).is_folder():
@@ -69,68 +63,35 @@ class FolderDelivery(Delivery):
         self._root = Location(spark, root).absolute()
 
     def paths(self) -> DataFrame:
-        return self._listing
+        return self._listing.select("file_path")
 
     def headers(self) -> DataFrame:
-        return csv_text.headers(self._texts(self._whole_folder()))
+        heads = folders.read_texts(self.paths(), self._root, lambda stream, _: csv_splits.read_head(stream))
+        return csv_text.headers(heads)
 
     def records(self, file_name: str | None = None) -> DataFrame:
-        return self._records(self._whole_folder(file_name))
+        return self._records(self._listing.where(_is_called(file_name)))
 
     def records_of(self, wanted: DataFrame) -> DataFrame:
-        present = wanted.join(self._listing, "file_path", "semi").select("file_path").take(MAX_NAMED_FILES + 1)
-        if len(present) > MAX_NAMED_FILES:
-            files = self._whole_folder()
-        else:
-            files = self._reader().load(self._patterns(present))
-        return self._records(files, wanted)
-
-    def _records(self, files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-        def chosen(rows: DataFrame, how: str = "inner") -> DataFrame:
-            return rows if wanted is None else rows.join(wanted, "file_path", how)
-
-        # Only paths are collected here, and only those of large files, all of which Spark's own listing holds already.
-        is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
-        of_small = csv_text.records(chosen(self._texts(files.where(~is_large))), deal_out=False)
-        large = chosen(files.where(is_large).select(self._relative("path")), "semi").collect()
-        if not large:
-            return of_small
-
-        lines = stage(self._lines(large))
-        wrapped = stage(lines.where("regexp_count(record, '\"') % 2 = 1").select("file_path").distinct())
-        read_whole = csv_text.records(self._texts(self._reader().load(self._patterns(wrapped.collect()))))
-        read_by_line = csv_text.records_of_lines(lines.join(wrapped, "file_path", "anti"))
-        return of_small.unionByName(chosen(read_whole.unionByName(read_by_line)))
+        return self._records(self._listing.join(wanted, "file_path"))
+
+    def _records(self, files: DataFrame) -> DataFrame:
+        is_long = F.col("length") > SPLIT_BYTES
+        texts = folders.read_texts(files.where(~is_long).drop("length"), self._root, lambda stream, _: stream.read())
+        of_short = csv_text.records(texts, deal_out=False)
+        if self._listing.where(is_long).isEmpty():
+            return of_short
+        pieces = csv_splits.pieces(files.where(is_long), self._root, SPLIT_BYTES)
+        texts = folders.read_texts(pieces, self._root, csv_splits.read_piece).drop("length", "stop")
+        return of_short.unionByName(csv_text.records_of_pieces(texts))
 
     @cached_property
     def _listing(self) -> DataFrame:
-        # A scan skips empty files, but the listing that Spark keeps for it has them.
-        prefix = f"{Location(self._spark, self._root).without_scheme()}/"
-        paths = [(unquote(urlsplit(uri).path).removeprefix(prefix),) for uri in self._whole_folder().inputFiles()]
-        return self._spark.createDataFrame(paths, "file_path string")
+        return folders.list_files(self._spark, self._root)
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
 
-    def _whole_folder(self, file_name: str | None = None) -> DataFrame:
-        pattern = escape_glob(file_name) if file_name else "*"
-        return self._reader().option("pathGlobFilter", pattern).load(escape_glob(self._root))
-
-    def _patterns(self, files: list[Row]) -> list[str]:
-        return [escape_glob(f"{self._root}/{file.file_path}") for file in files]
-
-    def _relative(self, path: str) -> Column:
-        return F.expr(f"substring({path}, {len(self._root) + 2}) AS file_path")
-
-    def _texts(self, files: DataFrame) -> DataFrame:
-        return files.select(self._relative("path"), F.expr("make_valid_utf8(string(content)) AS file_text"))
-
-    def _lines(self, files: list[Row]) -> DataFrame:
-        return self._spark.read.text(self._patterns(files), lineSep="\n", recursiveFileLookup=True).select(
-            self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("record"),
-        )
+def _is_called(file_name: str | None) -> Column:
+    return F.lit(True) if file_name is None else F.substring_index("file_path", "/", -1) == file_name
 
 
 def open_delivery(spark: SparkSession, data_dir: str, name: str) -> Delivery:

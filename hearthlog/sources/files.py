@@ -41,9 +41,9 @@ class Location:
         """The path with its scheme, spelt as Spark's file sources report it."""
         return self._fs.makeQualified(self._path).toString()
 
-    def without_scheme(self) -> str:
-        """The absolute path within its file system."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
+    def children(self) -> list[str]:
+        """The names of a folder's entries."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
-from hearthlog.functions.quoting import identifier, literal, text_array
+from hearthlog.functions.quoting import literal, text_array
 from hearthlog.operators.form_layout import required_columns
 from hearthlog.operators.forms import PROVENANCE
 from hearthlog.sources.csv_text import clean_cell, surplus_cells
 from hearthlog.sources.delivery import Delivery
-
-# More distinct names than this mean that files without a header were delivered.
-MAX_COLUMNS = 10_000
+from hearthlog.sources.stacking import Stack, stack_by_name, without_repeated_names
 
 _RESERVED_NAMES = {*PROVENANCE, "file_stamp", "versions", "outcome"}
 
 
 def read_records(delivery: Delivery, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per record, with its clean `cells` and the `header` that names them. A repeated name counts as none."""
-    return _with_final_names(delivery.records(), config).select(
-        "file_path", "row_no", "header", F.transform("cells", clean_cell).alias("cells"), surplus_cells()
+    filled = "exists(arrays_zip(header, cells), x -> x.header IS NOT NULL AND x.cells IS NOT NULL)"
+    return (
+        _with_final_names(delivery.records(), config)
+        .select("file_path", "row_no", "header", F.transform("cells", clean_cell).alias("cells"), surplus_cells())
+        .withColumn("_blank", ~F.expr(filled))
     )
 
 
@@ -29,31 +30,11 @@ def filled_cells(records: DataFrame) -> DataFrame:
     return records.selectExpr("file_path", "row_no", cells, "irc", "file_date").dropna(subset=["column_name", "cell"])
 
 
-def stack_by_name(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, keep_blank: bool = True) -> DataFrame:
-    """One text column per name in any header, null for the records of files that lack it.
-
-    The columns that every form needs are always there. A name that this library uses itself gets a trailing underscore.
-    """
-    seen = records.where("row_no = 1").select(F.explode("header")).dropna().distinct().take(MAX_COLUMNS + 1)
-    if len(seen) > MAX_COLUMNS:
-        raise ValueError(f"the form exports have more than {MAX_COLUMNS} distinct column names")
-    names = list(dict.fromkeys([*required_columns(config), *sorted(row[0] for row in seen)]))
-    taken = {*names, *_RESERVED_NAMES}
-
-    def column(place: int, name: str) -> str:
-        alias = name
-        while name in _RESERVED_NAMES and alias in taken:
-            alias += "_"
-        return f"source.cells[{place}] AS {identifier(alias)}"
-
-    if not keep_blank:
-        records = records.where("exists(arrays_zip(header, cells), x -> x.header IS NOT NULL AND x.cells IS NOT NULL)")
-    aligned = f"transform({text_array(names)}, name -> get(cells, int(array_position(header, name)) - 1))"
-    return (
-        records.withColumn("cells", F.expr(aligned))
-        .alias("source")
-        .selectExpr("file_path", "row_no", *(column(place, name) for place, name in enumerate(names)))
-    )
+def stack(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, keep_blank: bool = True) -> Stack:
+    """The records as one wide table, which always has the columns that every form needs."""
+    keep = ["file_path", "row_no", "_blank"]
+    wide, left_out = stack_by_name(records, keep, required_columns(config), _RESERVED_NAMES)
+    return Stack((wide if keep_blank else wide.where("NOT _blank")).drop("_blank"), left_out)
 
 
 def header_drift(delivery: Delivery, known: list[str], config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -77,5 +58,4 @@ def _with_final_names(rows: DataFrame, config: StudyConfig) -> DataFrame:
         rows = rows.withColumn(
             "header", F.expr(f"transform(header, x -> if(x = {literal(header)}, {literal(name)}, x))")
         )
-    firsts_only = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL))"
-    return rows.withColumn("header", F.expr(f"if(size(array_distinct(header)) = size(header), header, {firsts_only})"))
+    return without_repeated_names(rows)

@@ -70,9 +70,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive in the folder `<name>.parquet`. A single file of that name works too."""
-    path, columns = f"{data_dir}/{name}.parquet", INPUT_COLUMNS[name]
-    if not Location(spark, path).exists():
+    """Follow the Parquet files that arrive in the folder `<name>.parquet`.
+
+    A single file of that name works too. So does a stored table, whose rows are then those written to it up to now.
+    """
+    path, columns, stored = f"{data_dir}/{name}.parquet", INPUT_COLUMNS[name], Table(spark, f"{data_dir}/{name}")
+    if Location(spark, path).exists():
+        # The file source refuses a plain file, but accepts a pattern that matches it.
+        pattern = path if Location(spark, path).is_folder() else f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    elif stored.exists():
+        pattern = stored.pattern()
+    else:
         raise FileNotFoundError(f"there is nothing to follow at {path}")
     if name == "form_records":
         # The fields of a form are open-ended, and all of them are text.
@@ -82,8 +90,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    # The file source refuses a plain file, but accepts a pattern that matches it.
-    return reader.parquet(path if Location(spark, path).is_folder() else f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(pattern)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:

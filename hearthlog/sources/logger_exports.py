@@ -8,10 +8,11 @@ from hearthlog.functions.aggregates import measures
 from hearthlog.functions.names import is_study_campaign
 from hearthlog.functions.parsing import parse_id, parse_instant, written_date
 from hearthlog.operators.missions import clean_catalog
-from hearthlog.operators.readings import parse_lines
-from hearthlog.sources.csv_text import named_cell, surplus_cells
+from hearthlog.operators.readings import parse_lines, readable
+from hearthlog.sources.csv_text import clean_cell, named_cell, surplus_cells
 from hearthlog.sources.delivery import Delivery
 from hearthlog.sources.scratch import stage
+from hearthlog.sources.stacking import without_repeated_names
 
 CATALOG_FILE = "missions.csv"
 EVENTS_FILE = "events.csv"
@@ -24,14 +25,24 @@ def read_catalogs(delivery: Delivery) -> DataFrame:
 
     Entries without a readable `id` are skipped, and of repeated ids the first counts.
     """
+    return first_entries(read_catalog_entries(delivery)).drop("row_no")
+
+
+def read_catalog_entries(delivery: Delivery) -> DataFrame:
+    """Every record of every catalog, with a null `id` where that is unreadable."""
     entry = F.struct(*(named_cell(name).alias(name) for name in _CATALOG_COLUMNS))
+    return delivery.records(CATALOG_FILE).select(
+        "file_path", _folder(), "row_no", parse_id(named_cell("id")).alias("id"), entry.alias("entry")
+    )
+
+
+def first_entries(entries: DataFrame) -> DataFrame:
+    """What `read_catalogs` makes of the entries, with the `row_no` of each."""
     return (
-        delivery.records(CATALOG_FILE)
-        .select("file_path", "row_no", parse_id(named_cell("id")).alias("id"), entry.alias("entry"))
-        .groupBy("file_path", "id")
-        .agg(F.min_by("entry", "row_no").alias("entry"))
+        entries.groupBy("file_path", "id")
+        .agg(*measures(entry="min_by(entry, row_no)", row_no="min(row_no)"))
         .where("id IS NOT NULL")
-        .select(_folder(), "id", "entry.*", _sibling("concat(id, '.csv')"))
+        .select(_folder(), "row_no", "id", "entry.*", _sibling("concat(id, '.csv')"))
     )
 
 
@@ -58,11 +69,34 @@ def read_text_lines(delivery: Delivery, files: DataFrame) -> DataFrame:
     return records.select(*files.columns, "row_no", "ts_text", "value_text", dot_date, surplus_cells())
 
 
+def read_whole_records(delivery: Delivery, files: DataFrame) -> DataFrame:
+    """Every record of the given reading files with its `ts`, `temp_c` and `probe`, and all its clean `cells`."""
+    texts = {"ts_text": named_cell("timestamp"), "value_text": named_cell("value"), "probe": named_cell("probe")}
+    records = without_repeated_names(delivery.records_of(files)).withColumns(texts)
+    return parse_lines(records).select(
+        *files.columns, "row_no", "header", F.transform("cells", clean_cell).alias("cells"), "ts", "temp_c", "probe"
+    )
+
+
+def probe_series(records: DataFrame) -> DataFrame:
+    """One reading per mission, probe and instant, from its last folder and record, with that record's other cells."""
+    extras = """sort_array(filter(zip_with(header, cells, (name, cell) -> struct(name AS column_name, cell AS cell)),
+                                  x -> x.cell IS NOT NULL AND x.column_name NOT IN ('timestamp', 'value')))"""
+    key = ["mission_id", "probe", "ts"]
+    return (
+        readable(records)
+        .groupBy(*key)
+        .agg(*measures(last=f"max(struct(folder, row_no, temp_c, {extras} AS extra_cells))", copies="count(*)"))
+        .select(*key, "last.folder", "last.row_no", "last.temp_c", "copies", "last.extra_cells")
+    )
+
+
 def read_events(delivery: Delivery) -> DataFrame:
     """Every record of every events file, typed; `bad_cells` counts the cells that were there but unreadable."""
     parsers = {"mission": parse_id, "start_time": parse_instant, "stop_time": parse_instant}
     texts = delivery.records(EVENTS_FILE).withColumns({f"{name}_text": named_cell(name) for name in parsers})
     return texts.withColumns({name: parse(F.col(f"{name}_text")) for name, parse in parsers.items()}).select(
+        "file_path",
         _folder(),
         "row_no",
         F.col("mission").alias("mission_id"),
@@ -73,20 +107,25 @@ def read_events(delivery: Delivery) -> DataFrame:
     )
 
 
-def audit_manifest(delivery: Delivery, catalogs: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every file that a folder has or should have, with its `state` and, if it is wanted, a count of its records."""
+def manifest(delivery: Delivery, catalogs: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every file that is `present` or listed. `expected` is false for other studies and null if nothing lists it."""
     fixed_files = (
         delivery.paths()
         .withColumn("name", F.explode(F.lit([CATALOG_FILE, EVENTS_FILE])))
         .select(_sibling("name"), F.lit(True).alias("expected"))
     )
     mission_files = catalogs.select("file_path", is_study_campaign(F.col("campaign"), config).alias("expected"))
-    files = stage(
+    return stage(
         fixed_files.unionByName(mission_files.fillna({"expected": False}))
         .unionByName(delivery.paths().withColumn("present", F.lit(True)), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(*measures(expected="bool_or(expected)", present="bool_or(present) IS TRUE"))
     )
+
+
+def audit_manifest(delivery: Delivery, catalogs: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every file that a folder has or should have, with its `state` and, if it is wanted, a count of its records."""
+    files = manifest(delivery, catalogs, config)
     contents = (
         delivery.records_of(files.where("expected AND present").select("file_path"))
         .select("file_path", surplus_cells())

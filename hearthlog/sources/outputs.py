@@ -4,10 +4,11 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlog.sources.dated_tables import DatedTable
 from hearthlog.sources.files import write_csv
 from hearthlog.sources.scratch import new_folder
 from hearthlog.sources.tables import Table
@@ -23,6 +24,9 @@ class Outputs:
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema)
 
+    def dated_table(self, name: str, schema: str, date: Column, order: Sequence[str]) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date, order)
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `name` and return it as stored."""
         return self.table(name).write(rows, partition_by)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -24,7 +26,7 @@ _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
     """The content of a table. `replaced[i]` holds the keys whose rows in `layers[: i + 1]` no longer count."""
 
     schema: dict
@@ -33,6 +35,7 @@ class _Commit:
     key: list[str] = field(default_factory=list)
     csv: str | None = None
     tag: str | None = None
+    appended: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -48,7 +51,7 @@ class Table:
         self._declared_schema = schema
         self._max_layers = max_layers
         self._version = 0
-        self._commit: _Commit | None = None
+        self._commit: Commit | None = None
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -57,10 +60,10 @@ class Table:
         """Whether the last change carried this tag."""
         return tag is not None and self.exists() and self._commit.tag == tag
 
-    def tags(self) -> set[str]:
-        """The tags of all changes so far."""
+    def tags(self) -> list[str]:
+        """The tags of all changes so far, oldest first."""
         self._current()
-        return {self._load(version).tag for version in range(1, self._version + 1)} - {None}
+        return [tag for version in range(1, self._version + 1) if (tag := self._load(version).tag)]
 
     def folders(self) -> list[str]:
         """The folders that the table uses now. Any other folder in it, except `_commits`, is history."""
@@ -68,6 +71,10 @@ class Table:
         names = [*(name for layer in commit.layers for name in layer), *commit.replaced, commit.csv]
         return [f"{self.path}/{name}" for name in dict.fromkeys(names) if name]
 
+    def pattern(self) -> str:
+        """A glob for the folders of rows in use. Rows that an upsert has replaced since are still in them."""
+        return f"{escape_glob(self.path)}/{{{','.join(name for layer in self._required().layers for name in layer)}}}"
+
     def csv_folder(self) -> str | None:
         """Where the CSV copy of the current rows lies, if they were written with one."""
         name = self._required().csv
@@ -81,30 +88,36 @@ class Table:
 
     def read_before(self, tag: str) -> DataFrame | None:
         """The table without the change tagged `tag`, made or not; None if there was no table before it."""
-        version = self._version - 1 if self.is_at(tag) else self._version
-        return self._rows(self._load(version)) if version else None
+        commit = self._commit_before(tag)
+        return self._rows(commit) if commit else None
+
+    def last_appended(self) -> DataFrame:
+        """The rows that the last change appended."""
+        commit = self._required()
+        return self._scan(commit.appended, StructType.fromJson(commit.schema))
 
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] = (), csv_order: Sequence[str] = (), tag: str | None = None
     ) -> DataFrame:
         """Replace the whole table and return it. `csv_order` adds a CSV copy for people, sorted by those columns."""
         if not self.is_at(tag):
-            layer = [self._store(rows, partition_by)]
+            layer = self._store(rows, partition_by)
             csv = f"csv-{uuid.uuid4().hex}" if csv_order else None
             if csv:
                 in_order = self._scan(layer, rows.schema).orderBy(*map(F.asc_nulls_last, csv_order))
                 write_csv(in_order, f"{self.path}/{csv}")
-            self._record(_Commit(rows.schema.jsonValue(), [layer], csv=csv, tag=tag))
+            self._record(Commit(rows.schema.jsonValue(), [layer], csv=csv, tag=tag))
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows that have the table's columns, and return just those rows as stored."""
         if not self.is_at(tag):
-            commit = self._current() or _Commit(rows.schema.jsonValue(), [[]])
+            commit = self._current() or Commit(rows.schema.jsonValue(), [[]])
             *older, newest = commit.layers
-            layers = [*older, [*newest, self._store(rows)]]
-            self._record(_Commit(commit.schema, layers, commit.replaced, commit.key, tag=tag))
-        return self._scan(self._commit.layers[-1][-1:], rows.schema)
+            added = self._store(rows)
+            layers = [*older, [*self._compacted(newest, StructType.fromJson(commit.schema)), *added]]
+            self._record(Commit(commit.schema, layers, commit.replaced, commit.key, tag=tag, appended=added))
+        return self.last_appended()
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None, tag: str | None = None
@@ -125,16 +138,28 @@ class Table:
             kept = _still_current([self.read()], [rows if touched is None else touched], key)
             self.write(kept.unionByName(rows, allowMissingColumns=True), tag=tag)
             return
-        folder = self._store(rows)
-        keys = folder if touched is None else self._store(touched.select(*key))
-        self._record(
-            _Commit(rows.schema.jsonValue(), [*commit.layers, [folder]], [*commit.replaced, keys], key, tag=tag)
-        )
+        layer = self._store(rows)
+        keys = layer if touched is None else self._store(touched.select(*key))
+        self._record(Commit(rows.schema.jsonValue(), [*commit.layers, layer], [*commit.replaced, *keys], key, tag=tag))
+
+    def _compacted(self, names: list[str], schema: StructType) -> list[str]:
+        """Merge `max_layers` folders of one tier into one of the next, so that their number grows logarithmically."""
+        groups = defaultdict(list)
+        for name in names:
+            tier, subfolder = re.fullmatch(r"data(\d*)-\w+(.*)", name).groups()
+            groups[int(tier or 0), subfolder].append(name)
+        crowded = [(tier, group) for (tier, _), group in sorted(groups.items()) if len(group) >= self._max_layers]
+        if not crowded:
+            return names
+        lowest = crowded[0][0]
+        due = {name for tier, group in crowded if tier == lowest for name in group}
+        merged = self._store(self._scan(sorted(due), schema), tier=lowest + 1)
+        return [*(name for name in names if name not in due), *merged]
 
     def _empty(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+    def _rows(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         *older, newest = (self._scan(layer, schema) for layer in commit.layers)
         if not older:
@@ -143,12 +168,14 @@ class Table:
         replaced = [self._scan([name], key_schema) for name in commit.replaced]
         return _still_current(older, replaced, commit.key).union(newest)
 
-    def _store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"data-{uuid.uuid4().hex}"
+    def _store(self, rows: DataFrame, partition_by: Sequence[str] = (), tier: int = 0) -> list[str]:
+        name = f"data{tier or ''}-{uuid.uuid4().hex}"
         write_parquet(rows, f"{self.path}/{name}", partition_by)
-        return name
+        return [name]
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        if not names:
+            return self._empty(schema)
         rows = self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.path}/{name}") for name in names))
         # Spark lists partition columns last.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
@@ -156,10 +183,10 @@ class Table:
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
-    def _load(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._commit_file(version).read_text()))
+    def _load(self, version: int) -> Commit:
+        return Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def _current(self) -> _Commit | None:
+    def _current(self) -> Commit | None:
         # Commits are numbered without gaps, so doubling strides find the last one without listing the folder.
         version, stride = self._version, 1
         while stride:
@@ -171,12 +198,17 @@ class Table:
             self._version, self._commit = version, self._load(version)
         return self._commit
 
-    def _required(self) -> _Commit:
+    def _commit_before(self, tag: str | None) -> Commit | None:
+        if not self.is_at(tag):
+            return self._current()
+        return self._load(self._version - 1) if self._version > 1 else None
+
+    def _required(self) -> Commit:
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._commit
 
-    def _record(self, commit: _Commit) -> None:
+    def _record(self, commit: Commit) -> None:
         if self._commit is None:
             self._current()
         self._commit_file(self._version + 1).create_text(json.dumps(asdict(commit)))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.config import StudyConfig
 from hearthlog.functions.aggregates import measures
-from hearthlog.functions.clock import HOUR, MINUTE, floor_time, period, shift, total_hours, utc_date
+from hearthlog.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time, period, shift, total_hours, utc_date
 from hearthlog.operators import deployments, events, forms, intervals, readings
 from hearthlog.operators.events import EVENT_KEY
 from hearthlog.operators.joins import with_partner
-from hearthlog.operators.pruning import of_same_missions, on_same_days
 from hearthlog.operators.signals import MAX_GAP
+from hearthlog.sources.dated_tables import DatedTable
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 from hearthlog.sources.tables import Table
@@ -31,14 +31,36 @@ SCHEMAS = {
     "stream_followup_schedule": "hhid string, first_visit date, most_recent date, next_check date,"
     " active_devices long, device_list string",
     "stream_site_cooking": "irc string, window_start date, cooking_events long, n_missions long, cooking_hours double",
+    "paired_lines": "mission_id long, line_no long, ts timestamp, temp_c double",
+    "paired_events": "mission_id long, start_time timestamp, stop_time timestamp",
+    "counted_events": "mission_id long, start_time timestamp, stop_time timestamp, irc string",
+}
+
+# Those that grow with the readings or events are laid out by the date of an instant, or of the two ends of a span.
+_DATED_BY = {
+    "stream_load_readings": ["ts"],
+    "stream_temperature_windows": ["window_start"],
+    "stream_heat_sessions": ["session_start", "session_end"],
+    "stream_cooking_readings": ["ts"],
+    "paired_lines": ["ts"],
+    "paired_events": ["start_time", "stop_time"],
+    "counted_events": ["start_time"],
 }
 
 _WINDOW_DAYS = 7
 
 
-def result_table(outputs: Outputs, name: str) -> Table:
+def result_table(outputs: Outputs, name: str) -> Table | DatedTable:
     """One of the tables in `SCHEMAS`. It reads as empty until its first batch."""
-    return outputs.table(name, SCHEMAS[name])
+    if name not in _DATED_BY:
+        return outputs.table(name, SCHEMAS[name])
+    return outputs.dated_table(name, SCHEMAS[name], _date_of(*_DATED_BY[name]), ["mission_id", *_DATED_BY[name]])
+
+
+def _date_of(one_end: str, other_end: str | None = None) -> Column:
+    """The date on which a span begins. The few of over a day stay undated, so that every batch gets to see them."""
+    first, last = (pick(one_end, other_end or one_end) for pick in (F.least, F.greatest))
+    return F.when(elapsed(first, last) <= DAY, utc_date(first))
 
 
 def timed_lines(raw: DataFrame) -> DataFrame:
@@ -58,7 +80,7 @@ def append_new_readings(lines: DataFrame, outputs: Outputs, tag: str, catalog: D
     rejected = lines.where("problem IS NOT NULL").select("mission_id", "line_no", "ts_text", "value_text", "problem")
     outputs.table("quarantined_lines").append(rejected, tag)
     accepted = lines.where("problem IS NULL").select(*key, "irc", "dot_id")
-    _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, "ts", tag)
+    _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, tag)
 
 
 def merge_hourly_windows(lines: DataFrame, outputs: Outputs, tag: str, hot_above: float) -> None:
@@ -78,7 +100,7 @@ def merge_hourly_windows(lines: DataFrame, outputs: Outputs, tag: str, hot_above
     if table.exists():
         arrived = stage(windows)
         windows = (
-            arrived.unionByName(with_partner(on_same_days(table.read(), arrived, "window_start"), arrived, key))
+            arrived.unionByName(with_partner(table.near(arrived), arrived, key))
             .groupBy(*key)
             .agg(
                 *measures(**{name: f"sum({name})" for name in ("n_lines", "n_valid", "n_hot")}),
@@ -89,7 +111,7 @@ def merge_hourly_windows(lines: DataFrame, outputs: Outputs, tag: str, hot_above
 
 
 def merge_heat_sessions(hot_lines: DataFrame, outputs: Outputs, tag: str) -> None:
-    """Merge the batch's hot lines into the stored sessions of their missions."""
+    """Merge the batch's hot lines into the stored sessions of their missions around the same dates."""
     table = result_table(outputs, "stream_heat_sessions")
     # Lines within one period of the longest gap are certain to share a session, and can be combined before any shuffle.
     sessions = (
@@ -97,11 +119,10 @@ def merge_heat_sessions(hot_lines: DataFrame, outputs: Outputs, tag: str) -> Non
         .agg(*measures(session_start="min(ts)", session_end="max(ts)", n_lines="count(*)", peak_temp="max(temp_c)"))
         .drop("period")
     )
-    if table.exists():
-        arrived = stage(sessions)
-        sessions = arrived.unionByName(with_partner(of_same_missions(table.read(), arrived), arrived, ["mission_id"]))
+    arrived = stage(sessions)
+    stored = stage(with_partner(table.near(arrived, before=2, after=1), arrived, ["mission_id"]))
     gap_minutes = MAX_GAP // MINUTE
-    reaches = sessions.withColumns(
+    reaches = arrived.unionByName(stored).withColumns(
         {"start_time": F.col("session_start"), "stop_time": shift("session_end", gap_minutes)}
     )
     merged = intervals.merge_intervals(reaches, ["mission_id"], {"n_lines": F.sum, "peak_temp": F.max}).select(
@@ -111,7 +132,8 @@ def merge_heat_sessions(hot_lines: DataFrame, outputs: Outputs, tag: str) -> Non
         "n_lines",
         "peak_temp",
     )
-    table.upsert(merged, ["mission_id"], tag=tag)
+    merged = stage(merged)
+    table.upsert(merged.subtract(stored), ["mission_id", "session_start"], stored.subtract(merged), tag)
 
 
 def append_cooking_pairs(arrivals: DataFrame, outputs: Outputs, tag: str) -> None:
@@ -120,17 +142,14 @@ def append_cooking_pairs(arrivals: DataFrame, outputs: Outputs, tag: str) -> Non
     New lines meet all events so far, and new events meet the earlier lines, so each pair is found exactly once.
     """
     pairs = result_table(outputs, "stream_cooking_readings")
-    seen_lines, seen_events = outputs.table("paired_lines"), outputs.table("paired_events")
-    earlier_lines = seen_lines.read_before(tag)
+    seen_lines, seen_events = result_table(outputs, "paired_lines"), result_table(outputs, "paired_events")
     new_lines = seen_lines.append(timed_lines(arrivals.where("line_no IS NOT NULL")), tag)
     new_events = seen_events.append(arrivals.where("line_no IS NULL").select(*EVENT_KEY), tag)
 
-    all_ranges = stage(events.minute_ranges(of_same_missions(seen_events.read(), new_lines)))
-    found = events.join_minute_ranges(new_lines, all_ranges)
-    if earlier_lines is not None:
-        new_ranges = stage(events.minute_ranges(new_events))
-        nearby = on_same_days(earlier_lines, new_ranges.selectExpr(f"timestamp_seconds(hour * {HOUR}) AS ts"))
-        found = found.union(events.join_minute_ranges(nearby, new_ranges))
+    all_ranges = stage(events.minute_ranges(seen_events.near(new_lines, utc_date("ts"), before=1)))
+    new_ranges = stage(events.minute_ranges(new_events))
+    earlier_lines = seen_lines.near(new_ranges, utc_date(F.timestamp_seconds(F.col("hour") * HOUR)), without=tag)
+    found = events.join_minute_ranges(new_lines, all_ranges).union(events.join_minute_ranges(earlier_lines, new_ranges))
     pairs.append(found, tag)
 
 
@@ -159,9 +178,9 @@ def update_schedule(versions: DataFrame, outputs: Outputs, tag: str, config: Stu
 def update_weekly_totals(tagged: DataFrame, outputs: Outputs, tag: str) -> None:
     """Store the events that are new, and recount the seven-day windows of their sites that hold them."""
     key = ["irc", "window_start"]
-    counted = outputs.table("counted_events")
-    arrived = _append_unseen(counted, stage(tagged), EVENT_KEY, "start_time", tag)
-    nearby = on_same_days(counted.read(), arrived, "start_time", margin_days=_WINDOW_DAYS - 1)
+    counted = result_table(outputs, "counted_events")
+    arrived = _append_unseen(counted, stage(tagged), EVENT_KEY, tag)
+    nearby = counted.near(arrived, before=_WINDOW_DAYS - 1, after=_WINDOW_DAYS - 1)
 
     def in_windows(rows: DataFrame) -> DataFrame:
         days = rows.groupBy("irc", "mission_id", utc_date("start_time").alias("date")).agg(
@@ -179,9 +198,9 @@ def update_weekly_totals(tagged: DataFrame, outputs: Outputs, tag: str) -> None:
     result_table(outputs, "stream_site_cooking").upsert(totals, key, tag=tag)
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], ts: str, tag: str) -> DataFrame:
-    """Append the distinct `rows` whose key, which includes the time `ts`, is not in the table yet, and return them."""
+def _append_unseen(table: DatedTable, rows: DataFrame, key: Sequence[str], tag: str) -> DataFrame:
+    """Append the distinct `rows` whose key, which fixes their date, is not in the table yet, and return them."""
     unseen = rows.distinct()
     if table.exists():
-        unseen = unseen.join(with_partner(on_same_days(table.read(), rows, ts), rows, key), list(key), "anti")
+        unseen = unseen.join(with_partner(table.near(rows), rows, key), list(key), "anti")
     return table.append(unseen, tag)

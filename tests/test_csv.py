@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlog.catalog import JOBS
-from hearthlog.sources import csv_text, delivery
+from hearthlog.sources import csv_splits, csv_text, delivery, folders, stacking
 from hearthlog.sources.delivery import FolderDelivery, TableDelivery
 from hearthlog.sources.outputs import Outputs
 from tests import awkward_study
@@ -67,21 +67,57 @@ def test_folders_give_the_same_as_tables(spark, exports, awkward_dir, name):
 
 @pytest.mark.parametrize("name", ["logger_files", "form_files"])
 def test_files_split_over_tasks_give_the_same_records(spark, exports, monkeypatch, name):
-    monkeypatch.setattr(delivery, "MAX_WHOLE_FILE_BYTES", 600)
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    monkeypatch.setattr(delivery, "SPLIT_BYTES", 600)
     whole = TableDelivery(spark.createDataFrame(awkward_study.tables()[name], FILES))
-    assert_same(FolderDelivery(splitting, str(exports / name)).records(), whole.records())
+    assert_same(FolderDelivery(spark, str(exports / name)).records(), whole.records())
 
 
-def test_only_wanted_files_are_opened(spark, exports, monkeypatch):
-    wanted = spark.createDataFrame([("drop 1/777.csv",), ("absent.csv",)], "file_path string")
-    folder = FolderDelivery(spark, str(exports / "logger_files"))
-    by_name = folder.records_of(wanted)
-    assert len(by_name.inputFiles()) == 1
+@pytest.mark.parametrize("split_bytes", [1, 7, 10_000])
+def test_the_same_bytes_give_the_same_records_at_any_size_and_under_any_name(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(delivery, "SPLIT_BYTES", split_bytes)
+    random, pieces = Random(4), ("a", " ", ",", ',"', '"', '""', "\n", "\n", "\r\n", "\r", "é", "\ufeff")
+    files = [
+        *((f"{n % 3}/{n}.csv", "".join(random.choices(pieces, k=random.randrange(40)))) for n in range(400)),
+        ("_pipes.csv", 'a,b,c\n5" pipe,"one\ntwo",6" pipe\n1,2,20\r'),
+        (".old/_open.csv", 'a\n"never closed\n' + '"",1\n' * 50),
+    ]
+    write_files(tmp_path, files)
+    folder, whole = FolderDelivery(spark, str(tmp_path)), TableDelivery(spark.createDataFrame(files, FILES))
+    assert_same(folder.records(), whole.records())
+    assert_same(folder.headers(), whole.headers())
+
+
+@pytest.mark.parametrize(
+    "text", ['"never closed\n' + "1,2\n" * 1_000, '"a\nb\nc\nd",1\n' * 300], ids=["stray", "wrapped"]
+)
+def test_quotes_do_not_keep_a_long_file_in_one_piece(spark, tmp_path, text):
+    write_files(tmp_path, [("long.csv", text)])
+    pieces = csv_splits.pieces(folders.list_files(spark, str(tmp_path)), str(tmp_path), 100)
+    assert pieces.selectExpr("max(stop - start)").first()[0] < 120
+
+
+def test_only_wanted_files_are_opened(spark, tmp_path):
+    write_files(tmp_path, ((f"{n}.csv", f"n\n{n}") for n in range(12_000)))
+    folder = FolderDelivery(spark, str(tmp_path))
+    assert folder.paths().count() == 12_000
+    # Opening this one would now fail.
+    (tmp_path / "0.csv").unlink()
+    wanted = spark.range(1, 13_000).selectExpr("concat(id, '.csv') AS file_path")
+    assert folder.records_of(wanted).count() == 11_999
     assert folder.records_of(wanted.limit(0)).isEmpty()
-    monkeypatch.setattr(delivery, "MAX_NAMED_FILES", 0)
-    assert_same(folder.records_of(wanted), by_name)
+
+
+def test_a_junk_file_is_reported_and_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stacking, "MAX_COLUMNS", 50)
+    junk = ",".join(f"c{n}" for n in range(51))
+    write_files(tmp_path / "form_files", [("junk.csv", f"{junk}\n{junk}"), ("good.csv", "HHID,zone\nA,1")])
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    cells = JOBS["ingest_form_exports"](spark, str(tmp_path), outputs.folder)
+    assert_same(cells.groupBy("file_path").count(), [("junk.csv", 51), ("good.csv", 2)])
+    assert_same(outputs.table("unstacked_form_files").read(), [("junk.csv",)])
+    wide = outputs.table("ingest_form_exports").read()
+    assert_same(wide.select("hhid", "zone"), [("A", "1")])
+    assert "c0" not in wide.columns
 
 
 def test_ingest_reports_missing_files_and_ragged_records(spark, tmp_path):

@@ -63,7 +63,7 @@ def test_usage_intervals_match_a_plain_bootstrap(spark, data_dir):
     assert_bootstrap_intervals(rows_of(JOBS["usage_confidence_interval"](spark, data_dir)), rows_of(households))
 
 
-def test_usage_intervals_hold_for_tiny_and_pooled_groups_and_repeat(spark):
+def test_usage_intervals_hold_for_tiny_and_large_groups_and_repeat(spark):
     random = np.random.default_rng(1)
     rows = [
         (f"site of {size}", str(number), "lpg", int(random.integers(1, 30)), float(random.exponential(20)))

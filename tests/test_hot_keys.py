@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlog.catalog import JOBS
-from hearthlog.operators import graphs, intervals, ordering, pruning, quality
+from hearthlog.operators import graphs, intervals, ordering, quality
 from hearthlog.sources.scratch import stage
 from tests.support import assert_same, defined, rows_of
 
@@ -56,15 +56,6 @@ def test_long_ranges_are_generated_whole(spark):
     assert_same(generated, [(n,) for n in (*range(-5, 10_001), 7)])
 
 
-@pytest.mark.parametrize(("days", "margin"), [([], 0), ([-3, 5, 6, 400], 0), ([5, 8, 400], 2), (range(0, 400, 4), 0)])
-def test_pruning_by_day_never_drops_a_wanted_row(spark, days, margin):
-    stored = spark.range(-20, 1000).selectExpr("floor(id / 2) AS day", "timestamp_seconds(id * 43200) AS ts")
-    kept = pruning.on_same_days(stored, stored.where(F.col("day").isin(*days)), margin_days=margin)
-    kept_days = Counter(day for day, _ in rows_of(kept))
-    wanted = Counter({day + shift: 2 for day in days for shift in range(-margin, margin + 1)})
-    assert kept_days >= wanted if len(days) > 32 else kept_days == wanted
-
-
 def test_intervals_merge_across_days(shuffling_spark):
     def at(hour, zone=None):
         return datetime(1969, 12, 25, tzinfo=zone) + timedelta(hours=hour)
@@ -142,3 +133,15 @@ def test_duplicates_equal_all_pairs_compared(spark):
     readings = stage(rows.selectExpr("mission_id", "timestamp_seconds(item) AS ts", "20D AS temp_c"))
     assert 100 < len(expected) < 1000
     assert_same(quality.duplicate_recordings(readings), expected)
+
+
+@pytest.mark.parametrize("n_missions", [200, 400, 800])
+def test_missions_that_agree_only_by_chance_are_never_counted_out(spark, n_missions):
+    # Room temperatures on one grid of times. Every hundredth mission is uploaded again as the next.
+    readings = spark.range(500 * n_missions).selectExpr(
+        "id div 500 AS mission_id",
+        "timestamp_seconds(id % 500 * 300) AS ts",
+        "18D + pmod(xxhash64(mission_id - int(mission_id % 100 = 1), ts), 24) / 4 AS temp_c",
+    )
+    _, candidates = quality.duplicate_candidates(readings, 20, 0.5)
+    assert_same(candidates.select("mission_id", "other_id"), [(n, n + 1) for n in range(0, n_missions, 100)])

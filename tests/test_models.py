@@ -120,6 +120,24 @@ def test_faulty_probes_rank_first(spark, tmp_path):
     assert ranked[1].score > 3 * ranked[2].score
 
 
+def test_probes_without_a_usable_trace_rank_first_too(spark, tmp_path):
+    tables = simulated_study(true_stove)
+    faults = {
+        10: lambda line, ts, value: (ts, "ERR"),
+        11: lambda line, ts, value: (ts, "ERR" if line > 48 else value),
+        12: lambda line, ts, value: (f"2000{ts[4:]}", value),
+        13: lambda line, ts, value: (ts if line else "cut off", value),
+    }
+    tables["raw_readings"] = [
+        (mission, line, *(faults[mission](line, ts, value) if mission in faults else (ts, value)), loaded)
+        for mission, line, ts, value, loaded in tables["raw_readings"]
+    ]
+    ranked = JOBS["score_unusual_missions"](spark, write_study(tmp_path, tables)).orderBy("rank_no").collect()
+    assert len(ranked) == 80
+    reasons = {row.mission_id: row.reason for row in ranked[:3]}
+    assert reasons == {10: "unreadable_share", 11: "unreadable_share", 12: "reset_share"}
+
+
 def expected_profiles(data_dir: str, offsets: dict[str, int]) -> list[tuple]:
     sites = {mission: irc for mission, irc, *_ in rows_of(defined("clean_missions", data_dir))}
     days, hour = defaultdict(lambda: [0.0] * 24), timedelta(hours=1)

@@ -51,12 +51,18 @@ def test_the_kind_of_event_is_filtered_in_the_scan(spark, awkward_dir, plan_of):
     assert "EqualTo(event_kind,cooking)" in plan_of(JOBS["mission_event_totals"](spark, awkward_dir))
 
 
-def test_labelling_forces_no_broadcast_and_never_gathers_a_missions_lines(shuffling_spark, awkward_dir, plan_of):
-    plan = plan_of(Study(shuffling_spark, awkward_dir).labelled_readings)
+@pytest.mark.parametrize("panels", [False, True])
+def test_labelling_scans_and_shuffles_the_lines_once_after_the_index(shuffling_spark, awkward_dir, plan_of, panels):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Without adaptive execution, the plan shows which shuffles are shared before it has run.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    study = Study(session, awkward_dir)
+    plan = plan_of(study.panel_points(arranged=True) if panels else study.labelled_readings)
     assert "Broadcast" not in plan
-    line_shuffles = re.findall(r"\) Exchange\nInput .*line_no.*\nArguments: hashpartitioning\((.*)", plan)
-    assert line_shuffles
-    assert all(re.search("block|unix_seconds", keys) for keys in line_shuffles)
+    assert plan.count("ts_text:string") == 1
+    (keys,) = re.findall(r"\) Exchange\nInput .*\bline(?:_no)?#.*\nArguments: hashpartitioning\((.*)", plan)
+    assert "block" in keys
 
 
 def test_fetching_a_panel_prunes_folders_and_row_groups(spark, awkward_dir, plan_of):

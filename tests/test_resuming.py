@@ -4,6 +4,7 @@ import csv
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -112,10 +113,20 @@ def test_the_daily_summary_resumes_with_the_first_unfinished_batch(spark, awkwar
     assert [name[:7] for name in summary.refresh(raw)] == ["2018-10", "2018-11"]
     assert summary.refresh(raw) == []
     assert_same(summary.days.read(), expected)
-    summary.apply(raw.where("loaded_at < '2018-10-01'"), "september again")
+    summary.apply(raw.where("loaded_at < '2018-10-01'"), "2018-09/again")
     assert_same(summary.days.read(), expected)
 
 
+def test_corrected_and_withdrawn_lines_reach_the_daily_summary(spark, tmp_path):
+    january, february = (datetime(2019, month, 9, tzinfo=UTC) for month in (1, 2))
+    steady = (1, 1, "2019-01-01T00:00:00Z", "10", january)
+    for changing in ([("01", "20")], [("01", "99")], [("01", "20")], [("02", "20")], []):
+        lines = [steady, *((1, 2, f"2019-01-{day}T00:00:00Z", value, february) for day, value in changing)]
+        data_dir = write_study(tmp_path / "data", {"raw_readings": lines})
+        summary = JOBS["refresh_daily_summary"](spark, data_dir, str(tmp_path / "out"))
+        assert_same(summary, defined("refresh_daily_summary", data_dir))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_any_order_of_arrival_and_stops(spark, awkward_dir, tmp_path, name):
     tables, data_dir, out_dir = awkward_study.tables(), tmp_path / "data", str(tmp_path / "out")
@@ -139,6 +150,15 @@ def test_a_stream_survives_any_order_of_arrival_and_stops(spark, awkward_dir, tm
     assert_same(catch_up(), defined(name, awkward_dir))
 
 
+def test_a_late_line_joins_sessions_that_have_lasted_for_days(spark, tmp_path):
+    times = [awkward_study.START + timedelta(minutes=30 * n) for n in range(400)]
+    lines = [(1, n, time.isoformat(), "60", time) for n, time in enumerate(times)]
+    for part, (arrived, sizes) in enumerate([(lines[:250] + lines[251:], [250, 149]), (lines[250:251], [400])]):
+        write_table(tmp_path / "raw_readings.parquet" / f"{part}.parquet", "raw_readings", arrived)
+        sessions = JOBS["stream_heat_sessions"](spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same(sessions.select("n_lines"), [(size,) for size in sizes])
+
+
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
     name, line = "stream_mission_status", (1, "2019-01-01T00:00:00Z", "20", awkward_study.START)
     (tmp_path / "raw_readings.parquet").mkdir()

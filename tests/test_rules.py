@@ -5,7 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from hearthlog.operators import deployments, devices, events, merges, observed, quality, signals
+from hearthlog import DEFAULT_CONFIG
+from hearthlog.operators import clocks, deployments, devices, events, merges, observed, quality, signals, visits
+from hearthlog.operators.readings import parse_lines
 from tests.support import assert_same
 
 MIDNIGHT = datetime(2019, 1, 1)
@@ -161,3 +163,58 @@ def test_a_delivered_record_wins_a_tie_and_loses_to_a_newer_one(table):
     assert_same(
         merges.record_changes(stored, delivered).select("hhid", "outcome"), [("A", "replaced"), ("D", "inserted")]
     )
+
+
+def test_a_logger_is_overdue_only_if_its_last_step_leaves_it_there(table):
+    steps = {
+        "taken after a download": [("dl", "09:00", "0")],
+        "stopped": [("ins", "08:00", None), ("stop", "9:00", None)],
+        "stopped at no given time": [("dl", "10:00", None), ("stop", None, None)],
+        "reinstalled": [("stop", "9:00", None), ("ins", "10:00", None)],
+        "stopped but left": [("stop", "09:00", "1")],
+    }
+    log = table(
+        "irc string, hhid string, dot_id string, crf_date date, step_date date, set_no long,"
+        " step string, step_time string, dot_continue string",
+        *(("peru", hhid, str(n), on(1), None, 1, *step) for n, hhid in enumerate(steps) for step in steps[hhid]),
+    )
+    overdue = deployments.overdue_devices(log, table("irc string, file_date date", ("peru", on(20))))
+    assert_same(overdue.select("hhid", "days_overdue"), [("reinstalled", 4), ("stopped but left", 4)])
+
+
+@pytest.fixture(params=[1, 10_000, 50_000], ids=["one block", "small blocks", "a block per line"])
+def logged(request, table):
+    """Typed lines from the time texts of each mission."""
+    return lambda *missions: parse_lines(
+        table(
+            "mission_id long, line_no long, ts_text string, value_text string",
+            *((m, n * request.param, text, "20") for m, texts in enumerate(missions) for n, text in enumerate(texts)),
+        )
+    )
+
+
+def test_reset_lines_are_counted_from_the_last_sound_one_or_else_the_next(logged):
+    reset = [f"2000-01-01T00:{minute}0:00" for minute in range(3)]
+    lines = logged([reset[0], str(at(0)), str(at(15)), None, reset[1], str(at(500))], reset, [str(at(0)), reset[0]])
+    # The gaps of the first mission are 10, 15 and 485 minutes.
+    assert_same(
+        clocks.repair_resets(lines).where("outcome != 'sound'").select("mission_id", "repaired_ts", "outcome"),
+        [(0, at(-15), "repaired"), (0, None, "no_time"), (0, at(45), "repaired")]
+        + [(mission, None, "unrepaired") for mission in (1, 1, 1, 2)],
+    )
+
+
+def test_lost_times_are_respelt_or_inferred_unless_the_neighbours_disagree(logged):
+    texts = ["?", str(at(0)), "20190101001000", " 2019/01/01 01.20.00+01:00", None, str(at(44)), "x", str(at(69))]
+    recovered = clocks.recover_times(logged(texts, [str(at(0)), "alone"]), DEFAULT_CONFIG.time_spellings)
+    assert_same(
+        recovered.select("recovered_ts", "method"),
+        [(at(-10), "inferred"), (at(10), "respelt"), (at(20), "respelt"), (at(30), "inferred")] + [(None, "none")] * 2,
+    )
+
+
+def test_any_slot_field_reaches_the_detailed_steps(table):
+    cells = {"date": "2019-01-01", "visit": "3", "ins_time1": "08:00", "dot_hue1": "red", "check_date1": "2019-01-02"}
+    columns = ", ".join(f"{name} string" for name in ("irc", "hhid", "study_event", *(f"h40_{cell}" for cell in cells)))
+    steps = visits.detailed_steps(table(columns, ("peru", "A", None, *cells.values())))
+    assert_same(steps.select("step", "visit", "dot_hue", "check_date"), [("ins", "3", "red", on(2))])

@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hearthlog.session import concurrently
 from hearthlog.sources import scratch
+from hearthlog.sources.dated_tables import DatedTable
 from hearthlog.sources.tables import Table
 from tests.support import assert_same
 
@@ -67,7 +69,43 @@ def test_a_repeated_tag_is_skipped(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     assert_same(table.read(), [("one", 1), ("two", 1)])
     assert_same(table.read_before("two"), [("one", 1)])
-    assert table.tags() == {"one", "two"}
+    assert table.tags() == ["one", "two"]
+
+
+def by_day(spark, path: Path, max_layers: int = 32) -> DatedTable:
+    """A table in which `value` is the number of a day."""
+    return DatedTable(spark, str(path), SCHEMA, F.date_from_unix_date("value"), ["key"], max_layers)
+
+
+@pytest.mark.parametrize(("days", "margin"), [([], 0), ([-3, 5, 6, 100], 0), ([5, 8, 100], 2), (range(0, 100, 2), 0)])
+def test_a_batch_opens_exactly_the_files_of_its_days(spark, tmp_path, rows, days, margin):
+    table = by_day(spark, tmp_path)
+    table.write(rows(("a", None), *(("a", day) for day in range(-10, 110))))
+    nearby = table.near(rows(*(("b", day) for day in days)), before=margin, after=margin)
+    wanted = {None, *(day + shift for day in days for shift in range(-margin, margin + 1))}
+    assert_same(nearby, [("a", day) for day in wanted])
+    assert len(nearby.inputFiles()) == len(wanted)
+
+
+def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, tmp_path, rows):
+    table = by_day(spark, tmp_path, max_layers=2)
+    table.write(rows(("a", 1), ("a", 2), ("b", 2), ("a", 3)))
+    first_day = table.near(rows(("a", 1))).inputFiles()
+    for key in "bcd":
+        table.upsert(rows((key, 2)), ["key", "value"])
+    table.upsert(rows(), ["key", "value"], touched=rows(("a", 3)))
+    assert_same(Table(spark, str(tmp_path)).read(), [("a", 1), ("a", 2), ("b", 2), ("c", 2), ("d", 2)])
+    assert table.near(rows(("a", 1))).inputFiles() == first_day
+    assert len(table.folders()) == 2
+
+
+@pytest.mark.parametrize("dated", [False, True])
+def test_appended_folders_are_merged(spark, tmp_path, rows, dated):
+    table = by_day(spark, tmp_path, 2) if dated else Table(spark, str(tmp_path), SCHEMA, 2)
+    for number in range(9):
+        assert_same(table.append(rows((str(number), 1))), [(str(number), 1)])
+    assert_same(table.read(), [(str(number), 1) for number in range(9)])
+    assert len(table.folders()) <= 4
 
 
 def test_a_writer_that_has_been_overtaken_fails(spark, tmp_path, rows):
