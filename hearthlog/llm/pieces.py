@@ -11,7 +11,7 @@ level, and states are then handed back down (Ladner and Fischer, 1980). No step
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import IntEnum
 from functools import cache
 from pathlib import Path
@@ -30,6 +30,9 @@ TEXT_END = b"\xff"
 MAX_REMEMBERED_PIECES = 300_000
 # Each distinct piece of a slice is looked up once, so larger slices pay here.
 PIECE_SLICE_BYTES = 1024 * 1024
+# Very long texts are handled about this much at a time. Where white space begins, neither side bears on the other.
+STRETCH_CHARS = 2 * PIECE_SLICE_BYTES
+_CERTAIN_CUT = re.compile(r"\S(?=[ \n])")
 
 # The code point that spells each byte in a vocabulary: its own if it is printable, else U+0100 and up, in order.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -68,6 +71,7 @@ def read_definition(path: str | None = None) -> str:
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[key] for token in parts["added_tokens"] for key in ("single_word", "lstrip", "rstrip")),
+        *(_CERTAIN_CUT.search(token["content"]) for token in parts["added_tokens"]),
     ]
     if (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE") or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -84,13 +88,26 @@ class Splitter:
         for characters, symbol in _OWN_SYMBOLS.items():
             self._symbols[code_points(characters)] = symbol
 
-    def split(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pieces of all the texts as UTF-8, each text closed by `TEXT_END`, and the texts' offsets among them."""
-        stream = "\0".join([*texts, ""])
+    def split(self, texts: Sequence[str]) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+        """The pieces of all the texts as UTF-8, each text closed by `TEXT_END`, in stretches of bounded size.
+
+        With each stretch come the offsets of all the texts among its pieces, clipped to its ends.
+        """
+        stream, start = "\0".join([*texts, ""]), 0
+        ends = offsets_of([len(text) + 1 for text in texts])[1:] - 1
+        while start < len(stream):
+            cut = _CERTAIN_CUT.search(stream, start + STRETCH_CHARS)
+            stop = cut.end() if cut else len(stream)
+            first, last = np.searchsorted(ends, [start, stop])
+            pieces, closed = self._split_stretch(stream[start:stop], ends[first:last] - start)
+            yield pieces, np.pad(closed, (first + 1, len(ends) - last), constant_values=(0, len(pieces)))
+            start = stop
+
+    def _split_stretch(self, stream: str, ends: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces, and how many there are up to and including each of the characters `ends` that close a text."""
         data = np.frombuffer(bytearray(stream, "utf-8"), np.uint8)
         first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
         symbols = self._classify(code_points(stream))
-        ends = offsets_of([len(text) + 1 for text in texts])[1:] - 1
         end_bytes = first_bytes[ends]
         symbols[ends], data[end_bytes] = Symbol.STANDALONE, ord(TEXT_END)
         if specials := [found.span() for found in self._special.finditer(stream)]:
@@ -103,7 +120,7 @@ class Splitter:
         is_cut[:-1] |= emitted[1:] >= _CUT_BEHIND
         cuts = np.append(first_bytes.compress(is_cut), len(data))
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return pieces.dictionary_encode(), np.append(0, np.searchsorted(cuts, end_bytes) + 1)
+        return pieces.dictionary_encode(), np.searchsorted(cuts, end_bytes) + 1
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
         symbols = self._symbols.take(points)

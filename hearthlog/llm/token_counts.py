@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.llm.pieces import BYTE_LETTERS, PIECE_SLICE_BYTES, TEXT_END, Splitter, read_definition
 from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
+from hearthlog.llm.words import offsets_of
 
 # Compiled transitions and tested pairs of tokens per worker. Beyond these they are forgotten and worked out again.
 MAX_TRANSITIONS = 700_000
@@ -153,7 +154,9 @@ class TokenCounter:
         self._standalone = pa.array([TEXT_END, *map(str.encode, special_strings)], pa.large_binary())
 
     def count(self, texts: list[str]) -> np.ndarray:
-        pieces, offsets = self._splitter.split(texts)
-        counts = np.where(pc.is_in(pieces.dictionary, self._standalone), 1, self._merger.count(pieces.dictionary))
+        ends = np.zeros(len(texts) + 1, np.int64)
+        for pieces, offsets in self._splitter.split(texts):
+            counts = np.where(pc.is_in(pieces.dictionary, self._standalone), 1, self._merger.count(pieces.dictionary))
+            ends += offsets_of(counts.take(pieces.indices.to_numpy()))[offsets]
         # The piece that closes each text is no token of it.
-        return np.add.reduceat(counts.take(pieces.indices.to_numpy()), offsets[:-1]) - 1
+        return np.diff(ends) - 1

@@ -210,8 +210,11 @@ class Encoder:
         self._splitter = Splitter(list(special))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        pieces, text_offsets = self._splitter.split(texts.to_pylist())
-        distinct = [*map(self._packed_ids, pieces.dictionary.to_numpy(zero_copy_only=False))]
-        _, piece_offsets, data = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-        offsets = np.frombuffer(piece_offsets, np.int64, len(pieces) + 1)[text_offsets] // 4
-        return np.split(np.frombuffer(data, "<u4", offsets[-1]), offsets[1:-1])
+        ids, ends = [], np.zeros(len(texts) + 1, np.int64)
+        for pieces, text_offsets in self._splitter.split(texts.to_pylist()):
+            distinct = [*map(self._packed_ids, pieces.dictionary.to_numpy(zero_copy_only=False))]
+            _, piece_offsets, data = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
+            offsets = np.frombuffer(piece_offsets, np.int64, len(pieces) + 1)[text_offsets] // 4
+            ids.append(np.frombuffer(data, "<u4", offsets[-1]))
+            ends += offsets
+        return np.split(np.concatenate(ids), ends[1:-1])

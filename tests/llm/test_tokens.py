@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from hearthlog.llm import jobs, token_counts
+from hearthlog.llm import jobs, pieces, token_counts
 from hearthlog.llm.pieces import read_definition
 from hearthlog.llm.token_counts import TokenCounter, count_tokens
 from hearthlog.llm.token_shards import Encoder, Shard, write_shards
@@ -51,6 +51,14 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(library_ids):
     assert [ids.tolist() for ids in encoded] == [[*library_ids(text), 0] for text in texts]
 
 
+def test_long_texts_may_be_handled_in_stretches(library_ids, monkeypatch):
+    monkeypatch.setattr(pieces, "STRETCH_CHARS", 20)
+    texts = [*awkward_texts()[:300], "".join(awkward_texts()[300:900]), ""]
+    expected = [[*library_ids(text), 0] for text in texts]
+    assert [ids.tolist() for ids in Encoder(read_definition(), 0).encode(pa.array(texts))] == expected
+    assert TokenCounter(read_definition()).count(texts).tolist() == [len(ids) - 1 for ids in expected]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
