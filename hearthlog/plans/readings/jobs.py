@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.operators import readings
 from hearthlog.plans.readings.daily_summary import DailySummary
-from hearthlog.plans.study import READINGS_INPUTS, Study
+from hearthlog.plans.study import INDEX_INPUTS, READINGS_INPUTS, Study
 from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 
@@ -24,8 +24,15 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Store the typed lines of the study's missions with their site, device and the date on which the mission began."""
-    return Outputs(spark, out_dir).store("load_readings", Study(spark, data_dir, config).study_lines)
+    """Store the typed lines of the study's missions with their site, device and the date on which the mission began.
+
+    An `out_dir` also gets the `block_index`. If that is the data folder, the usage reports need not scan the lines.
+    """
+    study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
+    if out_dir:
+        tag = study.version(INDEX_INPUTS)
+        outputs.table("block_index").write(study.index, tag=tag)
+    return outputs.store("load_readings", study.study_lines)
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

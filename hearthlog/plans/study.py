@@ -27,8 +27,9 @@ from hearthlog.sources.inputs import fingerprint, read_input, require_columns
 from hearthlog.sources.scratch import stage
 from hearthlog.sources.tables import Table
 
-# The inputs behind the two tables that other jobs take over when they find them stored.
+# The inputs behind the tables that other jobs take over when they find them stored.
 READINGS_INPUTS = ("raw_readings",)
+INDEX_INPUTS = ("missions", "raw_readings")
 DEPLOYMENTS_INPUTS = ("form_records", "id_corrections")
 
 _MISSION_COLUMNS = ["irc", "dot_id", "mission_name", "creator_username"]
@@ -41,8 +42,8 @@ class Study:
     Tables at the grain of single readings stay lazy. The far smaller ones that several branches share, or that get
     joined to the readings, are staged. Assigning to a property substitutes a table that was stored earlier.
 
-    If the data folder also holds the output of `distinct_readings` or `build_deployments`, and their inputs have not
-    changed since, that is read instead of being worked out again.
+    If the data folder also holds a table `distinct_readings`, `block_index` or `build_deployments` whose inputs have
+    not changed since, that is read instead of being worked out again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG):
@@ -100,7 +101,11 @@ class Study:
     @cached_property
     def index(self) -> DataFrame:
         """The blocks of lines of the study's missions, with the missions' columns."""
-        return stage(readings.index_blocks(self.table("raw_readings")).join(self.missions, "mission_id"))
+        return self._stored_or(
+            "block_index",
+            INDEX_INPUTS,
+            lambda: stage(readings.index_blocks(self.table("raw_readings")).join(self.missions, "mission_id")),
+        )
 
     @cached_property
     def study_lines(self) -> DataFrame:

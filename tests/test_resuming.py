@@ -83,6 +83,12 @@ def test_a_table_stored_beside_the_inputs_is_used_until_they_change(spark, tmp_p
     assert_same(getattr(Study(spark, data_dir), derived), defined(stored, data_dir))
 
 
+def test_the_block_index_is_stored_for_later_jobs(spark, tmp_path):
+    data_dir = write_study(tmp_path, awkward_study.tables())
+    JOBS["load_readings"](spark, data_dir, data_dir)
+    assert {Path(file).parts[-3] for file in Study(spark, data_dir).index.inputFiles()} == {"block_index"}
+
+
 @pytest.mark.parametrize(("table", "column"), [("device_events", "stop_time"), ("form_records", "h40_date_v2")])
 def test_missing_columns_stop_the_run_before_any_write(spark, tmp_path, table, column):
     data_dir = write_study(tmp_path / "data", {})
