@@ -11,6 +11,7 @@ windows stays within the radius.
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,7 +66,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """The documents that contain no item, with all their columns."""
     key = F.xxhash64("text")
     leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, search)
-    return KeySet(leaks.select("doc_id")).drop(docs, key)
+    return KeySet(stage(leaks.select("doc_id").distinct())).drop(docs, key)
 
 
 def _scan(texts: DataFrame, block: DataFrame, search: Search) -> DataFrame:
@@ -106,18 +107,22 @@ class ItemIndex:
 
     def _candidates(self, words: Ragged) -> dict[tuple[int, int], tuple[int, int]]:
         """By text and item, the first and the last place of a window that is near one of the item's."""
-        spans, widest = {}, max(self._indexes, default=1)
-        for first in range(0, len(words.values), _WINDOWS_AT_ONCE):
-            hasher = WindowHasher(words.values[first : first + _WINDOWS_AT_ONCE + widest - 1], widest)
-            for width, (index, owners) in self._indexes.items():
-                windows, entries = index.search(hasher.fingerprints(width))
-                texts = np.searchsorted(words.offsets, first + windows, side="right") - 1
-                places = first + windows - words.offsets[texts]
-                for text, item, place in zip(texts.tolist(), owners[entries].tolist(), places.tolist()):
-                    low, high = spans.get((text, item), (place, place))
-                    spans[text, item] = min(low, place), max(high, place)
+        spans = {}
+        for windows, items in self._near_windows(words.values):
+            texts = np.searchsorted(words.offsets, windows, side="right") - 1
+            for text, item, place in zip(texts.tolist(), items.tolist(), (windows - words.offsets[texts]).tolist()):
+                low, high = spans.get((text, item), (place, place))
+                spans[text, item] = min(low, place), max(high, place)
         return spans
 
+    def _near_windows(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        widest = max(self._indexes, default=1)
+        for first in range(0, len(words), _WINDOWS_AT_ONCE):
+            hasher = WindowHasher(words[first : first + _WINDOWS_AT_ONCE + widest - 1], widest)
+            for width, (index, owners) in self._indexes.items():
+                for windows, entries in index.search(hasher.fingerprints(width)):
+                    yield first + windows, owners[entries]
+
 
 def window_width(n_words: int, search: Search) -> int:
     """The width of an item's windows. Rungs are odd, so that no bit's vote is tied."""

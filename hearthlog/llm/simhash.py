@@ -1,5 +1,6 @@
 """SimHash fingerprints of sliding windows (Charikar, 2002), and an index that finds all within a Hamming radius."""
 
+from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -8,6 +9,8 @@ from hearthlog.llm.words import count_up
 
 # Where the 64 bits are cut into blocks.
 _BLOCK_EDGES = (0, 21, 42, 64)
+# Bounds the memory of a search even if thousands of fingerprints are alike, as those of templated items are.
+_PAIRS_AT_ONCE = 2**20
 
 
 class WindowHasher:
@@ -38,11 +41,13 @@ class HammingIndex:
         slack = radius // (len(_BLOCK_EDGES) - 1)
         self._blocks = [_Block(fingerprints, low, high - low, slack) for low, high in pairwise(_BLOCK_EDGES)]
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the query and of the fingerprint in every pair within the radius. A pair may come thrice."""
-        asked, found = map(np.concatenate, zip(*(block.search(queries) for block in self._blocks)))
-        near = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
-        return asked[near], found[near]
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the numbers of the query and the fingerprint of every pair within the radius, up to thrice."""
+        for block in self._blocks:
+            for asked, found in block.search(queries):
+                near = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
+                if near.any():
+                    yield asked[near], found[near]
 
 
 class _Block:
@@ -55,13 +60,16 @@ class _Block:
         self._keys, self._starts, self._sizes = np.unique(variants[order], return_index=True, return_counts=True)
         self._is_filed = np.zeros(2**n_bits, bool)
         self._is_filed[self._keys] = True
+        self._queries_at_once = _PAIRS_AT_ONCE // self._sizes.max() + 1
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         values = self._values(queries)
-        asked = np.flatnonzero(self._is_filed.take(values))
-        entries = np.searchsorted(self._keys, values[asked])
-        sizes = self._sizes[entries]
-        return np.repeat(asked, sizes), self._owners[np.repeat(self._starts[entries], sizes) + count_up(sizes)]
+        hits = np.flatnonzero(self._is_filed.take(values))
+        for first in range(0, len(hits), self._queries_at_once):
+            asked = hits[first : first + self._queries_at_once]
+            entries = np.searchsorted(self._keys, values[asked])
+            sizes = self._sizes[entries]
+            yield np.repeat(asked, sizes), self._owners[np.repeat(self._starts[entries], sizes) + count_up(sizes)]
 
     def _values(self, fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints.view(np.int64) >> self._shift & self._mask

@@ -42,7 +42,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 9))) for _ in range(30 * len(stored))]
     queries = np.tile(stored, 30) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert {*zip(*HammingIndex(stored, radius).search(queries))} == {*zip(*expected)}
+    found = {pair for batch in HammingIndex(stored, radius).search(queries) for pair in zip(*batch)}
+    assert found == {*zip(*expected)}
 
 
 def test_the_best_passage_is_the_best_of_all_spans():
