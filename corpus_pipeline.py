@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         step = partial(stage, folder=f"{out_dir}/shards") if stage is write_tokens else stage
-        write_parquet(step(spark, docs, sf_dir), f"{out_dir}/{name}")
+        with scratch.temporary(spark):
+            write_parquet(step(spark, docs, sf_dir), f"{out_dir}/{name}")
         docs = spark.read.parquet(escape_glob(f"{out_dir}/{name}"))
     return docs
 
@@ -75,9 +76,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="a new folder for the stages' tables and the token shards")
     options = parser.parse_args()
-    spark = get_spark()
-    with scratch.temporary(spark):
-        run(spark, options.data_dir, options.out_dir)
+    run(get_spark(), options.data_dir, options.out_dir)
 
 
 if __name__ == "__main__":
