@@ -26,10 +26,8 @@ from hearthlog.llm.words import N_CODE_POINTS, code_points, offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The piece that closes every text. The byte never occurs in UTF-8.
 TEXT_END = b"\xff"
-# How many pieces a worker remembers its results for.
-MAX_REMEMBERED_PIECES = 300_000
 # Each distinct piece of a slice is looked up once, so larger slices pay here.
-PIECE_SLICE_BYTES = 1024 * 1024
+PIECE_SLICE_BYTES = 2 * 1024 * 1024
 # Very long texts are handled about this much at a time. Where white space begins, neither side bears on the other.
 STRETCH_CHARS = 2 * PIECE_SLICE_BYTES
 _CERTAIN_CUT = re.compile(r"\S(?=[ \n])")

@@ -12,7 +12,6 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,17 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from hearthlog.llm import storage
-from hearthlog.llm.pieces import (
-    BYTE_LETTERS,
-    MAX_REMEMBERED_PIECES,
-    PIECE_SLICE_BYTES,
-    TEXT_END,
-    Splitter,
-    read_definition,
-)
+from hearthlog.llm.encoder import Encoder
+from hearthlog.llm.pieces import PIECE_SLICE_BYTES, read_definition
 from hearthlog.llm.tasks import resident, slices, text_or_empty
 from hearthlog.llm.wavelet import BitPlane, WaveletMatrix
 from hearthlog.llm.words import offsets_of
@@ -81,7 +73,7 @@ def write_shards(
 
 
 class TokenShards:
-    """A folder made by `write_shards`. Positions count tokens from the start of the corpus; shards are read in tasks."""
+    """A folder made by `write_shards`. Positions count tokens from the start of the corpus."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder).absolute()
@@ -191,30 +183,3 @@ def _fill_shards(documents: Iterator[tuple[int | None, np.ndarray]], shard_token
         if not doc_ids:
             return
         yield Shard(doc_ids, np.array(offsets), WaveletMatrix.of(np.concatenate(sequences)))
-
-
-class Encoder:
-    """Gives the ids of the tokenizers library, but asks it only once for each distinct piece of text."""
-
-    def __init__(self, definition: str, end_id: int):
-        tokenizer = Tokenizer.from_str(definition)
-        special = {token.content: token_id for token_id, token in tokenizer.get_added_tokens_decoder().items()}
-        fixed = {TEXT_END: [end_id]} | {string.encode(): [token_id] for string, token_id in special.items()}
-        merge = tokenizer.model.tokenize
-
-        def packed_ids(piece: bytes) -> bytes:
-            ids = fixed.get(piece) or [token.id for token in merge(piece.decode("latin-1").translate(BYTE_LETTERS))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        self._packed_ids = lru_cache(MAX_REMEMBERED_PIECES)(packed_ids)
-        self._splitter = Splitter(list(special))
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        ids, ends = [], np.zeros(len(texts) + 1, np.int64)
-        for pieces, text_offsets in self._splitter.split(texts.to_pylist()):
-            distinct = [*map(self._packed_ids, pieces.dictionary.to_numpy(zero_copy_only=False))]
-            _, piece_offsets, data = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-            offsets = np.frombuffer(piece_offsets, np.int64, len(pieces) + 1)[text_offsets] // 4
-            ids.append(np.frombuffer(data, "<u4", offsets[-1]))
-            ends += offsets
-        return np.split(np.concatenate(ids), ends[1:-1])

@@ -4,13 +4,16 @@ Plane 0 holds the highest bit of every id. The ids are then stably sorted by tha
 and so on. The planes take as many bits as the ids did, yet answer access, rank and select in one step per plane.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 
 from hearthlog.llm.words import offsets_of
 
+# Sorting this many ids at a time keeps the work in the processor's cache.
+_BLOCK_BITS = 2**15
+
 
 class BitPlane:
     """Bits in little-endian 64-bit words, with a directory of the ones before each word that is built on first use."""
@@ -18,8 +21,15 @@ class BitPlane:
     def __init__(self, packed: bytes, size: int):
         self.packed, self.size = packed, size
 
-    def bits(self) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(self.packed, np.uint8), count=self.size, bitorder="little").view(bool)
+    def sort_order(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """The stable sort by these bits, in moves: a block, some places within it, and the range that they go to."""
+        packed, targets = np.frombuffer(self.packed, np.uint8), [0, self.n_zeros]
+        for start in range(0, self.size, _BLOCK_BITS):
+            bits = np.unpackbits(packed[start // 8 :], count=min(_BLOCK_BITS, self.size - start), bitorder="little")
+            for bit, target in enumerate(targets):
+                places = np.flatnonzero(bits == bit)
+                targets[bit] += len(places)
+                yield slice(start, start + _BLOCK_BITS), places, slice(target, targets[bit])
 
     @cached_property
     def _words(self) -> np.ndarray:
@@ -64,21 +74,23 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         largest = int(ids.max(initial=1))
         ids, planes = ids.astype(np.min_scalar_type(largest)), []
+        ordered = np.empty_like(ids)
         for shift in reversed(range(largest.bit_length())):
-            bits = (ids & (1 << shift)) != 0
-            planes.append(BitPlane(np.packbits(bits, bitorder="little").tobytes(), len(ids)))
-            ids = np.concatenate((ids.compress(~bits), ids.compress(bits)))
+            planes.append(BitPlane(np.packbits((ids & (1 << shift)) != 0, bitorder="little").tobytes(), len(ids)))
+            for block, places, target in planes[-1].sort_order():
+                ordered[target] = ids[block].take(places)
+            ids, ordered = ordered, ids
         return cls(planes)
 
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane up. Much faster than `access` to all of it."""
-        ids = np.zeros(self.size, np.min_scalar_type(2 ** len(self.planes) - 1))
+        ordered, ids = np.zeros((2, self.size), np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits = plane.bits()
-            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
-            ordered, ids = ids, np.empty_like(ids)
-            ids[zeros], ids[ones] = ordered[: len(zeros)], ordered[len(zeros) :] | (1 << shift)
-        return ids
+            ordered[plane.n_zeros :] |= 1 << shift
+            for block, places, target in plane.sort_order():
+                ids[block][places] = ordered[target]
+            ids, ordered = ordered, ids
+        return ordered
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at these places."""

@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from hearthlog.llm import jobs, pieces, token_counts
+from hearthlog.llm import encoder, jobs, pieces, token_counts
+from hearthlog.llm.encoder import Encoder
 from hearthlog.llm.pieces import read_definition
 from hearthlog.llm.token_counts import TokenCounter, count_tokens
-from hearthlog.llm.token_shards import Encoder, Shard, write_shards
+from hearthlog.llm.token_shards import Shard, write_shards
 from hearthlog.llm.wavelet import WaveletMatrix
 from tests.llm.support import documents, prose
 from tests.support import assert_same, rows_of
@@ -53,6 +54,7 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(library_ids):
 
 def test_long_texts_may_be_handled_in_stretches(library_ids, monkeypatch):
     monkeypatch.setattr(pieces, "STRETCH_CHARS", 20)
+    monkeypatch.setattr(encoder, "MAX_REMEMBERED_PIECES", 30)
     texts = [*awkward_texts()[:300], "".join(awkward_texts()[300:900]), ""]
     expected = [[*library_ids(text), 0] for text in texts]
     assert [ids.tolist() for ids in Encoder(read_definition(), 0).encode(pa.array(texts))] == expected
@@ -82,7 +84,7 @@ def test_both_jobs_agree_with_the_library_on_the_sample(spark, sample_dir, libra
     assert_same(jobs.token_shards(spark, sample_dir), shards)
 
 
-@pytest.mark.parametrize(("size", "n_ids"), [(1, 1), (64, 2), (1_000, 7), (4_096, 300), (3_001, 70_000)])
+@pytest.mark.parametrize(("size", "n_ids"), [(1, 1), (64, 2), (1_000, 7), (4_096, 300), (70_001, 70_000)])
 def test_a_wavelet_matrix_answers_as_the_plain_sequence_does(size, n_ids):
     ids = np.random.default_rng(size).integers(n_ids, size=size)
     matrix, asked = WaveletMatrix.of(ids), np.array([*ids[:20], n_ids, 2**40, -1])
