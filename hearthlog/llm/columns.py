@@ -5,8 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.sources.scratch import stage
-
 # The most 64-bit keys that are sent to every executor: 32 MB before hashing.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -17,14 +15,14 @@ def ascii_lower(text: Column) -> Column:
 
 
 class KeySet:
-    """A stored set of 64-bit keys by which documents are picked or dropped.
+    """The 64-bit keys in the one column of a stored table, by which documents are picked or dropped.
 
     The keys are counted. Up to `MAX_BROADCAST_KEYS` they go to the documents, and no text moves; beyond that, both
     sides are shuffled. The rows returned are the same either way, with their columns untouched.
     """
 
     def __init__(self, keys: DataFrame):
-        self._keys = stage(keys.toDF("_listed_key").distinct())
+        self._keys = keys.toDF("_listed_key")
         self.size = self._keys.count()
 
     def pick(self, rows: DataFrame, key: Column) -> DataFrame:

@@ -117,7 +117,7 @@ def keep_identified(docs: DataFrame, model: TrigramModel, trust: Trust = Trust()
     """The documents that `identify` keeps, with all their columns."""
     row_key = F.xxhash64("text", F.col("text").isNull(), "source")
     rejected = identify(document_evidence(docs, row_key), model, trust).where("NOT kept")
-    return KeySet(rejected.select("id")).drop(docs, row_key)
+    return KeySet(stage(rejected.select("id").distinct())).drop(docs, row_key)
 
 
 def _own_beliefs(evidence: DataFrame, model: TrigramModel, trust: Trust) -> DataFrame:

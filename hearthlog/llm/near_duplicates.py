@@ -21,6 +21,7 @@ from hearthlog.llm.columns import KeySet
 from hearthlog.llm.tasks import measure_texts, text_or_empty
 from hearthlog.llm.words import NON_BLANK, Ragged, hash_words, offsets_of, shingle
 from hearthlog.operators.graphs import connected_components
+from hearthlog.operators.joins import join_on
 from hearthlog.sources.scratch import stage
 
 # Keeps a similarity that equals the threshold from being lost to rounding.
@@ -53,22 +54,22 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     repeat or be null; a null id ranks last. Texts are told apart by a 64-bit hash. Other columns are ignored.
     """
     rows, classes = _classify(docs, similarity)
-    return rows.join(classes, "key", "left").selectExpr(
+    return join_on(rows, classes, ["root"], "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(class_size, 1) AS class_size"
     )
 
 
 def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of `duplicate_classes`, the one with the least id, with all its columns."""
-    _, classes = _classify(docs, similarity)
-    keepers = classes.where("key = keeper_key").select(F.xxhash64("key", "class_id"))
+    rows, classes = _classify(docs, similarity)
+    copied = stage(join_on(rows, classes, ["root"]).select("key", "keeper_key", "class_id").distinct())
     kept = (
-        KeySet(keepers)
+        KeySet(copied.where("key = keeper_key").select(F.xxhash64("key", "class_id")))
         .pick(docs, F.xxhash64(_text_key(), "doc_id"))
         .select(_text_key().alias("key"), F.struct("*").alias("row"))
         .dropDuplicates(["key"])
     )
-    return KeySet(classes.select("key")).drop(docs, _text_key()).union(kept.select("row.*"))
+    return KeySet(copied.select("key")).drop(docs, _text_key()).union(kept.select("row.*"))
 
 
 def _text_key() -> Column:
@@ -76,41 +77,44 @@ def _text_key() -> Column:
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The text key of every row, and the class of every text whose class has more than one row."""
+    """The text `key` and class `root` of every row, and the classes that have more than one row."""
     texts = docs.select("doc_id", _text_key().alias("key"), text_or_empty())
     signed = stage(measure_texts(texts, lambda part: [_buckets(part, similarity)], "buckets array<bigint>"))
-    rows = signed.select("doc_id", "key")
     roots = _link_texts(texts.drop("doc_id"), signed.select("key", F.explode("buckets").alias("bucket")), similarity)
 
-    copies = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    members = stage(_with_root(copies, roots))
-    classes = members.groupBy("root").agg(
-        F.expr("min(first_id) AS class_id"),
-        F.expr("min_by(key, struct(first_id IS NULL, first_id, key)) AS keeper_key"),
-        F.expr("sum(n_rows) AS class_size"),
+    rows = _with_root(signed.select("doc_id", "key"), roots)
+    classes = rows.groupBy("root").agg(
+        F.expr("min(doc_id) AS class_id"),
+        F.expr("min_by(key, struct(doc_id IS NULL, doc_id, key)) AS keeper_key"),
+        F.expr("count(*) AS class_size"),
     )
-    return rows, stage(members.select("key", "root").join(stage(classes.where("class_size > 1")), "root"))
+    return rows, classes.where("class_size > 1")
 
 
 def _link_texts(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every text `node` that is linked to one with a smaller key."""
-    shared = members.groupBy("bucket").agg(F.expr("min(key) AS leader"), F.expr("max(key) AS last"))
-    collisions = stage(members.join(stage(shared.where("leader != last").drop("last")), "bucket"))
-    candidates = KeySet(collisions.select("key")).pick(texts, F.col("key")).dropDuplicates(["key"])
-    bags = stage(measure_texts(candidates, lambda part: [_units(part, similarity)], "units array<bigint>"))
+    leaders = members.groupBy("bucket").agg(F.expr("min(key) AS leader"), F.expr("max(key) AS last"))
+    colliding = stage(
+        join_on(members, leaders.where("leader != last"), ["bucket"])
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("bucket", "leader")).alias("buckets"))
+    )
+    candidates = KeySet(colliding.select("key")).pick(texts, F.col("key"))
+    hashed = measure_texts(candidates, lambda part: [_units(part, similarity)], "units array<bigint>")
+    bags = stage(hashed.dropDuplicates(["key"]))
 
-    followers = collisions.where("key != leader")
-    roots = stage(connected_components(_confirm(followers.selectExpr("key", "leader AS other"), bags, similarity)))
+    followers = colliding.select("key", F.inline("buckets")).where("key != leader")
+    roots = connected_components(_confirm(followers.select("key", "leader"), bags, similarity))
 
     torn = _with_root(followers, roots).groupBy("bucket").agg(F.expr("min(root) != max(root) AS torn")).where("torn")
-    unsettled = KeySet(followers.join(stage(torn), "bucket").select("key"))
+    unsettled = KeySet(stage(join_on(followers, torn, ["bucket"]).select("key").distinct()))
     if unsettled.size:
-        prefixes = stage(_rarest_units(unsettled.pick(bags, F.col("key")), similarity))
+        bags = unsettled.pick(bags, F.col("key"))
+        prefixes = stage(_rarest_units(bags, similarity))
         # The likeliest partners go first. They join up most of a class, which leaves little for the full search.
         for pair_up in (_likeliest_pairs, _possible_pairs):
-            pairs = stage(pair_up(stage(_with_root(prefixes, roots)), similarity).distinct())
-            if not pairs.isEmpty():
-                roots = stage(connected_components(roots.union(_confirm(pairs, bags, similarity))))
+            pairs = pair_up(_with_root(prefixes, roots), similarity)
+            roots = connected_components(roots.union(_confirm(pairs, bags, similarity)))
     return roots
 
 
@@ -137,9 +141,9 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs (`key`, `other`) whose multisets overlap enough, as edges."""
+    """Those pairs of text keys whose multisets overlap enough, as edges."""
     # `other` is the hot side. Joining it last shows adaptive execution the full weight of its rows.
-    both = pairs.distinct().join(bags, "key").join(bags.toDF("other", "other_units"), "other")
+    both = pairs.toDF("key", "other").distinct().join(bags, "key").join(bags.toDF("other", "other_units"), "other")
     overlap = F.size(F.array_intersect("units", "other_units"))
     similar = similarity.reached(overlap, F.size("units"), F.size("other_units"))
     return both.where(similar).selectExpr("key AS node", "other AS root")
@@ -151,9 +155,8 @@ def _rarest_units(bags: DataFrame, similarity: Similarity) -> DataFrame:
     `rest` counts the text's units from this one on, in order of rising frequency, and so bounds the overlap.
     """
     units = bags.select("key", F.size("units").alias("size"), F.explode("units").alias("unit"))
-    shared = stage(units.groupBy("unit").count().where("count > 1"))
     return (
-        units.join(shared, "unit")
+        join_on(units, units.groupBy("unit").count().where("count > 1"), ["unit"])
         .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY count DESC, unit) AS rest")
         .where(similarity.reached(F.col("rest"), F.col("size"), F.col("rest")))
         .drop("count")
@@ -174,8 +177,8 @@ def _worth_checking(similarity: Similarity) -> Column:
 def _likeliest_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the holders of each unit with just one of them: the one with the smallest share of rarer units."""
     best = F.max_by(F.struct("other_key", "other_root", "other_size", "other_rest"), F.expr("other_rest / other_size"))
-    anchors = stage(_anchors(prefixes, similarity).groupBy("unit").agg(best.alias("best")).select("unit", "best.*"))
-    return prefixes.join(anchors, "unit").where(_worth_checking(similarity)).selectExpr("key", "other_key AS other")
+    anchors = _anchors(prefixes, similarity).groupBy("unit").agg(best.alias("best")).select("unit", "best.*")
+    return join_on(prefixes, anchors, ["unit"]).where(_worth_checking(similarity)).select("key", "other_key")
 
 
 def _possible_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,11 +186,11 @@ def _possible_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
 
     Holders that look alike to the filter are ruled out together, so a large class is not compared member by member.
     """
-    kinds = stage(prefixes.drop("key").distinct())
+    kinds = prefixes.drop("key").distinct()
     return (
         kinds.join(_anchors(kinds, similarity), "unit")
         .where(_worth_checking(similarity) & F.expr("other_size < size OR other_size = size AND other_root < root"))
         .join(prefixes, ["unit", "root", "size", "rest"])
         .join(_anchors(prefixes, similarity), ["unit", "other_root", "other_size", "other_rest"])
-        .selectExpr("key", "other_key AS other")
+        .select("key", "other_key")
     )
