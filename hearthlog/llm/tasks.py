@@ -1,6 +1,8 @@
 """Running NumPy code over texts inside Spark tasks."""
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import pairwise
 
@@ -33,7 +35,9 @@ def measure_texts(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, slice_bytes):
-            yield pa.record_batch([*part.drop_columns("text").columns, *measure(part["text"].to_pylist())], names)
+            with _dropping_an_unused_model():
+                measured = measure(part["text"].to_pylist())
+            yield pa.record_batch([*part.drop_columns("text").columns, *measured], names)
 
     return map_batches(rows, apply, schema)
 
@@ -51,3 +55,15 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
 def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
     """A model that a worker keeps from task to task. It keeps only one, so the stages of a pipeline do not add up."""
     return build(*arguments)
+
+
+@contextmanager
+def _dropping_an_unused_model() -> Iterator[None]:
+    """Give back the memory of a model from an earlier stage, if the block turns out to have no use for it."""
+    before = resident.cache_info()
+    yield
+    if before.currsize and resident.cache_info() == before:
+        resident.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
