@@ -85,11 +85,12 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def n_characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+        return F.length("signs") - F.length(F.regexp_replace("signs", pattern, ""))
 
+    word_chars = F.length(F.concat_ws("", "words"))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "word_chars": word_chars,
         "n_symbols": n_characters(r"[#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         # A repeated phrase adds its three words, less those that the one before it has covered.
@@ -102,33 +103,41 @@ def measure(docs: DataFrame) -> DataFrame:
         ),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_plain_words": F.regexp_count(text, F.lit(_PLAIN_WORD)),
-        "n_letters": F.length(F.regexp_replace(F.concat_ws("", "words"), r"[^\p{L}\p{M}]+", "")),
+        "n_letters": word_chars - n_characters(r"[^\p{L}\p{M}]+"),
         "n_capitals": n_characters(r"\p{Lu}+"),
     }
-    # Every array is used at least twice, which keeps Catalyst from moving its definition into a lambda.
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .withColumn("phrases", _sorted_phrases())
-        .withColumn("repeats", _places_of_repeats())
+        .withColumn("signs", F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""))
+        .transform(_with_repeats)
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
-def _sorted_phrases() -> Column:
-    return F.expr(
-        """sort_array(transform(
-               slice(words, 1, greatest(size(words) - 2, 0)),
-               (word, at) -> struct(concat_ws(' ', word, words[at + 1], words[at + 2]) AS phrase, at AS at)))"""
-    )
-
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add `repeats`, the ascending places of the three-word phrases that occur more than once in `words`.
 
-def _places_of_repeats() -> Column:
-    return F.expr(
-        """sort_array(filter(
-               phrases, (this, i) -> this.phrase IN (get(phrases, i - 1).phrase, get(phrases, i + 1).phrase)).at)"""
-    )
+    Sorting brings equal phrases together. That is cheap for numbers made of a hash and a place, so those go first, and
+    only the few phrases whose hash recurs are then compared as text.
+    """
+    steps = {
+        "hashes": """sort_array(transform(
+            slice(words, 1, greatest(size(words) - 2, 0)),
+            (word, at) -> shiftleft(bigint(hash(word, words[at + 1], words[at + 2])), 32) | at))""",
+        "suspects": """transform(
+            filter(hashes, (this, i) -> (this >> 32) IN (get(hashes, i - 1) >> 32, get(hashes, i + 1) >> 32)),
+            this -> int(this & 2147483647))""",
+        "phrases": """sort_array(transform(
+            suspects, at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at AS at)))""",
+        "repeats": """sort_array(filter(
+            phrases, (this, i) -> this.phrase IN (get(phrases, i - 1).phrase, get(phrases, i + 1).phrase)).at)""",
+    }
+    # An array that a lambda reads is always used twice or more, which keeps Catalyst from moving its definition there.
+    for name, expression in steps.items():
+        rows = rows.withColumn(name, F.expr(expression))
+    return rows
 
 
 @dataclass(frozen=True)
