@@ -17,6 +17,7 @@ N_CODE_POINTS = 0x110000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _STRETCH_CHARS = 100_000
+_BLANK = regex.compile(r"\s")
 
 
 class Ragged(NamedTuple):
@@ -71,7 +72,7 @@ def folded_stretches(texts: Sequence[str], alphabet: str) -> Iterator[tuple[np.n
     offsets = offsets_of([len(text) + 1 for text in texts])
     start, last = 0, len(stream) - 1
     while start < last:
-        stop = stream.find(" ", min(start + _STRETCH_CHARS, last))
+        stop = _BLANK.search(stream, min(start + _STRETCH_CHARS, last)).start()
         yield _folding(alphabet).take(code_points(stream[start : stop + 1])), offsets.clip(start, stop) - start
         start = stop
 
