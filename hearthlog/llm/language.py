@@ -50,6 +50,10 @@ class Trust:
     prior_rows: float = 10.0
     min_confidence: float = 0.65
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.declared < 1 and 0 <= self.suffix < 1) or self.prior_rows <= 0:
+            raise ValueError("reliabilities must lie in [0, 1), and prior_rows must be positive")
+
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """What `identify` needs to know of raw pages: visible text, the language on the `html` tag, and the host."""

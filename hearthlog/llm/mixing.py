@@ -37,6 +37,12 @@ class Recipe:
     block_tokens: int = 2**18
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.flattening <= 1:
+            raise ValueError("flattening must lie in [0, 1]")
+        if (self.budget_tokens or 0) < 0 or min(self.max_epochs, self.block_tokens) <= 0:
+            raise ValueError("the budget must not be negative, and max_epochs and block_tokens must be positive")
+
 
 def source_weights(sized: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each `source` in rows with positive `n_tokens`: `source_tokens`, `exponent`, `weight` and token `quota`.
