@@ -53,21 +53,16 @@ class DailySummary:
         typed = readings.readable(readings.parse_lines(batch)).select(
             "mission_id", "line_no", "ts", "temp_c", month.alias("month")
         )
-        if self._times_stored(name):
-            self.lines.upsert(typed, ["month"], self.lines.read().where(F.col("month") == month), name)
+        if earlier := [tag for tag in self.lines.tags() if _month_of(tag) == _month_of(name)]:
+            outdated = self.lines.on_dates_of(earlier[-1]).where(F.col("month") == month)
+            self.lines.upsert(typed, ["month"], outdated, name)
         else:
             self.lines.append(typed, name)
         self._summarize(name)
 
-    def _times_stored(self, name: str) -> int:
-        return [*map(_month_of, self.lines.tags())].count(_month_of(name))
-
     def _summarize(self, name: str) -> None:
         """Recompute the days to which the last change of the lines added any, or from which it took any."""
-        if self._times_stored(name) == 1:
-            changed = self.lines.last_appended()
-        else:
-            changed = self.lines.read().union(self.lines.read_before(name)).where(F.col("month") == _month_of(name))
+        changed = self.lines.last_changed().where(F.col("month") == _month_of(name))
         date = utc_date("ts").alias("reading_date")
         touched = stage(changed.select("mission_id", date).distinct())
         affected = self.lines.near(touched, F.col("reading_date")).select("*", date).join(touched, _DAY_KEY, "semi")

@@ -42,6 +42,20 @@ class DatedTable(Table):
         names = [name for name in commit.layers[0] if _label_of(name) in wanted] if commit else []
         return self._scan(names, self._schema)
 
+    def on_dates_of(self, tag: str) -> DataFrame:
+        """The current rows on the dates to which the latest change tagged `tag` wrote. No other file is opened."""
+        (names,) = self._required().layers
+        for version in range(self._version, 0, -1):
+            if self._load(version).tag == tag:
+                dates = {*map(_label_of, self._names_at(version) - self._names_at(version - 1))}
+                return self._scan([name for name in names if _label_of(name) in dates], self._schema)
+        raise KeyError(f"no change of {self.path} is tagged {tag}")
+
+    def last_changed(self) -> DataFrame:
+        """The rows of the subfolders that the last change added, and of those that it retired."""
+        (names,) = self._required().layers
+        return self._scan(sorted(set(names) ^ self._names_at(self._version - 1)), self._schema)
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None, tag: str | None = None
     ) -> None:
@@ -57,6 +71,9 @@ class DatedTable(Table):
         untouched = [name for name in names if _label_of(name) not in dates]
         self._record(Commit(self._commit.schema, [[*untouched, *new]], tag=tag))
 
+    def _names_at(self, version: int) -> set[str]:
+        return set(self._load(version).layers[0]) if version else set()
+
     def _store(self, rows: DataFrame, partition_by: Sequence[str] = (), tier: int = 0) -> list[str]:
         # Rebalancing gives a quiet day one file, and splits a busy one over many tasks.
         dated = rows.withColumn(_DATE, _label(self._date)).hint("rebalance", _DATE)

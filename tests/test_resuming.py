@@ -133,6 +133,28 @@ def test_corrected_and_withdrawn_lines_reach_the_daily_summary(spark, tmp_path):
         assert_same(summary, defined("refresh_daily_summary", data_dir))
 
 
+def test_a_changed_month_opens_only_its_own_days_of_the_daily_summary(spark, tmp_path):
+    january, february = (datetime(2019, month, 9, tzinfo=UTC) for month in (1, 2))
+    schema = "mission_id long, line_no long, ts_text string, value_text string, loaded_at timestamp"
+    summary = DailySummary(Outputs(spark, str(tmp_path)))
+
+    def refresh(day: str, value: str) -> None:
+        lines = [(1, 1, "2019-01-01T00:00:00Z", "10", january), (1, 2, f"2019-02-{day}T00:00:00Z", value, february)]
+        summary.refresh(spark.createDataFrame(lines, schema))
+
+    refresh("01", "20")
+    intact = {path: path.read_bytes() for path in tmp_path.glob("*/*/_date=2019-01-01/*.parquet")}
+    assert len(intact) == 2
+    # Damage made up for the test: opening one of January's files now fails.
+    for path in intact:
+        path.write_bytes(b"not Parquet")
+    refresh("02", "99")
+    for path, content in intact.items():
+        path.write_bytes(content)
+    days = summary.days.read().selectExpr("string(reading_date)", "max_temp")
+    assert_same(days, [("2019-01-01", 10.0), ("2019-02-02", 99.0)])
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_any_order_of_arrival_and_stops(spark, awkward_dir, tmp_path, name):
     tables, data_dir, out_dir = awkward_study.tables(), tmp_path / "data", str(tmp_path / "out")
