@@ -12,6 +12,9 @@ from hearthlog.operators.readings import BLOCK_KEY, line_block, readable
 from hearthlog.operators.signals import MAX_GAP, SCALE_MAX_C
 from hearthlog.sources.scratch import stage
 
+# The holders of a reading are paired up on the spot while there are at most this many.
+MAX_PAIRED_HOLDERS = 32
+
 
 def gaps(lines: DataFrame, longer_than: int = MAX_GAP) -> DataFrame:
     """The pairs of successive readings that are more than `longer_than` seconds apart.
@@ -65,16 +68,8 @@ def spikes(readings: DataFrame, jump_c: float = 100.0, max_gap: int = MAX_GAP) -
     """The readings more than `jump_c` away from both near neighbours, with the neighbours' mean to replace them."""
     direction = f"""CASE WHEN temp_c - previous_temp > {jump_c}D AND temp_c - next_temp > {jump_c}D THEN 'up'
                          WHEN previous_temp - temp_c > {jump_c}D AND next_temp - temp_c > {jump_c}D THEN 'down' END"""
-    return (
-        series.with_neighbours(readings, before=max_gap, after=max_gap)
-        .selectExpr(
-            "mission_id",
-            "ts",
-            "temp_c",
-            f"{direction} AS direction",
-            "(previous_temp + next_temp) / 2 AS replacement_c",
-        )
-        .where("direction IS NOT NULL")
+    return series.where_neighbours(readings, F.expr(direction).isNotNull(), max_gap).selectExpr(
+        "mission_id", "ts", "temp_c", f"{direction} AS direction", "(previous_temp + next_temp) / 2 AS replacement_c"
     )
 
 
@@ -174,6 +169,40 @@ def duplicate_recordings(readings: DataFrame, min_shared: int = 20, min_containm
     )
 
 
+def duplicate_suspects(readings: DataFrame, min_shared: int = 20, min_containment: float = 0.5) -> DataFrame:
+    """The `mission_id` of every mission in a pair of `duplicate_recordings`, and of few others, from one shuffle.
+
+    Agreements are counted within each slice of time. Slices in which a pair shares less than half of `min_containment`
+    cannot add up to half the required overlap, so they are dropped on the spot and the others must give the rest.
+    A reading with more than `MAX_PAIRED_HOLDERS` makes suspects of them all.
+    """
+    alike = Window.partitionBy("ts", "temp_c", "slice")
+    is_paired = F.col("n_holders") <= MAX_PAIRED_HOLDERS
+    # A mission is its own partner, which counts its readings. The partner null stands for a crowd.
+    partners = F.when(is_paired, F.col("holders")).otherwise(F.array("mission_id", F.lit(None)))
+    in_slices = (
+        series.gather_across_missions(readings)
+        .select(*series.SLICE_KEY, "ts", "temp_c", F.count("*").over(alike).alias("n_holders"))
+        .withColumn("holders", F.collect_list(F.when(is_paired, F.col("mission_id"))).over(alike))
+        .select(*series.SLICE_KEY, F.explode(partners).alias("other_id"))
+        .groupBy(*series.SLICE_KEY, "other_id")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("size", F.max("shared").over(Window.partitionBy(*series.SLICE_KEY)))
+        .where(f"other_id IS NULL OR 2 * shared >= size * {min_containment}D")
+    )
+    return (
+        in_slices.repartition("mission_id")
+        .groupBy("mission_id", "other_id")
+        .agg(F.sum("shared").alias("shared"))
+        .withColumn("size", F.max("shared").over(Window.partitionBy("mission_id")))
+        .where("NOT other_id <=> mission_id")
+        .where(f"other_id IS NULL OR 2 * shared >= greatest({min_shared}, floor(size * {min_containment}D))")
+        .selectExpr("explode(array(mission_id, other_id)) AS mission_id")
+        .dropna()
+        .distinct()
+    )
+
+
 def duplicate_candidates(readings: DataFrame, min_shared: int, min_containment: float) -> tuple[DataFrame, DataFrame]:
     """Each mission's weighted bundles, and the pairs that `duplicate_recordings` has to count out."""
     readings = stage(readings.select("mission_id", "ts", "temp_c"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import utc_date
 from hearthlog.functions.parsing import parse_decimal, parse_instant, written_date
+from hearthlog.operators import series
 
 # Line numbers are unique within a mission, so a block holds at most 2 ** BLOCK_BITS lines however long the mission is.
 BLOCK_BITS = 14
@@ -50,12 +51,17 @@ def keep_text_of_unreadable(lines: DataFrame) -> DataFrame:
 
 
 def latest_per_instant(lines: DataFrame) -> DataFrame:
-    """One reading per mission and instant. A later readable line corrects an earlier one; `copies` counts them."""
-    return (
-        readable(lines)
-        .groupBy("mission_id", "ts")
+    """One reading per mission and instant. A later readable line corrects an earlier one; `copies` counts them.
+
+    Nearly every line is a group of its own, so lines are grouped only after the shuffle. It leaves the readings
+    partitioned as `series` needs them.
+    """
+    latest = (
+        series.gather_slices(readable(lines))
+        .groupBy(*series.SLICE_KEY, "ts")
         .agg(*measures(line_no="max(line_no)", temp_c="max_by(temp_c, line_no)", copies="count(*)"))
     )
+    return latest if "slice" in lines.columns else latest.drop("slice")
 
 
 def index_blocks(raw: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthlog.functions.clock import HOUR, MICROS_PER_SECOND, elapsed, period
+from hearthlog.operators import shuffles
 
 SLICE_SECONDS = 6 * HOUR
+SLICE_KEY = ["mission_id", "slice"]
 
 # The columns that identify a run after `link_fragments`.
 RUN_KEY = ("mission_id", "inner_slice", "run_no")
@@ -26,6 +28,27 @@ def in_slice() -> WindowSpec:
     return Window.partitionBy("mission_id", "slice").orderBy("ts")
 
 
+def with_slice(rows: DataFrame) -> DataFrame:
+    """Add the `slice` that holds `ts`."""
+    return rows.withColumn("slice", period("ts", SLICE_SECONDS))
+
+
+def gather_slices(rows: DataFrame) -> DataFrame:
+    """Add `slice` and shuffle by mission and slice. Rows that have a `slice` already are left where they lie.
+
+    Neighbouring readings travel together, so they compress well. The shuffle is keyed by an expression on `ts`, and so
+    still serves later steps if `slice` is dropped and added again.
+    """
+    if "slice" in rows.columns:
+        return rows
+    return with_slice(shuffles.gather(rows, "mission_id", period("ts", SLICE_SECONDS)))
+
+
+def gather_across_missions(rows: DataFrame) -> DataFrame:
+    """Like `gather_slices`, with all missions side by side in each slice. `rows` should be cheap to read twice."""
+    return rows if "slice" in rows.columns else shuffles.in_ranges(with_slice(rows), "slice")
+
+
 def with_margins(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
     """Give each `slice` its own readings and, with `is_own` false, those `before` and `after` it by so many seconds."""
     first, last = (f"floor((unix_seconds(ts) + {seconds}) / {SLICE_SECONDS})" for seconds in (-after, before))
@@ -49,6 +72,32 @@ def with_neighbours(readings: DataFrame, before: int = 0, after: int = 0) -> Dat
     return rows.where("is_own").drop("slice", "is_own")
 
 
+def where_neighbours(readings: DataFrame, condition: Column, reach: int) -> DataFrame:
+    """The rows of `with_neighbours`, looking `reach` seconds both ways, that meet `condition`.
+
+    Only those and the first and last reading of each slice leave their slice, so this suits a rare condition.
+    """
+    reading, sides = F.struct("ts", F.col("temp_c").alias("temp")), {"previous": F.lag, "next": F.lead}
+    beside = {f"_{side}": neighbour(reading).over(in_slice()) for side, neighbour in sides.items()}
+    near = {
+        f"{side}_{part}": F.when(F.abs(elapsed("ts", f"_{side}.ts")) <= reach, F.col(f"_{side}.{part}"))
+        for side in sides
+        for part in ("ts", "temp")
+    }
+    at_edge = F.expr("_previous IS NULL OR _next IS NULL")
+    return (
+        with_slice(readings)
+        .withColumns(beside)
+        .withColumns(near)
+        .where(at_edge | condition)
+        .withColumn("slice", F.when(~at_edge, F.col("slice")))
+        .withColumns({name: F.coalesce(name, across) for name, across in beside.items()})
+        .withColumns(near)
+        .where(condition)
+        .drop("slice", *beside)
+    )
+
+
 def number_fragments(readings: DataFrame, state: Column, max_gap: int | None = None) -> DataFrame:
     """Number the stretches of equal `state` within each slice, as `fragment_no` from 1.
 

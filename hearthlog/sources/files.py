@@ -17,6 +17,9 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Version 2 pages hold times and line numbers as differences, which in a series are nearly all the same.
+_SERIES_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 # For each session with writes under way: how many there are, and the encoding to restore after the last.
 _writing: dict[SparkSession, tuple[int, str]] = {}
@@ -76,10 +79,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write to a folder that must not exist yet.
 
     Instants are stored as 64-bit microseconds. Unlike Spark's default encoding, that one has min/max statistics, so
-    time filters skip row groups.
+    time filters skip row groups. Tables that have instants are encoded as suits a time series.
     """
+    options = _SERIES_OPTIONS if any(kind == "timestamp" for _, kind in rows.dtypes) else {}
     with _microsecond_timestamps(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 
 @contextmanager
