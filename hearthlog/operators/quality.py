@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, elapsed, period
-from hearthlog.operators import series
+from hearthlog.operators import series, shuffles
 from hearthlog.operators.ordering import running_totals
 from hearthlog.operators.readings import BLOCK_KEY, line_block, readable
 from hearthlog.operators.signals import MAX_GAP, SCALE_MAX_C
@@ -150,8 +150,12 @@ def duplicate_recordings(readings: DataFrame, min_shared: int = 20, min_containm
     And a mission looks for partners only through its rarest items, so many that the rest could give at most half the
     required overlap (prefix filtering; Chaudhuri et al., 2006). Only a pair that finds the other half among them is
     counted out in full, so missions that agree now and then by chance never are.
+
+    Chance agreements grow with the square of the missions, so only the `duplicate_suspects` are bundled at all.
     """
-    items, candidates = duplicate_candidates(readings, min_shared, min_containment)
+    readings = stage(readings.select("mission_id", "ts", "temp_c"))
+    suspects = stage(duplicate_suspects(readings, min_shared, min_containment))
+    items, candidates = duplicate_candidates(readings.join(suspects, "mission_id", "semi"), min_shared, min_containment)
     return (
         candidates.join(items, "mission_id")
         .join(items.selectExpr("mission_id AS other_id", "bundle"), ["other_id", "bundle"], "semi")
@@ -207,18 +211,18 @@ def duplicate_candidates(readings: DataFrame, min_shared: int, min_containment:
     """Each mission's weighted bundles, and the pairs that `duplicate_recordings` has to count out."""
     readings = stage(readings.select("mission_id", "ts", "temp_c"))
     # The set of holders is named by its size, its extremes and a 128-bit digest, without ever being collected.
-    holders = (
-        readings.groupBy("ts", "temp_c")
-        .agg(
-            *measures(
-                bundle="""struct(count(*) AS n_holders, min(mission_id) AS lowest, max(mission_id) AS highest,
-                    bit_xor(xxhash64(1, mission_id)) AS digest_1, bit_xor(xxhash64(2, mission_id)) AS digest_2)"""
-            )
-        )
-        .where("bundle.n_holders > 1")
-    )
+    holders = {
+        "n_holders": "count(*)",
+        "lowest": "min(mission_id)",
+        "highest": "max(mission_id)",
+        "digest_1": "bit_xor(xxhash64(1, mission_id))",
+        "digest_2": "bit_xor(xxhash64(2, mission_id))",
+    }
+    alike = Window.partitionBy("ts", "temp_c")
     items = stage(
-        readings.join(stage(holders), ["ts", "temp_c"])
+        shuffles.gather(readable(readings), "ts", "temp_c")
+        .withColumn("bundle", F.struct(*(F.expr(sql).over(alike).alias(name) for name, sql in holders.items())))
+        .where("bundle.n_holders > 1")
         .groupBy("mission_id", "bundle")
         .agg(F.count("*").alias("weight"))
     )

@@ -102,3 +102,10 @@ def test_spikes_on_the_edges_of_slices_are_found(large, steady_dir):
 def test_chance_makes_no_suspects_but_a_crowd_does(spark, monkeypatch, max_holders, n_suspects):
     monkeypatch.setattr(quality, "MAX_PAIRED_HOLDERS", max_holders)
     assert_same(quality.duplicate_suspects(room_temperatures(spark, 60)), [(n,) for n in range(n_suspects)])
+
+
+def test_only_suspects_are_bundled(spark, monkeypatch):
+    bundled, candidates = [], quality.duplicate_candidates
+    monkeypatch.setattr(quality, "duplicate_candidates", lambda *given: bundled.append(given[0]) or candidates(*given))
+    assert_same(quality.duplicate_recordings(room_temperatures(spark, 60)), [(0, 1, 288, 288, 288, 1.0)])
+    assert [rows.count() for rows in bundled] == [2 * 288]
