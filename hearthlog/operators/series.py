@@ -8,7 +8,7 @@ Since instants are distinct, the size of a slice is bounded by the logger's rate
 22 million rows for one that reads every millisecond.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ SLICE_KEY = ["mission_id", "slice"]
 # The columns that identify a run after `link_fragments`.
 RUN_KEY = ("mission_id", "inner_slice", "run_no")
 
+Aggregates = Mapping[str, Callable[[Column], Column]]
+
 
 def in_slice() -> WindowSpec:
     """The readings of one mission and slice, in time order."""
@@ -49,12 +51,17 @@ def gather_across_missions(rows: DataFrame) -> DataFrame:
     return rows if "slice" in rows.columns else shuffles.in_ranges(with_slice(rows), "slice")
 
 
-def with_margins(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """Give each `slice` its own readings and, with `is_own` false, those `before` and `after` it by so many seconds."""
-    first, last = (f"floor((unix_seconds(ts) + {seconds}) / {SLICE_SECONDS})" for seconds in (-after, before))
-    return readings.withColumn("slice", F.expr(f"explode(sequence({first}, {last}))")).withColumn(
-        "is_own", F.col("slice") == period("ts", SLICE_SECONDS)
-    )
+def with_margins(
+    readings: DataFrame, before: int = 0, after: int = 0, length: int = SLICE_SECONDS, n_rows: int | None = None
+) -> DataFrame:
+    """Give each `slice` its own readings and, with `is_own` false, those `before` and `after` it by so many seconds.
+
+    Slices are `length` seconds long. `n_rows` sizes the tasks, if later steps multiply the rows.
+    """
+    first, last = (f"floor((unix_seconds(ts) + {seconds}) / {length})" for seconds in (-after, before))
+    copied = readings.withColumn("slice", F.expr(f"explode(sequence({first}, {last}))"))
+    gathered = shuffles.gather(copied, *SLICE_KEY, n_rows=n_rows)
+    return gathered.withColumn("is_own", F.col("slice") == period("ts", length))
 
 
 def with_neighbours(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
@@ -145,7 +152,7 @@ def _continues(window: WindowSpec, start: str, end: str, max_gap: int | None) ->
     return F.coalesce(same, F.lit(False))
 
 
-def trailing(readings: DataFrame, seconds: int, aggregates: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def trailing(readings: DataFrame, seconds: int, aggregates: Aggregates) -> DataFrame:
     """Aggregate `temp_c` over the `seconds` up to each reading, ends included, with `min`, `max`, `sum` or `count`.
 
     A sliding frame would recompute the aggregate for every row, at a cost that grows with the square of the sampling
@@ -153,13 +160,32 @@ def trailing(readings: DataFrame, seconds: int, aggregates: Mapping[str, Callabl
     and the tail of the one before, and both are running aggregates. Each reading is echoed one tile later, where it
     stands at the last moment at which it still counts.
     """
+    return trailing_windows(readings, [(seconds, aggregates)])
+
+
+def trailing_windows(readings: DataFrame, windows: Sequence[tuple[int, Aggregates]]) -> DataFrame:
+    """Several `trailing` windows from one shuffle. The echoes are made after it, so only margins cross it twice.
+
+    If slices of the usual length are long enough for the windows, the rows keep their `slice`.
+    """
+    longest = max(seconds for seconds, _ in windows)
+    length = max(SLICE_SECONDS, 2 * longest)
+    n_echoed = 2 * shuffles.source_rows(readings) * (length + longest) // length
+    rows = with_margins(readings, before=longest, length=length, n_rows=n_echoed)
+    for seconds, aggregates in sorted(windows, key=lambda window: -window[0]):
+        rows = _over_tiles(rows.where(f"unix_seconds(ts) + {seconds} >= slice * {length}"), seconds, aggregates)
+    own = rows.where("is_own").drop("is_own")
+    return own if length == SLICE_SECONDS else own.drop("slice")
+
+
+def _over_tiles(readings: DataFrame, seconds: int, aggregates: Aggregates) -> DataFrame:
     length = seconds * MICROS_PER_SECOND
     echoed = (
         readings.selectExpr("*", "explode(array(false, true)) AS _is_echo")
         .selectExpr("*", f"unix_micros(ts) + if(_is_echo, {length}L, 0) AS _at")
         .selectExpr("*", f"_at - pmod(_at, {length}L) AS _tile")
     )
-    tile = Window.partitionBy("mission_id", "_tile")
+    tile = Window.partitionBy(*SLICE_KEY, "_tile")
     tail = tile.orderBy(F.desc("_at"), F.desc("_is_echo")).rowsBetween(Window.unboundedPreceding, 0)
     head = tile.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     echo = F.expr("if(_is_echo, temp_c, NULL)")

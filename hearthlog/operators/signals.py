@@ -40,12 +40,9 @@ def resample(readings: DataFrame, step: int = 5 * MINUTE, max_gap: int = MAX_GAP
 
 def rolling_baseline(readings: DataFrame, smooth_over: int = 30 * MINUTE, baseline_over: int = DAY) -> DataFrame:
     """Add a trailing mean, the trailing minimum that stands for room temperature, and the excess over it."""
-    smoothed = series.trailing(
-        readings.select("mission_id", "ts", "temp_c"), smooth_over, {"total": F.sum, "n": F.count}
-    )
-    smoothed = smoothed.selectExpr("mission_id", "ts", "temp_c", "total / n AS smooth_c")
-    return series.trailing(smoothed, baseline_over, {"baseline_c": F.min}).selectExpr(
-        "*", "temp_c - baseline_c AS excess_c"
+    windows = [(smooth_over, {"total": F.sum, "n": F.count}), (baseline_over, {"baseline_c": F.min})]
+    return series.trailing_windows(readings.select("mission_id", "ts", "temp_c"), windows).selectExpr(
+        "mission_id", "ts", "temp_c", "total / n AS smooth_c", "baseline_c", "temp_c - baseline_c AS excess_c"
     )
 
 

@@ -109,3 +109,9 @@ def test_only_suspects_are_bundled(spark, monkeypatch):
     monkeypatch.setattr(quality, "duplicate_candidates", lambda *given: bundled.append(given[0]) or candidates(*given))
     assert_same(quality.duplicate_recordings(room_temperatures(spark, 60)), [(0, 1, 288, 288, 288, 1.0)])
     assert [rows.count() for rows in bundled] == [2 * 288]
+
+
+def test_both_trailing_windows_share_a_shuffle(large, steady_dir, shuffles_of):
+    result = JOBS["rolling_baseline"](large, steady_dir)
+    assert by_slice(shuffles_of(result, "temp_c")) == [True, True]
+    assert_same(result, defined("rolling_baseline", steady_dir))
