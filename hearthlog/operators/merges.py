@@ -16,12 +16,13 @@ def reading_changes(stored: DataFrame, delivered_lines: DataFrame) -> DataFrame:
     """The delivered readings that are new or differ from the stored ones, with their `outcome`.
 
     Within the delivery, the last folder and then the last record wins. The store is first narrowed to the delivered
-    instants, so for a small delivery it is scanned but not shuffled.
+    missions, whose ids are few enough to broadcast long after their instants are not. The others are only scanned.
     """
     delivered = stage(
         readable(delivered_lines).groupBy(*READING_KEY).agg(*measures(temp_c="max_by(temp_c, struct(folder, row_no))"))
     )
-    before = stored.join(delivered, READING_KEY, "semi").selectExpr(*READING_KEY, "temp_c AS stored_c", "outcome")
+    missions = stage(delivered.select("mission_id").distinct())
+    before = stored.join(missions, "mission_id", "semi").selectExpr(*READING_KEY, "temp_c AS stored_c", "outcome")
     return (
         delivered.join(before, READING_KEY, "left")
         .where("NOT temp_c <=> stored_c")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlog.operators.joins import without_partner
+from hearthlog.operators.joins import join_on, without_partner
 from hearthlog.sources.files import Location
 from hearthlog.sources.scratch import stage
 from hearthlog.sources.tables import Commit, Table
@@ -67,7 +67,7 @@ class DatedTable(Table):
         dates = _labels(rows, self._date) | (set() if touched is None else _labels(touched, self._date))
         (names,) = self._commit.layers
         old = self._scan([name for name in names if _label_of(name) in dates], self._schema)
-        new = self._store(without_partner(old, rows if touched is None else touched, key).unionByName(rows))
+        new = self._store(_not_replaced(old, rows if touched is None else touched, key).unionByName(rows))
         untouched = [name for name in names if _label_of(name) not in dates]
         self._record(Commit(self._commit.schema, [[*untouched, *new]], tag=tag))
 
@@ -82,6 +82,15 @@ class DatedTable(Table):
         return [f"{folder}/{child}" for child in sorted(children) if child.startswith(f"{_DATE}=")]
 
 
+def _not_replaced(old: DataFrame, replaced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `old` rows whose key is not among the `replaced`. Only those that match in its first column are compared."""
+    if len(key) == 1:
+        return without_partner(old, replaced, key)
+    leading = stage(replaced.select(key[0]).distinct())
+    at_risk, safe = (join_on(old, leading, key[:1], how) for how in ("semi", "anti"))
+    return safe.union(without_partner(at_risk, replaced, key))
+
+
 def _label(date: Column) -> Column:
     return F.coalesce(date.cast("string"), F.lit(_UNDATED))
 

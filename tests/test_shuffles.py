@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.catalog import JOBS
+from hearthlog.functions.clock import utc_date
 from hearthlog.operators import quality, screening, shuffles
 from hearthlog.plans.study import Study
+from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
 from tests.support import assert_same, defined, write_study
 
@@ -115,3 +117,15 @@ def test_both_trailing_windows_share_a_shuffle(large, steady_dir, shuffles_of):
     result = JOBS["rolling_baseline"](large, steady_dir)
     assert by_slice(shuffles_of(result, "temp_c")) == [True, True]
     assert_same(result, defined("rolling_baseline", steady_dir))
+
+
+def test_an_upsert_compares_only_the_rows_of_delivered_missions(spark, tmp_path, monkeypatch):
+    compared, compare = [], dated_tables.without_partner
+    monkeypatch.setattr(dated_tables, "without_partner", lambda *given: compared.append(given[0]) or compare(*given))
+    rows, key = room_temperatures(spark, 10), ["mission_id", "ts"]
+    table = dated_tables.DatedTable(spark, str(tmp_path), rows.schema.toDDL(), utc_date("ts"), key)
+    table.write(rows)
+    changed = rows.selectExpr(*key, "if(mission_id = 3 AND unix_seconds(ts) < 900, 99, temp_c) AS temp_c")
+    table.upsert(changed.where("temp_c = 99"), key)
+    assert_same(table.read(), changed)
+    assert [old.count() for old in compared] == [288]
