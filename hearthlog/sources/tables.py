@@ -139,7 +139,8 @@ class Table:
             self.write(kept.unionByName(rows, allowMissingColumns=True), tag=tag)
             return
         layer = self._store(rows)
-        keys = layer if touched is None else self._store(touched.select(*key))
+        # Stored once each, the keys are usually few enough to broadcast, and then reading the table needs no shuffle.
+        keys = self._store((self._scan(layer, rows.schema) if touched is None else touched).select(*key).distinct())
         self._record(Commit(rows.schema.jsonValue(), [*commit.layers, layer], [*commit.replaced, *keys], key, tag=tag))
 
     def _compacted(self, names: list[str], schema: StructType) -> list[str]:

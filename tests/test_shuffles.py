@@ -14,6 +14,7 @@ from hearthlog.operators import quality, screening, shuffles
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
+from hearthlog.sources.tables import Table
 from tests.support import assert_same, defined, write_study
 
 N_MISSIONS, N_LINES, N_TASKS = 4, 400, 5
@@ -129,3 +130,12 @@ def test_an_upsert_compares_only_the_rows_of_delivered_missions(spark, tmp_path,
     table.upsert(changed.where("temp_c = 99"), key)
     assert_same(table.read(), changed)
     assert [old.count() for old in compared] == [288]
+
+
+def test_a_table_is_read_without_a_shuffle_after_a_large_change_to_few_keys(large, tmp_path, shuffles_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    table, rows = Table(large, str(tmp_path)), large.range(50_000).selectExpr("id % 4 AS key", "xxhash64(id) AS value")
+    table.write(rows)
+    table.upsert(rows.where("key < 2"), ["key"])
+    assert shuffles_of(table.read(), "value") == []
+    assert table.read().count() == 50_000
