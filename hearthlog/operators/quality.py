@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
-from hearthlog.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, elapsed, period
+from hearthlog.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, elapsed, period
 from hearthlog.operators import series, shuffles
 from hearthlog.operators.ordering import running_totals
 from hearthlog.operators.readings import BLOCK_KEY, line_block, readable
@@ -19,23 +19,23 @@ MAX_PAIRED_HOLDERS = 32
 def gaps(lines: DataFrame, longer_than: int = MAX_GAP) -> DataFrame:
     """The pairs of successive readings that are more than `longer_than` seconds apart.
 
-    No such gap fits inside a period of that length, so only the first and last reading of each period get shuffled.
-    Periods are compared within each day, and only a day's first and last across the whole mission.
+    No such gap fits inside a period of that length, so only the first and last reading of each period are kept.
+    Periods are compared within each slice, and only a slice's first and last across the whole mission.
     """
     periods = (
-        readable(lines)
-        .groupBy("mission_id", period("ts", longer_than).alias("period"))
+        series.gather_slices(readable(lines))
+        .groupBy(*series.SLICE_KEY, period("ts", longer_than).alias("period"))
         .agg(*measures(opens="min(struct(ts, ~line_no, temp_c))", closes="max(struct(ts, line_no, temp_c))"))
     )
-    in_day = Window.partitionBy("mission_id", "day").orderBy("period")
+    in_slice = series.in_slice()
     at_edge = F.col("before").isNull() | F.col("is_last")
     is_gap = elapsed("before.ts", "opens.ts") > longer_than
     return (
-        periods.withColumn("day", period("opens.ts", DAY))
-        .withColumns({"before": F.lag("closes").over(in_day), "is_last": F.lead("period").over(in_day).isNull()})
+        periods.withColumn("ts", F.col("opens.ts"))
+        .withColumns({"before": F.lag("closes").over(in_slice), "is_last": F.lead("ts").over(in_slice).isNull()})
         .where(at_edge | is_gap)
-        .withColumn("day", F.when(~at_edge, F.col("day")))
-        .withColumn("before", F.coalesce("before", F.lag("closes").over(in_day)))
+        .withColumn("slice", F.when(~at_edge, F.col("slice")))
+        .withColumn("before", F.coalesce("before", F.lag("closes").over(in_slice)))
         .where(is_gap)
         .select(
             "mission_id",

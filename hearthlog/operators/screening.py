@@ -66,9 +66,9 @@ def screen(lines: DataFrame, missions: DataFrame) -> DataFrame:
 def device_health(lines: DataFrame, catalog: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """For each device that any mission in the catalog names, the share of its missions with each of the `FAULTS`."""
     lines = _typed(lines)
-    readings = stage(latest_per_instant(lines).drop("copies"))
+    readings = _shared_readings(lines)
     findings = {
-        "gap": quality.gaps(lines).where(f"gap_start >= {FIRST_SOUND}"),
+        "gap": quality.gaps(readings).where(f"gap_start >= {FIRST_SOUND}"),
         "stuck": quality.stuck_runs(readings),
         "spike": quality.spikes(readings),
     }

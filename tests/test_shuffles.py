@@ -139,3 +139,12 @@ def test_a_table_is_read_without_a_shuffle_after_a_large_change_to_few_keys(larg
     table.upsert(rows.where("key < 2"), ["key"])
     assert shuffles_of(table.read(), "value") == []
     assert table.read().count() == 50_000
+
+
+def test_all_checks_of_a_device_share_one_shuffle_of_the_lines(large, steady_dir, shuffles_of):
+    study = Study(large, steady_dir)
+    rates = screening.device_health(study.lines, study.table("missions"))
+    # The second shuffle holds only the spikes and the edges of slices.
+    assert by_slice(shuffles_of(rates, "temp_c")) == [True, True]
+    assert by_slice(shuffles_of(rates, "line_no")) == [True]
+    assert_same(rates, defined("device_health", steady_dir))
