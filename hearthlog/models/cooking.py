@@ -20,7 +20,7 @@ def with_features(readings: DataFrame, guide_c: float) -> DataFrame:
     """Add `FEATURES`: heat in steps of ten degrees from the guide line, and fall and rise in doubling steps."""
     recent = series.trailing(readings.select("mission_id", "ts", "temp_c"), MAX_GAP, {"high": F.max, "low": F.min})
     return recent.selectExpr(
-        "mission_id",
+        *series.SLICE_KEY,
         "ts",
         f"int(ceil(greatest(-5, least((temp_c - {guide_c}D) / 10, 25)))) AS heat_band",
         "int(least(log2(1 + (high - temp_c)), 11)) AS fall_band",

@@ -9,6 +9,7 @@ from hearthlog.functions.clock import DAY, HOUR, MINUTE, period, shift
 from hearthlog.operators.events import join_minute_ranges
 from hearthlog.operators.joins import join_on
 from hearthlog.operators.readings import BLOCK_KEY
+from hearthlog.operators.series import SLICE_KEY, SLICE_SECONDS
 
 COOKING = "cooking"
 NORMAL = "normal"
@@ -25,7 +26,13 @@ def tag(recordings: DataFrame, deployments: DataFrame) -> DataFrame:
 
 
 def mark_cooking(lines: DataFrame, covered_ranges: DataFrame) -> DataFrame:
-    """Add `is_cooking`, and `n_events`, the number of events that touch the line's minute. No line is repeated."""
+    """Add `is_cooking`, and `n_events`, the number of events that touch the line's minute. No line is repeated.
+
+    Readings that have a `slice` are not shuffled again: the ranges are sent to their slices.
+    """
+    if "slice" in lines.columns:
+        sliced = covered_ranges.withColumn("slice", F.floor(F.col("hour") / (SLICE_SECONDS // HOUR)))
+        return _mark_in_place(lines, sliced, SLICE_KEY)
     return join_minute_ranges(lines, covered_ranges, "left").withColumns(
         {"is_cooking": F.expr("n_events IS NOT NULL"), "n_events": F.zeroifnull("n_events")}
     )
@@ -36,20 +43,23 @@ def mark_blocks(gathered: DataFrame, covered_ranges: DataFrame) -> DataFrame:
 
     Each block is sent the ranges of just those hours in which it has lines, as a count for each minute.
     """
+    hours = gathered.select(*BLOCK_KEY, period("ts", HOUR).alias("hour")).distinct()
+    return _mark_in_place(gathered, hours.join(covered_ranges, ["mission_id", "hour"]), BLOCK_KEY)
+
+
+def _mark_in_place(lines: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     hour, minute = period("ts", HOUR), F.pmod(period("ts", MINUTE), 60).cast("int")
     per_minute = """transform(sequence(hour * 60, hour * 60 + 59), minute ->
         aggregate(ranges, 0, (n, range) -> if(minute BETWEEN range.first AND range.last, range.n, n)))"""
-    by_block = (
-        gathered.select(*BLOCK_KEY, hour.alias("hour"))
-        .distinct()
-        .join(covered_ranges, ["mission_id", "hour"])
-        .groupBy(*BLOCK_KEY, "hour")
+    by_key = (
+        ranges.repartition(*keys)
+        .groupBy(*keys, "hour")
         .agg(*measures(ranges="collect_list(struct(first_minute AS first, last_minute AS last, int(n_events) AS n))"))
-        .groupBy(*BLOCK_KEY)
+        .groupBy(*keys)
         .agg(*measures(by_hour=f"map_from_entries(collect_list(struct(hour, {per_minute})))"))
     )
     n_events = F.zeroifnull(F.get(F.try_element_at("by_hour", hour), minute))
-    marked = gathered.join(by_block, BLOCK_KEY, "left").select(*gathered.columns, n_events.alias("n_events"))
+    marked = lines.join(by_key.hint("merge"), keys, "left").select(*lines.columns, n_events.alias("n_events"))
     return marked.withColumn("is_cooking", F.col("n_events") > 0)
 
 

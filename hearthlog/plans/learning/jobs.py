@@ -22,7 +22,7 @@ def learn_cooking_labels(
     """
     study, outputs = Study(spark, data_dir, config), Outputs(spark, out_dir)
     described = cooking.with_features(study.readings, config.guide_c)
-    marked = stage(labels.mark_cooking(described, study.covered_ranges).drop("n_events"))
+    marked = stage(labels.mark_cooking(described, study.covered_ranges).drop("n_events", "slice"))
     cells = stage(cooking.count_cells(marked))
     model = DecisionTreeClassificationModel.load(outputs.publish("cooking_model", cooking.fit(cells).save))
     scores = stage(cooking.score_cells(cells, model))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.catalog import JOBS
 from hearthlog.functions.clock import utc_date
-from hearthlog.operators import quality, screening, shuffles
+from hearthlog.models import cooking
+from hearthlog.operators import labels, quality, screening, shuffles
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
@@ -148,3 +149,10 @@ def test_all_checks_of_a_device_share_one_shuffle_of_the_lines(large, steady_dir
     assert by_slice(shuffles_of(rates, "temp_c")) == [True, True]
     assert by_slice(shuffles_of(rates, "line_no")) == [True]
     assert_same(rates, defined("device_health", steady_dir))
+
+
+def test_features_are_labelled_where_they_are_made(large, steady_dir, shuffles_of):
+    study = Study(large, steady_dir)
+    marked = labels.mark_cooking(cooking.with_features(study.readings, 50), study.covered_ranges)
+    assert shuffles_of(marked, "heat_band") == []
+    assert marked.where("is_cooking").count() == 13
