@@ -156,3 +156,9 @@ def test_features_are_labelled_where_they_are_made(large, steady_dir, shuffles_o
     marked = labels.mark_cooking(cooking.with_features(study.readings, 50), study.covered_ranges)
     assert shuffles_of(marked, "heat_band") == []
     assert marked.where("is_cooking").count() == 13
+
+
+def test_thresholds_are_tested_after_one_shuffle(large, steady_dir, shuffles_of):
+    result = JOBS["label_threshold_agreement"](large, steady_dir)
+    assert by_slice(shuffles_of(result, "temp_c")) == [True]
+    assert_same(result, defined("label_threshold_agreement", steady_dir))
