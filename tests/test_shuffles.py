@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.catalog import JOBS
 from hearthlog.functions.clock import utc_date
 from hearthlog.models import cooking
-from hearthlog.operators import labels, quality, screening, shuffles
+from hearthlog.operators import labels, ordering, quality, screening, shuffles
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
@@ -162,3 +162,9 @@ def test_thresholds_are_tested_after_one_shuffle(large, steady_dir, shuffles_of)
     result = JOBS["label_threshold_agreement"](large, steady_dir)
     assert by_slice(shuffles_of(result, "temp_c")) == [True]
     assert_same(result, defined("label_threshold_agreement", steady_dir))
+
+
+def test_a_large_sort_gets_as_many_tasks_as_its_rows_need(large):
+    numbered = ordering.sort_and_number(large.range(1000), ["id"], "n")
+    assert numbered.selectExpr("spark_partition_id()").distinct().count() == N_TASKS
+    assert_same(numbered, [(n + 1, n) for n in range(1000)])
