@@ -130,9 +130,8 @@ def cooling_rates(readings: DataFrame, covered_ranges: DataFrame, min_pairs: int
 
     The change per minute is regressed on the temperature, so minus the slope is the rate of cooling.
     """
-    pairs = series.with_neighbours(readings, before=MAX_GAP).where(
-        F.col("temp_c").between(COLD_C, SCALE_MAX_C) & F.col("previous_temp").between(COLD_C, SCALE_MAX_C)
-    )
+    both_warm = F.col("temp_c").between(COLD_C, SCALE_MAX_C) & F.col("previous_temp").between(COLD_C, SCALE_MAX_C)
+    pairs = series.where_neighbours(readings, both_warm, MAX_GAP)
     for ts in ("ts", "previous_ts"):
         pairs = join_minute_ranges(pairs, covered_ranges, "anti", ts)
     change = F.expr("temp_c - previous_temp") / elapsed("previous_ts", "ts", MINUTE)

@@ -168,3 +168,9 @@ def test_a_large_sort_gets_as_many_tasks_as_its_rows_need(large):
     numbered = ordering.sort_and_number(large.range(1000), ["id"], "n")
     assert numbered.selectExpr("spark_partition_id()").distinct().count() == N_TASKS
     assert_same(numbered, [(n + 1, n) for n in range(1000)])
+
+
+def test_cooling_pairs_are_formed_before_a_second_shuffle(large, steady_dir, shuffles_of):
+    result = JOBS["fit_cooling_rates"](large, steady_dir)
+    assert len(shuffles_of(result, "temp_c")) - len(shuffles_of(result, "_previous|previous_temp")) == 1
+    assert_same(result, defined("fit_cooling_rates", steady_dir))
