@@ -17,8 +17,8 @@ _LEAST_HOT_POINTS = 5
 def five_minute_points(lines: DataFrame) -> DataFrame:
     """Average lines per mission and five minutes, with the `slope` per minute. Off-scale points have no `temp_c`."""
     points = (
-        readable(lines)
-        .groupBy("mission_id", floor_time("ts", 5 * MINUTE).alias("ts"))
+        series.gather_slices(readable(lines))
+        .groupBy(*series.SLICE_KEY, floor_time("ts", 5 * MINUTE).alias("ts"))
         .agg(*measures(temp_c=f"avg(temp_c) FILTER (WHERE temp_c BETWEEN {SCALE_MIN_C}D AND {SCALE_MAX_C}D)"))
     )
     slope = F.expr("temp_c - previous_temp") / elapsed("previous_ts", "ts", MINUTE)

@@ -67,7 +67,7 @@ def with_margins(
 def with_neighbours(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
     """Add `previous_ts` and `previous_temp`, `next_ts` and `next_temp`, or both pairs.
 
-    A pair is null unless that neighbour lies within `before` or `after` seconds.
+    A pair is null unless that neighbour lies within `before` or `after` seconds. The rows keep their `slice`.
     """
     rows = with_margins(readings, before, after)
     for name, neighbour, reach in (("previous", F.lag, before), ("next", F.lead, after)):
@@ -76,7 +76,7 @@ def with_neighbours(readings: DataFrame, before: int = 0, after: int = 0) -> Dat
             is_near = F.abs(elapsed("ts", ts)) <= reach
             rows = rows.withColumns({ts: neighbour("ts").over(in_slice()), temp: neighbour("temp_c").over(in_slice())})
             rows = rows.withColumns({column: F.when(is_near, F.col(column)) for column in (ts, temp)})
-    return rows.where("is_own").drop("slice", "is_own")
+    return rows.where("is_own").drop("is_own")
 
 
 def where_neighbours(readings: DataFrame, condition: Column, reach: int) -> DataFrame:

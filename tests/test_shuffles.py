@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.catalog import JOBS
 from hearthlog.functions.clock import utc_date
-from hearthlog.models import cooking
+from hearthlog.models import cooking, traces
 from hearthlog.operators import labels, ordering, quality, screening, shuffles
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
@@ -174,3 +174,11 @@ def test_cooling_pairs_are_formed_before_a_second_shuffle(large, steady_dir, shu
     result = JOBS["fit_cooling_rates"](large, steady_dir)
     assert len(shuffles_of(result, "temp_c")) - len(shuffles_of(result, "_previous|previous_temp")) == 1
     assert_same(result, defined("fit_cooling_rates", steady_dir))
+
+
+def test_points_of_a_trace_travel_with_their_slice(large, steady_dir, shuffles_of):
+    study = Study(large, steady_dir)
+    points = labels.mark_cooking(traces.five_minute_points(study.lines), study.covered_ranges)
+    assert by_slice(shuffles_of(points, "ts")) == [True, True]
+    counts = points.selectExpr("count(*)", "count(slope)", "count_if(is_cooking)")
+    assert_same(counts, [(N_MISSIONS * N_LINES, N_MISSIONS * (N_LINES - 1), 13)])
