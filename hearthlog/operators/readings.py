@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import utc_date
 from hearthlog.functions.parsing import parse_decimal, parse_instant, written_date
-from hearthlog.operators import series
+from hearthlog.operators import series, shuffles
 
 # Line numbers are unique within a mission, so a block holds at most 2 ** BLOCK_BITS lines however long the mission is.
 BLOCK_BITS = 14
@@ -87,7 +87,7 @@ def gather_blocks(lines: DataFrame) -> DataFrame:
     """
     packed = lines.select("mission_id", line_block(), F.array(F.struct("line_no", "ts", "temp_c")).alias("line"))
     keyed = packed.where("mission_id IS NOT NULL AND block IS NOT NULL")
-    return keyed.repartition(*BLOCK_KEY).select(*BLOCK_KEY, F.inline_outer("line"))
+    return shuffles.gather(keyed, *BLOCK_KEY).select(*BLOCK_KEY, F.inline_outer("line"))
 
 
 def attach_to_lines(lines: DataFrame, index: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from hearthlog.operators import (
     panels,
     readings,
     reconcile,
+    shuffles,
     usage,
 )
 from hearthlog.operators.form_layout import required_columns
@@ -235,8 +236,9 @@ class Study:
         """The labelled lines of each block in `tags`, with its columns. Leaving out runs spares sorting the lines.
 
         A global sort reads its input twice. With the lines `gathered` in a shuffle first, they are parsed only once.
+        A large study is always gathered: once its tags and events outgrow a broadcast, each would cost a shuffle.
         """
-        if gathered:
+        if gathered or shuffles.task_count(self.lines):
             return labels.present(readings.attach_to_lines(self.marked_blocks, stage(tags)), self.config)
         wanted = readings.attach_to_lines(self.table("raw_readings"), stage(tags))
         return labels.present(labels.mark_cooking(readings.parse_lines(wanted), self.covered_ranges), self.config)

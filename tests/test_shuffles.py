@@ -182,3 +182,9 @@ def test_points_of_a_trace_travel_with_their_slice(large, steady_dir, shuffles_o
     assert by_slice(shuffles_of(points, "ts")) == [True, True]
     counts = points.selectExpr("count(*)", "count(slope)", "count_if(is_cooking)")
     assert_same(counts, [(N_MISSIONS * N_LINES, N_MISSIONS * (N_LINES - 1), 13)])
+
+
+@pytest.mark.parametrize("name", ["approx_temperature_quantiles", "diurnal_profile"])
+def test_tags_and_events_reach_the_lines_in_one_shuffle(large, steady_dir, shuffles_of, name):
+    result = JOBS[name](large, steady_dir)
+    assert shuffles_of(result, "line|line_no") == [f"hashpartitioning(mission_id, block, {N_TASKS})"]
