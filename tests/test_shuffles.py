@@ -188,3 +188,10 @@ def test_points_of_a_trace_travel_with_their_slice(large, steady_dir, shuffles_o
 def test_tags_and_events_reach_the_lines_in_one_shuffle(large, steady_dir, shuffles_of, name):
     result = JOBS[name](large, steady_dir)
     assert shuffles_of(result, "line|line_no") == [f"hashpartitioning(mission_id, block, {N_TASKS})"]
+
+
+def test_lines_are_not_grouped_before_they_are_shuffled(large, steady_dir, shuffles_of):
+    readings = Study(large, steady_dir).readings
+    assert by_slice(shuffles_of(readings, "ts")) == [True]
+    assert shuffles_of(readings, "count") == []
+    assert_same(readings, defined("distinct_readings", steady_dir))
