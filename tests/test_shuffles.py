@@ -195,3 +195,9 @@ def test_lines_are_not_grouped_before_they_are_shuffled(large, steady_dir, shuff
     assert by_slice(shuffles_of(readings, "ts")) == [True]
     assert shuffles_of(readings, "count") == []
     assert_same(readings, defined("distinct_readings", steady_dir))
+
+
+def test_panels_are_indexed_after_one_shuffle_of_the_lines(large, awkward_dir, shuffles_of):
+    result = JOBS["panel_index"](large, awkward_dir)
+    assert shuffles_of(result, "line|line_no") == [f"hashpartitioning(mission_id, block, {N_TASKS})"]
+    assert_same(result, defined("panel_index", awkward_dir))
