@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import DAY, HOUR, MINUTE, period, shift, utc_date
-from hearthlog.operators.ordering import running_totals
+from hearthlog.operators.ordering import running_totals, sort_all
 from hearthlog.sources.scratch import stage
 
 PANEL_KEY = ["irc", "hhid", "stove_type"]
@@ -47,7 +47,7 @@ def arrange_for_fetching(labelled: DataFrame) -> DataFrame:
 
     Partitions are ranges of even size, so a very large panel continues from one file to the next.
     """
-    return labelled.orderBy(*PANEL_FOLDERS, "hhid", F.asc_nulls_last("ts"), "line_no")
+    return sort_all(labelled, [*PANEL_FOLDERS, "hhid", F.asc_nulls_last("ts"), "line_no"])
 
 
 def fetch_panel(points: DataFrame, irc: str, hhid: str, stove_type: str) -> DataFrame:

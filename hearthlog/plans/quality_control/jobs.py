@@ -61,7 +61,7 @@ def quality_control_run(
     run = _Run(study, outputs)
     if not run.is_finished():
         concurrently(spark, run.store_forms, lambda: study.prepare("index", "covered_ranges"))
-        concurrently(spark, run.store_readings, run.store_labels, run.store_reconciliation, run.store_usage)
+        concurrently(spark, run.store_readings, run.store_reconciliation, run.store_usage)
     return outputs.row_counts(OUTPUTS)
 
 
@@ -83,9 +83,9 @@ class _Run:
         )
 
     def store_readings(self) -> None:
-        self._keep("load_readings", lambda: self.study.study_lines)
-
-    def store_labels(self) -> None:
+        loaded = self._keep("load_readings", lambda: self.study.study_lines)
+        # Only the study's own lines get labelled, and those need not be parsed a second time.
+        self.study.lines = loaded.select("mission_id", "line_no", "ts", "temp_c")
         labelled = self._keep("label_readings", lambda: self.study.labelled_readings)
         self._keep("panel_series", lambda: self.study.panel_points(labelled, arranged=True))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlog.catalog import JOBS
 from hearthlog.functions.clock import utc_date
 from hearthlog.models import cooking, traces
-from hearthlog.operators import labels, ordering, quality, screening, shuffles
+from hearthlog.operators import labels, ordering, panels, quality, screening, shuffles
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
@@ -201,3 +201,17 @@ def test_panels_are_indexed_after_one_shuffle_of_the_lines(large, awkward_dir, s
     result = JOBS["panel_index"](large, awkward_dir)
     assert shuffles_of(result, "line|line_no") == [f"hashpartitioning(mission_id, block, {N_TASKS})"]
     assert_same(result, defined("panel_index", awkward_dir))
+
+
+def test_a_run_labels_the_lines_that_it_has_stored(spark, steady_dir, tmp_path, monkeypatch):
+    marked, mark = [], labels.mark_blocks
+    monkeypatch.setattr(labels, "mark_blocks", lambda *given: marked.append(given[0]) or mark(*given))
+    counts = dict(JOBS["quality_control_run"](spark, steady_dir, str(tmp_path)).collect())
+    assert counts["label_readings"] == N_MISSIONS * N_LINES
+    assert {Path(file).parents[1].name for file in marked[0].inputFiles()} == {"load_readings"}
+
+
+def test_panels_are_sorted_in_as_many_tasks_as_their_rows_need(large, shuffles_of):
+    rows = large.range(10).selectExpr(*(f"id AS {name}" for name in (*panels.PANEL_KEY, "ts", "line_no")))
+    (partitioning,) = shuffles_of(panels.arrange_for_fetching(rows), "ts")
+    assert partitioning.endswith(f", {N_TASKS})")
