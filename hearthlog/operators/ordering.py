@@ -26,8 +26,11 @@ def running_totals(
     cheap to read twice. If all groups are small, this is a plain window. Otherwise the rows are cut into ranges of even
     size, each range is summed on its own, and the totals of the earlier ranges are added.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
-        return _summed_within(rows, keys, order, amounts)
+    sizes = rows.groupBy(*keys).count()
+    largest, n_rows = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    if largest <= MAX_GROUP_ROWS:
+        n_tasks = shuffles.task_count(rows, n_rows)
+        return _summed_within(rows.repartition(n_tasks, *keys) if keys and n_tasks else rows, keys, order, amounts)
 
     range_keys = [*keys, "_range"]
     ranged = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))

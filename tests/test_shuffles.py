@@ -215,3 +215,10 @@ def test_panels_are_sorted_in_as_many_tasks_as_their_rows_need(large, shuffles_o
     rows = large.range(10).selectExpr(*(f"id AS {name}" for name in (*panels.PANEL_KEY, "ts", "line_no")))
     (partitioning,) = shuffles_of(panels.arrange_for_fetching(rows), "ts")
     assert partitioning.endswith(f", {N_TASKS})")
+
+
+def test_traces_are_nested_in_as_many_tasks_as_their_points_need(large, awkward_dir, shuffles_of):
+    result = JOBS["nest_panel_series"](large, awkward_dir)
+    (partitioning,) = shuffles_of(result, "local_ts")
+    assert partitioning.endswith(f", {N_TASKS})")
+    assert_same(result, defined("nest_panel_series", awkward_dir))
