@@ -222,3 +222,9 @@ def test_traces_are_nested_in_as_many_tasks_as_their_points_need(large, awkward_
     (partitioning,) = shuffles_of(result, "local_ts")
     assert partitioning.endswith(f", {N_TASKS})")
     assert_same(result, defined("nest_panel_series", awkward_dir))
+
+
+def test_readings_are_resampled_in_their_slices(large, steady_dir, shuffles_of):
+    result = JOBS["resample_readings"](large, steady_dir)
+    assert by_slice(shuffles_of(result, "ts")) == [True, True]
+    assert_same(result, defined("resample_readings", steady_dir))
