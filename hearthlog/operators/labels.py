@@ -49,8 +49,10 @@ def mark_blocks(gathered: DataFrame, covered_ranges: DataFrame) -> DataFrame:
 
 def _mark_in_place(lines: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     hour, minute = period("ts", HOUR), F.pmod(period("ts", MINUTE), 60).cast("int")
-    per_minute = """transform(sequence(hour * 60, hour * 60 + 59), minute ->
-        aggregate(ranges, 0, (n, range) -> if(minute BETWEEN range.first AND range.last, range.n, n)))"""
+    per_minute = """aggregate(sort_array(ranges), CAST(array() AS array<int>), (counts, range) -> concat(
+        counts,
+        array_repeat(0, int(range.first - hour * 60) - size(counts)),
+        array_repeat(range.n, int(range.last - range.first) + 1)))"""
     by_key = (
         ranges.repartition(*keys)
         .groupBy(*keys, "hour")

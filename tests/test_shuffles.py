@@ -228,3 +228,13 @@ def test_readings_are_resampled_in_their_slices(large, steady_dir, shuffles_of):
     result = JOBS["resample_readings"](large, steady_dir)
     assert by_slice(shuffles_of(result, "ts")) == [True, True]
     assert_same(result, defined("resample_readings", steady_dir))
+
+
+def test_minutes_are_filled_in_a_range_at_a_time(large, capsys):
+    lines = large.range(60).selectExpr("1L AS mission_id", "0L AS block", "timestamp_seconds(id * 60 - 3600) AS ts")
+    schema = "mission_id long, hour long, first_minute long, last_minute long, n_events long"
+    ranges = large.createDataFrame([(1, -1, -50, -49, 2), (1, -1, -58, -51, 1), (1, -1, -10, -10, 3)], schema)
+    marked = labels.mark_blocks(lines, ranges).selectExpr("unix_seconds(ts) div 60 + 60", "n_events")
+    marked.explain("formatted")
+    assert "sequence(" not in capsys.readouterr().out
+    assert_same(marked, list(enumerate([0] * 2 + [1] * 8 + [2] * 2 + [0] * 38 + [3] + [0] * 9)))
