@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import StudyConfig
 from hearthlog.functions.aggregates import measures
 from hearthlog.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time, period, shift, total_hours, utc_date
-from hearthlog.operators import deployments, events, forms, intervals, readings
+from hearthlog.operators import deployments, events, forms, intervals, readings, series
 from hearthlog.operators.events import EVENT_KEY
 from hearthlog.operators.joins import with_partner
 from hearthlog.operators.signals import MAX_GAP
@@ -79,7 +79,7 @@ def append_new_readings(lines: DataFrame, outputs: Outputs, tag: str, catalog: D
     lines = stage(readings.keep_text_of_unreadable(checked))
     rejected = lines.where("problem IS NOT NULL").select("mission_id", "line_no", "ts_text", "value_text", "problem")
     outputs.table("quarantined_lines").append(rejected, tag)
-    accepted = lines.where("problem IS NULL").select(*key, "irc", "dot_id")
+    accepted = series.gather_slices(lines.where("problem IS NULL").select(*key, "irc", "dot_id"))
     _append_unseen(result_table(outputs, "stream_load_readings"), accepted, key, tag)
 
 
@@ -200,7 +200,7 @@ def update_weekly_totals(tagged: DataFrame, outputs: Outputs, tag: str) -> None:
 
 def _append_unseen(table: DatedTable, rows: DataFrame, key: Sequence[str], tag: str) -> DataFrame:
     """Append the distinct `rows` whose key, which fixes their date, is not in the table yet, and return them."""
-    unseen = rows.distinct()
+    unseen = rows.distinct().drop("slice")
     if table.exists():
-        unseen = unseen.join(with_partner(table.near(rows), rows, key), list(key), "anti")
+        unseen = unseen.join(with_partner(table.near(rows), rows, key).hint("merge"), list(key), "anti")
     return table.append(unseen, tag)

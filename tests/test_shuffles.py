@@ -15,7 +15,9 @@ from hearthlog.operators import labels, ordering, panels, quality, screening, sh
 from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
+from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.tables import Table
+from hearthlog.streaming import updates
 from tests.support import assert_same, defined, write_study
 
 N_MISSIONS, N_LINES, N_TASKS = 4, 400, 5
@@ -238,3 +240,12 @@ def test_minutes_are_filled_in_a_range_at_a_time(large, capsys):
     marked.explain("formatted")
     assert "sequence(" not in capsys.readouterr().out
     assert_same(marked, list(enumerate([0] * 2 + [1] * 8 + [2] * 2 + [0] * 38 + [3] + [0] * 9)))
+
+
+def test_arriving_lines_lose_their_repeats_within_their_slice(large, steady_dir, tmp_path, monkeypatch, shuffles_of):
+    appended, study = [], Study(large, steady_dir)
+    monkeypatch.setattr(dated_tables.DatedTable, "append", lambda table, rows, tag: appended.append(rows))
+    twice = study.lines.union(study.lines)
+    updates.append_new_readings(twice, Outputs(large, str(tmp_path)), "first", study.table("missions"), study.missions)
+    assert by_slice(shuffles_of(appended[0], "ts")) == [True]
+    assert_same(appended[0], defined("stream_load_readings", steady_dir))
