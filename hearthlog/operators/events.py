@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlog.config import DEFAULT_CONFIG, StudyConfig
 from hearthlog.functions.aggregates import if_complete, measures
 from hearthlog.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, elapsed, period, total_hours
-from hearthlog.operators import intervals
+from hearthlog.operators import intervals, series
 from hearthlog.operators.ordering import explode_range, spread
 from hearthlog.sources.scratch import stage
 
@@ -151,7 +151,8 @@ def temperature_features(events: DataFrame, readings: DataFrame, config: StudyCo
     """Describe the readings from the start to the stop of each distinct event, both included.
 
     Events are cut into quarter-hour pieces, and readings are summarized per distinct piece. Overlapping events share
-    all but their first and last pieces, so the work does not multiply with the depth of the overlap.
+    all but their first and last pieces, so the work does not multiply with the depth of the overlap. The pieces are
+    sent to the slices in which the readings lie.
     """
     tile_micros = _TILE_SECONDS * MICROS_PER_SECOND
     piece_key = ["mission_id", "tile", "piece_start", "piece_stop"]
@@ -162,11 +163,21 @@ def temperature_features(events: DataFrame, readings: DataFrame, config: StudyCo
         f"greatest(start_time, timestamp_micros(tile * {tile_micros})) AS piece_start",
         f"least(stop_time, timestamp_micros((tile + 1) * {tile_micros} - 1)) AS piece_stop",
     )
+    by_slice = (
+        pieces.withColumn("slice", period("piece_start", series.SLICE_SECONDS))
+        .repartition(*series.SLICE_KEY)
+        .groupBy(*series.SLICE_KEY, "tile")
+        .agg(*measures(pieces="collect_set(struct(piece_start, piece_stop))"))
+        .groupBy(*series.SLICE_KEY)
+        .agg(*measures(by_tile="map_from_entries(collect_list(struct(tile, pieces)))"))
+    )
     summaries = (
-        readings.withColumn("tile", period("ts", _TILE_SECONDS))
-        .join(stage(pieces.select(*piece_key).distinct()), ["mission_id", "tile"])
+        series.with_slice(readings)
+        .join(by_slice.hint("merge"), series.SLICE_KEY)
+        .withColumn("tile", period("ts", _TILE_SECONDS))
+        .selectExpr(*series.SLICE_KEY, "tile", "ts", "temp_c", "inline(try_element_at(by_tile, tile))")
         .where("ts BETWEEN piece_start AND piece_stop")
-        .groupBy(*piece_key)
+        .groupBy("slice", *piece_key)
         .agg(
             *measures(
                 n="count(*)",

@@ -249,3 +249,9 @@ def test_arriving_lines_lose_their_repeats_within_their_slice(large, steady_dir,
     updates.append_new_readings(twice, Outputs(large, str(tmp_path)), "first", study.table("missions"), study.missions)
     assert by_slice(shuffles_of(appended[0], "ts")) == [True]
     assert_same(appended[0], defined("stream_load_readings", steady_dir))
+
+
+def test_events_are_described_after_one_shuffle_of_the_readings(large, steady_dir, shuffles_of):
+    result = JOBS["event_temperature_features"](large, steady_dir)
+    assert by_slice(shuffles_of(result, "temp_c")) == [True]
+    assert_same(result, defined("event_temperature_features", steady_dir))
