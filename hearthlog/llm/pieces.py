@@ -30,6 +30,8 @@ TEXT_END = b"\xff"
 PIECE_SLICE_BYTES = 2 * 1024 * 1024
 # Very long texts are handled about this much at a time. Where white space begins, neither side bears on the other.
 STRETCH_CHARS = 2 * PIECE_SLICE_BYTES
+# The scan takes some forty bytes per character, so it goes through a stretch in parts of about this length.
+SCAN_CHARS = 128 * 1024
 _CERTAIN_CUT = re.compile(r"\S(?=[ \n])")
 
 # The code point that spells each byte in a vocabulary: its own if it is printable, else U+0100 and up, in order.
@@ -91,18 +93,22 @@ class Splitter:
 
         With each stretch come the offsets of all the texts among its pieces, clipped to its ends.
         """
-        stream, start = "\0".join([*texts, ""]), 0
         ends = offsets_of([len(text) + 1 for text in texts])[1:] - 1
-        while start < len(stream):
-            cut = _CERTAIN_CUT.search(stream, start + STRETCH_CHARS)
-            stop = cut.end() if cut else len(stream)
-            first, last = np.searchsorted(ends, [start, stop])
-            pieces, closed = self._split_stretch(stream[start:stop], ends[first:last] - start)
-            yield pieces, np.pad(closed, (first + 1, len(ends) - last), constant_values=(0, len(pieces)))
-            start = stop
+        n_closed = 0
+        for stretch, own_ends in _stretches("\0".join([*texts, ""]), ends, STRETCH_CHARS):
+            pieces, closed = self._split_stretch(stretch, own_ends)
+            padding = (n_closed + 1, len(ends) - n_closed - len(closed))
+            yield pieces, np.pad(closed, padding, constant_values=(0, len(pieces)))
+            n_closed += len(closed)
 
     def _split_stretch(self, stream: str, ends: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pieces, and how many there are up to and including each of the characters `ends` that close a text."""
+        parts, closed = zip(*(self._scan(*part) for part in _stretches(stream, ends, SCAN_CHARS)))
+        before = offsets_of([len(part) for part in parts])
+        pieces = pa.concat_arrays(parts).dictionary_encode()
+        return pieces, np.concatenate([counts + earlier for counts, earlier in zip(closed, before)])
+
+    def _scan(self, stream: str, ends: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         data = np.frombuffer(bytearray(stream, "utf-8"), np.uint8)
         first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
         symbols = self._classify(code_points(stream))
@@ -118,7 +124,7 @@ class Splitter:
         is_cut[:-1] |= emitted[1:] >= _CUT_BEHIND
         cuts = np.append(first_bytes.compress(is_cut), len(data))
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return pieces.dictionary_encode(), np.searchsorted(cuts, end_bytes) + 1
+        return pieces, np.searchsorted(cuts, end_bytes) + 1
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
         symbols = self._symbols.take(points)
@@ -127,6 +133,17 @@ class Splitter:
         return self._symbols.take(points) if len(new_points) else symbols
 
 
+def _stretches(stream: str, ends: np.ndarray, length: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Cut `stream` between pieces, about every `length` characters. Each stretch comes with the `ends` within it."""
+    start = 0
+    while start < len(stream):
+        cut = _CERTAIN_CUT.search(stream, start + length)
+        stop = cut.end() if cut else len(stream)
+        first, last = np.searchsorted(ends, [start, stop])
+        yield stream[start:stop], ends[first:last] - start
+        start = stop
+
+
 def _symbol_of(character: str) -> Symbol:
     # Unicode grows every year. Asking the tokenizers library makes the classes agree with whichever version it has.
     rule = ByteLevel(add_prefix_space=False)

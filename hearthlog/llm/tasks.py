@@ -1,9 +1,9 @@
 """Running NumPy code over texts inside Spark tasks."""
 
 import gc
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,9 @@ SLICE_BYTES = 256 * 1024
 # What a row counts for beyond its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_models: dict[tuple, object] = {}
+_uses: Counter[str] = Counter()
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A string column as `text`, with null read as the empty text."""
@@ -51,19 +54,27 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             yield batch.slice(start, stop - start)
 
 
-@lru_cache(maxsize=1)
 def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
     """A model that a worker keeps from task to task. It keeps only one, so the stages of a pipeline do not add up."""
-    return build(*arguments)
+    key = (build, *arguments)
+    _uses["model"] += 1
+    if key not in _models:
+        _drop_model()
+        _models[key] = build(*arguments)
+    return _models[key]
 
 
 @contextmanager
 def _dropping_an_unused_model() -> Iterator[None]:
     """Give back the memory of a model from an earlier stage, if the block turns out to have no use for it."""
-    before = resident.cache_info()
+    before = _uses["model"]
     yield
-    if before.currsize and resident.cache_info() == before:
-        resident.cache_clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    if _models and _uses["model"] == before:
+        _drop_model()
+
+
+def _drop_model() -> None:
+    _models.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

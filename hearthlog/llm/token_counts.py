@@ -21,7 +21,7 @@ from hearthlog.llm.words import offsets_of
 # Compiled transitions and tested pairs of tokens per worker. Beyond these they are forgotten and worked out again.
 MAX_TRANSITIONS = 700_000
 _MAX_REMEMBERED_PAIRS = 100_000
-# A prime number of slots, each with the transition that was last looked up there.
+# A prime number of slots, well above `MAX_TRANSITIONS`. Each holds a key, the next state and the tokens emitted.
 _TABLE_SLOTS = 2_097_143
 # Pieces up to this length advance together, this many at a time. The rare longer ones are walked alone.
 _SHORT_PIECE_BYTES = 24
@@ -58,6 +58,8 @@ class MergeTransducer:
         self._tokens = {token: token for token in tokens}
         self._beginnings = {start: start for token in tokens for start in (token[:n] for n in range(len(token)))}
         self._fits = lru_cache(_MAX_REMEMBERED_PAIRS)(partial(_fits, {pair: rank for rank, pair in enumerate(merges)}))
+        self._table = np.empty((_TABLE_SLOTS, 3), np.int32)
+        self._cells = memoryview(self._table.reshape(-1))
         self._forget()
 
     def count(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
@@ -89,27 +91,33 @@ class MergeTransducer:
             rows = self._table.take(keys % _TABLE_SLOTS, axis=0)
             if len(missed := np.flatnonzero(rows[:, 0] != keys)):
                 rows[missed] = [(key, *self._step(key)) for key in keys[missed].tolist()]
-                self._table[keys[missed] % _TABLE_SLOTS] = rows[missed]
             states = rows[:, 1]
             totals[:n_unfinished] += rows[:, 2]
         return totals
 
     def _step(self, key: int) -> tuple[int, int]:
         """For a state's number followed by a byte: the next state's number, and the tokens emitted."""
-        return self._transitions.get(key) or self._transitions.setdefault(key, self._compile(key >> 8, key & 0xFF))
+        cells, at = self._cells, key % _TABLE_SLOTS * 3
+        # A key whose slot is taken moves on by a stride of its own.
+        while (found := cells[at]) != key and found >= 0:
+            at = (at + 3 * (1 + key % 1009)) % len(cells)
+        if found < 0:
+            cells[at], cells[at + 1], cells[at + 2] = key, *self._compile(key >> 8, key & 0xFF)
+            self._n_transitions += 1
+        return cells[at + 1], cells[at + 2]
 
     def _make_room(self, number: int) -> int:
         """Start afresh if too much has been compiled. Returns the number that the given state has afterwards."""
         state = self._states[number]
-        if len(self._transitions) >= MAX_TRANSITIONS:
+        if self._n_transitions >= MAX_TRANSITIONS:
             self._forget()
         return self._number(state)
 
     def _forget(self) -> None:
         self._states = [(b"", b"", 0)]
         self._numbers = {self._states[0]: 0}
-        self._transitions: dict[int, tuple[int, int]] = {}
-        self._table = np.full((_TABLE_SLOTS, 3), -1, np.int32)
+        self._n_transitions = 0
+        self._table.fill(-1)
 
     def _number(self, state: tuple) -> int:
         number = self._numbers.setdefault(state, len(self._states))
