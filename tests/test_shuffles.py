@@ -16,6 +16,7 @@ from hearthlog.plans.study import Study
 from hearthlog.sources import dated_tables
 from hearthlog.sources.files import write_parquet
 from hearthlog.sources.outputs import Outputs
+from hearthlog.sources.scratch import stage
 from hearthlog.sources.tables import Table
 from hearthlog.streaming import updates
 from tests.support import assert_same, defined, write_study
@@ -64,6 +65,14 @@ def shuffles_of(capsys):
     return partitionings
 
 
+@pytest.fixture
+def gathered_lines(monkeypatch) -> list[DataFrame]:
+    """The lines that are labelled by block, as they come out of their shuffle."""
+    gathered, mark = [], labels.mark_blocks
+    monkeypatch.setattr(labels, "mark_blocks", lambda *given: gathered.append(given[0]) or mark(*given))
+    return gathered
+
+
 def by_slice(partitionings: list[str]) -> list[bool]:
     return [bool(re.match(r"hashpartitioning\(mission_id, (slice|FLOOR.*21600[^,]*), \d+\)", p)) for p in partitionings]
 
@@ -255,3 +264,26 @@ def test_events_are_described_after_one_shuffle_of_the_readings(large, steady_di
     result = JOBS["event_temperature_features"](large, steady_dir)
     assert by_slice(shuffles_of(result, "temp_c")) == [True]
     assert_same(result, defined("event_temperature_features", steady_dir))
+
+
+@pytest.mark.parametrize("name", ["approx_temperature_quantiles", "diurnal_profile"])
+def test_label_summaries_shuffle_only_minutes_and_temperatures(large, awkward_dir, gathered_lines, monkeypatch, name):
+    result = JOBS[name](large, awkward_dir)
+    (lines,) = gathered_lines
+    assert set(lines.columns) == {"mission_id", "block", "ts", "temp_c"}
+    assert lines.where("unix_micros(ts) % 60000000 != 0").isEmpty()
+    monkeypatch.setattr(shuffles, "task_count", lambda rows, n_rows=None: None)
+    assert_same(result, JOBS[name](large, awkward_dir))
+
+
+def test_blocks_ask_for_events_by_the_day_and_get_only_their_hours(large, shuffles_of, monkeypatch):
+    sent, mark = [], labels._mark_in_place
+    monkeypatch.setattr(labels, "_mark_in_place", lambda *given: sent.append(given[1]) or mark(*given))
+    lines = large.range(-30, 30).selectExpr("1L AS mission_id", "id & 1 AS block", "timestamp_seconds(id * 3600) AS ts")
+    ranges = large.range(-40, 26).selectExpr(
+        "1L AS mission_id", "id AS hour", "id * 60 AS first_minute", "id * 60 AS last_minute", "id + 50 AS n_events"
+    )
+    marked = labels.mark_blocks(stage(lines), stage(ranges)).selectExpr("unix_seconds(ts) div 3600", "n_events")
+    assert shuffles_of(marked, "hours") == ["hashpartitioning(mission_id, day, 2)"]
+    assert_same(sent[0].select("block", "hour"), [(hour & 1, hour) for hour in range(-30, 26)])
+    assert_same(marked, [(hour, hour + 50 if hour < 26 else 0) for hour in range(-30, 30)])
