@@ -56,8 +56,11 @@ def latest_per_instant(lines: DataFrame) -> DataFrame:
     Nearly every line is a group of its own, so lines are grouped only after the shuffle. It leaves the readings
     partitioned as `series` needs them.
     """
+    keys = [key for key in series.SLICE_KEY if key in lines.columns]
+    # In this order the bytes that change from line to line lie close together, so the shuffle compresses better.
+    narrow = readable(lines).select("temp_c", "line_no", "ts", *keys)
     latest = (
-        series.gather_slices(readable(lines))
+        series.gather_slices(narrow)
         .groupBy(*series.SLICE_KEY, "ts")
         .agg(*measures(line_no="max(line_no)", temp_c="max_by(temp_c, line_no)", copies="count(*)"))
     )

@@ -22,7 +22,7 @@ from hearthlog.operators import (
     usage,
 )
 from hearthlog.operators.form_layout import required_columns
-from hearthlog.session import concurrently, tune
+from hearthlog.session import READINGS_DEFAULTS, concurrently, tune
 from hearthlog.sources.delivery import Delivery, open_delivery
 from hearthlog.sources.inputs import fingerprint, read_input, require_columns
 from hearthlog.sources.scratch import stage
@@ -48,7 +48,7 @@ class Study:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG):
-        self.spark = tune(spark)
+        self.spark = tune(spark, READINGS_DEFAULTS)
         self.data_dir = data_dir
         self.config = config
         self._inputs: dict[str, DataFrame] = {}

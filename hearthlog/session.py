@@ -27,6 +27,11 @@ _WORKLOAD_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
+READINGS_DEFAULTS = {
+    # Spark's 128 MB hold over 30 million lines. A task spills that many while it deals them out for a large shuffle.
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+}
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
@@ -36,9 +41,9 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return tune(builder.getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings that suit logger data, wherever the session has not made its own choice."""
-    for name, value in _WORKLOAD_DEFAULTS.items():
+def tune(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply the settings that suit logger data, and any `further` ones, wherever the session has made no choice."""
+    for name, value in {**_WORKLOAD_DEFAULTS, **(further or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -19,7 +19,7 @@ from hearthlog.sources.outputs import Outputs
 from hearthlog.sources.scratch import stage
 from hearthlog.sources.tables import Table
 from hearthlog.streaming import updates
-from tests.support import assert_same, defined, write_study
+from tests.support import assert_same, defined, write_study, write_table
 
 N_MISSIONS, N_LINES, N_TASKS = 4, 400, 5
 
@@ -287,3 +287,22 @@ def test_blocks_ask_for_events_by_the_day_and_get_only_their_hours(large, shuffl
     assert shuffles_of(marked, "hours") == ["hashpartitioning(mission_id, day, 2)"]
     assert_same(sent[0].select("block", "hour"), [(hour & 1, hour) for hour in range(-30, 26)])
     assert_same(marked, [(hour, hour + 50 if hour < 26 else 0) for hour in range(-30, 30)])
+
+
+@pytest.mark.parametrize(("own_choice", "n_splits"), [(None, 2), ("128m", 1)])
+def test_lines_are_read_in_small_splits_unless_the_session_says_otherwise(spark, tmp_path, own_choice, n_splits):
+    for n in range(4):
+        write_table(tmp_path / f"raw_readings.parquet/{n}.parquet", "raw_readings", [(1, n, None, None, None)])
+    session = spark.newSession()
+    # Each file counts as 8 MB, and there are no idle cores to cut splits for.
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if own_choice:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_choice)
+    assert Study(session, str(tmp_path)).lines.rdd.getNumPartitions() == n_splits
+
+
+def test_lines_are_shuffled_in_the_layout_that_compresses_best(large, steady_dir, capsys):
+    Study(large, steady_dir).readings.explain("formatted")
+    (columns,) = re.findall(r"\) Exchange\nInput .*: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", columns) == ["temp_c", "line_no", "ts", "mission_id"]
