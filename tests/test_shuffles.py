@@ -306,3 +306,9 @@ def test_lines_are_shuffled_in_the_layout_that_compresses_best(large, steady_dir
     Study(large, steady_dir).readings.explain("formatted")
     (columns,) = re.findall(r"\) Exchange\nInput .*: (.*)", capsys.readouterr().out)
     assert re.findall(r"(\w+)#", columns) == ["temp_c", "line_no", "ts", "mission_id"]
+
+
+def test_panels_are_indexed_without_shuffling_line_numbers(large, awkward_dir, gathered_lines):
+    JOBS["panel_index"](large, awkward_dir)
+    (lines,) = gathered_lines
+    assert_same(lines.drop("block"), Study(large, awkward_dir).lines.select("mission_id", "temp_c", "ts"))
