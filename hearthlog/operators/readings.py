@@ -50,20 +50,20 @@ def keep_text_of_unreadable(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.expr(f"if(problem IS NULL, NULL, {name})") for name in ("ts_text", "value_text")})
 
 
-def latest_per_instant(lines: DataFrame) -> DataFrame:
+def latest_per_instant(lines: DataFrame, margin: int = 0) -> DataFrame:
     """One reading per mission and instant. A later readable line corrects an earlier one; `copies` counts them.
 
     Nearly every line is a group of its own, so lines are grouped only after the shuffle. It leaves the readings
-    partitioned as `series` needs them.
+    partitioned as `series` needs them. With a `margin`, the same shuffle also gives each slice the readings of so many
+    seconds after it, as `series.with_margins` does.
     """
     keys = [key for key in series.SLICE_KEY if key in lines.columns]
     # In this order the bytes that change from line to line lie close together, so the shuffle compresses better.
     narrow = readable(lines).select("temp_c", "line_no", "ts", *keys)
-    latest = (
-        series.gather_slices(narrow)
-        .groupBy(*series.SLICE_KEY, "ts")
-        .agg(*measures(line_no="max(line_no)", temp_c="max_by(temp_c, line_no)", copies="count(*)"))
-    )
+    of_latest = measures(line_no="max(line_no)", temp_c="max_by(temp_c, line_no)", copies="count(*)")
+    if margin:
+        return series.with_margins(narrow, after=margin).groupBy(*series.SLICE_KEY, "is_own", "ts").agg(*of_latest)
+    latest = series.gather_slices(narrow).groupBy(*series.SLICE_KEY, "ts").agg(*of_latest)
     return latest if "slice" in lines.columns else latest.drop("slice")
 
 

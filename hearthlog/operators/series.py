@@ -68,8 +68,9 @@ def with_neighbours(readings: DataFrame, before: int = 0, after: int = 0) -> Dat
     """Add `previous_ts` and `previous_temp`, `next_ts` and `next_temp`, or both pairs.
 
     A pair is null unless that neighbour lies within `before` or `after` seconds. The rows keep their `slice`.
+    Readings that come `with_margins` already, which must reach that far, are left where they lie.
     """
-    rows = with_margins(readings, before, after)
+    rows = readings if "is_own" in readings.columns else with_margins(readings, before, after)
     for name, neighbour, reach in (("previous", F.lag, before), ("next", F.lead, after)):
         if reach:
             ts, temp = f"{name}_ts", f"{name}_temp"

@@ -20,7 +20,10 @@ COLD_C = 40.0
 
 
 def resample(readings: DataFrame, step: int = 5 * MINUTE, max_gap: int = MAX_GAP) -> DataFrame:
-    """Put readings on a grid of `step` seconds, drawing straight lines across gaps of up to `max_gap`."""
+    """Put readings on a grid of `step` seconds, drawing straight lines across gaps of up to `max_gap`.
+
+    Readings that come with a margin, which must be `max_gap` at least, are not shuffled again.
+    """
     grid = step * MICROS_PER_SECOND
     # Each reading yields the grid times from itself up to just before its successor.
     reach = series.with_neighbours(readings, after=max_gap).selectExpr(

@@ -84,7 +84,7 @@ def event_temperature_features(spark: SparkSession, data_dir: str, config: Study
 
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all recordings on one five-minute grid, bridging gaps of up to half an hour."""
-    return signals.resample(Study(spark, data_dir).readings)
+    return signals.resample(Study(spark, data_dir).readings_ahead(signals.MAX_GAP))
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

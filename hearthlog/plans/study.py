@@ -99,6 +99,12 @@ class Study:
         """One temperature per mission and instant."""
         return self._stored_or("distinct_readings", READINGS_INPUTS, lambda: readings.latest_per_instant(self.lines))
 
+    def readings_ahead(self, seconds: int) -> DataFrame:
+        """The `readings` for work that looks `seconds` ahead. Unless they are stored, they come with that margin."""
+        return self._stored_or(
+            "distinct_readings", READINGS_INPUTS, lambda: readings.latest_per_instant(self.lines, margin=seconds)
+        )
+
     @cached_property
     def index(self) -> DataFrame:
         """The blocks of lines of the study's missions, with the missions' columns."""

@@ -32,7 +32,7 @@ def count(plan: str, operator: str) -> int:
         ("diurnal_profile", 1),
         ("panel_downsample", 1),
         ("temperature_spikes", 2),
-        ("resample_readings", 2),
+        ("resample_readings", 1),
     ],
 )
 def test_shuffles_are_few_and_rows_stay_in_the_jvm(spark, awkward_dir, plan_of, name, shuffles):

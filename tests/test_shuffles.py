@@ -237,7 +237,7 @@ def test_traces_are_nested_in_as_many_tasks_as_their_points_need(large, awkward_
 
 def test_readings_are_resampled_in_their_slices(large, steady_dir, shuffles_of):
     result = JOBS["resample_readings"](large, steady_dir)
-    assert by_slice(shuffles_of(result, "ts")) == [True, True]
+    assert by_slice(shuffles_of(result, "ts")) == [True]
     assert_same(result, defined("resample_readings", steady_dir))
 
 
@@ -312,3 +312,24 @@ def test_panels_are_indexed_without_shuffling_line_numbers(large, awkward_dir, g
     JOBS["panel_index"](large, awkward_dir)
     (lines,) = gathered_lines
     assert_same(lines.drop("block"), Study(large, awkward_dir).lines.select("mission_id", "temp_c", "ts"))
+
+
+def test_one_shuffle_brings_corrections_across_the_edge_of_a_slice(large, tmp_path, shuffles_of):
+    # Made-up lines around six o'clock, where a slice ends: a corrected one, an unreadable one, and a gap just too long.
+    written = [
+        (1, "05:45:00", "10"),
+        (1, "06:15:00", "99"),
+        (1, "06:15:00", "70"),
+        (1, "06:15:00", "ERR"),
+        (2, "05:55:00", "20"),
+        (2, "06:25:01", "30"),
+    ]
+    start = datetime(2019, 1, 1, 5, 45)
+    lines = [(mission, n, f"2019-01-01T{time}Z", value, start) for n, (mission, time, value) in enumerate(written)]
+    data_dir = write_study(tmp_path, {"raw_readings": lines})
+    bridged = [(1, start + timedelta(minutes=5 * n), 10.0 + 10 * n, 0 < n < 6) for n in range(7)]
+    from_lines = JOBS["resample_readings"](large, data_dir)
+    JOBS["distinct_readings"](large, data_dir, data_dir)
+    for result in (from_lines, JOBS["resample_readings"](large, data_dir)):
+        assert by_slice(shuffles_of(result, "ts")) == [True]
+        assert_same(result, [*bridged, (2, start + timedelta(minutes=10), 20.0, False)])
