@@ -5,7 +5,7 @@ cuts, and each of its transitions is annotated with the number of tokens that it
 """
 
 import json
-from functools import lru_cache, partial
+from array import array
 from itertools import batched, pairwise
 
 import numpy as np
@@ -18,11 +18,12 @@ from hearthlog.llm.pieces import BYTE_LETTERS, PIECE_SLICE_BYTES, TEXT_END, Spli
 from hearthlog.llm.tasks import measure_texts, resident, text_or_empty
 from hearthlog.llm.words import offsets_of
 
-# Compiled transitions and tested pairs of tokens per worker. Beyond these they are forgotten and worked out again.
+# Compiled transitions per worker. Beyond these they are forgotten and worked out again.
 MAX_TRANSITIONS = 700_000
-_MAX_REMEMBERED_PAIRS = 100_000
 # A prime number of slots, well above `MAX_TRANSITIONS`. Each holds a key, the next state and the tokens emitted.
 _TABLE_SLOTS = 2_097_143
+# A prime number of slots for tested pairs of tokens. Each holds the latest pair that fell on it, and the verdict.
+_PAIR_SLOTS = 524_287
 # Pieces up to this length advance together, this many at a time. The rare longer ones are walked alone.
 _SHORT_PIECE_BYTES = 24
 _PIECES_AT_ONCE = 4_096
@@ -43,6 +44,36 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, carry: tupl
     return measure_texts(texts, count, "n_tokens bigint", PIECE_SLICE_BYTES)
 
 
+class _States:
+    """Numbers distinct lists of integers and keeps them end to end, so that a state costs no Python object."""
+
+    def __init__(self) -> None:
+        self._values, self._offsets = array("i"), array("i", [0])
+        self._slots = array("i", [-1]) * _TABLE_SLOTS
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def __getitem__(self, number: int) -> list[int]:
+        return self._values[self._offsets[number] : self._offsets[number + 1]].tolist()
+
+    def number(self, state: list[int]) -> int:
+        """The number of a state, which gets the next free one if it is new."""
+        at = hash(tuple(state)) % _TABLE_SLOTS
+        while (number := self._slots[at]) >= 0:
+            if self[number] == state:
+                return number
+            at = (at + 1) % _TABLE_SLOTS
+        self._slots[at] = number = len(self)
+        self._values.fromlist(state)
+        self._offsets.append(len(self._values))
+        return number
+
+    def clear(self) -> None:
+        del self._values[:], self._offsets[1:]
+        np.asarray(self._slots).fill(-1)
+
+
 class MergeTransducer:
     """BPE merges as a deterministic automaton over bytes whose transitions emit changes of the token count.
 
@@ -53,11 +84,14 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]]):
-        tokens = [*(bytes([byte]) for byte in range(256)), *(left + right for left, right in merges)]
-        # Both map a string to itself, so that all states share one copy of it.
-        self._tokens = {token: token for token in tokens}
-        self._beginnings = {start: start for token in tokens for start in (token[:n] for n in range(len(token)))}
-        self._fits = lru_cache(_MAX_REMEMBERED_PAIRS)(partial(_fits, {pair: rank for rank, pair in enumerate(merges)}))
+        # States name tokens and their beginnings by number. Of both, number 0 is the empty string.
+        self._tokens = [b"", *(bytes([byte]) for byte in range(256)), *(left + right for left, right in merges)]
+        self._beginnings = list(dict.fromkeys(token[:n] for token in self._tokens for n in range(len(token))))
+        self._token_numbers = {token: number for number, token in enumerate(self._tokens)}
+        self._beginning_numbers = {beginning: number for number, beginning in enumerate(self._beginnings)}
+        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self._verdicts = array("q", [-1]) * _PAIR_SLOTS
+        self._states = _States()
         self._table = np.empty((_TABLE_SLOTS, 3), np.int32)
         self._cells = memoryview(self._table.reshape(-1))
         self._forget()
@@ -111,36 +145,37 @@ class MergeTransducer:
         state = self._states[number]
         if self._n_transitions >= MAX_TRANSITIONS:
             self._forget()
-        return self._number(state)
+        return self._states.number(state)
 
     def _forget(self) -> None:
-        self._states = [(b"", b"", 0)]
-        self._numbers = {self._states[0]: 0}
+        self._states.clear()
+        self._states.number([0, 0, 0])
         self._n_transitions = 0
         self._table.fill(-1)
 
-    def _number(self, state: tuple) -> int:
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-        return number
-
     def _compile(self, number: int, byte: int) -> tuple[int, int]:
         # After the tail, a state alternates between the last token and the count at each place.
-        tail, *places = self._states[number]
-        tail += bytes([byte])
+        beginning, *places = self._states[number]
+        tail = self._beginnings[beginning] + bytes([byte])
         start = kept = 0
-        while not ((token := self._tokens.get(tail[start:])) and self._fits(places[2 * start], token)):
+        while not ((token := self._token_numbers.get(tail[start:])) and self._fits(places[2 * start], token)):
             start += 1
-        while tail[kept:] not in self._beginnings:
+        while (beginning := self._beginning_numbers.get(tail[kept:])) is None:
             kept += 1
         emitted = places[2 * start + 1] + 1
         places[1::2] = [count - emitted for count in places[1::2]]
-        following = (self._beginnings[tail[kept:]], *[*places, token, 0][2 * kept :])
-        return self._number(following), emitted
+        following = [beginning, *[*places, token, 0][2 * kept :]]
+        return self._states.number(following), emitted
+
+    def _fits(self, last: int, token: int) -> bool:
+        pair = last * len(self._tokens) + token
+        at = pair % _PAIR_SLOTS
+        if self._verdicts[at] >> 1 != pair:
+            self._verdicts[at] = pair << 1 | _stay_apart(self._ranks, self._tokens[last], self._tokens[token])
+        return self._verdicts[at] & 1 == 1
 
 
-def _fits(ranks: dict[tuple[bytes, bytes], int], last: bytes, token: bytes) -> bool:
+def _stay_apart(ranks: dict[tuple[bytes, bytes], int], last: bytes, token: bytes) -> bool:
     """Whether merging the bytes of both gives both back. `last` is empty at the start of a piece."""
     parts = [bytes([byte]) for byte in last + token]
     while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in ranks]:

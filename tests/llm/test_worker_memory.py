@@ -1,14 +1,24 @@
 """What a Python worker holds on to between slices and between stages."""
 
+import random
+import sys
 import weakref
+from string import ascii_lowercase
 
 import pyarrow as pa
+from tokenizers import Tokenizer
 
-from hearthlog.llm import pieces
+from hearthlog.llm import pieces, token_counts
 from hearthlog.llm.tasks import resident
+from hearthlog.session import tune
 from hearthlog.workers import map_batches
 
 
+def unrelated_words(count: int) -> str:
+    draw = random.Random(0)
+    return " ".join("".join(draw.choices(ascii_lowercase, k=9)) for _ in range(count))
+
+
 def test_tasks_take_arrow_memory_from_the_system(spark):
     def backend(batches):
         for _ in batches:
@@ -17,6 +27,33 @@ def test_tasks_take_arrow_memory_from_the_system(spark):
     assert map_batches(spark.range(1), backend, "name string").collect()[0]["name"] == "system"
 
 
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[len(batch)], [batch.nbytes]], ["n_rows", "n_bytes"])
+
+    texts = tune(spark.newSession()).range(2_000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    seen = map_batches(texts, sizes, "n_rows bigint, n_bytes bigint").collect()
+    assert sum(batch.n_rows for batch in seen) == 2_000
+    assert max(batch.n_bytes for batch in seen) < 4_000_000
+
+
+def test_the_token_counter_keeps_no_object_for_each_new_word():
+    counter, text = token_counts.TokenCounter(pieces.read_definition()), unrelated_words(10_000)
+    counter.count([text[:1_000]])
+    before = sys.getallocatedblocks()
+    counter.count([text])
+    assert sys.getallocatedblocks() - before < 2_000
+
+
+def test_counts_stay_exact_when_states_and_pairs_compete_for_slots(monkeypatch):
+    monkeypatch.setattr(token_counts, "_PAIR_SLOTS", 7)
+    monkeypatch.setattr(token_counts, "_TABLE_SLOTS", 5_003)
+    definition, text = pieces.read_definition(), unrelated_words(500)
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert token_counts.TokenCounter(definition).count([text]).tolist() == [len(expected)]
+
+
 def test_a_model_is_dropped_before_the_next_is_built():
     first = weakref.ref(resident(set, "abc"))
     assert resident(set, "abc") is first()
